@@ -13,27 +13,34 @@ _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 _CALL = re.compile(r"\b(\w+)\((\w+)\)")
 _COMMENT = re.compile(r"^\s*--.*\n", re.MULTILINE)
 
+# A statement with this comment sees the raw tables as loading leaves them: empty text is null.
+_AFTER_LOADING = "-- After loading."
+_RAW_TABLE = re.compile(r"\bFROM (raw_(?:trans|account|district))\b")
+
 
 class SqlSpecs:
     """The package's statements, and those in any further folders."""
 
     def __init__(self, *folders: Path):
-        self._texts = {
-            path.stem: _COMMENT.sub("", path.read_text(encoding="utf-8")).strip()
-            for folder in (_PACKAGE, *folders)
-            for path in folder.rglob("*.sql")
-        }
+        paths = [path for folder in (_PACKAGE, *folders) for path in folder.rglob("*.sql")]
+        self._files = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
     def __contains__(self, name: str) -> bool:
-        return name in self._texts
+        return name in self._files
 
     def statement(self, name: str) -> str:
         """A statement that runs on its own, with all that it selects from put in front of it."""
-        parts = [f"{part} AS (\n{self._expand(self._texts[part])}\n)" for part in self._needs(name)]
-        return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+        parts = [f"{part} AS (\n{self._expand(self._text(part))}\n)" for part in self._needs(name)]
+        whole = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+        if _AFTER_LOADING in self._files[name]:
+            return _RAW_TABLE.sub(r"FROM (SELECT nullif(COLUMNS(*), '') FROM \1)", whole)
+        return whole
+
+    def _text(self, name: str) -> str:
+        return _COMMENT.sub("", self._files[name]).strip()
 
     def _needs(self, name: str) -> list[str]:
-        sources = [source for source in _SOURCE.findall(self._texts[name]) if source in self]
+        sources = [source for source in _SOURCE.findall(self._text(name)) if source in self]
         return [*dict.fromkeys(part for source in sources for part in self._needs(source)), name]
 
     def _expand(self, text: str) -> str:
@@ -41,6 +48,6 @@ class SqlSpecs:
             rule, column = call.groups()
             if rule not in self:
                 return call.group()
-            return f"({self._expand(self._texts[rule].replace('$1', column))})"
+            return f"({self._expand(self._text(rule).replace('$1', column))})"
 
         return _CALL.sub(inline, text)
