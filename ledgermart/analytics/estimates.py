@@ -68,7 +68,7 @@ def frequent_counterparties(postings: DataFrame, min_share: float = 0.0045) -> D
         )
     )
     # Grouping by a constant, unlike a global aggregate, never asks to combine no sketches at all.
-    merged = partial.groupBy(F.lit(0)).agg(
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         F.sum("transfers").alias("total_transfers"),
     )

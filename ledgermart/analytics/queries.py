@@ -194,10 +194,12 @@ def payment_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return networks.payment_network_rank(_postings(spark, tables_dir))
 
 
-def approx_active_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_active_counterparties(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store a sketch per month, and estimate active accounts and counterparties from those."""
     sketches = estimates.monthly_sketches(_postings(spark, tables_dir))
-    stored = Warehouse.scratch(spark).store(MARTS, "monthly_activity_sketch", sketches)
+    stored = Warehouse.open(spark, warehouse_dir).store(MARTS, "monthly_activity_sketch", sketches)
     return estimates.active_parties(stored)
 
 

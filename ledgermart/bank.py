@@ -5,7 +5,8 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermart.sources.delivery import LOOKUP_TABLES, Delivery
+from ledgermart.sources.delivery import Delivery
+from ledgermart.sources.lookups import LOOKUP_TABLES
 from ledgermart.sources.tables import RAW_COLUMNS, read_table
 from ledgermart.sources.warehouse import RAW, SEEDS, Warehouse
 from ledgermart.staging import ledger

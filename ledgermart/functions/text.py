@@ -1,5 +1,6 @@
 """Trimming, and one spelling for a missing code."""
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -33,5 +34,5 @@ def clean_code(text: Column, missing: str = MISSING_CODE) -> Column:
 
 
 def sql_literal(text: str) -> str:
-    """Quote text for use inside a SQL expression."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote text for use inside a SQL expression. Braces are escaped, lest ``${x}`` be expanded."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"

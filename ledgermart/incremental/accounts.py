@@ -20,6 +20,11 @@ _ATTRIBUTES = ("account_open_date", "statement_frequency_code")
 _CAME_EARLY = "came_before_account"
 
 
+def has_accounts(warehouse: Warehouse) -> bool:
+    """True if the account dimension is stored as ``store_accounts`` does it."""
+    return warehouse.is_partitioned_by(MARTS, DIMENSION, "bucket")
+
+
 def store_accounts(warehouse: Warehouse, accounts: DataFrame, codes: CodeBook) -> None:
     """Store the account dimension in buckets, with room for the message behind each row."""
     rows = _dimension_rows(with_empty_envelope(accounts), codes)
@@ -56,6 +61,11 @@ def merge_accounts(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -
     return reported.select(*merged.columns, "merge_action").fillna({"merge_action": "unchanged"})
 
 
+def has_repairable_fact(warehouse: Warehouse) -> bool:
+    """True if the fact is stored as ``store_repairable_fact`` does it."""
+    return warehouse.is_partitioned_by(MARTS, FACT, _CAME_EARLY)
+
+
 def store_repairable_fact(
     warehouse: Warehouse, trans: DataFrame, account_keys: DataFrame, codes: CodeBook
 ) -> None:

@@ -1,6 +1,7 @@
 """Incremental maintenance over a folder of the bank's tables.
 
-Each stores a starting point from the extract in a scratch warehouse, and applies a feed to it.
+Each applies a feed to tables in ``warehouse_dir``, or else in scratch space. If the tables are not
+yet stored in the layout that the job needs, they are first built from the extract.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,39 +11,52 @@ from ledgermart.incremental import accounts, transactions
 from ledgermart.marts import facts
 from ledgermart.marts.star import Models, unique_account_keys
 from ledgermart.sources.feeds import arrival_batches
-from ledgermart.sources.warehouse import Warehouse
+from ledgermart.sources.warehouse import MARTS, Warehouse
 
 
-def dim_account_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dim_account_upsert(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Merge account changes into the stored dimension, overwriting attributes and keeping keys."""
-    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.scratch(spark)
-    accounts.store_accounts(warehouse, bank.keyed("account"), bank.codes)
+    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
+    if not accounts.has_accounts(warehouse):
+        accounts.store_accounts(warehouse, bank.keyed("account"), bank.codes)
     return accounts.merge_accounts(warehouse, bank.messages("account"), bank.codes)
 
 
-def late_account_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_account_repair(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fill in the keys of stored facts whose account is announced later; return those facts."""
-    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.scratch(spark)
+    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
     models = Models(bank)
     districts = models["dim_district"]
-    keys = facts.account_keys(models["stg_account"], models["dim_account"], districts)
-    accounts.store_accounts(warehouse, models["stg_account"], bank.codes)
-    accounts.store_repairable_fact(warehouse, models["stg_trans"], keys, bank.codes)
+    if not accounts.has_accounts(warehouse):
+        accounts.store_accounts(warehouse, models["stg_account"], bank.codes)
+    if not accounts.has_repairable_fact(warehouse):
+        keys = facts.account_keys(models["stg_account"], models["dim_account"], districts)
+        accounts.store_repairable_fact(warehouse, models["stg_trans"], keys, bank.codes)
     return accounts.repair_late_accounts(warehouse, bank.messages("account"), districts, bank.codes)
 
 
-def fact_incremental_merge(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
+def fact_incremental_merge(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Upsert the transaction feed into the stored fact, batch by batch; return the merged fact."""
-    bank = Bank.open(spark, tables_dir)
-    fact = transactions.MergedFact(Warehouse.scratch(spark), unique_account_keys(bank), bank.codes)
-    fact.start_from(bank.keyed("trans"))
+    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
+    fact = transactions.MergedFact(warehouse, unique_account_keys(bank), bank.codes)
+    if not fact.is_started():
+        fact.start_from(bank.keyed("trans"))
     for batch in arrival_batches(bank.table("trans_feed"), batches):
         fact.merge(batch)
     return fact.read()
 
 
-def fact_month_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_month_restatement(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Apply the feed to a ledger stored by month, rewriting only the months that change."""
-    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.scratch(spark)
-    transactions.store_ledger(warehouse, bank.keyed("trans"))
+    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
+    if not warehouse.exists(MARTS, transactions.LEDGER):
+        transactions.store_ledger(warehouse, bank.keyed("trans"))
     return transactions.restate_ledger(warehouse, bank.messages("trans"), bank.codes)

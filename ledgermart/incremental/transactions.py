@@ -46,6 +46,10 @@ class MergedFact:
         self.account_keys = account_keys
         self.codes = codes
 
+    def is_started(self) -> bool:
+        """True if the fact is stored as ``start_from`` does it. A full rebuild undoes that."""
+        return self.warehouse.is_partitioned_by(MARTS, FACT, "month_key")
+
     def start_from(self, trans: DataFrame) -> None:
         """Store the fact and the profile dimension of staged transactions with unique ids."""
         rows = self._fact_rows(with_empty_envelope(trans))

@@ -14,17 +14,21 @@ from ledgermart.staging.ledger import CALENDAR, COUNTERPARTY
 HELD_OUT_YEAR = CALENDAR.last_day.year
 
 
-def loan_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def loan_default_model(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Learn from earlier loans which get into trouble, store the model and score the newest."""
     bank = Bank.open(spark, tables_dir)
     examples = checkpoint(loan_risk.loan_features(bank.keyed("loan"), bank.postings))
     is_earlier = F.year("loan_date") < HELD_OUT_YEAR
-    model_path = Warehouse.scratch(spark).path(MODELS, "loan_risk")
+    model_path = Warehouse.open(spark, warehouse_dir).path(MODELS, "loan_risk")
     loan_risk.train(examples.where(is_earlier), model_path)
     return loan_risk.score(examples.where(~is_earlier), model_path)
 
 
-def payment_purpose_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_purpose_model(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Learn the purposes of earlier transfers; predict the newest ones and those without any."""
     postings = Bank.open(spark, tables_dir).keyed_postings
     purpose = F.col("k_symbol_code")
@@ -36,7 +40,7 @@ def payment_purpose_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     is_example = (purpose != MISSING_CODE) & (F.year("transaction_date") < HELD_OUT_YEAR)
     trained = payment_purpose.train(transfers.where(is_example))
-    model = Warehouse.scratch(spark).store(MODELS, "payment_purpose", trained)
+    model = Warehouse.open(spark, warehouse_dir).store(MODELS, "payment_purpose", trained)
     predicted = payment_purpose.predict(transfers.where(~is_example), model)
     return predicted.select("transaction_id", "k_symbol_code", "predicted_code", "confidence")
 
@@ -52,8 +56,10 @@ def cash_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cash_forecast.cash_demand_forecast(bank.postings, bank.keyed("account"), HELD_OUT_YEAR)
 
 
-def transaction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transaction_anomaly_scores(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every posting scored by how unusual its amount, timing, channel and counterparty are."""
     observed = materialize(anomalies.observations(Bank.open(spark, tables_dir).postings), "ledger")
-    habits = anomalies.learn_habits(Warehouse.scratch(spark), observed)
+    habits = anomalies.learn_habits(Warehouse.open(spark, warehouse_dir), observed)
     return anomalies.anomaly_scores(observed, habits)

@@ -1,6 +1,6 @@
 """Dimensions and facts over a folder of the bank's tables.
 
-Those that are stored go to a scratch warehouse and are read back from it.
+Those that are stored go to ``warehouse_dir``, or else to scratch space, and are read back from it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.bank import Bank
 from ledgermart.marts import dimensions, facts, snapshots, star
 from ledgermart.marts.star import Models
-from ledgermart.sources.warehouse import MARTS, Warehouse
+from ledgermart.sources.warehouse import MARTS, Warehouse, publish_view
 
 
 def dim_account(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,12 +31,14 @@ def fact_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Models(Bank.open(spark, tables_dir))[star.FACT]
 
 
-def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_marts(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the whole star without gates, and report each mart's rows, keys and net flow."""
-    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.scratch(spark)
+    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
     views = bank.staging_views()
     for name, view in views.items():
-        warehouse.publish(name, view)
+        publish_view(name, view)
     star.store_star(warehouse, views, bank.codes)
     return star.mart_summary(warehouse)
 
@@ -47,27 +49,29 @@ def dim_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.dim_client(bank.keyed("client"), Models(bank)["dim_district"])
 
 
-def dim_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dim_account_history(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store each account's branch and statement frequency as versions with validity periods."""
     bank = Bank.open(spark, tables_dir)
     history = dimensions.dim_account_history(bank.keyed("account"), bank.messages("account"))
-    return Warehouse.scratch(spark).store(MARTS, "dim_account_history", history)
+    return Warehouse.open(spark, warehouse_dir).store(MARTS, "dim_account_history", history)
 
 
-def fact_loan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_loan(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the loan fact, with each account's balance at the time of granting."""
     bank = Bank.open(spark, tables_dir)
     fact = facts.fact_loan(bank.keyed("loan"), star.unique_account_keys(bank), bank.postings)
-    return Warehouse.scratch(spark).store(MARTS, "fact_loan", fact)
+    return Warehouse.open(spark, warehouse_dir).store(MARTS, "fact_loan", fact)
 
 
-def fact_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_card(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the card fact, with the keys of each card's client, account and branch."""
     bank = Bank.open(spark, tables_dir)
     fact = facts.fact_card(
         bank.keyed("card"), bank.keyed("disp"), bank.keyed("client"), star.unique_account_keys(bank)
     )
-    return Warehouse.scratch(spark).store(MARTS, "fact_card", fact)
+    return Warehouse.open(spark, warehouse_dir).store(MARTS, "fact_card", fact)
 
 
 def account_holder_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,14 +80,18 @@ def account_holder_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.account_holder_bridge(bank.keyed("disp"), bank.postings)
 
 
-def monthly_balance_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_balance_snapshot(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store one row per account and month, with balances carried through quiet months."""
     snapshot = snapshots.monthly_balance_snapshot(Bank.open(spark, tables_dir).postings)
-    return Warehouse.scratch(spark).store(MARTS, "monthly_balance_snapshot", snapshot)
+    return Warehouse.open(spark, warehouse_dir).store(MARTS, "monthly_balance_snapshot", snapshot)
 
 
-def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def account_statements(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store statements and their lines at each account's own frequency; return the headers."""
     bank = Bank.open(spark, tables_dir)
     accounts = Models(bank, keyed=True)["dim_account"]
-    return snapshots.store_statements(Warehouse.scratch(spark), bank.postings, accounts)
+    return snapshots.store_statements(Warehouse.open(spark, warehouse_dir), bank.postings, accounts)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ledgermart.concurrency import map_concurrently
 from ledgermart.operators.projection import union_labelled
 from ledgermart.sources import files
-from ledgermart.sources.delivery import LOOKUP_TABLES, Delivery
+from ledgermart.sources.delivery import DOCUMENTED_ROWS, Delivery
+from ledgermart.sources.lookups import LOOKUP_TABLES
 from ledgermart.sources.tables import small_table
 from ledgermart.sources.warehouse import RAW, SEEDS, Warehouse
 
@@ -22,6 +23,11 @@ def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict.fromkeys(tables, 0) | dict(names.groupBy("table_name").count().collect())
 
 
+def expected_rows(warehouse: Warehouse) -> dict[str, int]:
+    """The row count that its manifest stated for each raw table, else the documented one."""
+    return DOCUMENTED_ROWS | (files.read_json(warehouse.spark, _manifest_path(warehouse)) or {})
+
+
 def load_table(warehouse: Warehouse, delivery: Delivery, name: str) -> int:
     """Replace one raw table from its file and return the stored row count.
 
@@ -46,6 +52,8 @@ def load_tables(
 
     present = list(takewhile(lambda n: files.exists(delivery.spark, delivery.table_path(n)), names))
     stored = map_concurrently(warehouse.spark, load, present)
+    stated = {name: manifest[name].rows for name in present if name in manifest}
+    files.write_json(warehouse.spark, _manifest_path(warehouse), expected_rows(warehouse) | stated)
     if len(present) < len(names):
         raise FileNotFoundError(f"Missing source file: {delivery.table_path(names[len(present)])}")
     return stored
@@ -85,3 +93,7 @@ def ingest(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     expected = small_table(warehouse.spark, stated, "table_name string, expected_rows bigint")
     status = F.when(F.col("loaded_rows") == F.col("expected_rows"), OK).otherwise(MISMATCH)
     return expected.join(loaded, "table_name", "left").fillna(0).withColumn("status", status)
+
+
+def _manifest_path(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/{RAW}/expected_rows.json"

@@ -4,26 +4,28 @@ from pyspark.sql import DataFrame
 
 from ledgermart.quality.screening import accepted_rows
 from ledgermart.sources import files
-from ledgermart.sources.warehouse import MARTS, RAW, STAGING, Warehouse
+from ledgermart.sources.warehouse import MARTS, RAW, STAGING, Warehouse, publish_view
 from ledgermart.staging.models import MODELLED, stage
 
 
 class Layers(dict[str, DataFrame]):
-    """A warehouse's raw tables, strict staging views and marts by name, each read on first use.
+    """A warehouse's raw tables, staging views and marts by name, each read on first use.
 
-    With ``screened``, the raw tables of the star stand for their accepted rows.
+    With ``screened``, the raw tables of the star stand for their accepted rows. With ``strict``, a
+    view fails on an unreadable value; without, it gives null, which tests can count.
     """
 
-    def __init__(self, warehouse: Warehouse, screened: bool):
+    def __init__(self, warehouse: Warehouse, screened: bool, strict: bool = True):
         super().__init__()
         self.warehouse = warehouse
         self.screened = screened
+        self.strict = strict
 
     @classmethod
-    def as_built(cls, warehouse: Warehouse) -> "Layers":
+    def as_built(cls, warehouse: Warehouse, strict: bool = True) -> "Layers":
         """The layers as the last build that got as far as staging defined them."""
         definition = files.read_json(warehouse.spark, _definition_path(warehouse))
-        return cls(warehouse, screened=bool(definition and definition["screened"]))
+        return cls(warehouse, bool(definition and definition["screened"]), strict)
 
     def __missing__(self, name: str) -> DataFrame:
         layer, _, source = name.partition("_")
@@ -32,7 +34,7 @@ class Layers(dict[str, DataFrame]):
         elif layer == "raw":
             self[name] = self.warehouse.table(RAW, source)
         elif layer == "stg":
-            self[name] = stage(source, self[f"raw_{source}"], strict=True)
+            self[name] = stage(source, self[f"raw_{source}"], self.strict)
         else:
             self[name] = self.warehouse.table(MARTS, name)
         return self[name]
@@ -41,7 +43,7 @@ class Layers(dict[str, DataFrame]):
         """Publish the three staging views in this session, and return them."""
         views = {f"stg_{name}": self[f"stg_{name}"] for name in MODELLED}
         for name, view in views.items():
-            self.warehouse.publish(name, view)
+            publish_view(name, view)
         return views
 
     def remember(self) -> None:

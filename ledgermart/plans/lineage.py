@@ -14,7 +14,7 @@ from ledgermart.quality.data_tests import run_tests
 from ledgermart.quality.suites import ALL_TESTS
 from ledgermart.quality.violations import strict_cast_failures
 from ledgermart.sources.tables import small_table
-from ledgermart.sources.warehouse import MARTS, Warehouse
+from ledgermart.sources.warehouse import MARTS, Warehouse, publish_view
 from ledgermart.staging.codes import CodeBook
 from ledgermart.staging.models import stage
 
@@ -48,7 +48,7 @@ def build_by_lineage(
         if layer == "raw":
             return raw[node]
         if layer == "stg":
-            warehouse.publish(node, stage(source, raw[f"raw_{source}"], strict=True))
+            publish_view(node, stage(source, raw[f"raw_{source}"], strict=True))
             # Tests read leniently, so that they count all faults and don't stop at the first.
             return stage(source, raw[f"raw_{source}"])
         return warehouse.store(MARTS, node, define_mart(node, tables, codes))

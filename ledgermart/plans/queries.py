@@ -15,45 +15,55 @@ from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.warehouse import MARTS, RAW, Warehouse
 
 
-def raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the eight files as text, and check every row count against the manifest."""
     delivery = Bank.open(spark, tables_dir).export(Delivery.scratch(spark), lookups=False)
-    return ingest.ingest(Warehouse.scratch(spark), delivery)
+    return ingest.ingest(Warehouse.open(spark, warehouse_dir), delivery)
 
 
-def lookup_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lookup_load(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the four code lists from their files, and return the stored entries."""
     delivery = Bank.open(spark, tables_dir).export(Delivery.scratch(spark), tables=[])
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, warehouse_dir)
     ingest.load_lookups(warehouse, delivery)
     return stored_codes(warehouse).table
 
 
-def raw_table_reload(spark: SparkSession, tables_dir: str, name: str = "order") -> DataFrame:
+def raw_table_reload(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, name: str = "order"
+) -> DataFrame:
     """Load one raw table, replace it by loading again, and return it as stored."""
     delivery = Bank.open(spark, tables_dir).export(Delivery.scratch(spark), [name], lookups=False)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, warehouse_dir)
     for _ in range(2):
         ingest.load_table(warehouse, delivery, name)
     return warehouse.table(RAW, name)
 
 
-def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Run the daily job, which stops at the first failed gate, and report on its seven steps."""
     delivery = Bank.open(spark, tables_dir).export(Delivery.scratch(spark))
-    return DailyBuild(Warehouse.scratch(spark), delivery).run()
+    return DailyBuild(Warehouse.open(spark, warehouse_dir), delivery).run()
 
 
-def warehouse_build_screened(spark: SparkSession, tables_dir: str) -> DataFrame:
+def warehouse_build_screened(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Run the daily job with screening; return the stored fact, or no rows if a gate fails."""
-    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.scratch(spark)
+    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
     report = DailyBuild(warehouse, bank.export(Delivery.scratch(spark)), screen=True).run()
     if all(step.status == SUCCESS for step in report.collect()):
         return warehouse.table(MARTS, FACT)
     return Models(bank)[FACT].limit(0)
 
 
-def warehouse_build_by_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def warehouse_build_by_lineage(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build and test model by model, skipping only what lies downstream of a failure."""
     bank = Bank.open(spark, tables_dir)
-    return build_by_lineage(Warehouse.scratch(spark), Models(bank), bank.codes)
+    return build_by_lineage(Warehouse.open(spark, warehouse_dir), Models(bank), bank.codes)

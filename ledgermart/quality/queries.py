@@ -52,9 +52,11 @@ def verify_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verification.verify_warehouse(_models(spark, tables_dir))
 
 
-def screen_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+def screen_delivery(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store accepted and quarantined rows, and count them by outcome."""
-    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.scratch(spark)
+    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
     screening.screen(warehouse, Models(bank), bank.codes)
     return screening.outcome_counts(warehouse)
 

@@ -3,8 +3,8 @@
 ::
 
     <folder>/account.csv ... trans.csv    semicolon-separated; a file or a folder of parts
-    <folder>/lookups/<table>.csv          comma-separated code lists
-    <folder>/manifest.json                {"trans": {"rows": 123, "multi_line": false}, ...}
+    <folder>/lookups/<table>.csv          comma-separated code lists; optional
+    <folder>/manifest.json                {"trans": {"rows": 123, "multi_line": false}, ...}; optional
 """
 
 from collections.abc import Mapping
@@ -16,16 +16,9 @@ from pyspark.sql import functions as F
 from ledgermart.concurrency import map_concurrently
 from ledgermart.sources import files
 from ledgermart.sources.delimited import read_delimited, write_delimited
+from ledgermart.sources.lookups import LOOKUP_TABLES, lookup_columns, standard_lookup
 from ledgermart.sources.scratch import scratch_path
 
-# The lookup table that holds each code list.
-LOOKUP_TABLES = {
-    "type": "transaction_type_lookup",
-    "operation": "operation_lookup",
-    "k_symbol": "k_symbol_lookup",
-    "frequency": "statement_frequency_lookup",
-}
-
 # The row counts in the documentation of the bank's original extract.
 DOCUMENTED_ROWS = {
     "account": 4_500,
@@ -50,10 +43,10 @@ class ManifestEntry:
 class Delivery:
     """Reads and writes the files of one delivery."""
 
-    def __init__(self, spark: SparkSession, folder: str, lookups_folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.lookups_folder = lookups_folder or f"{self.folder}/lookups"
+        self.lookups_folder = f"{self.folder}/lookups"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Delivery":
@@ -76,7 +69,9 @@ class Delivery:
         return read_delimited(self.spark, self.table_path(name), ";", multi_line)
 
     def read_lookup(self, code_list: str) -> DataFrame:
-        """One code list, every column as text."""
+        """One code list, every column as text; the standard one if the delivery brings none."""
+        if not files.exists(self.spark, self.lookups_folder):
+            return standard_lookup(self.spark, code_list)
         return read_delimited(self.spark, self._lookup_path(code_list), ",", multi_line=True)
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
@@ -93,12 +88,12 @@ class Delivery:
         files.write_json(self.spark, f"{self.folder}/manifest.json", manifest)
 
     def write_lookups(self, code_lookup: DataFrame) -> None:
-        """Export each code list as a file of its own. Only types have a direction."""
+        """Export each code list as a file of its own."""
 
         def export(code_list: str) -> None:
-            columns = ["code", "name", "direction"] if code_list == "type" else ["code", "name"]
-            entries = code_lookup.where(F.col("code_list") == code_list).select(columns)
-            write_delimited(entries, self._lookup_path(code_list), ",")
+            entries = code_lookup.where(F.col("code_list") == code_list)
+            path = self._lookup_path(code_list)
+            write_delimited(entries.select(lookup_columns(code_list)), path, ",")
 
         map_concurrently(self.spark, export, LOOKUP_TABLES)
 

@@ -13,9 +13,11 @@ def csv_scan_text(spark: SparkSession, tables_dir: str, strict: bool = False) ->
     return file_lines.parse_lines(lines, RAW_COLUMNS["trans"], strict)
 
 
-def csv_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_file_audit(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Quarantine the lines that cannot be loaded, and report on each file."""
     lines = read_table(spark, tables_dir, "trans_file_line")
     classified = file_lines.classify_lines(lines, RAW_COLUMNS["trans"])
-    Warehouse.scratch(spark).write(QUARANTINE, "file_lines", file_lines.rejected_lines(classified))
+    Warehouse.open(spark, warehouse_dir).write(QUARANTINE, "file_lines", file_lines.rejected_lines(classified))
     return file_lines.audit_files(classified)

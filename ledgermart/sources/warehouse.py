@@ -1,12 +1,12 @@
 """The warehouse: Parquet tables under one root folder, addressed by layer and name."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from ledgermart.functions.text import sql_literal
 from ledgermart.sources import files
 from ledgermart.sources.scratch import scratch_path
 
@@ -21,6 +21,13 @@ MODELS = "models"
 AUDIT = "audit"
 
 _STORED_LAYERS = (RAW, SEEDS, SCREENED, QUARANTINE, MARTS, LIVE, MODELS, AUDIT)
+_BLUE, _GREEN = "blue", "green"
+
+
+class _Description(NamedTuple):
+    folder: str
+    schema: dict
+    partition_by: str | None
 
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:
@@ -35,53 +42,58 @@ def publish_view(name: str, df: DataFrame) -> DataFrame:
 class Warehouse:
     """Tables live at ``<root>/<layer>/<name>``; staging holds views only. One job writes at a time.
 
-    A table's description (its schema and partition column) is written after its rows and goes
-    when they are replaced. A half-written table has none, and so cannot be read by mistake.
+    A table is replaced blue-green: the new rows go to the subfolder that is not in use, and then
+    ``current.json`` is pointed at it. So readers never see a half-written table, and a write that
+    fails leaves the last good one in place.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._views: dict[str, DataFrame] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the cluster's shared scratch space."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+    def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
+        """The warehouse at ``root``, or else an empty one in the cluster's shared scratch space."""
+        return cls(spark, root or scratch_path(spark, "warehouse"))
 
     def path(self, layer: str, name: str) -> str:
-        """The folder of a table."""
+        """The folder that holds all that belongs to a table."""
         for part in (layer, name):
             if not part.isidentifier():
                 raise ValueError(f"Not a layer or table name: {part!r}")
         return f"{self.root}/{layer}/{name}"
 
-    def exists(self, layer: str, name: str) -> bool:
-        """True if the view is published or the table is stored in full."""
-        if layer == STAGING:
-            return name in self._views
-        return files.read_json(self.spark, self._description_path(layer, name)) is not None
+    def location(self, layer: str, name: str) -> str:
+        """The folder of a table's current Parquet files."""
+        return f"{self.path(layer, name)}/{self._require(layer, name).folder}"
 
-    def table(self, layer: str, name: str) -> DataFrame:
-        """Read a table as it is now, or a staging view."""
-        if layer == STAGING and name in self._views:
-            return self._views[name]
-        schema = StructType.fromJson(self._description(layer, name)["schema"])
-        return self.spark.read.schema(schema).parquet(self.path(layer, name)).to(schema)
+    def next_location(self, layer: str, name: str) -> str:
+        """The folder that the table's next replacement goes to."""
+        current = self._describe(layer, name)
+        return f"{self.path(layer, name)}/{_GREEN if current and current.folder == _BLUE else _BLUE}"
+
+    def exists(self, layer: str, name: str) -> bool:
+        """True if the table is stored in full."""
+        return self._describe(layer, name) is not None
 
-    def partition_column(self, layer: str, name: str) -> str | None:
-        """The column by which a stored table is split into folders, if any."""
-        return self._description(layer, name)["partition_by"]
+    def is_partitioned_by(self, layer: str, name: str, column: str) -> bool:
+        """True if the table is stored, and split into folders by ``column``."""
+        current = self._describe(layer, name)
+        return current is not None and current.partition_by == column
 
-    def publish(self, name: str, df: DataFrame) -> None:
-        """Publish a view in the staging layer."""
-        self._views[name] = publish_view(name, df)
+    def table(self, layer: str, name: str) -> DataFrame:
+        """Read a table as it is now."""
+        current = self._require(layer, name)
+        schema = StructType.fromJson(current.schema)
+        rows = self.spark.read.schema(schema).parquet(f"{self.path(layer, name)}/{current.folder}")
+        return rows.to(schema) if current.partition_by else rows
 
     def write(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Store a table by full replacement, creating its layer if need be."""
+        location = self.next_location(layer, name)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(layer, name), partitionBy=partition_by)
-        self._describe(layer, name, df, partition_by)
+        writer.parquet(location, partitionBy=partition_by)
+        self._make_current(location, df, partition_by)
 
     def store(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Replace a table and read it back."""
@@ -90,9 +102,9 @@ class Warehouse:
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        if self.exists(layer, name):
-            partition_by = self.partition_column(layer, name)
-            df.write.mode("append").parquet(self.path(layer, name), partitionBy=partition_by)
+        if current := self._describe(layer, name):
+            writer = df.write.mode("append")
+            writer.parquet(self.location(layer, name), partitionBy=current.partition_by)
         else:
             self.write(layer, name, df)
 
@@ -100,8 +112,9 @@ class Warehouse:
         self, layer: str, name: str, stream: DataFrame, partition_by: str | None = None
     ) -> DataStreamWriter:
         """A writer that appends a stream to a table. Readers see only its committed batches."""
-        self._describe(layer, name, stream, partition_by)
-        writer = stream.writeStream.format("parquet").option("path", self.path(layer, name))
+        if not self.exists(layer, name):
+            self._make_current(self.next_location(layer, name), stream, partition_by)
+        writer = stream.writeStream.format("parquet").option("path", self.location(layer, name))
         return writer.partitionBy(partition_by) if partition_by else writer
 
     def replace_partitions(
@@ -111,41 +124,41 @@ class Warehouse:
 
         ``df`` may read the table itself: Spark swaps the new files in after all tasks have ended.
         """
-        path, column = self.path(layer, name), self.partition_column(layer, name)
+        location, column = self.location(layer, name), self._require(layer, name).partition_by
         writer = df.hint("rebalance", column).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(location, partitionBy=column)
         for value in emptied:
-            nothing = self.spark.createDataFrame([], df.drop(column).schema)
-            nothing.write.mode("overwrite").parquet(f"{path}/{column}={int(value)}")
+            nothing = df.drop(column).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{location}/{column}={int(value)}")
 
     def attach(self) -> None:
-        """Register the stored tables in the session's catalog, for SQL such as ``raw.order``."""
+        """Give every stored table a view in the session's catalog, for SQL such as ``raw.order``.
+
+        Attach again after a build, so that the views follow the tables that it replaced.
+        """
         for layer in _STORED_LAYERS:
             for name in files.list_names(self.spark, f"{self.root}/{layer}"):
                 if name.isidentifier() and self.exists(layer, name):
-                    self._register(layer, name)
+                    self._attach(layer, name)
 
-    def _register(self, layer: str, name: str) -> None:
-        table, column = f"`{layer}`.`{name}`", self.partition_column(layer, name)
-        columns = self.table(layer, name).schema.toDDL()
-        partitioning = f"PARTITIONED BY (`{column}`)" if column else ""
-        location = sql_literal(self.path(layer, name))
+    def _attach(self, layer: str, name: str) -> None:
+        table = self.table(layer, name)
+        # A table without rows may have no file from which SQL could learn its columns.
+        nothing = f"inline(cast(array() AS array<struct<{table.schema.toDDL()}>>))"
+        source = nothing if table.isEmpty() else f"parquet.`{self.location(layer, name)}`"
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) "
-            f"USING parquet {partitioning} LOCATION {location}"
-        )
-        self.spark.sql(f"REPAIR TABLE {table}" if column else f"REFRESH TABLE {table}")
-
-    def _description_path(self, layer: str, name: str) -> str:
-        return f"{self.path(layer, name)}/_table.json"
-
-    def _describe(self, layer: str, name: str, df: DataFrame, partition_by: str | None) -> None:
-        description = {"schema": df.schema.toNullable().jsonValue(), "partition_by": partition_by}
-        files.write_json(self.spark, self._description_path(layer, name), description)
-
-    def _description(self, layer: str, name: str) -> dict:
-        description = files.read_json(self.spark, self._description_path(layer, name))
-        if description is None:
-            raise FileNotFoundError(f"No complete table {layer}.{name} in {self.root}")
-        return description
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {source}")
+
+    def _make_current(self, location: str, df: DataFrame, partition_by: str | None) -> None:
+        path, _, folder = location.rpartition("/")
+        description = _Description(folder, df.schema.toNullable().jsonValue(), partition_by)
+        files.write_json(self.spark, f"{path}/current.json", description._asdict())
+
+    def _describe(self, layer: str, name: str) -> _Description | None:
+        stored = files.read_json(self.spark, f"{self.path(layer, name)}/current.json")
+        return stored and _Description(**stored)
+
+    def _require(self, layer: str, name: str) -> _Description:
+        if current := self._describe(layer, name):
+            return current
+        raise FileNotFoundError(f"No complete table {layer}.{name} in {self.root}")

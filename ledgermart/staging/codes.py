@@ -10,7 +10,7 @@ from ledgermart.functions.measures import signed_amount
 from ledgermart.functions.text import sql_literal
 from ledgermart.operators.joins import dimension_key_lookup
 from ledgermart.operators.projection import union_labelled
-from ledgermart.sources.delivery import LOOKUP_TABLES
+from ledgermart.sources.lookups import LOOKUP_TABLES
 
 # The transaction types that the bank uses: credit, debit and counter withdrawal.
 TRANSACTION_TYPES = ("PRIJEM", "VYDAJ", "VYBER")

@@ -10,9 +10,23 @@ from ledgermart.streaming.job import StreamJob
 from ledgermart.streaming.logs import DebitsAfterAccountChange, DistinctTransactions, FactLog
 from ledgermart.streaming.monitors import AccountBalances, QualityMonitor
 
+# The jobs by the name of the table that each keeps current.
+JOBS = {
+    job.name: job
+    for job in (
+        FactLog,
+        DistinctTransactions,
+        DailyNetFlow,
+        AccountBalances,
+        QualityMonitor,
+        WithdrawalBursts,
+        DebitsAfterAccountChange,
+    )
+}
+
 
 def _backfill(job: type[StreamJob], spark: SparkSession, tables_dir: str) -> DataFrame:
-    return job(Warehouse.scratch(spark), Bank.open(spark, tables_dir)).backfill()
+    return job(Warehouse.open(spark), Bank.open(spark, tables_dir)).backfill()
 
 
 def stream_fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Helpers shared by the tests: the sample tables, and comparing a result with plain SQL."""
 
+import csv
+import json
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,7 +12,16 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.session import BROADCAST_ROWS, HOT_GROUP_ROWS
-from ledgermart.sources.tables import SCHEMAS
+from ledgermart.sources.delivery import Delivery
+from ledgermart.sources.tables import RAW_COLUMNS, SCHEMAS
+from ledgermart.sql_specs import SqlSpecs
+
+# Settings under which small tables take the paths meant for very large ones.
+AS_IF_LARGE = {
+    BROADCAST_ROWS: "0",
+    HOT_GROUP_ROWS: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp with time zone": "timestamp"}
 
@@ -21,9 +31,23 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def deliver(spark: SparkSession, folder: Path, tables: Mapping[str, Sequence[tuple]]) -> Delivery:
+    """Write eight plain files and their manifest, as the bank would."""
+    folder.mkdir()
+    manifest = {}
+    for name, columns in RAW_COLUMNS.items():
+        rows = tables.get(f"raw_{name}", [])
+        header = [column.upper() for column in columns] if name == "district" else columns
+        with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, delimiter=";").writerows([header, *rows])
+        manifest[name] = {"rows": len(rows)}
+    (folder / "manifest.json").write_text(json.dumps(manifest))
+    return Delivery(spark, str(folder))
+
+
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         path = Path(tables_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
@@ -49,36 +73,25 @@ def assert_matches_sql(df: DataFrame, statement: str, tables_dir: str) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def as_if_large(spark: SparkSession, hot_group_rows: int):
-    """Settings under which small tables take the paths meant for very large ones."""
-    values = {
-        BROADCAST_ROWS: 0,
-        HOT_GROUP_ROWS: hot_group_rows,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    return settings(spark, values)
+def new_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with settings of its own, on the same cluster."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def sql_rows(name: str, tables_dir: str, columns: str = "*") -> list[tuple]:
+    """The rows of one of the package's SQL statements."""
+    with connect(tables_dir) as connection:
+        return connection.sql(f"SELECT {columns} FROM ({SqlSpecs().statement(name)})").fetchall()
 
 
 def _in_order(rows) -> list[tuple]:
     def sort_key(row: tuple) -> list:
-        exact = [(v is None, v) for v in row if not isinstance(v, float) and v is not None]
-        return [[v is None for v in row], exact, [v for v in row if isinstance(v, float)]]
+        # Doubles come last, so that a difference in rounding cannot reorder the rows.
+        exact = [(v is None, 0 if v is None or isinstance(v, float) else v) for v in row]
+        return [exact, [v for v in row if isinstance(v, float)]]
 
     def in_utc(value):
         return value.astimezone(UTC) if isinstance(value, datetime) else value
