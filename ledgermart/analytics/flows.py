@@ -4,14 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import month_starts
-from ledgermart.functions.measures import MONEY_TOTAL, ratio, total, total_or_zero
+from ledgermart.functions.measures import MONEY_TOTAL, or_zero, ratio, total, total_or_zero
+from ledgermart.marts.facts import copies_of
 from ledgermart.operators.calendar import Calendar
 from ledgermart.operators.joins import star_join
 from ledgermart.staging.ledger import CALENDAR
 
 
-def _flow() -> list[Column]:
-    return [F.count("*").alias("transactions"), total("signed_amount").alias("net_flow")]
+def _flow(fact: DataFrame) -> list[Column]:
+    copies = copies_of(fact)
+    return [
+        or_zero(F.sum(copies), "bigint").alias("transactions"),
+        total(F.col("signed_amount") * copies).alias("net_flow"),
+    ]
 
 
 def _dated(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -20,24 +25,24 @@ def _dated(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def net_flow_total(fact: DataFrame) -> DataFrame:
     """One row: all transactions, dated or not, and their net flow."""
-    return fact.agg(*_flow())
+    return fact.agg(*_flow(fact))
 
 
 def net_flow_by_year(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Transactions and net flow per year, in ascending order. Undated facts drop out."""
-    return _dated(fact, dim_date).groupBy("year").agg(*_flow()).orderBy("year")
+    return _dated(fact, dim_date).groupBy("year").agg(*_flow(fact)).orderBy("year")
 
 
 def net_flow_by_day(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Every row of the date dimension with its transactions and net flow, 0 on quiet days."""
-    days = fact.groupBy(F.col("transaction_date_key").alias("date_key")).agg(*_flow())
+    days = fact.groupBy(F.col("transaction_date_key").alias("date_key")).agg(*_flow(fact))
     return dim_date.join(days, "date_key", "left").fillna(0, ["transactions", "net_flow"])
 
 
 def net_flow_rollup(fact: DataFrame, dim_date: DataFrame, dim_district: DataFrame) -> DataFrame:
     """Net flow by region, district and year, with subtotals; ``grain`` tells the levels apart."""
     account_years = (
-        _dated(fact, dim_date).groupBy("branch_district_key", "year", "account_key").agg(*_flow())
+        _dated(fact, dim_date).groupBy("branch_district_key", "year", "account_key").agg(*_flow(fact))
     )
     placed = star_join(account_years, dim_district, "branch_district_key", "district_key")
     grain = F.lit(["year", "district", "region", "total"])[F.bit_count(F.grouping_id())]
@@ -54,11 +59,11 @@ def monthly_flow_by_profile(
     fact: DataFrame, dim_date: DataFrame, dim_profile: DataFrame
 ) -> DataFrame:
     """Per month: the mix of channels and purposes in each direction, and the weekend's part."""
-    key = "transaction_profile_key"
+    key, copies = "transaction_profile_key", copies_of(fact)
     by_profile = _dated(fact, dim_date).groupBy("month_start_date", key).agg(
-        F.count("*").alias("transactions"),
-        F.count_if("is_weekend").alias("weekend_transactions"),
-        F.sum("amount").alias("amount"),
+        F.sum(copies).alias("transactions"),
+        F.sum(F.when(F.col("is_weekend"), copies).otherwise(0)).alias("weekend_transactions"),
+        F.sum(F.col("amount") * copies).alias("amount"),
     )
     mix = (
         by_profile.join(dim_profile, key)
@@ -82,7 +87,7 @@ def district_monthly_trend(
     districts = dim_district.select("district_id", F.col("district_key").alias("branch_district_key"))
     grid = districts.dropna().distinct().withColumn(month, F.explode(all_months))
     cell = ["branch_district_key", month]
-    flows = grid.join(_dated(fact, dim_date).groupBy(cell).agg(*_flow()), cell, "left").fillna(0)
+    flows = grid.join(_dated(fact, dim_date).groupBy(cell).agg(*_flow(fact)), cell, "left").fillna(0)
 
     months = Window.partitionBy("district_id").orderBy(month)
     this_year = Window.partitionBy("district_id", F.year(month)).orderBy(month)

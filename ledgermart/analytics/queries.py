@@ -15,13 +15,15 @@ from ledgermart.analytics import (
 from ledgermart.bank import Bank
 from ledgermart.marts.dimensions import dim_account_history
 from ledgermart.marts.snapshots import monthly_balance_snapshot
-from ledgermart.marts.star import FACT, Models
+from ledgermart.marts.star import Models, ReportingStar
 from ledgermart.sources.warehouse import MARTS, Warehouse
 
 
-def _star(spark: SparkSession, tables_dir: str, *dimensions: str) -> list[DataFrame]:
-    models = Models(Bank.open(spark, tables_dir))
-    return [models[name] for name in (FACT, *dimensions)]
+def _star(
+    spark: SparkSession, tables_dir: str, *dimensions: str, by_account: bool = False
+) -> list[DataFrame]:
+    star = ReportingStar(spark, tables_dir)
+    return [star.fact(by_account), *map(star.dimension, dimensions)]
 
 
 def _postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +47,8 @@ def net_flow_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def net_flow_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net flow by region, district and year, with subtotals and a grand total."""
-    return flows.net_flow_rollup(*_star(spark, tables_dir, "dim_date", "dim_district"))
+    star = _star(spark, tables_dir, "dim_date", "dim_district", by_account=True)
+    return flows.net_flow_rollup(*star)
 
 
 def monthly_flow_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +59,8 @@ def monthly_flow_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net flow per district and month, with year-to-date, trailing and previous-year figures."""
-    return flows.district_monthly_trend(*_star(spark, tables_dir, "dim_date", "dim_district"))
+    star = _star(spark, tables_dir, "dim_date", "dim_district", by_account=True)
+    return flows.district_monthly_trend(*star)
 
 
 def net_flow_by_branch_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

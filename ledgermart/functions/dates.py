@@ -1,5 +1,7 @@
 """Reading dates, and calendar arithmetic."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,11 +17,15 @@ def quotient(number: Column, divisor: int) -> Column:
 
 
 def date_from_yymmdd(number: Column, century: int = 1900) -> Column:
-    """The day that an integer from 0 to 999999 names; null if there is no such day."""
-    year = (quotient(number, 10_000) + century).cast("int")
-    month = (quotient(number, 100) % 100).cast("int")
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(year, month, number % 100, zero, zero, zero).cast("date")
+    """The day that an integer from 0 to 999999 names; null if there is no such day.
+
+    Unlike ``make_date``, counting months and days from the century's start cannot raise an error.
+    A day beyond the month's end just lands in another month.
+    """
+    month, day = quotient(number, 100) % 100, number % 100
+    months = (12 * quotient(number, 10_000) + month - 1).cast("int")
+    reached = F.date_add(F.add_months(F.lit(date(century, 1, 1)), months), day - 1)
+    return F.when(month.between(1, 12) & (F.dayofmonth(reached) == day), reached)
 
 
 def yymmdd_to_date(text: Column, century: int = 1900) -> Column:

@@ -5,6 +5,8 @@ Spark's casts accept more than a bank file may hold: outer control characters, n
 it is skipped for the ordinary spellings on which cast and pattern are known to agree.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +21,16 @@ _MODERATE_NUMBER = rf"\A\s*+{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\s*+\z"
 
 def _is_unpadded(text: Column) -> Column:
     """Starts with a sign, point or digit and ends with a digit: a cast has nothing to strip."""
-    return F.ascii(text).between(ord("+"), ord("9")) & F.substring(text, -1, 1).between("0", "9")
+    return (text >= "+") & (text < ":") & F.lit(string.digits).contains(F.substring(text, -1, 1))
 
 
 def _read_whole(text: Column, data_type: str) -> Column:
-    return F.when(_is_unpadded(text) | text.rlike(_INTEGER), text.try_cast(data_type))
+    return F.when(_is_unpadded(text) | spells_integer(text), text.try_cast(data_type))
+
+
+def spells_integer(text: Column) -> Column:
+    """True for digits with an optional sign. A cast that fails is slow, so ask first if many may."""
+    return text.rlike(_INTEGER)
 
 
 def read_integer(text: Column) -> Column:

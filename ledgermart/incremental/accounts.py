@@ -7,7 +7,13 @@ from ledgermart.marts import dimensions, facts
 from ledgermart.marts.star import FACT
 from ledgermart.operators.duplicates import latest_per_key
 from ledgermart.operators.joins import lookup_join
-from ledgermart.operators.upsert import append_missing, store_partitioned, upsert, with_hash_bucket
+from ledgermart.operators.upsert import (
+    BUCKET,
+    append_missing,
+    hash_bucket,
+    store_partitioned,
+    upsert,
+)
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import MARTS, Warehouse
 from ledgermart.staging.codes import CodeBook
@@ -22,18 +28,18 @@ _CAME_EARLY = "came_before_account"
 
 def has_accounts(warehouse: Warehouse) -> bool:
     """True if the account dimension is stored as ``store_accounts`` does it."""
-    return warehouse.is_partitioned_by(MARTS, DIMENSION, "bucket")
+    return warehouse.is_partitioned_by(MARTS, DIMENSION, BUCKET)
 
 
 def store_accounts(warehouse: Warehouse, accounts: DataFrame, codes: CodeBook) -> None:
     """Store the account dimension in buckets, with room for the message behind each row."""
-    rows = _dimension_rows(with_empty_envelope(accounts), codes)
-    store_partitioned(warehouse, MARTS, DIMENSION, rows, "bucket")
+    rows = _dimension_rows(warehouse, with_empty_envelope(accounts), codes)
+    store_partitioned(warehouse, MARTS, DIMENSION, rows, BUCKET)
 
 
 def stored_accounts(warehouse: Warehouse) -> DataFrame:
     """The stored account dimension without its bookkeeping columns."""
-    return warehouse.table(MARTS, DIMENSION).drop(*MESSAGE_VERSION, "bucket")
+    return warehouse.table(MARTS, DIMENSION).drop(*MESSAGE_VERSION, BUCKET)
 
 
 def merge_accounts(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -> DataFrame:
@@ -48,13 +54,13 @@ def merge_accounts(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -
     )
     is_new = F.col("stored_version").isNull()
     action = F.when(is_new, "inserted").when(attributes != F.col("stored_attributes"), "updated")
-    latest = _dimension_rows(latest_per_key(messages, ["account_id"], MESSAGE_VERSION), codes)
+    latest = _dimension_rows(warehouse, _latest(messages), codes)
     changes = checkpoint(
         latest.join(stored, "account_id", "left")
         .where(is_new | (version > F.col("stored_version")))
         .select(*latest.columns, action.alias("merge_action"))
     )
-    upsert(warehouse, MARTS, DIMENSION, changes.drop("merge_action"), ["account_id"], "bucket")
+    upsert(warehouse, MARTS, DIMENSION, changes.drop("merge_action"), ["account_id"], BUCKET)
 
     merged = stored_accounts(warehouse)
     reported = merged.join(changes.select("account_id", "merge_action"), "account_id", "left")
@@ -82,8 +88,9 @@ def repair_late_accounts(
 
     Only the partition of early rows is read and rewritten. Returns all rows repaired so far.
     """
-    announced = checkpoint(latest_per_key(messages, ["account_id"], MESSAGE_VERSION))
-    append_missing(warehouse, MARTS, DIMENSION, _dimension_rows(announced, codes), ["account_id"])
+    announced = checkpoint(_latest(messages))
+    new_rows = _dimension_rows(warehouse, announced, codes)
+    append_missing(warehouse, MARTS, DIMENSION, new_rows, ["account_id"])
 
     def early_rows() -> DataFrame:
         return warehouse.table(MARTS, FACT).where(F.col(_CAME_EARLY) == 1)
@@ -100,6 +107,10 @@ def repair_late_accounts(
     return early_rows().dropna(subset="account_key").drop(_CAME_EARLY)
 
 
-def _dimension_rows(messages: DataFrame, codes: CodeBook) -> DataFrame:
+def _latest(messages: DataFrame) -> DataFrame:
+    return latest_per_key(messages, ["account_id"], MESSAGE_VERSION)
+
+
+def _dimension_rows(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -> DataFrame:
     rows = dimensions.dim_account(messages, codes, keep=MESSAGE_VERSION)
-    return with_hash_bucket(rows, "account_id")
+    return rows.select("*", hash_bucket(warehouse, MARTS, DIMENSION, "account_id"))

@@ -34,7 +34,7 @@ def late_account_repair(
     if not accounts.has_accounts(warehouse):
         accounts.store_accounts(warehouse, models["stg_account"], bank.codes)
     if not accounts.has_repairable_fact(warehouse):
-        keys = facts.account_keys(models["stg_account"], models["dim_account"], districts)
+        keys = facts.account_keys(models["stg_account"], districts)
         accounts.store_repairable_fact(warehouse, models["stg_trans"], keys, bank.codes)
     return accounts.repair_late_accounts(warehouse, bank.messages("account"), districts, bank.codes)
 

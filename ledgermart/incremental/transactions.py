@@ -1,6 +1,6 @@
 """New, late and corrected transactions applied to tables that are stored by month."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.concurrency import run_concurrently
@@ -27,6 +27,7 @@ PROFILES = "dim_transaction_profile"
 UNIDENTIFIED_MESSAGES = "unidentified_messages"
 
 _KEY = ["transaction_id"]
+_STORED_MONTH = "stored_month"
 
 
 def _with_month(trans: DataFrame) -> DataFrame:
@@ -34,6 +35,19 @@ def _with_month(trans: DataFrame) -> DataFrame:
     return trans.withColumn("month_key", F.coalesce(month_key(F.col("transaction_date")), F.lit(0)))
 
 
+def _with_stored(messages: DataFrame, table: DataFrame, value: Column) -> DataFrame:
+    """Each id's latest message, with the ``stored`` value and month of its row in a table, if any."""
+    latest = checkpoint(latest_per_key(messages, _KEY, MESSAGE_VERSION))
+    rows = table.select(*_KEY, value.alias("stored"), F.col("month_key").alias(_STORED_MONTH))
+    return latest.join(prefilter(rows, latest.select(_KEY)), _KEY, "left")
+
+
+def _apply(warehouse: Warehouse, name: str, changes: DataFrame) -> list[int]:
+    """Upsert rows, taking each out of the month in which it was stored so far."""
+    outdated = changes.select(*_KEY, F.col(_STORED_MONTH).alias("month_key"))
+    return upsert(warehouse, MARTS, name, changes.drop(_STORED_MONTH), _KEY, "month_key", outdated)
+
+
 class MergedFact:
     """The transaction fact, stored by month with one row per id, and kept current from the feed.
 
@@ -63,21 +77,14 @@ class MergedFact:
     def merge(self, feed: DataFrame) -> list[int]:
         """Apply a batch of raw messages, and return the months that were rewritten."""
         messages = checkpoint(stage_messages("trans", feed)).dropna(subset=_KEY)
-        # Profiles come first, so that no stored fact ever refers to one that is not there yet.
-        run_concurrently(
+        # Profiles are stored first, so that no stored fact ever refers to one that is not there.
+        changes, *_ = run_concurrently(
             self.warehouse.spark,
+            lambda: self._changes(messages),
             lambda: self._add_profiles(messages),
             lambda: self._quarantine(feed.where(FIELDS["trans"][0].value(feed).isNull())),
         )
-        latest = checkpoint(latest_per_key(messages, _KEY, MESSAGE_VERSION))
-        version = F.struct(*MESSAGE_VERSION)
-        applied = self.warehouse.table(MARTS, FACT).where(F.col("feed_id").isNotNull())
-        applied = prefilter(applied.select(*_KEY, version.alias("applied")), latest.select(_KEY))
-        newer = latest.join(applied, _KEY, "left").where(
-            F.col("applied").isNull() | (version > F.col("applied"))
-        )
-        changes = checkpoint(self._fact_rows(newer))
-        return upsert(self.warehouse, MARTS, FACT, changes, _KEY, "month_key")
+        return _apply(self.warehouse, FACT, changes)
 
     def read(self) -> DataFrame:
         """The stored fact, with the message behind each row, if any, in ``last_feed_id``."""
@@ -85,8 +92,14 @@ class MergedFact:
         columns = fact.drop("month_key", *MESSAGE_VERSION).columns
         return fact.select(*columns, F.col("feed_id").alias("last_feed_id"))
 
-    def _fact_rows(self, messages: DataFrame) -> DataFrame:
-        keep = ["month_key", *MESSAGE_VERSION]
+    def _changes(self, messages: DataFrame) -> DataFrame:
+        version = F.struct(*MESSAGE_VERSION)
+        latest = _with_stored(messages, self.warehouse.table(MARTS, FACT), version)
+        newer = latest.where(F.col("stored").isNull() | (version > F.col("stored")))
+        return checkpoint(self._fact_rows(newer, _STORED_MONTH))
+
+    def _fact_rows(self, messages: DataFrame, *others: str) -> DataFrame:
+        keep = ["month_key", *MESSAGE_VERSION, *others]
         return facts.fact_transaction(_with_month(messages), self.account_keys, self.codes, keep)
 
     def _add_profiles(self, messages: DataFrame) -> None:
@@ -116,16 +129,17 @@ def restate_ledger(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -
             total_or_zero("signed_amount").alias(f"net_flow_{when}"),
         )
 
-    stored = warehouse.table(MARTS, LEDGER)
-    before = checkpoint(figures(stored, "before"))
+    stored, columns = warehouse.table(MARTS, LEDGER), staged_columns("trans")
 
-    columns = staged_columns("trans")
-    latest = checkpoint(latest_per_key(messages, _KEY, MESSAGE_VERSION).select(columns))
-    known = prefilter(stored, latest.select(_KEY)).select(*_KEY, F.struct(*columns).alias("known"))
-    differing = latest.join(known, _KEY, "left").where(~F.struct(*columns).eqNullSafe(F.col("known")))
-    changes = checkpoint(_with_month(differing.select(columns)))
-    restated = upsert(warehouse, MARTS, LEDGER, changes, _KEY, "month_key")
+    def find_changes() -> DataFrame:
+        row = F.struct(*columns)
+        differing = _with_stored(messages, stored, row).where(~row.eqNullSafe(F.col("stored")))
+        return checkpoint(_with_month(differing.select(*columns, _STORED_MONTH)))
 
+    before, changes = run_concurrently(
+        warehouse.spark, lambda: checkpoint(figures(stored, "before")), find_changes
+    )
+    restated = _apply(warehouse, LEDGER, changes)
     after = figures(warehouse.table(MARTS, LEDGER), "after")
     return before.join(after, "month_key", "full").fillna(0).select(
         "month_key",

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.keys import surrogate_key
 from ledgermart.functions.measures import or_zero, ratio
 from ledgermart.marts.dimensions import PROFILE_CODES, with_district_key
 from ledgermart.operators.calendar import Calendar
-from ledgermart.operators.joins import as_of_join, dimension_key_lookup, lookup_join, prefilter
+from ledgermart.operators.joins import as_of_join, lookup_join, prefilter
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.staging.codes import GOOD_LOAN_STATUSES, TROUBLED_LOAN_STATUSES, CodeBook
 from ledgermart.staging.ledger import CALENDAR, daily_balances
@@ -25,21 +25,43 @@ FOREIGN_KEYS = {
 # The columns without which a fact row is of no use to an analysis.
 REQUIRED_FACT_COLUMNS = ("transaction_id", *FOREIGN_KEYS, "signed_amount")
 
+# How many rows of the fact a row stands for, in a form of it that is only meant to be summed up.
+COPIES = "copies"
 
-def account_keys(accounts: DataFrame, dim_account: DataFrame, dim_district: DataFrame) -> DataFrame:
-    """``account_id``, ``account_key`` and ``branch_district_key``, resolved per account.
 
-    Doing both hops here leaves each fact a single join. Nothing is deduplicated: an account that
-    is listed twice has four rows, which the tests on keys and row counts then report.
+def account_weights(accounts: DataFrame, dim_district: DataFrame) -> DataFrame:
+    """Per staged account and branch: both keys, and the ``COPIES`` of a transaction that get them.
+
+    The account key and the branch are looked up independently, and every match counts. So an
+    account that is listed twice has four copies, which the tests on keys and row counts report.
     """
-    branches = dimension_key_lookup(
-        accounts.select("account_id", "branch_district_id"),
-        dim_district,
-        on={"branch_district_id": "district_id"},
-        fetch={"branch_district_key": "district_key"},
+    listings = accounts.dropna(subset="account_id").groupBy("account_id", "branch_district_id")
+    branches = dim_district.groupBy(
+        F.col("district_id").alias("branch_district_id"),
+        F.col("district_key").alias("branch_district_key"),
+    ).agg(F.count("*").alias("branch_rows"))
+    account_rows = F.sum("count").over(Window.partitionBy("account_id"))
+    copies = account_rows * F.col("count") * F.coalesce("branch_rows", F.lit(1))
+    return (
+        listings.count()
+        .join(branches, "branch_district_id", "left")
+        .select(
+            "account_id",
+            surrogate_key("account_id").alias("account_key"),
+            "branch_district_key",
+            copies.alias(COPIES),
+        )
     )
-    keys = dim_account.select("account_id", "account_key")
-    return checkpoint(keys.join(branches.drop("branch_district_id"), "account_id"))
+
+
+def account_keys(accounts: DataFrame, dim_district: DataFrame) -> DataFrame:
+    """``account_id``, ``account_key`` and ``branch_district_key``, with a row for every copy.
+
+    Resolving both hops per account leaves each fact a single join.
+    """
+    copy = F.explode(F.sequence(F.lit(1), COPIES))
+    keys = account_weights(accounts, dim_district).withColumn(COPIES, copy)
+    return checkpoint(keys.drop(COPIES))
 
 
 def keys_of_accounts(accounts: DataFrame, dim_district: DataFrame) -> DataFrame:
@@ -79,6 +101,11 @@ def fact_transaction(
     )
 
 
+def copies_of(fact: DataFrame) -> Column:
+    """How many times each row of a fact counts: its ``COPIES`` if it has any, else once."""
+    return F.coalesce(COPIES, F.lit(1)) if COPIES in fact.columns else F.lit(1)
+
+
 def with_loan_outcome(loans: DataFrame) -> DataFrame:
     """Add ``is_troubled``, which is null for an unknown status."""
     status = F.col("status_code")

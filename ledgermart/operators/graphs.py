@@ -6,7 +6,7 @@ executor costs one iteration at most.
 
 import itertools
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How many Arrow batches (10,000 edges each by default) a task holds in memory at a time.
 _BATCHES_PER_CHUNK = 100
+# An iteration over fewer than this many is not worth another task.
+_EDGE_ENDS_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -109,39 +111,53 @@ def nearest_sources(links: DataFrame, sources: DataFrame, max_hops: int) -> Data
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``(node, score)`` for directed ``(source, target, weight)`` edges with positive weights.
 
-    A node without outgoing edges shares its score among all nodes, so scores add up to 1. Each
-    score is kept as what arrives along edges plus a floor that is the same for every node.
+    A node without outgoing edges shares its score among all nodes, so scores add up to 1: whatever
+    does not travel along edges in an iteration is spread evenly.
     """
     edges = materialize(edges, "edges")
-    nodes = checkpoint(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
-    node_count = max(nodes.count(), 1)
-    totals = checkpoint(edges.groupBy("source").agg(F.sum("weight").alias("total")))
-    share = damping * F.col("weight").cast("double") / F.col("total").cast("double")
-    shares = lookup_join(edges, totals, ["source"]).select(
-        F.col("source").alias("node"), "target", share.alias("share")
-    )
-
-    # The edges are laid out once and never shuffled again; only the scores travel.
-    if fits_broadcast(nodes):
-        on, deliver = ["node"], F.broadcast
-        shares = shares.repartition("target")
-    else:
-        hubs = HotGroups.find(shares, ["node"])
-        on, deliver = (["node", SHARD], hubs.replicate) if hubs else (["node"], lambda df: df)
-        shares = hubs.scatter(shares) if hubs else shares
-        shares = shares.repartition(shuffle_partitions(edges.sparkSession), *on)
-        shares = shares.sortWithinPartitions(*on)
-
-    floor = 1 / node_count
-    inflows = nodes.withColumn("inflow", F.lit(0.0))
-    inflow = F.coalesce("inflow", F.lit(0.0))
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+    # The loop joins on numbers, which costs far less than on names.
+    nodes = checkpoint(nodes.withColumn("id", F.monotonically_increasing_id()))
+    node_count, end_count = nodes.agg(F.count("*"), F.sum("degree")).first()
+    if not node_count:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    scores = nodes.select("id", F.lit(1 / node_count).alias("score"))
+    partitions = min(shuffle_partitions(edges.sparkSession), 1 + end_count // _EDGE_ENDS_PER_TASK)
+    shares, with_scores = _lay_out(_shares(edges, nodes, damping), scores, partitions)
     shares.persist().count()
     try:
         for _ in range(iterations):
-            sent = F.sum(F.col("share") * (inflow + floor)).alias("inflow")
-            arrived = shares.join(deliver(inflows), on, "left").groupBy("target").agg(sent)
-            inflows = checkpoint(arrived.toDF("node", "inflow"))
-            floor = (1 - (inflows.agg(F.sum("inflow")).first()[0] or 0.0)) / node_count
+            sent = F.sum(F.col("share") * F.col("score")).alias("inflow")
+            inflows = checkpoint(with_scores(scores).groupBy("target").agg(sent))
+            spread = (1 - inflows.agg(F.sum("inflow")).first()[0]) / node_count
+            scores = inflows.select("target", F.col("inflow") + spread).toDF("id", "score")
     finally:
         shares.unpersist()
-    return nodes.join(inflows, "node", "left").select("node", (inflow + floor).alias("score"))
+    return nodes.join(scores, "id").select("node", "score")
+
+
+def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """``(id, target, share)`` by node id. An empty loop on every node keeps all of them scored."""
+    sources = nodes.select(F.col("node").alias("source"), "id", "total")
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    numbered = lookup_join(lookup_join(edges, sources, ["source"]), targets, ["target"])
+    share = damping * F.col("weight").cast("double") / F.col("total").cast("double")
+    shares = numbered.select("id", "target_id", share).union(nodes.select("id", "id", F.lit(0.0)))
+    return shares.toDF("id", "target", "share")
+
+
+def _lay_out(
+    shares: DataFrame, scores: DataFrame, partitions: int
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Partition the edges once, and give a way to join scores to them that moves only the scores."""
+    if fits_broadcast(scores):
+        by_target = shares.repartition(partitions, "target")
+        return by_target, lambda current: by_target.join(F.broadcast(current), "id")
+    hubs = HotGroups.find(shares, ["id"])
+    on, replicate = (["id", SHARD], hubs.replicate) if hubs else (["id"], lambda current: current)
+    scattered = hubs.scatter(shares) if hubs else shares
+    by_source = scattered.repartition(shuffle_partitions(shares.sparkSession), *on)
+    by_source = by_source.sortWithinPartitions(*on)
+    return by_source, lambda current: by_source.join(replicate(current), on)

@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.projection import evaluate_once, union_all
 from ledgermart.operators.skew import SHARD, HotGroups
-from ledgermart.session import BROADCAST_ROWS, setting
+from ledgermart.session import BROADCAST_BYTES, setting
+
+# A row takes about this much in a hash table, and more if its text is longer than that.
+_BLOCK_BYTES = 128
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Check a table against the session's broadcast limit, reading no further than the limit."""
-    return df.select().offset(setting(df.sparkSession, BROADCAST_ROWS)).isEmpty()
+    """Measure a table against the session's broadcast limit, reading no further than the limit."""
+    extra_blocks = F.floor(F.octet_length(F.struct("*").cast("string")) / _BLOCK_BYTES)
+    blocks = df.select(F.explode(F.sequence(F.lit(0), extra_blocks))).select()
+    return blocks.offset(setting(df.sparkSession, BROADCAST_BYTES) // _BLOCK_BYTES).isEmpty()
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it passes the size check; for joins in which no key is hot."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def lookup_join(

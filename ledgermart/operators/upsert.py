@@ -1,23 +1,30 @@
-"""Upserts into a partitioned table that rewrite only the partitions concerned."""
+"""Upserts into a partitioned table that read and rewrite only the partitions concerned."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.joins import lookup_join
+from ledgermart.operators.joins import broadcast_if_small
 from ledgermart.session import HASH_BUCKETS, setting
+from ledgermart.sources import files
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import Warehouse
 
+BUCKET = "bucket"
 
-def with_hash_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``bucket``, a partition column for tables that have no natural one.
 
-    The number of buckets may change between upserts, which find rows by key and not by bucket.
+def hash_bucket(warehouse: Warehouse, layer: str, name: str, key: str) -> Column:
+    """``BUCKET``, a partition column for a table that has no natural one.
+
+    A table keeps the number of buckets that it started with, so that a key never moves.
     """
-    buckets = setting(rows.sparkSession, HASH_BUCKETS)
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    spark, path = warehouse.spark, f"{warehouse.path(layer, name)}/buckets.json"
+    buckets = files.read_json(spark, path)
+    if buckets is None:
+        buckets = setting(spark, HASH_BUCKETS)
+        files.write_json(spark, path, buckets)
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias(BUCKET)
 
 
 def store_partitioned(
@@ -44,33 +51,29 @@ def upsert(
     layer: str,
     name: str,
     changes: DataFrame,
-    keys: Sequence[str] | DataFrame,
+    keys: Sequence[str],
     partition_by: str,
+    outdated: DataFrame | None = None,
 ) -> list[int]:
-    """Replace the stored rows with the given keys by ``changes``; return the partitions rewritten.
+    """Put ``changes`` in place of the stored rows with their keys; return the partitions rewritten.
 
-    ``keys`` names the key columns of ``changes``, or is a table of the distinct keys to replace.
-    A row may move to another partition. The table is created if it is missing. ``changes`` is
-    evaluated more than once and must not read the table itself, so checkpoint it.
+    If rows can vanish or move to another partition, ``outdated`` must give the key and the stored
+    partition of all that are to go. Both tables are evaluated more than once and must not read the
+    stored one, so checkpoint them. The table is created if it is missing.
     """
+    outdated = changes if outdated is None else outdated.dropna(subset=partition_by)
     partition = F.col(partition_by)
-    gaining = {row[0] for row in changes.select(partition).distinct().collect()}
+    marked = changes.select(partition, F.lit(1)).union(outdated.select(partition, F.lit(0)))
+    gains_rows = dict(marked.toDF("partition", "gains").groupBy("partition").max("gains").collect())
     if not warehouse.exists(layer, name):
         store_partitioned(warehouse, layer, name, changes, partition_by)
-        return sorted(gaining)
-
-    stored = warehouse.table(layer, name)
-    replaced = keys if isinstance(keys, DataFrame) else changes.select(*keys)
-    outdated = lookup_join(stored, replaced, replaced.columns, "semi")
-    touched = gaining | {row[0] for row in outdated.select(partition).distinct().collect()}
-    if not touched:
-        return []
-
-    kept = lookup_join(stored.where(partition.isin(touched)), replaced, replaced.columns, "anti")
-    emptied = touched - gaining
-    if emptied:
-        surviving = kept.where(partition.isin(emptied)).select(partition).distinct()
-        emptied -= {row[0] for row in surviving.collect()}
-    rewritten = kept.unionByName(changes).select(stored.columns)
-    warehouse.replace_partitions(layer, name, rewritten, emptied)
-    return sorted(touched)
+    elif gains_rows:
+        stored = warehouse.table(layer, name).where(partition.isin(*gains_rows))
+        kept = stored.join(broadcast_if_small(outdated.select(*keys)), list(keys), "anti")
+        emptied = {value for value, gains in gains_rows.items() if not gains}
+        if emptied:
+            surviving = kept.where(partition.isin(emptied)).select(partition).distinct()
+            emptied -= {row[0] for row in surviving.collect()}
+        rewritten = kept.unionByName(changes).select(stored.columns)
+        warehouse.replace_partitions(layer, name, rewritten, emptied)
+    return sorted(gains_rows)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import yymmdd_to_date
-from ledgermart.functions.numbers import read_double, read_id
+from ledgermart.functions.numbers import read_double, read_id, spells_integer
 from ledgermart.functions.text import trim_text
 from ledgermart.operators.projection import union_all
 from ledgermart.operators.sequences import top_per_group
@@ -73,9 +73,9 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumns(
         {
             "is_filled": F.coalesce(~F.lower(value).isin(*PLACEHOLDERS), F.lit(False)),
-            "integer": read_id(value),
+            "integer": F.when(spells_integer(value), read_id(value)),
             "number": read_double(value),
-            "is_date": (F.length(value) == 6) & yymmdd_to_date(value).isNotNull(),
+            "is_date": F.when(value.rlike(r"\A\d{6}\z"), yymmdd_to_date(value)).isNotNull(),
         }
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.bank import Bank
 from ledgermart.marts.facts import REQUIRED_FACT_COLUMNS
-from ledgermart.marts.star import FACT, Models
+from ledgermart.marts.star import FACT, Models, ReportingStar
 from ledgermart.quality import (
     discovery,
     profiling,
@@ -88,7 +88,8 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_row_count_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both counts, if transactions were lost or multiplied between raw layer and fact."""
-    return violations.row_count_difference(_models(spark, tables_dir), "raw_trans", FACT)
+    fact = ReportingStar(spark, tables_dir).fact(by_account=False)
+    return violations.row_count_difference(Bank.open(spark, tables_dir).raw("trans"), fact)
 
 
 def check_nulls_only_for(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def source_rule_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balance_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's summed signed amounts against its final balance."""
-    return reconciliation.account_residuals(_models(spark, tables_dir)[FACT])
+    return reconciliation.account_residuals(ReportingStar(spark, tables_dir).fact())
 
 
 def balance_reconciliation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

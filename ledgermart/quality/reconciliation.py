@@ -17,6 +17,7 @@ from ledgermart.functions.measures import (
     ratio,
     total_or_zero,
 )
+from ledgermart.marts.facts import copies_of
 from ledgermart.operators.duplicates import latest_per_key
 from ledgermart.operators.joins import prefilter
 from ledgermart.operators.sequences import Scan, scan_in_order
@@ -32,8 +33,8 @@ def account_residuals(fact: DataFrame) -> DataFrame:
     order = ["transaction_date_key", "transaction_id", "balance_after"]
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in order))
     totals = fact.groupBy("account_key").agg(
-        F.count("*").alias("transactions"),
-        total_or_zero("signed_amount").alias("signed_total"),
+        F.sum(copies_of(fact)).alias("transactions"),
+        total_or_zero(F.col("signed_amount") * copies_of(fact)).alias("signed_total"),
         F.max(F.when(is_complete, F.struct(*order)))["balance_after"].alias("final_balance"),
     )
     residual = (F.col("signed_total") - F.col("final_balance")).cast(MONEY_TOTAL)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.marts.dimensions import PROFILE_CODES
+from ledgermart.marts.facts import copies_of
 from ledgermart.operators.duplicates import repeated_keys
 from ledgermart.operators.joins import lookup_join, prefilter
 from ledgermart.operators.projection import (
@@ -111,10 +112,11 @@ def unaccepted_values(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]
     )
 
 
-def row_count_difference(tables: Mapping[str, DataFrame], source: str, fact: str) -> DataFrame:
+def row_count_difference(source: DataFrame, fact: DataFrame) -> DataFrame:
     """One row with both counts if rows were lost or multiplied on the way, else no row."""
-    counts = measure({"source_rows": Metric(source), "fact_rows": Metric(fact)}, tables)
-    return counts.where(F.col("source_rows") != F.col("fact_rows"))
+    tables = {"source": source, "fact": fact.select(copies_of(fact).alias("copies"))}
+    metrics = {"source_rows": Metric("source"), "fact_rows": Metric("fact", "nvl(sum(copies), 0)")}
+    return measure(metrics, tables).where(F.col("source_rows") != F.col("fact_rows"))
 
 
 def districts_lacking_statistics(districts: DataFrame) -> DataFrame:

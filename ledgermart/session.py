@@ -2,14 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-# A lookup with at most this many rows is broadcast.
-BROADCAST_ROWS = "spark.ledgermart.broadcastRows"
+# A lookup of at most this size is broadcast.
+BROADCAST_BYTES = "spark.ledgermart.broadcastBytes"
 # A group with more rows than this is never left to a single task.
 HOT_GROUP_ROWS = "spark.ledgermart.hotGroupRows"
-# The number of partitions of tables that are upserted by account.
+# The number of partitions that a new table gets if it is upserted by account.
 HASH_BUCKETS = "spark.ledgermart.hashBuckets"
 
-_DEFAULTS = {BROADCAST_ROWS: 500_000, HOT_GROUP_ROWS: 100_000, HASH_BUCKETS: 8}
+_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_GROUP_ROWS: 100_000, HASH_BUCKETS: 8}
 
 # No result depends on these. Sizing (executors, shuffle partitions) is left to the cluster.
 RECOMMENDED_SETTINGS = {
@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.globalTempDatabase": "staging",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

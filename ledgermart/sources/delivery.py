@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.concurrency import map_concurrently
+from ledgermart.concurrency import map_concurrently, run_concurrently
 from ledgermart.sources import files
 from ledgermart.sources.delimited import read_delimited, write_delimited
 from ledgermart.sources.lookups import LOOKUP_TABLES, lookup_columns, standard_lookup
@@ -77,14 +77,19 @@ class Delivery:
     def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Export text tables, then the manifest that vouches for them."""
 
-        def export(name: str) -> dict:
-            table = tables[name]
-            write_delimited(table, self.table_path(name))
-            text = F.concat_ws("", *table.columns)
+        def describe(name: str) -> dict:
+            text = F.concat_ws("", *tables[name].columns)
             broken = F.count_if(text.contains("\n") | text.contains("\r"))
-            return asdict(ManifestEntry(*table.agg(F.count("*"), broken > 0).first()))
+            return asdict(ManifestEntry(*tables[name].agg(F.count("*"), broken > 0).first()))
 
-        manifest = map_concurrently(self.spark, export, tables)
+        def export(name: str) -> None:
+            write_delimited(tables[name], self.table_path(name))
+
+        manifest, _ = run_concurrently(
+            self.spark,
+            lambda: map_concurrently(self.spark, describe, tables),
+            lambda: map_concurrently(self.spark, export, tables),
+        )
         files.write_json(self.spark, f"{self.folder}/manifest.json", manifest)
 
     def write_lookups(self, code_lookup: DataFrame) -> None:

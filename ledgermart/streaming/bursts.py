@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.functions.dates import MICROS_PER_DAY, time_bucket
 from ledgermart.operators.joins import lookup_join
-from ledgermart.operators.upsert import upsert, with_hash_bucket
+from ledgermart.operators.upsert import BUCKET, hash_bucket, upsert
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import LIVE, Warehouse
 from ledgermart.staging.ledger import is_cash_payout
@@ -38,6 +38,7 @@ class WithdrawalBursts(StreamJob):
         """Record a batch's withdrawals, and replace the bursts of their accounts.
 
         Sessions depend only on extremes and distinct ids, so recording a batch twice does no harm.
+        They only ever grow, so an account that had a burst still has one to put in its place.
         """
         warehouse = Warehouse(payouts.sparkSession, self.warehouse.root)
         slot = time_bucket(F.col("sent_at"), MAX_GAP_MICROS).alias("slot")
@@ -51,11 +52,12 @@ class WithdrawalBursts(StreamJob):
         warehouse.append(LIVE, _SEEN, arrived)
         accounts = checkpoint(arrived.select("account_id").distinct())
         seen = lookup_join(warehouse.table(LIVE, _SEEN), accounts, ["account_id"], "semi")
-        bursts = checkpoint(with_hash_bucket(_bursts(seen), "account_id"))
-        upsert(warehouse, LIVE, self.name, bursts, accounts, "bucket")
+        bucket = hash_bucket(warehouse, LIVE, self.name, "account_id")
+        bursts = checkpoint(_bursts(seen).select("*", bucket))
+        upsert(warehouse, LIVE, self.name, bursts, ["account_id"], BUCKET)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(LIVE, self.name).drop("bucket")
+        return self.warehouse.table(LIVE, self.name).drop(BUCKET)
 
 
 def _bursts(withdrawals: DataFrame) -> DataFrame:

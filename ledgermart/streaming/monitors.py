@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgermart.functions.dates import month_key, utc_day
 from ledgermart.operators.joins import lookup_join
 from ledgermart.operators.projection import evaluate_once
-from ledgermart.operators.upsert import upsert, with_hash_bucket
+from ledgermart.operators.upsert import BUCKET, hash_bucket, upsert
 from ledgermart.quality.data_tests import status_of
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import LIVE, Warehouse
@@ -54,10 +54,11 @@ class AccountBalances(StreamJob):
                 last["balance_after"].alias("balance"),
             )
         )
-        return _upserting(self, with_hash_bucket(balances, "account_id"), "account_id", "bucket")
+        bucket = hash_bucket(self.warehouse, LIVE, self.name, "account_id")
+        return _upserting(self, balances.select("*", bucket), "account_id", BUCKET)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(LIVE, self.name).drop("bucket")
+        return self.warehouse.table(LIVE, self.name).drop(BUCKET)
 
 
 class QualityMonitor(StreamJob):

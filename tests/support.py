@@ -11,14 +11,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermart.session import BROADCAST_ROWS, HOT_GROUP_ROWS
+from ledgermart.session import BROADCAST_BYTES, HOT_GROUP_ROWS
 from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.tables import RAW_COLUMNS, SCHEMAS
 from ledgermart.sql_specs import SqlSpecs
 
 # Settings under which small tables take the paths meant for very large ones.
 AS_IF_LARGE = {
-    BROADCAST_ROWS: "0",
+    BROADCAST_BYTES: "0",
     HOT_GROUP_ROWS: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

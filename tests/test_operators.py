@@ -14,9 +14,10 @@ from ledgermart.operators.calendar import date_spine
 from ledgermart.operators.medians import with_median_and_deviation
 from ledgermart.operators.sequences import Scan, scan_in_order
 from ledgermart.operators.skew import SHARD, HotGroups
-from ledgermart.operators.upsert import append_missing, upsert
-from ledgermart.session import HOT_GROUP_ROWS
+from ledgermart.operators.upsert import append_missing, hash_bucket, upsert
+from ledgermart.session import BROADCAST_BYTES, HASH_BUCKETS, HOT_GROUP_ROWS
 from ledgermart.sources.tables import small_table
+from ledgermart.sources.warehouse import Warehouse
 from tests.support import AS_IF_LARGE, new_session
 
 
@@ -62,9 +63,10 @@ def test_lookup_join_equals_a_plain_join(session, how):
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark):
-    session = new_session(spark, {**AS_IF_LARGE, "spark.ledgermart.broadcastRows": "10"})
+    session = new_session(spark, {BROADCAST_BYTES: "10000"})
     assert joins.fits_broadcast(session.range(10))
-    assert not joins.fits_broadcast(session.range(11))
+    assert not joins.fits_broadcast(session.range(1_000))
+    assert not joins.fits_broadcast(session.range(10).select(F.array(F.repeat(F.lit("x"), 1_000))))
 
 
 def test_a_hot_key_is_spread_over_shards(spark):
@@ -190,17 +192,28 @@ def test_broken_chains_are_reordered_exactly_if_some_order_chains(spark, hot_gro
 
 
 def test_upsert_moves_rows_and_reports_the_partitions_it_rewrote(spark, warehouse):
-    def apply(*rows):
+    def apply(*rows, outdated=None):
         changes = small_table(spark, rows, "key int, value string, part int")
-        return upsert(warehouse, "marts", "things", changes, ["key"], "part")
+        moved = outdated and small_table(spark, outdated, "key int, part int")
+        return upsert(warehouse, "marts", "things", changes, ["key"], "part", moved)
 
-    assert apply((1, "a", 10), (2, "b", 20), (3, "c", 30)) == [10, 20, 30]
-    assert apply((1, "moved", 20), (4, "new", 40)) == [10, 20, 40]
+    assert apply((1, "a", 10), (2, "old", 20), (3, "c", 30)) == [10, 20, 30]
+    assert apply((2, "b", 20)) == [20]
+    assert apply((1, "moved", 20), (4, "new", 40), outdated=[(1, 10), (4, None)]) == [10, 20, 40]
     assert apply() == []
     expected = {(1, "moved", 20), (2, "b", 20), (3, "c", 30), (4, "new", 40)}
     assert bag(warehouse.table("marts", "things")) == Counter(expected)
 
 
+def test_a_table_keeps_its_number_of_buckets(spark, warehouse):
+    def buckets(count):
+        session = new_session(spark, {HASH_BUCKETS: count})
+        bucket = hash_bucket(Warehouse(session, warehouse.root), "live", "things", "id")
+        return bag(session.range(50).select("id", bucket))
+
+    assert buckets("3") == buckets("7")
+
+
 def test_appending_missing_rows_twice_changes_nothing(spark, warehouse):
     for keys in ([1, 2], [2, 3], [2, 3]):
         append_missing(warehouse, "marts", "keys", small_table(spark, zip(keys), "key int"), ["key"])
