@@ -58,9 +58,10 @@ def amount_quantiles(postings: DataFrame) -> DataFrame:
 def frequent_counterparties(postings: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The counterparties estimated to be on at least ``min_share`` of all transfers."""
     tracked = _TRACKED_COUNTERPARTIES
+    part = F.spark_partition_id() % _MERGE_GROUPS
     partial = (
         transfers(postings)
-        .select(counterparty().alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("part"))
+        .select(counterparty().alias("item"), part.alias("part"))
         .groupBy("part")
         .agg(
             F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"),

@@ -3,48 +3,55 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import month_starts
+from ledgermart.functions.dates import month_key, month_starts, quotient
 from ledgermart.functions.measures import MONEY_TOTAL, or_zero, ratio, total, total_or_zero
-from ledgermart.marts.facts import copies_of
+from ledgermart.marts.reporting import Star
 from ledgermart.operators.calendar import Calendar
 from ledgermart.operators.joins import star_join
+from ledgermart.operators.projection import evaluate_once
 from ledgermart.staging.ledger import CALENDAR
 
+_DATE_KEY = "transaction_date_key"
+_BRANCH_KEY = "branch_district_key"
+_PROFILE_KEY = "transaction_profile_key"
 
-def _flow(fact: DataFrame) -> list[Column]:
-    copies = copies_of(fact)
+
+def _flow() -> list[Column]:
+    """Aggregates that add up subtotals."""
     return [
-        or_zero(F.sum(copies), "bigint").alias("transactions"),
-        total(F.col("signed_amount") * copies).alias("net_flow"),
+        or_zero(F.sum("transactions"), "bigint").alias("transactions"),
+        total("net_flow").alias("net_flow"),
     ]
 
 
-def _dated(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    return star_join(fact, dim_date, "transaction_date_key", "date_key")
+def _days(star: Star, *grain: str) -> DataFrame:
+    """Subtotals per day, with the attributes of that day. Undated facts drop out."""
+    days = star.subtotals(_DATE_KEY, *grain)
+    return star_join(days, star.marts["dim_date"], _DATE_KEY, "date_key")
 
 
-def net_flow_total(fact: DataFrame) -> DataFrame:
+def net_flow_total(star: Star) -> DataFrame:
     """One row: all transactions, dated or not, and their net flow."""
-    return fact.agg(*_flow(fact))
+    return star.subtotals().agg(*_flow())
 
 
-def net_flow_by_year(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def net_flow_by_year(star: Star) -> DataFrame:
     """Transactions and net flow per year, in ascending order. Undated facts drop out."""
-    return _dated(fact, dim_date).groupBy("year").agg(*_flow(fact)).orderBy("year")
+    return _days(star).groupBy("year").agg(*_flow()).orderBy("year")
 
 
-def net_flow_by_day(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def net_flow_by_day(star: Star) -> DataFrame:
     """Every row of the date dimension with its transactions and net flow, 0 on quiet days."""
-    days = fact.groupBy(F.col("transaction_date_key").alias("date_key")).agg(*_flow(fact))
-    return dim_date.join(days, "date_key", "left").fillna(0, ["transactions", "net_flow"])
+    days = star.subtotals(_DATE_KEY).groupBy(F.col(_DATE_KEY).alias("date_key")).agg(*_flow())
+    calendar = star.marts["dim_date"].join(days, "date_key", "left")
+    return calendar.fillna(0, ["transactions", "net_flow"])
 
 
-def net_flow_rollup(fact: DataFrame, dim_date: DataFrame, dim_district: DataFrame) -> DataFrame:
+def net_flow_rollup(star: Star) -> DataFrame:
     """Net flow by region, district and year, with subtotals; ``grain`` tells the levels apart."""
-    account_years = (
-        _dated(fact, dim_date).groupBy("branch_district_key", "year", "account_key").agg(*_flow(fact))
-    )
-    placed = star_join(account_years, dim_district, "branch_district_key", "district_key")
+    years = star.account_subtotals(quotient(F.col(_DATE_KEY), 10_000).cast("int").alias("year"))
+    dated = evaluate_once(years, "year").dropna(subset="year")
+    placed = star_join(dated, star.marts["dim_district"], _BRANCH_KEY, "district_key")
     grain = F.lit(["year", "district", "region", "total"])[F.bit_count(F.grouping_id())]
     levels = placed.rollup("region", "district_id", "year").agg(
         grain.alias("grain"),
@@ -55,22 +62,16 @@ def net_flow_rollup(fact: DataFrame, dim_date: DataFrame, dim_district: DataFram
     return levels.select("grain", *levels.drop("grain").columns)
 
 
-def monthly_flow_by_profile(
-    fact: DataFrame, dim_date: DataFrame, dim_profile: DataFrame
-) -> DataFrame:
+def monthly_flow_by_profile(star: Star) -> DataFrame:
     """Per month: the mix of channels and purposes in each direction, and the weekend's part."""
-    key, copies = "transaction_profile_key", copies_of(fact)
-    by_profile = _dated(fact, dim_date).groupBy("month_start_date", key).agg(
-        F.sum(copies).alias("transactions"),
-        F.sum(F.when(F.col("is_weekend"), copies).otherwise(0)).alias("weekend_transactions"),
-        F.sum(F.col("amount") * copies).alias("amount"),
-    )
+    profiles = star.marts["dim_transaction_profile"]
+    on_weekend = F.when(F.col("is_weekend"), F.col("transactions")).otherwise(0)
     mix = (
-        by_profile.join(dim_profile, key)
+        star_join(_days(star, _PROFILE_KEY), profiles, _PROFILE_KEY, _PROFILE_KEY)
         .groupBy("month_start_date", "direction", "operation_name", "k_symbol_name")
         .agg(
             F.sum("transactions").alias("transactions"),
-            F.sum("weekend_transactions").alias("weekend_transactions"),
+            F.sum(on_weekend).alias("weekend_transactions"),
             total_or_zero("amount").alias("amount"),
         )
     )
@@ -78,16 +79,22 @@ def monthly_flow_by_profile(
     return mix.withColumn("amount_share", ratio(F.col("amount"), whole))
 
 
-def district_monthly_trend(
-    fact: DataFrame, dim_date: DataFrame, dim_district: DataFrame, calendar: Calendar = CALENDAR
-) -> DataFrame:
+def district_monthly_trend(star: Star, calendar: Calendar = CALENDAR) -> DataFrame:
     """Every district and month, with year-to-date, trailing and previous-year net flow."""
     month = "month_start_date"
     all_months = month_starts(F.lit(calendar.first_day), F.lit(calendar.last_day))
-    districts = dim_district.select("district_id", F.col("district_key").alias("branch_district_key"))
-    grid = districts.dropna().distinct().withColumn(month, F.explode(all_months))
-    cell = ["branch_district_key", month]
-    flows = grid.join(_dated(fact, dim_date).groupBy(cell).agg(*_flow(fact)), cell, "left").fillna(0)
+    grid = (
+        star.marts["dim_district"]
+        .select("district_id", F.col("district_key").alias(_BRANCH_KEY))
+        .dropna()
+        .distinct()
+        .withColumn(month, F.explode(all_months))
+        .withColumn("month_key", month_key(F.col(month)))
+    )
+    cell = [_BRANCH_KEY, "month_key"]
+    account_months = star.account_subtotals(quotient(F.col(_DATE_KEY), 100).alias("month_key"))
+    cells = evaluate_once(account_months.groupBy(cell).agg(*_flow()), *cell)
+    flows = grid.join(cells, cell, "left").fillna(0)
 
     months = Window.partitionBy("district_id").orderBy(month)
     this_year = Window.partitionBy("district_id", F.year(month)).orderBy(month)

@@ -104,10 +104,10 @@ def pass_through_payments(
 def unusual_amounts(postings: DataFrame, min_postings: int = 20, factor: int = 10) -> DataFrame:
     """Amounts more than ``factor`` median deviations above the median of their account and kind."""
     kind = ["account_id", "direction", "operation_code", "k_symbol_code"]
-    rows = materialize(postings.select(*kind, "transaction_id", "transaction_date", "amount"), "ledger")
+    needed = postings.select(*kind, "transaction_id", "transaction_date", "amount")
     deviation = F.col("median_deviation")
     return (
-        with_median_and_deviation(rows, kind, "amount")
+        with_median_and_deviation(materialize(needed, "ledger"), kind, "amount")
         .where((F.col("group_size") >= min_postings) & (deviation > 0))
         .where(F.col("amount") - F.col("median") > factor * deviation)
         .select(
@@ -122,7 +122,7 @@ def unusual_amounts(postings: DataFrame, min_postings: int = 20, factor: int = 1
 
 
 def audit_sample(postings: DataFrame, size: int = 100) -> DataFrame:
-    """A repeatable sample of transaction ids per year and operation, drawn in order of their hash."""
+    """A repeatable sample of transaction ids per year and operation, in order of their hash."""
     stratum = ["year", "operation_code"]
     members = postings.withColumn("year", F.year("transaction_date"))
     members = members.select(*stratum, "transaction_id").distinct()

@@ -41,7 +41,7 @@ def counterparty_clusters(postings: DataFrame) -> DataFrame:
 
 
 def troubled_loan_exposure(loans: DataFrame, postings: DataFrame, max_hops: int = 4) -> DataFrame:
-    """The accounts within ``max_hops`` private counterparties of an account with a troubled loan."""
+    """The accounts within ``max_hops`` private counterparties of one with a troubled loan."""
     troubled = with_loan_outcome(loans).where("is_troubled")
     sources = troubled.select(F.col("account_id").alias("member")).dropna()
     reached = nearest_sources(_private_links(_dealings(transfers(postings))), sources, max_hops)

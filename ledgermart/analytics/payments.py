@@ -56,7 +56,7 @@ def standing_order_execution(
 ) -> DataFrame:
     """Per standing order: the debits with its account, counterparty and amount.
 
-    An order is ``active`` if it ran in the calendar's last two months, else ``lapsed`` or ``never``.
+    It is ``active`` if it ran in the calendar's last two months, else ``lapsed`` or ``never``.
     """
     match, day = ["account_id", *COUNTERPARTY, "amount"], F.col("transaction_date")
     months_spanned = month_number(F.max(day)) - month_number(F.min(day)) + 1
@@ -79,7 +79,7 @@ def standing_order_execution(
 
 
 def recurring_payments(postings: DataFrame, min_months: int = 6) -> DataFrame:
-    """Runs of consecutive months in which an account dealt with one counterparty in one direction."""
+    """Runs of consecutive months in which an account paid, or was paid by, one counterparty."""
     series = ["account_id", *COUNTERPARTY, "direction"]
     month = month_start(F.col("transaction_date")).alias("month")
     amounts = checkpoint(transfers(postings).groupBy(*series, month, "amount").count())

@@ -14,53 +14,44 @@ from ledgermart.analytics import (
 )
 from ledgermart.bank import Bank
 from ledgermart.marts.dimensions import dim_account_history
+from ledgermart.marts.reporting import Star
 from ledgermart.marts.snapshots import monthly_balance_snapshot
-from ledgermart.marts.star import Models, ReportingStar
+from ledgermart.marts.star import Models
 from ledgermart.sources.warehouse import MARTS, Warehouse
 
 
-def _star(
-    spark: SparkSession, tables_dir: str, *dimensions: str, by_account: bool = False
-) -> list[DataFrame]:
-    star = ReportingStar(spark, tables_dir)
-    return [star.fact(by_account), *map(star.dimension, dimensions)]
-
-
 def _postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Bank.open(spark, tables_dir).postings
 
 
 def net_flow_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of all transactions, dated or not, and their net flow."""
-    return flows.net_flow_total(*_star(spark, tables_dir))
+    return flows.net_flow_total(Star.open(spark, tables_dir))
 
 
 def net_flow_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions and net money flow per year."""
-    return flows.net_flow_by_year(*_star(spark, tables_dir, "dim_date"))
+    return flows.net_flow_by_year(Star.open(spark, tables_dir))
 
 
 def net_flow_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole calendar with each day's transactions and net flow, which shows missing days."""
-    return flows.net_flow_by_day(*_star(spark, tables_dir, "dim_date"))
+    return flows.net_flow_by_day(Star.open(spark, tables_dir))
 
 
 def net_flow_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net flow by region, district and year, with subtotals and a grand total."""
-    star = _star(spark, tables_dir, "dim_date", "dim_district", by_account=True)
-    return flows.net_flow_rollup(*star)
+    return flows.net_flow_rollup(Star.open(spark, tables_dir))
 
 
 def monthly_flow_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly mix of channels and purposes, and how much of it happens on weekends."""
-    star = _star(spark, tables_dir, "dim_date", "dim_transaction_profile")
-    return flows.monthly_flow_by_profile(*star)
+    return flows.monthly_flow_by_profile(Star.open(spark, tables_dir))
 
 
 def district_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net flow per district and month, with year-to-date, trailing and previous-year figures."""
-    star = _star(spark, tables_dir, "dim_date", "dim_district", by_account=True)
-    return flows.district_monthly_trend(*star)
+    return flows.district_monthly_trend(Star.open(spark, tables_dir))
 
 
 def net_flow_by_branch_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,8 +90,8 @@ def top_accounts_per_district(spark: SparkSession, tables_dir: str) -> DataFrame
 def district_indicator_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How districts' demographic indicators relate to the average balance held there."""
     bank = Bank.open(spark, tables_dir)
-    keyed = Models(bank, keyed=True)
-    return districts.indicator_correlation(keyed["dim_district"], keyed["stg_account"], bank.postings)
+    dim_district = Models(bank, keyed=True)["dim_district"]
+    return districts.indicator_correlation(dim_district, bank.keyed("account"), bank.postings)
 
 
 def average_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

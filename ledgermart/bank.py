@@ -5,14 +5,18 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermart.concurrency import run_concurrently
+from ledgermart.sources import files
 from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.lookups import LOOKUP_TABLES
 from ledgermart.sources.tables import RAW_COLUMNS, read_table
-from ledgermart.sources.warehouse import RAW, SEEDS, Warehouse
+from ledgermart.sources.warehouse import MARTS, RAW, SEEDS, Warehouse
 from ledgermart.staging import ledger
 from ledgermart.staging.codes import CodeBook
 from ledgermart.staging.models import MODELLED, stage, stage_keyed, stage_messages
 
+POSTINGS = "fact_posting"
+
 
 def stored_codes(warehouse: Warehouse) -> CodeBook:
     """The code book in a warehouse's lookup layer."""
@@ -28,26 +32,13 @@ class Bank:
     def __init__(self, table: Callable[[str], DataFrame]):
         self.table = cache(table)
 
-    @classmethod
-    def open(cls, spark: SparkSession, tables_dir: str) -> "Bank":
+    @staticmethod
+    def open(spark: SparkSession, tables_dir: str) -> "Bank":
         """Read a folder of ``<name>.parquet`` tables, or the raw layer of a warehouse at it."""
         warehouse = Warehouse(spark, tables_dir)
         if warehouse.exists(RAW, "trans"):
-            return cls.in_warehouse(warehouse)
-        return cls(partial(read_table, spark, tables_dir))
-
-    @classmethod
-    def in_warehouse(cls, warehouse: Warehouse) -> "Bank":
-        """Read the loaded extract and lookups. Feeds are expected beside the warehouse's layers."""
-
-        def table(name: str) -> DataFrame:
-            if name.startswith("raw_"):
-                return warehouse.table(RAW, name.removeprefix("raw_"))
-            if name == "code_lookup":
-                return stored_codes(warehouse).table
-            return read_table(warehouse.spark, warehouse.root, name)
-
-        return cls(table)
+            return WarehouseBank(warehouse)
+        return Bank(partial(read_table, spark, tables_dir))
 
     def raw(self, name: str) -> DataFrame:
         """An extract table as untouched text."""
@@ -77,9 +68,10 @@ class Bank:
         self, delivery: Delivery, tables: Iterable[str] = RAW_COLUMNS, lookups: bool = True
     ) -> Delivery:
         """Write extract tables, and the code lists, as the files of a new delivery."""
-        delivery.write_tables({name: self.raw(name) for name in tables})
+        exports = [partial(delivery.write_tables, {name: self.raw(name) for name in tables})]
         if lookups:
-            delivery.write_lookups(self.table("code_lookup"))
+            exports.append(partial(delivery.write_lookups, self.table("code_lookup")))
+        run_concurrently(delivery.spark, *exports)
         return delivery
 
     @cached_property
@@ -95,3 +87,43 @@ class Bank:
     def keyed_postings(self) -> DataFrame:
         """The postings that have a transaction id to themselves."""
         return ledger.postings(self.keyed("trans"), self.codes)
+
+    def store_postings(self, warehouse: Warehouse) -> DataFrame:
+        """Store the postings as a typed mart, and read them back."""
+        return warehouse.store(MARTS, POSTINGS, self.postings)
+
+
+class WarehouseBank(Bank):
+    """The extract and lookups loaded into a warehouse. Feeds are expected beside its layers.
+
+    Reading text is most of a report's work. So once the postings are stored, reports start from
+    those, for as long as neither the transactions nor their types have been loaded again.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(self._read)
+        self.warehouse = warehouse
+        self._origin_path = f"{warehouse.path(MARTS, POSTINGS)}/origin.json"
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        if files.read_json(self.warehouse.spark, self._origin_path) == self._versions():
+            return self.warehouse.table(MARTS, POSTINGS)
+        return super().postings
+
+    def store_postings(self, warehouse: Warehouse) -> DataFrame:
+        stored = super().store_postings(warehouse)
+        if warehouse.root == self.warehouse.root:
+            files.write_json(warehouse.spark, self._origin_path, self._versions())
+        return stored
+
+    def _versions(self) -> dict[str, str | None]:
+        tables = [(RAW, "trans"), (SEEDS, LOOKUP_TABLES["type"]), (MARTS, POSTINGS)]
+        return {name: self.warehouse.version(layer, name) for layer, name in tables}
+
+    def _read(self, name: str) -> DataFrame:
+        if name.startswith("raw_"):
+            return self.warehouse.table(RAW, name.removeprefix("raw_"))
+        if name == "code_lookup":
+            return stored_codes(self.warehouse).table
+        return read_table(self.warehouse.spark, self.warehouse.root, name)

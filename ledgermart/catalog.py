@@ -18,6 +18,8 @@ from ledgermart.streaming import queries as streaming
 
 Query = Callable[..., DataFrame]
 
+_AREAS = (sources, staging, marts, quality, plans, incremental, analytics, learning, streaming)
+
 
 def _public_functions(module: ModuleType) -> dict[str, Query]:
     return {
@@ -28,9 +30,7 @@ def _public_functions(module: ModuleType) -> dict[str, Query]:
 
 
 QUERIES: dict[str, Query] = {
-    name: query
-    for area in (sources, staging, marts, quality, plans, incremental, analytics, learning, streaming)
-    for name, query in _public_functions(area).items()
+    name: query for area in _AREAS for name, query in _public_functions(area).items()
 }
 
 

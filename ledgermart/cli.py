@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart import catalog
-from ledgermart.bank import Bank, stored_codes
+from ledgermart.bank import Bank, WarehouseBank, stored_codes
 from ledgermart.plans import ingest
 from ledgermart.plans.daily import DailyBuild
 from ledgermart.plans.layers import Layers
@@ -168,7 +168,7 @@ def _sql(spark: SparkSession, args: Arguments) -> int:
 def _stream(spark: SparkSession, args: Arguments) -> int:
     """Keep a table of the live layer current from the messages that arrive in an inbox."""
     warehouse = Warehouse(spark, args.warehouse)
-    job = JOBS[args.job](warehouse, Bank.in_warehouse(warehouse))
+    job = JOBS[args.job](warehouse, WarehouseBank(warehouse))
     job.start(Inbox(spark, args.inbox), args.interval).awaitTermination()
     return EXIT_OK
 

@@ -17,21 +17,16 @@ def quotient(number: Column, divisor: int) -> Column:
 
 
 def date_from_yymmdd(number: Column, century: int = 1900) -> Column:
-    """The day that an integer from 0 to 999999 names; null if there is no such day.
-
-    Unlike ``make_date``, counting months and days from the century's start cannot raise an error.
-    A day beyond the month's end just lands in another month.
-    """
-    month, day = quotient(number, 100) % 100, number % 100
-    months = (12 * quotient(number, 10_000) + month - 1).cast("int")
-    reached = F.date_add(F.add_months(F.lit(date(century, 1, 1)), months), day - 1)
-    return F.when(month.between(1, 12) & (F.dayofmonth(reached) == day), reached)
+    """The day that an integer from 0 to 999999 names; null if there is no such day."""
+    year, month, day = century + quotient(number, 10_000), quotient(number, 100) % 100, number % 100
+    # In ANSI mode, make_date raises an error on an impossible day, and it has no lenient form.
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(number.between(0, 999_999), midnight.cast("date"))
 
 
 def yymmdd_to_date(text: Column, century: int = 1900) -> Column:
     """Read YYMMDD text; null if unreadable. The century is given, never guessed."""
-    in_range = read_integer(text).between(0, 999_999)
-    return F.when(in_range, date_from_yymmdd(text.try_cast("int"), century))
+    return date_from_yymmdd(read_integer(text), century)
 
 
 def date_key(day: Column) -> Column:

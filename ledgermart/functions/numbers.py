@@ -21,7 +21,8 @@ _MODERATE_NUMBER = rf"\A\s*+{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\s*+\z"
 
 def _is_unpadded(text: Column) -> Column:
     """Starts with a sign, point or digit and ends with a digit: a cast has nothing to strip."""
-    return (text >= "+") & (text < ":") & F.lit(string.digits).contains(F.substring(text, -1, 1))
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return (text >= "+") & (text < ":") & F.lit(string.digits.encode()).contains(last_byte)
 
 
 def _read_whole(text: Column, data_type: str) -> Column:
@@ -29,7 +30,7 @@ def _read_whole(text: Column, data_type: str) -> Column:
 
 
 def spells_integer(text: Column) -> Column:
-    """True for digits with an optional sign. A cast that fails is slow, so ask first if many may."""
+    """True for digits with an optional sign. Failing casts are slow, so ask first if many may."""
     return text.rlike(_INTEGER)
 
 

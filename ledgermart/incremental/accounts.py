@@ -75,7 +75,7 @@ def has_repairable_fact(warehouse: Warehouse) -> bool:
 def store_repairable_fact(
     warehouse: Warehouse, trans: DataFrame, account_keys: DataFrame, codes: CodeBook
 ) -> None:
-    """Store the fact with its account ids, and the rows of unlisted accounts in a partition apart."""
+    """Store the fact with account ids, and the rows of unlisted accounts in a partition apart."""
     fact = facts.fact_transaction(trans, account_keys, codes, keep=["account_id"])
     came_early = F.col("account_id").isNotNull() & F.col("account_key").isNull()
     warehouse.write(MARTS, FACT, fact.withColumn(_CAME_EARLY, came_early.cast("int")), _CAME_EARLY)

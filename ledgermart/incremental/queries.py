@@ -11,6 +11,7 @@ from ledgermart.incremental import accounts, transactions
 from ledgermart.marts import facts
 from ledgermart.marts.star import Models, unique_account_keys
 from ledgermart.sources.feeds import arrival_batches
+from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import MARTS, Warehouse
 
 
@@ -34,7 +35,7 @@ def late_account_repair(
     if not accounts.has_accounts(warehouse):
         accounts.store_accounts(warehouse, models["stg_account"], bank.codes)
     if not accounts.has_repairable_fact(warehouse):
-        keys = facts.account_keys(models["stg_account"], districts)
+        keys = checkpoint(facts.account_keys(models["stg_account"], districts))
         accounts.store_repairable_fact(warehouse, models["stg_trans"], keys, bank.codes)
     return accounts.repair_late_accounts(warehouse, bank.messages("account"), districts, bank.codes)
 

@@ -36,7 +36,7 @@ def _with_month(trans: DataFrame) -> DataFrame:
 
 
 def _with_stored(messages: DataFrame, table: DataFrame, value: Column) -> DataFrame:
-    """Each id's latest message, with the ``stored`` value and month of its row in a table, if any."""
+    """Each id's latest message, with the ``stored`` value and month of its row, if it has one."""
     latest = checkpoint(latest_per_key(messages, _KEY, MESSAGE_VERSION))
     rows = table.select(*_KEY, value.alias("stored"), F.col("month_key").alias(_STORED_MONTH))
     return latest.join(prefilter(rows, latest.select(_KEY)), _KEY, "left")

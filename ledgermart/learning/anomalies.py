@@ -102,16 +102,19 @@ def anomaly_scores(observed: DataFrame, habits: Habits) -> DataFrame:
         *[F.round(bits, 4).alias(f"{aspect}_score") for aspect, bits in surprises.items()],
     )
     scores = {aspect: F.col(f"{aspect}_score") for aspect in surprises}
-    ranked = [F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in scores.items()]
-    return scored.withColumns(
-        {"anomaly_score": F.round(sum(scores.values()), 4), "main_reason": F.greatest(*ranked)["name"]}
+    reasons = [F.struct(bits.alias("bits"), F.lit(n).alias("name")) for n, bits in scores.items()]
+    return scored.select(
+        "*",
+        F.round(sum(scores.values()), 4).alias("anomaly_score"),
+        F.greatest(*reasons)["name"].alias("main_reason"),
     )
 
 
 def _amount_surprise() -> Column:
     size, others = F.col("size"), F.col("uses") - 1
     total = (F.col("size_sum") - size).cast("double")
+    squares = (F.col("size_squares") - size * size).cast("double")
     mean = F.coalesce(F.try_divide(total, others), size)
-    scatter = F.greatest((F.col("size_squares") - size * size).cast("double") - mean * total, F.lit(0))
+    scatter = F.greatest(squares - mean * total, F.lit(0))
     variance = (scatter + _PRIOR_POSTINGS * _PRIOR_SPREAD**2) / (others + _PRIOR_POSTINGS)
     return (_TAIL_WEIGHT + 1) / 2 * F.log2(1 + (size - mean) ** 2 / (_TAIL_WEIGHT * variance))

@@ -26,7 +26,7 @@ _GROWTH_DAMPING = 0.97
 
 
 def cash_demand_forecast(postings: DataFrame, accounts: DataFrame, year: int) -> DataFrame:
-    """For each month of ``year``: the actual demand, and its forecast from earlier postings only."""
+    """For each month of ``year``: the actual demand, and its forecast from earlier years."""
     start = F.lit(date(year, 1, 1))
     # Months are numbered from 0 at the start of the forecast, so the history is negative.
     month, amount = F.col("month"), F.col("actual").cast("double")
@@ -45,7 +45,8 @@ def cash_demand_forecast(postings: DataFrame, accounts: DataFrame, year: int) ->
     history = demand.where(month < 0).withColumn("tamed", tamed)
     recent = history.where(month >= -_HISTORY_MONTHS)
     totals = dict(recent.groupBy("month").sum("tamed").collect())
-    fitted, ahead = fit_curve(np.array([totals.get(n, 0) for n in range(-_HISTORY_MONTHS, 0)], float))
+    series = np.array([totals.get(n, 0) for n in range(-_HISTORY_MONTHS, 0)], float)
+    fitted, ahead = fit_curve(series)
 
     whole = float(fitted[-12:] @ _RECENCY ** np.arange(12, 0, -1)) or 1.0
     weighted = F.when(month >= -12, F.col("tamed") * F.pow(_RECENCY, -month)).otherwise(0)

@@ -69,7 +69,8 @@ def predict(transfers: DataFrame, model: DataFrame) -> DataFrame:
     # The prior and one row per feature.
     defaults = {row.feature: row for row in model.where(F.col("value").isNull()).collect()}
     if not defaults:
-        return transfers.selectExpr("*", "string(NULL) AS predicted_code", "double(NULL) confidence")
+        unknown = ["string(NULL) AS predicted_code", "double(NULL) AS confidence"]
+        return transfers.selectExpr("*", *unknown)
 
     rows = transfers.withColumns(_features())
     evidence = {purpose: F.lit(defaults[_PRIOR][purpose]) for purpose in purposes}

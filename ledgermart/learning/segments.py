@@ -25,7 +25,7 @@ def usage_profiles(postings: DataFrame) -> DataFrame:
 
 
 def assign_segments(profiles: DataFrame, segments: int = 5, restarts: int = 3) -> DataFrame:
-    """Add ``segment`` to usage profiles: the best of several k-means fits on standardised values."""
+    """Add a ``segment``, from the best of several k-means fits on the standardised profiles."""
     profiles = checkpoint(profiles)
     axes = [
         F.log1p("transactions"),
@@ -39,7 +39,10 @@ def assign_segments(profiles: DataFrame, segments: int = 5, restarts: int = 3) -
     if not any(spread for _, spread in scales):
         return profiles.withColumn("segment", F.lit(0))
 
-    point = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(axes, scales)]
+    point = [
+        (axis - mean) / spread if spread else F.lit(0.0)
+        for axis, (mean, spread) in zip(axes, scales)
+    ]
     # K-means draws its start per partition, so the layout must depend on nothing but the data.
     points = checkpoint(
         profiles.withColumn("features", array_to_vector(F.array(*point)))
@@ -48,7 +51,8 @@ def assign_segments(profiles: DataFrame, segments: int = 5, restarts: int = 3) -
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
+        kmeans = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
+        return kmeans.fit(points)
 
     fits = map_concurrently(profiles.sparkSession, fit, range(restarts)).values()
     best = min(fits, key=lambda model: round(model.summary.trainingCost / accounts, 6))

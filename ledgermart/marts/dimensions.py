@@ -59,8 +59,8 @@ def dim_account(accounts: DataFrame, codes: CodeBook, keep: tuple[str, ...] = ()
 def dim_district(districts: DataFrame) -> DataFrame:
     """One row per staged district, with a crime rate that makes districts comparable."""
     crime_rate = rate_per_thousand(F.col("crimes_1996"), F.col("population"))
-    key = surrogate_key("district_id")
-    return districts.select(key.alias("district_key"), "*", crime_rate.alias("crimes_per_1000_1996"))
+    key = surrogate_key("district_id").alias("district_key")
+    return districts.select(key, "*", crime_rate.alias("crimes_per_1000_1996"))
 
 
 def dim_transaction_profile(trans: DataFrame, codes: CodeBook) -> DataFrame:
@@ -88,7 +88,7 @@ def dim_client(clients: DataFrame, districts: DataFrame) -> DataFrame:
     number = F.col("birth_number")
     is_female = dates.quotient(number, 100) % 100 > _FEMALE_MONTH_OFFSET
     yymmdd = F.when(is_female, number - 100 * _FEMALE_MONTH_OFFSET).otherwise(number)
-    birth_date = F.when(number.between(0, 999_999), dates.date_from_yymmdd(yymmdd))
+    birth_date = dates.date_from_yymmdd(yymmdd)
     sex = F.when(birth_date.isNotNull(), F.when(is_female, "F").otherwise("M"))
     return with_district_key(clients, districts, "home").select(
         surrogate_key("client_id").alias("client_key"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.keys import surrogate_key
@@ -12,7 +12,7 @@ from ledgermart.operators.calendar import Calendar
 from ledgermart.operators.joins import as_of_join, lookup_join, prefilter
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.staging.codes import GOOD_LOAN_STATUSES, TROUBLED_LOAN_STATUSES, CodeBook
-from ledgermart.staging.ledger import CALENDAR, daily_balances
+from ledgermart.staging.ledger import CALENDAR, COUNTERPARTY, daily_balances
 
 # Each foreign key of the transaction fact, with the dimension and key that it refers to.
 FOREIGN_KEYS = {
@@ -22,50 +22,45 @@ FOREIGN_KEYS = {
     "transaction_profile_key": ("dim_transaction_profile", "transaction_profile_key"),
 }
 
+# The foreign keys that are found through the account.
+ACCOUNT_KEYS = ("account_key", "branch_district_key")
+
+# The first two add up; balance_after must never be summed over time.
+MEASURES = ("amount", "signed_amount", "balance_after")
+
 # The columns without which a fact row is of no use to an analysis.
 REQUIRED_FACT_COLUMNS = ("transaction_id", *FOREIGN_KEYS, "signed_amount")
 
-# How many rows of the fact a row stands for, in a form of it that is only meant to be summed up.
+# How many equal rows of the transaction fact a row stands for.
 COPIES = "copies"
 
 
-def account_weights(accounts: DataFrame, dim_district: DataFrame) -> DataFrame:
+def account_keys(accounts: DataFrame, dim_district: DataFrame) -> DataFrame:
     """Per staged account and branch: both keys, and the ``COPIES`` of a transaction that get them.
 
     The account key and the branch are looked up independently, and every match counts. So an
     account that is listed twice has four copies, which the tests on keys and row counts report.
+    Resolving both hops per account leaves the ledger a single join.
     """
-    listings = accounts.dropna(subset="account_id").groupBy("account_id", "branch_district_id")
     branches = dim_district.groupBy(
         F.col("district_id").alias("branch_district_id"),
         F.col("district_key").alias("branch_district_key"),
-    ).agg(F.count("*").alias("branch_rows"))
-    account_rows = F.sum("count").over(Window.partitionBy("account_id"))
-    copies = account_rows * F.col("count") * F.coalesce("branch_rows", F.lit(1))
-    return (
-        listings.count()
-        .join(branches, "branch_district_id", "left")
-        .select(
-            "account_id",
-            surrogate_key("account_id").alias("account_key"),
-            "branch_district_key",
-            copies.alias(COPIES),
-        )
+    ).agg(F.count("*").alias("district_rows"))
+    listings = (
+        accounts.join(branches, "branch_district_id", "left")
+        .groupBy("account_id", "branch_district_key")
+        .agg(F.count("account_id").alias("listings"), F.max("district_rows").alias("district_rows"))
+        .where(F.col("listings") > 0)
     )
-
-
-def account_keys(accounts: DataFrame, dim_district: DataFrame) -> DataFrame:
-    """``account_id``, ``account_key`` and ``branch_district_key``, with a row for every copy.
-
-    Resolving both hops per account leaves each fact a single join.
-    """
-    copy = F.explode(F.sequence(F.lit(1), COPIES))
-    keys = account_weights(accounts, dim_district).withColumn(COPIES, copy)
-    return checkpoint(keys.drop(COPIES))
+    # By now an account has no more rows than there are districts.
+    account_rows = F.sum("listings").over(Window.partitionBy("account_id"))
+    copies = account_rows * F.col("listings") * F.coalesce("district_rows", F.lit(1))
+    key = surrogate_key("account_id").alias("account_key")
+    return listings.select("account_id", key, "branch_district_key", copies.alias(COPIES))
 
 
 def keys_of_accounts(accounts: DataFrame, dim_district: DataFrame) -> DataFrame:
-    """The columns of ``account_keys`` for accounts with unique ids, one row for each."""
+    """The keys of accounts with unique ids: one row for each, and so without ``COPIES``."""
     return checkpoint(
         with_district_key(accounts, dim_district, "branch").select(
             "account_id", surrogate_key("account_id").alias("account_key"), "branch_district_key"
@@ -73,6 +68,20 @@ def keys_of_accounts(accounts: DataFrame, dim_district: DataFrame) -> DataFrame:
     )
 
 
+def unlinked_facts(
+    trans: DataFrame, codes: CodeBook, keep: Sequence[str] = (), calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Fact rows as far as they follow from the transaction alone: without the ``ACCOUNT_KEYS``."""
+    return codes.with_signed_amount(trans).select(
+        *dict.fromkeys([*keep, "account_id"]),
+        "transaction_id",
+        calendar.key(F.col("transaction_date")).alias("transaction_date_key"),
+        surrogate_key(*PROFILE_CODES.values()).alias("transaction_profile_key"),
+        *COUNTERPARTY,
+        *MEASURES,
+    )
+
+
 def fact_transaction(
     trans: DataFrame,
     account_keys: DataFrame,
@@ -82,28 +91,14 @@ def fact_transaction(
 ) -> DataFrame:
     """The fact rows of a batch or stream of staged transactions, after any ``keep`` columns.
 
-    The date and profile keys follow from the row itself, so the ledger is read once and joined
-    once. ``amount`` and ``signed_amount`` add up; ``balance_after`` must not be summed over time.
+    The ledger is read once and joined once. Rows are repeated after that join, so that the copies
+    that a much listed account causes are spread as widely as its transactions.
     """
-    keyed = lookup_join(codes.with_signed_amount(trans), account_keys, ["account_id"])
-    return keyed.select(
-        *keep,
-        "transaction_id",
-        calendar.key(F.col("transaction_date")).alias("transaction_date_key"),
-        "account_key",
-        "branch_district_key",
-        surrogate_key(*PROFILE_CODES.values()).alias("transaction_profile_key"),
-        "partner_bank_code",
-        "partner_account",
-        "amount",
-        "signed_amount",
-        "balance_after",
-    )
-
-
-def copies_of(fact: DataFrame) -> Column:
-    """How many times each row of a fact counts: its ``COPIES`` if it has any, else once."""
-    return F.coalesce(COPIES, F.lit(1)) if COPIES in fact.columns else F.lit(1)
+    rows = lookup_join(unlinked_facts(trans, codes, keep, calendar), account_keys, ["account_id"])
+    if COPIES in account_keys.columns:
+        copies = F.sequence(F.lit(1), F.coalesce(COPIES, F.lit(1)))
+        rows = rows.withColumn("copy_no", F.explode(copies))
+    return rows.select(*keep, "transaction_id", *FOREIGN_KEYS, *COUNTERPARTY, *MEASURES)
 
 
 def with_loan_outcome(loans: DataFrame) -> DataFrame:

@@ -43,6 +43,13 @@ def build_marts(
     return star.mart_summary(warehouse)
 
 
+def fact_posting(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the typed postings, so that the reports on a warehouse need not read text again."""
+    return Bank.open(spark, tables_dir).store_postings(Warehouse.open(spark, warehouse_dir))
+
+
 def dim_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client dimension: birth date, sex and home district."""
     bank = Bank.open(spark, tables_dir)

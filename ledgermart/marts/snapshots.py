@@ -96,7 +96,9 @@ def statement_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_statements(warehouse: Warehouse, postings: DataFrame, dim_account: DataFrame) -> DataFrame:
+def store_statements(
+    warehouse: Warehouse, postings: DataFrame, dim_account: DataFrame
+) -> DataFrame:
     """Store statement lines, then the headers that sum them up, and return the headers."""
     lines = warehouse.store(MARTS, "statement_line", statement_lines(postings, dim_account))
     return warehouse.store(MARTS, "statement", statement_headers(lines))

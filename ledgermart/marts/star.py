@@ -1,12 +1,13 @@
 """The transaction star as a whole: what each mart is made from, and storing all five."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.bank import Bank
-from ledgermart.concurrency import map_concurrently
+from ledgermart.concurrency import run_concurrently
 from ledgermart.functions.measures import total
 from ledgermart.marts import dimensions, facts
 from ledgermart.operators.projection import union_labelled
@@ -31,7 +32,7 @@ def define_mart(name: str, tables: Mapping[str, DataFrame], codes: CodeBook) ->
         case "dim_transaction_profile":
             return dimensions.dim_transaction_profile(tables["stg_trans"], codes)
         case "fact_transaction":
-            keys = facts.account_keys(tables["stg_account"], tables["dim_district"])
+            keys = checkpoint(facts.account_keys(tables["stg_account"], tables["dim_district"]))
             return facts.fact_transaction(tables["stg_trans"], keys, codes)
     raise KeyError(name)
 
@@ -58,37 +59,8 @@ class Models(dict[str, DataFrame]):
         return self[name]
 
 
-class ReportingStar:
-    """The star for reports that sum up the fact: as stored in a warehouse, else from the inputs."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        warehouse = Warehouse(spark, tables_dir)
-        self._stored = stored_marts(warehouse) if warehouse.exists(MARTS, FACT) else None
-        self._models = Models(Bank.open(spark, tables_dir))
-
-    def dimension(self, name: str) -> DataFrame:
-        """One of the four dimensions."""
-        return (self._stored or self._models)[name]
-
-    def fact(self, by_account: bool = True) -> DataFrame:
-        """The fact, whose rows count as often as ``facts.copies_of`` says.
-
-        Without ``by_account``, the account and branch keys are left out. Then only the accounts
-        that multiply their rows need joining, and the ledger is not shuffled however many there are
-        of the others.
-        """
-        fact = self._stored[FACT] if self._stored else self._derive_fact(by_account)
-        return fact if by_account else fact.drop("account_key", "branch_district_key")
-
-    def _derive_fact(self, by_account: bool) -> DataFrame:
-        models = self._models
-        weights = facts.account_weights(models["stg_account"], models["dim_district"])
-        weights = checkpoint(weights if by_account else weights.where(F.col(facts.COPIES) > 1))
-        return facts.fact_transaction(models["stg_trans"], weights, models.bank.codes, [facts.COPIES])
-
-
 def unique_account_keys(bank: Bank) -> DataFrame:
-    """``facts.account_keys`` through keyed accounts and districts: one row per account."""
+    """``facts.keys_of_accounts`` for keyed accounts and districts: one row per account."""
     districts = dimensions.dim_district(bank.keyed("district"))
     return facts.keys_of_accounts(bank.keyed("account"), districts)
 
@@ -99,8 +71,12 @@ def store_star(warehouse: Warehouse, views: Mapping[str, DataFrame], codes: Code
     def store_dimension(name: str) -> DataFrame:
         return warehouse.store(MARTS, name, define_mart(name, views, codes))
 
-    stored = map_concurrently(warehouse.spark, store_dimension, DIMENSION_KEYS)
-    warehouse.write(MARTS, FACT, define_mart(FACT, {**views, **stored}, codes))
+    def define_fact() -> DataFrame:
+        return define_mart(FACT, {**views, "dim_district": store_dimension("dim_district")}, codes)
+
+    others = [partial(store_dimension, name) for name in DIMENSION_KEYS if name != "dim_district"]
+    fact, *_ = run_concurrently(warehouse.spark, define_fact, *others)
+    warehouse.write(MARTS, FACT, fact)
 
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:

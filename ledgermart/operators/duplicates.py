@@ -2,6 +2,10 @@
 
 Everything here aggregates before it shuffles, so a key with any number of rows costs one row per
 task.
+
+Counting the rows of each id would shuffle every id of a table. Integer ids are therefore first
+ticked off in bitmaps of 64 neighbours: a block holds a repeat exactly if it has more rows than
+ticks. A file of serial ids then sends one row per block, and only suspect blocks are looked into.
 """
 
 from collections.abc import Sequence
@@ -9,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.joins import lookup_join
+from ledgermart.operators.joins import fits_broadcast, lookup_join
 from ledgermart.operators.projection import union_all
 from ledgermart.operators.skew import repeat_rows
 from ledgermart.sources.scratch import checkpoint
@@ -17,6 +21,9 @@ from ledgermart.sources.scratch import checkpoint
 COPY = "copy"
 CONFLICT = "conflict"
 
+# Where rows without an id go. No id's block has a number this large.
+_BLOCK_OF_NULLS = 2**62
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null keys that are on more than one row, with their ``row_count``."""
@@ -24,6 +31,22 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
+def flag_possible_repeats(
+    rows: DataFrame, row_id: Column, flag: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add a ``flag`` that is true at least where the integer id is null or repeated.
+
+    This takes a pass over the ids. They are compared among rows that are equal in the non-null
+    columns ``within``. If too many blocks are suspect to broadcast them, every row is flagged.
+    """
+    suspects = _suspect_blocks(rows, row_id, within)
+    if not fits_broadcast(suspects):
+        return rows.withColumn(flag, F.lit(True))
+    blocked = rows.withColumn("_block", _block(row_id))
+    marked = blocked.join(F.broadcast(suspects), [*within, "_block"], "left")
+    return marked.select(*rows.columns, F.isnotnull("_surplus").alias(flag))
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], version: Sequence[str], *aggregates: Column
 ) -> DataFrame:
@@ -46,7 +69,7 @@ def keyed_rows(raw: DataFrame, row_id: Column) -> DataFrame:
 
 
 def keyed_rows_in_place(raw: DataFrame, row_id: Column) -> DataFrame:
-    """``keyed_rows`` for a large table: only ids, and the rows of repeated ids, are shuffled."""
+    """``keyed_rows`` for a large table with integer ids: sound rows stay where they are."""
     singles, suspects = _split_suspects(raw, row_id)
     return singles.unionByName(keyed_rows(suspects, row_id))
 
@@ -67,9 +90,20 @@ def label_repeats(raw: DataFrame, row_id: Column, label: str) -> DataFrame:
 
 
 def _split_suspects(raw: DataFrame, row_id: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows that have an id to themselves, and all others."""
-    rows = raw.withColumn("_id", row_id)
-    repeated = repeated_keys(rows, ["_id"]).withColumnRenamed("row_count", "_repeats")
-    marked = lookup_join(rows, checkpoint(repeated), ["_id"])
-    alone = F.col("_id").isNotNull() & F.col("_repeats").isNull()
-    return marked.where(alone).select(raw.columns), marked.where(~alone).select(raw.columns)
+    """The rows that surely have an id to themselves, and all others."""
+    blocked = raw.withColumn("_block", _block(row_id))
+    marked = lookup_join(blocked, _suspect_blocks(raw, row_id), ["_block"])
+    sound = F.col("_surplus").isNull()
+    return marked.where(sound).select(raw.columns), marked.where(~sound).select(raw.columns)
+
+
+def _suspect_blocks(rows: DataFrame, row_id: Column, within: Sequence[str] = ()) -> DataFrame:
+    """The blocks that have more rows than distinct ids, with that ``_surplus``."""
+    ids = rows.select(*within, row_id.alias("_id"))
+    ticks = F.expr("nvl(bit_count(bit_or(shiftleft(1L, int(_id & 63)))), 0)")
+    blocks = ids.groupBy(*within, _block(F.col("_id")).alias("_block"))
+    return checkpoint(blocks.agg((F.count("*") - ticks).alias("_surplus")).where("_surplus > 0"))
+
+
+def _block(row_id: Column) -> Column:
+    return F.coalesce(F.shiftright(row_id.cast("bigint"), 6), F.lit(_BLOCK_OF_NULLS))

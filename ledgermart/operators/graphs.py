@@ -62,7 +62,8 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node in a chunk of edges, the lowest-ranked node that the chunk connects it to."""
     while chunk := list(itertools.islice(batches, _BATCHES_PER_CHUNK)):
         columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-        nodes, first, ends = np.unique(np.concatenate(columns[:2]), True, True)
+        named = np.concatenate(columns[:2])
+        nodes, first, ends = np.unique(named, return_index=True, return_inverse=True)
         ranks = np.concatenate(columns[2:])[first]
         by_rank = np.argsort(ranks)
         left, right = np.argsort(by_rank)[ends].reshape(2, -1)
@@ -73,7 +74,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parent = parent[parent]
             left, right = parent[left], parent[right]
         roots = by_rank[parent]
-        yield pa.record_batch([nodes[by_rank], nodes[roots], ranks[roots]], ["node", "root", "rank"])
+        yield pa.record_batch({"node": nodes[by_rank], "root": nodes[roots], "rank": ranks[roots]})
 
 
 def groups_by_shared_hubs(links: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame, max_hops: int) -> Data
     reached = materialize(sources.distinct().select("member", origin.alias("best")), "reached")
     for hops in range(1, max_hops + 1):
         frontier = reached.where(F.col("best.hops") == hops - 1)
-        hubs = links.join(frontier, "member").groupBy("hub").agg(F.min("best.source").alias("source"))
+        touched = links.join(frontier, "member")
+        hubs = touched.groupBy("hub").agg(F.min("best.source").alias("source"))
         offer = F.struct(F.lit(hops).alias("hops"), "source").alias("best")
         offers = lookup_join(links, checkpoint(hubs), ["hub"], "inner").select("member", offer)
         nearest = reached.union(offers).groupBy("member").agg(F.min("best").alias("best"))
@@ -151,7 +153,7 @@ def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
 def _lay_out(
     shares: DataFrame, scores: DataFrame, partitions: int
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Partition the edges once, and give a way to join scores to them that moves only the scores."""
+    """Partition the edges once, and give a way to join scores to them that moves no edge."""
     if fits_broadcast(scores):
         by_target = shares.repartition(partitions, "target")
         return by_target, lambda current: by_target.join(F.broadcast(current), "id")

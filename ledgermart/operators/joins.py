@@ -9,15 +9,19 @@ from ledgermart.operators.projection import evaluate_once, union_all
 from ledgermart.operators.skew import SHARD, HotGroups
 from ledgermart.session import BROADCAST_BYTES, setting
 
-# A row takes about this much in a hash table, and more if its text is longer than that.
-_BLOCK_BYTES = 128
+# A short row takes about this much room in a hash table.
+_SLOT_BYTES = 128
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table against the session's broadcast limit, reading no further than the limit."""
-    extra_blocks = F.floor(F.octet_length(F.struct("*").cast("string")) / _BLOCK_BYTES)
-    blocks = df.select(F.explode(F.sequence(F.lit(0), extra_blocks))).select()
-    return blocks.offset(setting(df.sparkSession, BROADCAST_BYTES) // _BLOCK_BYTES).isEmpty()
+    """Measure a table against the session's broadcast limit, reading no further than the limit.
+
+    A row takes one slot, and another for each slot's worth of its text. The table fits if no slot
+    is left after skipping as many as the limit allows.
+    """
+    extra_slots = F.floor(F.octet_length(F.struct("*").cast("string")) / _SLOT_BYTES)
+    slots = df.select(F.explode(F.sequence(F.lit(0), extra_slots))).select()
+    return slots.offset(setting(df.sparkSession, BROADCAST_BYTES) // _SLOT_BYTES).isEmpty()
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -55,10 +59,10 @@ def dimension_key_lookup(
     return lookup_join(rows, lookup, list(on)).select(*rows.columns, *fetch)
 
 
-def star_join(fact: DataFrame, dimension: DataFrame, foreign_key: str, key: str) -> DataFrame:
-    """Facts with their dimension's attributes. Facts with a null or unmatched key drop out."""
+def star_join(sums: DataFrame, dimension: DataFrame, foreign_key: str, key: str) -> DataFrame:
+    """Sums of facts with their dimension's attributes. A null or unmatched key drops its row."""
     attributes = dimension.withColumnRenamed(key, foreign_key)
-    return lookup_join(evaluate_once(fact, foreign_key), attributes, [foreign_key], "inner")
+    return evaluate_once(sums, foreign_key).join(attributes, foreign_key)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -33,7 +33,10 @@ class Field:
 @lru_cache(maxsize=512)
 def _expression(field: Field, context: SparkContext) -> Column:
     """Built once per Spark context, since a reader takes hundreds of calls into the JVM."""
-    return field.read(F.col(field.source))
+    value = field.read(F.col(field.source))
+    # Spark gives an expression that occurs twice a method of its own. Otherwise the long readers
+    # of the checked fields share one method, which can grow too large for the JVM to compile.
+    return F.coalesce(value, value) if field.checked else value
 
 
 def typed(

@@ -89,8 +89,11 @@ class DailyBuild:
         return step_table(self.warehouse.spark, results).drop("started_at", "detail")
 
     def _inputs(self) -> dict:
-        manifest = {name: asdict(entry) for name, entry in self.delivery.manifest().items()}
-        return {"folder": self.delivery.folder, "manifest": manifest, "screen": self.layers.screened}
+        return {
+            "folder": self.delivery.folder,
+            "manifest": {name: asdict(entry) for name, entry in self.delivery.manifest().items()},
+            "screen": self.layers.screened,
+        }
 
     def _attempt(self, step: str) -> Outcome:
         for _ in range(self.retries):
@@ -134,8 +137,8 @@ class DailyBuild:
         return Outcome(row_count=sum(counts.values()))
 
     def _test(self, tests: Sequence[DataTest]) -> Outcome:
-        failed = run_tests(tests, self.layers).where("failures > 0").collect()
-        return Outcome({f"{r.test_name} {r.table_name}.{r.column_name}": r.failures for r in failed})
+        failed = run_tests(tests, self.layers).where("failures > 0").drop("status").collect()
+        return Outcome({f"{test} {table}.{column}": count for table, column, test, count in failed})
 
 
 def _result(step_no: int, step: str, started_at: str, outcome: Outcome) -> StepResult:

@@ -51,7 +51,7 @@ class RunLog:
         self.inputs = inputs
         self._folder = f"{warehouse.root}/{AUDIT}/journal"
         journals = files.list_names(warehouse.spark, self._folder)
-        self.run_no = 1 + max((int(name.removesuffix(".json")) for name in journals), default=0)
+        self.run_no = 1 + max((int(name.partition(".")[0]) for name in journals), default=0)
 
     def finished_before(self) -> list[StepResult]:
         """The steps that the previous run finished, if it had the same inputs."""

@@ -1,18 +1,20 @@
 """Declarative data tests, any number of which run in one scan of each table.
 
 Every test comes down to counting rows per value. So each table is turned into ``(test, value)``
-pairs, and a single aggregate serves all tests. No test needs a join, and a frequent value is summed
-up before the shuffle.
+pairs, and a single aggregate serves all tests. References are tested without a join, and a frequent
+value is summed up before the shuffle. Only ``unique_id`` reads its column once more, beforehand.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.functions.numbers import read_id
 from ledgermart.functions.text import sql_literal
+from ledgermart.operators.duplicates import flag_possible_repeats
 from ledgermart.operators.projection import union_all
 from ledgermart.sources.tables import small_table
 
@@ -26,7 +28,8 @@ class DataTest:
 
     The table's rows are grouped by ``value``; those where it is null take no part. The rows of a
     ``parent`` (a table and its value) fall into the same groups. ``failures`` says what a group
-    adds to the result, in terms of its counts ``own_rows`` and ``parent_rows``.
+    adds to the result, in terms of its counts ``own_rows`` and ``parent_rows``. If given,
+    ``prepare`` first adds columns that ``value`` needs to the table.
     """
 
     table: str
@@ -35,6 +38,7 @@ class DataTest:
     value: str
     failures: str
     parent: tuple[str, str] | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
 
 def no_rows_where(table: str, column: str, name: str, condition: str) -> DataTest:
@@ -52,6 +56,18 @@ def unique(table: str, column: str) -> DataTest:
     return DataTest(table, column, "unique", f"`{column}`", "if(own_rows > 1, 1, 0)")
 
 
+def unique_id(table: str, column: str) -> DataTest:
+    """``unique`` for the serial numbers of a very large table, without shuffling all of them."""
+    flag = f"{column}_may_repeat"
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        ((_, data_type),) = rows.select(column).dtypes
+        number = read_id(F.col(column)) if data_type == "string" else F.col(column)
+        return flag_possible_repeats(rows, number, flag)
+
+    return replace(unique(table, column), value=f"if(`{flag}`, `{column}`, NULL)", prepare=prepare)
+
+
 def primary_key(table: str, column: str) -> list[DataTest]:
     """``unique`` and ``not_null``."""
     return [unique(table, column), not_null(table, column)]
@@ -77,12 +93,15 @@ def row_count_match(table: str, source: str) -> DataTest:
 
 def failing_values(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(test_no, value, own_rows, failures)`` of each group that fails ``tests[test_no]``."""
-    probes = defaultdict(list)
+    probes, prepared = defaultdict(list), ChainMap({}, tables)
     for number, test in enumerate(tests):
         probes[test.table].append((number, False, test.value))
         if test.parent:
-            probes[test.parent[0]].append((number, True, test.parent[1]))
-    pairs = union_all(_probe(tables[table], *zip(*found)) for table, found in probes.items())
+            parent, key = test.parent
+            probes[parent].append((number, True, key))
+        if test.prepare:
+            prepared[test.table] = test.prepare(prepared[test.table])
+    pairs = union_all(_probe(prepared[name], *zip(*wanted)) for name, wanted in probes.items())
     counts = pairs.groupBy("test_no", "value").agg(
         F.expr("count_if(NOT is_parent) AS own_rows"), F.expr("count_if(is_parent) AS parent_rows")
     )

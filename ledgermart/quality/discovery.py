@@ -65,7 +65,7 @@ def propose_rules(tables: Mapping[str, DataFrame], min_confidence: float = 0.9)
 def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per column and trimmed value, with what the value can be read as."""
     value = F.col("value")
-    trimmed = cells(tables).select("column_no", value.alias("text"), trim_text(value).alias("value"))
+    trimmed = cells(tables).withColumns({"text": value, "value": trim_text(value)})
     counts = trimmed.groupBy("column_no", "value").agg(
         F.count("*").alias("occurrences"),
         F.count_if((value != F.col("text")) & (value != "")).alias("padded_occurrences"),
@@ -141,11 +141,11 @@ def _code_lists(values: DataFrame) -> DataFrame:
     lists = (
         values.where((F.col("type") == "text") & F.col("is_filled") & is_common)
         .groupBy("column_no", "filled")
-        .agg(F.sort_array(F.collect_list("value")).alias("codes"), F.sum(occurrences).alias("listed"))
+        .agg(F.collect_list("value").alias("codes"), F.sum(occurrences).alias("listed"))
         .where(F.size("codes") <= _MAX_CODES)
     )
     unlisted = F.col("filled") - F.col("listed")
-    return _rule(lists, "accepted_values", F.to_json("codes"), "filled", unlisted)
+    return _rule(lists, "accepted_values", F.to_json(F.sort_array("codes")), "filled", unlisted)
 
 
 def _relationships(values: DataFrame, names: DataFrame) -> DataFrame:
@@ -173,7 +173,8 @@ def _relationships(values: DataFrame, names: DataFrame) -> DataFrame:
         .agg(F.sum("occurrences").alias("matched"), F.count("*").alias("keys_used"))
     )
     # Small counts fall within any dense range of ids, so ask for a like name or wide coverage too.
-    plausible = (F.col("column_name") == F.col("key")) | (2 * F.col("keys_used") >= F.col("key_values"))
+    covers_half = 2 * F.col("keys_used") >= F.col("key_values")
+    plausible = (F.col("column_name") == F.col("key")) | covers_half
     order = [F.desc("matched"), "parent"]
     best = top_per_group(overlaps.where(plausible), ["column_no"], order, 1, "rank")
     target = F.concat_ws(".", "parent", "key")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.bank import Bank
 from ledgermart.marts.facts import REQUIRED_FACT_COLUMNS
-from ledgermart.marts.star import FACT, Models, ReportingStar
+from ledgermart.marts.reporting import Star
+from ledgermart.marts.star import FACT, Models
 from ledgermart.quality import (
     discovery,
     profiling,
@@ -88,8 +89,8 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_row_count_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both counts, if transactions were lost or multiplied between raw layer and fact."""
-    fact = ReportingStar(spark, tables_dir).fact(by_account=False)
-    return violations.row_count_difference(Bank.open(spark, tables_dir).raw("trans"), fact)
+    source = Bank.open(spark, tables_dir).raw("trans")
+    return violations.row_count_difference(source, Star.open(spark, tables_dir))
 
 
 def check_nulls_only_for(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def source_rule_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balance_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's summed signed amounts against its final balance."""
-    return reconciliation.account_residuals(ReportingStar(spark, tables_dir).fact())
+    return reconciliation.account_residuals(Star.open(spark, tables_dir))
 
 
 def balance_reconciliation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgermart.functions.measures import (
     ratio,
     total_or_zero,
 )
-from ledgermart.marts.facts import copies_of
+from ledgermart.marts.reporting import Star
 from ledgermart.operators.duplicates import latest_per_key
 from ledgermart.operators.joins import prefilter
 from ledgermart.operators.sequences import Scan, scan_in_order
@@ -28,14 +28,15 @@ from ledgermart.staging.ledger import LEDGER_ORDER
 from ledgermart.staging.models import MESSAGE_VERSION
 
 
-def account_residuals(fact: DataFrame) -> DataFrame:
+def account_residuals(star: Star) -> DataFrame:
     """Per account of the fact: its summed signed amounts, its final balance and the difference."""
     order = ["transaction_date_key", "transaction_id", "balance_after"]
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in order))
-    totals = fact.groupBy("account_key").agg(
-        F.sum(copies_of(fact)).alias("transactions"),
-        total_or_zero(F.col("signed_amount") * copies_of(fact)).alias("signed_total"),
-        F.max(F.when(is_complete, F.struct(*order)))["balance_after"].alias("final_balance"),
+    sums = star.account_subtotals(last=F.max(F.when(is_complete, F.struct(*order))))
+    totals = sums.groupBy("account_key").agg(
+        F.sum("transactions").alias("transactions"),
+        total_or_zero("net_flow").alias("signed_total"),
+        F.max("last")["balance_after"].alias("final_balance"),
     )
     residual = (F.col("signed_total") - F.col("final_balance")).cast(MONEY_TOTAL)
     return totals.dropna(subset="account_key").withColumn("residual", residual)
@@ -79,14 +80,15 @@ def continuity_breaks(postings: DataFrame) -> DataFrame:
 
 def sign_rule_audit(trans: DataFrame, codes: CodeBook) -> DataFrame:
     """Per transaction type: the direction in which balances really move, beside the listed one."""
-    order = ["transaction_date", "transaction_id", "balance_after", "amount", "transaction_type_code"]
+    kind = "transaction_type_code"
+    order = ["transaction_date", "transaction_id", "balance_after", "amount", kind]
     rows = materialize(trans.select("account_id", *order), "ledger").dropna()
     steps = scan_in_order(rows, Scan(["account_id"], order, previous={"before": "balance_after"}))
     amount = F.nullif(F.col("amount"), F.lit(0))
     step = F.col("balance_after") - or_zero("before", MONEY)
     rises, falls = F.count_if(step == amount), F.count_if(step == -amount)
     observed = F.when(rises > falls, CREDIT).when(falls > rises, DEBIT).otherwise(UNKNOWN_DIRECTION)
-    audit = steps.groupBy("transaction_type_code").agg(
+    audit = steps.groupBy(kind).agg(
         F.count("*").alias("row_count"),
         rises.alias("rises"),
         falls.alias("falls"),

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.concurrency import map_concurrently
+from ledgermart.concurrency import run_concurrently
 from ledgermart.functions.measures import CREDIT, DEBIT
 from ledgermart.operators.duplicates import CONFLICT, COPY, label_repeats
 from ledgermart.operators.joins import dimension_key_lookup
@@ -34,32 +34,18 @@ def screen(warehouse: Warehouse, raw: Mapping[str, DataFrame], codes: CodeBook)
 
     A row whose parent was set aside is an orphan, and is set aside too.
     """
-    rows = map_concurrently(warehouse.spark, lambda n: _inspect(n, raw[f"raw_{n}"]), MODELLED)
 
-    missing = _any_null("district_id") | F.expr(UNEXPECTED_GAP)
-    _store(warehouse, "district", rows["district"], missing=missing)
+    def screen_parents() -> None:
+        accounts, _ = run_concurrently(
+            warehouse.spark,
+            lambda: _inspect("account", raw),
+            lambda: _screen_districts(warehouse, _inspect("district", raw)),
+        )
+        _screen_accounts(warehouse, accounts, codes)
 
-    accounts = codes.with_name(rows["account"], "frequency", "statement_frequency_code", "label", "")
-    _store(
-        warehouse,
-        "account",
-        _with_parent(warehouse, accounts, "branch_district_id", "district"),
-        missing=_any_null("account_id", "account_open_date"),
-        unknown_code=~F.col("label").isin(*FREQUENCY_NAMES),
-        orphan=_any_null("parent_id"),
-    )
-
-    trans = codes.with_direction(rows["trans"], default="")
-    known_type = F.col("transaction_type_code").isin(*TRANSACTION_TYPES)
-    _store(
-        warehouse,
-        "trans",
-        _with_parent(warehouse, trans, "account_id", "account"),
-        missing=_any_null("transaction_id", "transaction_date", "amount"),
-        unknown_code=~(known_type & F.col("direction").isin(CREDIT, DEBIT)),
-        out_of_calendar=~CALENDAR.covers(F.col("transaction_date")),
-        orphan=_any_null("parent_id"),
-    )
+    # Looking for repeats needs no parent, so it goes on while the parents are screened.
+    trans, _ = run_concurrently(warehouse.spark, lambda: _inspect("trans", raw), screen_parents)
+    _screen_transactions(warehouse, trans, codes)
 
 
 def accepted_rows(warehouse: Warehouse, name: str) -> DataFrame:
@@ -80,13 +66,44 @@ def outcome_counts(warehouse: Warehouse) -> DataFrame:
     return counted.agg(F.count("*").alias("row_count"))
 
 
-def _inspect(name: str, raw: DataFrame) -> DataFrame:
+def _inspect(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The staged rows, each with its untouched text in ``raw`` and its kind of ``repeat``."""
+    raw = tables[f"raw_{name}"]
     labelled = label_repeats(raw, FIELDS[name][0].value(raw), "repeat")
     packed = labelled.withColumn("raw", F.struct(*raw.columns))
     return typed(packed, FIELDS[name], keep=["raw", "repeat"])
 
 
+def _screen_districts(warehouse: Warehouse, districts: DataFrame) -> None:
+    missing = _any_null("district_id") | F.expr(UNEXPECTED_GAP)
+    _store(warehouse, "district", districts, missing=missing)
+
+
+def _screen_accounts(warehouse: Warehouse, accounts: DataFrame, codes: CodeBook) -> None:
+    named = codes.with_name(accounts, "frequency", "statement_frequency_code", "label", default="")
+    _store(
+        warehouse,
+        "account",
+        _with_parent(warehouse, named, "branch_district_id", "district"),
+        missing=_any_null("account_id", "account_open_date"),
+        unknown_code=~F.col("label").isin(*FREQUENCY_NAMES),
+        orphan=_any_null("parent_id"),
+    )
+
+
+def _screen_transactions(warehouse: Warehouse, trans: DataFrame, codes: CodeBook) -> None:
+    known_type = F.col("transaction_type_code").isin(*TRANSACTION_TYPES)
+    _store(
+        warehouse,
+        "trans",
+        _with_parent(warehouse, codes.with_direction(trans, default=""), "account_id", "account"),
+        missing=_any_null("transaction_id", "transaction_date", "amount"),
+        unknown_code=~(known_type & F.col("direction").isin(CREDIT, DEBIT)),
+        out_of_calendar=~CALENDAR.covers(F.col("transaction_date")),
+        orphan=_any_null("parent_id"),
+    )
+
+
 def _any_null(*columns: str) -> Column:
     return reduce(operator.or_, [F.col(name).isNull() for name in columns])
 

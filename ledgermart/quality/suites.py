@@ -1,7 +1,7 @@
 """The 45 tests that gate the warehouse: 6 on the raw layer, 11 on staging and 28 on the marts."""
 
 from ledgermart.functions.measures import CREDIT, DEBIT
-from ledgermart.marts.facts import FOREIGN_KEYS
+from ledgermart.marts.facts import FOREIGN_KEYS, REQUIRED_FACT_COLUMNS
 from ledgermart.marts.star import FACT
 from ledgermart.quality.data_tests import (
     WHOLE_ROW,
@@ -11,6 +11,7 @@ from ledgermart.quality.data_tests import (
     primary_key,
     relationships,
     row_count_match,
+    unique_id,
 )
 from ledgermart.staging.codes import FREQUENCY_NAMES, TRANSACTION_TYPES
 
@@ -20,7 +21,8 @@ LACKS_1995_STATISTICS = "(unemployment_rate_1995 IS NULL OR crimes_1995 IS NULL)
 UNEXPECTED_GAP = f"{LACKS_1995_STATISTICS} AND district_id <> {EXEMPT_DISTRICT}"
 
 RAW_TESTS = (
-    *primary_key("raw_trans", "trans_id"),
+    unique_id("raw_trans", "trans_id"),
+    not_null("raw_trans", "trans_id"),
     *primary_key("raw_account", "account_id"),
     *primary_key("raw_district", "a1"),
 )
@@ -30,7 +32,8 @@ STAGING_TESTS = (
     not_null("stg_account", "account_open_date"),
     *primary_key("stg_district", "district_id"),
     no_rows_where("stg_district", WHOLE_ROW, "nulls_only_for", UNEXPECTED_GAP),
-    *primary_key("stg_trans", "transaction_id"),
+    unique_id("stg_trans", "transaction_id"),
+    not_null("stg_trans", "transaction_id"),
     not_null("stg_trans", "transaction_date"),
     not_null("stg_trans", "amount"),
     accepted_values("stg_trans", "transaction_type_code", TRANSACTION_TYPES),
@@ -46,8 +49,8 @@ MART_TESTS = (
     accepted_values("dim_account", "statement_frequency_name", FREQUENCY_NAMES),
     *primary_key("dim_transaction_profile", "transaction_profile_key"),
     accepted_values("dim_transaction_profile", "direction", (CREDIT, DEBIT)),
-    *primary_key(FACT, "transaction_id"),
-    *(not_null(FACT, column) for column in (*FOREIGN_KEYS, "signed_amount")),
+    unique_id(FACT, "transaction_id"),
+    *(not_null(FACT, column) for column in REQUIRED_FACT_COLUMNS),
     *(relationships(FACT, column, *parent) for column, parent in FOREIGN_KEYS.items()),
     row_count_match(FACT, "raw_trans"),
 )

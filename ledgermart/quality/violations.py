@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.marts.dimensions import PROFILE_CODES
-from ledgermart.marts.facts import copies_of
-from ledgermart.operators.duplicates import repeated_keys
-from ledgermart.operators.joins import lookup_join, prefilter
+from ledgermart.marts.reporting import Star
+from ledgermart.operators.duplicates import flag_possible_repeats
+from ledgermart.operators.joins import lookup_join
 from ledgermart.operators.projection import (
     Field,
     evaluate_once,
@@ -58,13 +58,12 @@ def repeated_business_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     key = ["table_name", "key_value"]
     rows = union_labelled({f"raw_{name}": identified(name) for name in FIELDS})
-    rows = evaluate_once(rows, "key_value").dropna(subset="key_value")
-    suspects = prefilter(rows, checkpoint(repeated_keys(rows, key).select(key)))
-    versions = suspects.groupBy(*key, "content").count()
+    flagged = flag_possible_repeats(rows, F.col("key_value"), "may_repeat", within=["table_name"])
+    versions = flagged.where("may_repeat").groupBy(*key, "content").count()
     counts = versions.groupBy(key).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("versions")
     )
-    return counts.where(F.col("row_count") > 1)
+    return evaluate_once(counts, "key_value").where("key_value IS NOT NULL AND row_count > 1")
 
 
 def orphaned_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,7 +77,8 @@ def orphaned_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     def links(child: str, column: str, parent: str) -> DataFrame:
         link = next(field for field in FIELDS[child] if field.source == column)
         found = numbers(child, parent, row_id=FIELDS[child][0], missing_id=link)
-        return found.withColumns({"table_name": F.lit(f"raw_{child}"), "column_name": F.lit(column)})
+        place = {"table_name": F.lit(f"raw_{child}"), "column_name": F.lit(column)}
+        return found.withColumns(place)
 
     children = evaluate_once(union_all(links(*entry) for entry in RELATIONSHIPS), "missing_id")
     parents = union_all(
@@ -112,10 +112,13 @@ def unaccepted_values(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]
     )
 
 
-def row_count_difference(source: DataFrame, fact: DataFrame) -> DataFrame:
+def row_count_difference(source: DataFrame, star: Star) -> DataFrame:
     """One row with both counts if rows were lost or multiplied on the way, else no row."""
-    tables = {"source": source, "fact": fact.select(copies_of(fact).alias("copies"))}
-    metrics = {"source_rows": Metric("source"), "fact_rows": Metric("fact", "nvl(sum(copies), 0)")}
+    tables = {"source": source, "fact": star.subtotals()}
+    metrics = {
+        "source_rows": Metric("source"),
+        "fact_rows": Metric("fact", "nvl(sum(transactions), 0)"),
+    }
     return measure(metrics, tables).where(F.col("source_rows") != F.col("fact_rows"))
 
 

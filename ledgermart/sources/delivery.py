@@ -4,7 +4,7 @@
 
     <folder>/account.csv ... trans.csv    semicolon-separated; a file or a folder of parts
     <folder>/lookups/<table>.csv          comma-separated code lists; optional
-    <folder>/manifest.json                {"trans": {"rows": 123, "multi_line": false}, ...}; optional
+    <folder>/manifest.json                a ``ManifestEntry`` per table name; optional
 """
 
 from collections.abc import Mapping
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.concurrency import map_concurrently, run_concurrently
+from ledgermart.operators.projection import union_labelled
 from ledgermart.sources import files
 from ledgermart.sources.delimited import read_delimited, write_delimited
 from ledgermart.sources.lookups import LOOKUP_TABLES, lookup_columns, standard_lookup
@@ -77,20 +78,16 @@ class Delivery:
     def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Export text tables, then the manifest that vouches for them."""
 
-        def describe(name: str) -> dict:
-            text = F.concat_ws("", *tables[name].columns)
-            broken = F.count_if(text.contains("\n") | text.contains("\r"))
-            return asdict(ManifestEntry(*tables[name].agg(F.count("*"), broken > 0).first()))
-
         def export(name: str) -> None:
             write_delimited(tables[name], self.table_path(name))
 
         manifest, _ = run_concurrently(
             self.spark,
-            lambda: map_concurrently(self.spark, describe, tables),
+            lambda: _describe(tables),
             lambda: map_concurrently(self.spark, export, tables),
         )
-        files.write_json(self.spark, f"{self.folder}/manifest.json", manifest)
+        stated = {name: asdict(entry) for name, entry in manifest.items()}
+        files.write_json(self.spark, f"{self.folder}/manifest.json", stated)
 
     def write_lookups(self, code_lookup: DataFrame) -> None:
         """Export each code list as a file of its own."""
@@ -104,3 +101,18 @@ class Delivery:
 
     def _lookup_path(self, code_list: str) -> str:
         return f"{self.lookups_folder}/{LOOKUP_TABLES[code_list]}.csv"
+
+
+def _describe(tables: Mapping[str, DataFrame]) -> dict[str, ManifestEntry]:
+    """The manifest of text tables, found by one job."""
+
+    def line_breaks(table: DataFrame) -> DataFrame:
+        found = [F.col(name).contains(end) for name in table.columns for end in "\r\n"]
+        return table.select(F.greatest(*found, F.lit(False)).alias("has_line_break"))
+
+    manifest = dict.fromkeys(tables, ManifestEntry(rows=0))
+    if tables:
+        rows = union_labelled({name: line_breaks(table) for name, table in tables.items()})
+        summary = rows.groupBy("table_name").agg(F.count("*"), F.bool_or("has_line_break"))
+        manifest |= {name: ManifestEntry(*entry) for name, *entry in summary.collect()}
+    return manifest

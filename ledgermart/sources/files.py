@@ -1,10 +1,13 @@
 """Small control files (manifests, table descriptions, journals) on any Hadoop file system."""
 
 import json
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PREVIOUS = ".previous"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -27,23 +30,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a control file, creating its folder if need be."""
-    file_system, location = resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(json.dumps(content, indent=1).encode())
-    finally:
-        stream.close()
+    """Write a control file, creating its folder if need be.
+
+    Rewriting a file empties it first. So what it held is kept beside it, for any reader that comes
+    just then, or after the writer was cut off.
+    """
+    if previous := _read(spark, path):
+        _write(spark, path + _PREVIOUS, previous)
+    _write(spark, path, json.dumps(content, indent=1).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a control file; None if it is missing, or empty because its writer was cut off."""
+    """The last content of a control file that was written in full; None if there is none."""
+    content = _read(spark, path)
+    if content == b"":
+        content = _read(spark, path + _PREVIOUS)
+    return json.loads(content) if content else None
+
+
+def _write(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def _read(spark: SparkSession, path: str) -> bytes | None:
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
-        content = bytes(stream.readAllBytes())
-    finally:
-        stream.close()
-    return json.loads(content) if content else None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())

@@ -19,5 +19,6 @@ def csv_file_audit(
     """Quarantine the lines that cannot be loaded, and report on each file."""
     lines = read_table(spark, tables_dir, "trans_file_line")
     classified = file_lines.classify_lines(lines, RAW_COLUMNS["trans"])
-    Warehouse.open(spark, warehouse_dir).write(QUARANTINE, "file_lines", file_lines.rejected_lines(classified))
+    rejected = file_lines.rejected_lines(classified)
+    Warehouse.open(spark, warehouse_dir).write(QUARANTINE, "file_lines", rejected)
     return file_lines.audit_files(classified)

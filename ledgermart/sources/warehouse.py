@@ -1,5 +1,6 @@
 """The warehouse: Parquet tables under one root folder, addressed by layer and name."""
 
+import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ class _Description(NamedTuple):
     folder: str
     schema: dict
     partition_by: str | None
+    version: str
 
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:
@@ -70,12 +72,18 @@ class Warehouse:
     def next_location(self, layer: str, name: str) -> str:
         """The folder that the table's next replacement goes to."""
         current = self._describe(layer, name)
-        return f"{self.path(layer, name)}/{_GREEN if current and current.folder == _BLUE else _BLUE}"
+        folder = _GREEN if current and current.folder == _BLUE else _BLUE
+        return f"{self.path(layer, name)}/{folder}"
 
     def exists(self, layer: str, name: str) -> bool:
         """True if the table is stored in full."""
         return self._describe(layer, name) is not None
 
+    def version(self, layer: str, name: str) -> str | None:
+        """A token that changes whenever the table is replaced; None if it is not stored."""
+        current = self._describe(layer, name)
+        return current and current.version
+
     def is_partitioned_by(self, layer: str, name: str, column: str) -> bool:
         """True if the table is stored, and split into folders by ``column``."""
         current = self._describe(layer, name)
@@ -151,7 +159,8 @@ class Warehouse:
 
     def _make_current(self, location: str, df: DataFrame, partition_by: str | None) -> None:
         path, _, folder = location.rpartition("/")
-        description = _Description(folder, df.schema.toNullable().jsonValue(), partition_by)
+        schema = df.schema.toNullable().jsonValue()
+        description = _Description(folder, schema, partition_by, uuid.uuid4().hex)
         files.write_json(self.spark, f"{path}/current.json", description._asdict())
 
     def _describe(self, layer: str, name: str) -> _Description | None:

@@ -56,7 +56,8 @@ class CodeBook:
 
     def with_direction(self, rows: DataFrame, default: str | None = None) -> DataFrame:
         """Add the ``direction`` of each row's transaction type."""
-        return self._decode(rows, "type", "transaction_type_code", "direction", "direction", default)
+        code = "transaction_type_code"
+        return self._decode(rows, "type", code, "direction", "direction", default)
 
     def with_signed_amount(self, trans: DataFrame) -> DataFrame:
         """Add ``signed_amount``, which is null where the type has no known direction."""

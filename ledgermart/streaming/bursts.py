@@ -61,7 +61,10 @@ class WithdrawalBursts(StreamJob):
 
 
 def _bursts(withdrawals: DataFrame) -> DataFrame:
-    extent = [F.min("first_sent_at").alias("first_sent_at"), F.max("last_sent_at").alias("last_sent_at")]
+    extent = [
+        F.min("first_sent_at").alias("first_sent_at"),
+        F.max("last_sent_at").alias("last_sent_at"),
+    ]
     slots = Window.partitionBy("account_id").orderBy("slot")
     gap = F.unix_micros("first_sent_at") - F.unix_micros(F.lag("last_sent_at").over(slots))
     sessions = (

@@ -38,12 +38,13 @@ class DailyNetFlow(StreamJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         signed = self.bank.codes.with_signed_amount(messages).dropna(subset="transaction_id")
+        day = F.coalesce(F.unix_date("transaction_date"), F.lit(_UNDATED))
         numbers = signed.select(
             F.shiftright("transaction_id", _BLOCK_BITS).alias("block"),
             "transaction_id",
             F.unix_micros("sent_at").alias("sent_at"),
             "feed_id",
-            F.coalesce(F.unix_date("transaction_date"), F.lit(_UNDATED)).cast("bigint").alias("day"),
+            day.cast("bigint").alias("day"),
             or_zero(cents(F.col("signed_amount")), "bigint").alias("cents"),
         )
         # Superseded messages go before the shuffle, so that a much repeated id overloads no task.

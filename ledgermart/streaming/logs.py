@@ -1,7 +1,9 @@
-"""Jobs that only append. Spark's file sink commits each batch exactly once, also across restarts."""
+"""Jobs that only append. Spark's file sink commits each batch once, also across restarts."""
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -66,8 +68,14 @@ class DistinctTransactions(StreamJob):
     name = "distinct_transactions"
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
         versions = messages.select(staged_columns("trans")).dropna(subset="transaction_id")
-        return self.warehouse.sink(LIVE, self.name, versions.dropDuplicates())
+        # A stream is only deduplicated after its shuffle, where all copies would meet in one task.
+        thinned = versions.mapInArrow(without_copies, versions.schema.toNullable())
+        return self.warehouse.sink(LIVE, self.name, thinned.dropDuplicates())
 
     def result(self) -> DataFrame:
         return self.warehouse.table(LIVE, self.name)

@@ -124,7 +124,8 @@ def odd_bank(seed: int) -> dict[str, list[tuple]]:
         return spoil((account_id, pick([1, 1, 2, 3, 4, 5, 69, 404]), frequency, day()))
 
     def some_trans(trans_id) -> tuple:
-        kind, operation, purpose, bank, partner = pick(
+        rare_types = ["STORNO", "MEMO", "vydaj", None]
+        kind, operation, *details = pick(
             [
                 ("PRIJEM", "VKLAD", None, None, "0"),
                 ("PRIJEM", None, "UROK", None, None),
@@ -134,13 +135,33 @@ def odd_bank(seed: int) -> dict[str, list[tuple]]:
                 ("VYDAJ", "VYBER", pick(["SANKC. UROK", "SLUZBY", *_ODD_TEXT]), None, None),
                 (pick(["VYDAJ", "VYBER"]), pick(["VYBER", "VYBER KARTOU"]), None, None, None),
                 ("VYBER", "VYBER", " ", "EF", "1e30"),
-                (pick(["STORNO", "MEMO", "vydaj", None]), pick(["A", "A-B"]), pick(["B-C", "C"]), None, 5),
+                (pick(rare_types), pick(["A", "A-B"]), pick(["B-C", "C"]), None, 5),
             ]
         )
         amount = pick([100, 100, 100, 101, 98, "99.995", "1e2", 0, -100, 40000, 39999.99, 50000])
         balance = pick([-200, -100, -0.01, 0, 100, 200, 300, 9999999999.99])
-        row = (trans_id, pick(accounts), day(), kind, operation, amount, balance, purpose, bank, partner)
-        return spoil(row)
+        return spoil((trans_id, pick(accounts), day(), kind, operation, amount, balance, *details))
+
+    def some_district(number: int) -> tuple:
+        region, population = pick(["N", "S", None]), pick([0, 800, 4000])
+        return spoil(district(number, a3=region, a4=population, a11=8000 + number**2, a16=number))
+
+    def some_client() -> tuple:
+        return pick([706213, 705229, 725229, 701301, 5101, 1005101, 640229]), pick([1, 9])
+
+    def some_right() -> tuple:
+        return rng.randint(1, 30), rng.randint(1, 20), pick(["OWNER", "owner", "DISPONENT"])
+
+    def some_card() -> tuple:
+        return rng.randint(1, 33), pick(["youth", "Premium", " "]), day()
+
+    def some_loan() -> tuple:
+        months = [0, 1, 12, 2**31 - 1]
+        return pick(accounts), day(), 1200, pick(months), pick([100, 101]), pick("AABCCCDx")
+
+    def some_order() -> tuple:
+        payer = pick(accounts)
+        return payer, pick(["AB", "CD"]), pick(["12.0", 9]), pick([100, 98]), pick(_ODD_TEXT)
 
     def feed(rows: list[tuple], hours: range) -> list[tuple]:
         return [message(number, pick(hours), row) for number, row in enumerate(rows, 1)]
@@ -150,32 +171,33 @@ def odd_bank(seed: int) -> dict[str, list[tuple]]:
 
     ledger = with_repeats([some_trans(number) for number in range(1, 900)], 25)
     ledger += [trans(901, account_id=2, date=980301)] * 60 + [trans(902, account_id=77)]
-    districts = [
-        spoil(district(n, a3=pick(["N", "S", None]), a4=pick([0, 800, 4000]), a11=8000 + n**2, a16=n))
-        for n in (1, 2, 3, 4, 5, 6)
-    ]
+    districts = [some_district(number) for number in range(1, 7)]
     sent = [*rng.choices(ledger, k=150), *(some_trans(rng.randint(850, 950)) for _ in range(300))]
     return {
         "raw_trans": ledger,
         "raw_district": with_repeats([*districts, district(69, a12="?"), district(7, a15="?")], 1),
         "raw_account": with_repeats([some_account(n) for n in (*accounts[3:], 10, 11)], 1),
-        "raw_client": rows(25, lambda: (pick([706213, 705229, 725229, 701301, 5101, 1005101, 640229]), pick([1, 9]))),
-        "raw_disp": rows(30, lambda: (rng.randint(1, 30), rng.randint(1, 20), pick(["OWNER", "owner", "DISPONENT"]))),
-        "raw_card": rows(25, lambda: (rng.randint(1, 33), pick(["youth", "Premium", " "]), day())),
-        "raw_loan": rows(40, lambda: (pick(accounts), day(), 1200, pick([0, 1, 12, 2**31 - 1]), pick([100, 101]), pick("AABCCCDx"))),
-        "raw_order": rows(25, lambda: (pick(accounts), pick(["AB", "CD"]), pick(["12.0", 9]), pick([100, 98]), pick(_ODD_TEXT))),
+        "raw_client": rows(25, some_client),
+        "raw_disp": rows(30, some_right),
+        "raw_card": rows(25, some_card),
+        "raw_loan": rows(40, some_loan),
+        "raw_order": rows(25, some_order),
         "trans_feed": feed(with_repeats(sent, 40), range(0, 2400, 12)),
-        "account_feed": feed([some_account(pick([*accounts, 77, 78])) for _ in range(70)], range(-9600, 1200, 180)),
+        "account_feed": feed(
+            [some_account(pick([*accounts, 77, 78])) for _ in range(70)], range(-9600, 1200, 180)
+        ),
         "trans_file_line": _odd_files(rng),
     }
 
 
 def _odd_files(rng: random.Random) -> list[tuple]:
-    fields = ["1", "1", "x y", "", '""', " ", '"a;b"', '"say ""hi"""', "back\\", '"\\"', '""""', "?"]
+    fields = ["1", "1", "x y", "", '""', " ", '"a;b"', '"say ""hi"""']
+    fields += ["back\\", '"\\"', '""""', "?"]
     lines = []
     for file_id in range(1, 13):
         header = rng.sample(RAW_COLUMNS["trans"], k=10)
-        header[0] = {2: header[0].upper(), 3: header[1], 4: f"{header[0]};extra"}.get(file_id, f'"{header[0]}"')
+        wrong_names = {2: header[0].upper(), 3: header[1], 4: f"{header[0]};extra"}
+        header[0] = wrong_names.get(file_id, f'"{header[0]}"')
         if file_id != 5:
             lines.append((file_id, 1, ";".join(header)))
         for line_no in range(2, {1: 120, 6: 2}.get(file_id, 8)):

@@ -5,17 +5,20 @@ from pathlib import Path
 
 import pytest
 
-from ledgermart.bank import Bank
+from ledgermart.bank import POSTINGS, Bank
 from ledgermart.catalog import QUERIES
+from ledgermart.concurrency import map_concurrently
 from ledgermart.marts.star import FACT, MART_KEYS, stored_marts
+from ledgermart.plans import ingest
 from ledgermart.plans.daily import DailyBuild
 from ledgermart.plans.runs import ALERTS, BUILD_STEPS
 from ledgermart.quality import screening, suites
 from ledgermart.quality.data_tests import run_tests
 from ledgermart.sources.warehouse import AUDIT, MARTS, SEEDS, Warehouse
+from ledgermart.sql_specs import SqlSpecs
 from ledgermart.staging.models import MODELLED
 from tests import banks
-from tests.support import deliver, rows_of
+from tests.support import assert_matches_sql, deliver, rows_of
 
 
 class Killed(BaseException):
@@ -122,6 +125,34 @@ def test_rebuilding_gives_the_same_rows_and_keys(spark, warehouse, odd_dir):
     assert build() == build()
 
 
+def test_reports_on_the_stored_star_equal_those_on_its_inputs(spark, warehouse, odd_dir):
+    QUERIES["build_marts"](spark, odd_dir, warehouse.root)
+
+    def compare(name: str) -> None:
+        report = QUERIES[name](spark, warehouse.root)
+        assert_matches_sql(report, SqlSpecs().statement(name), odd_dir)
+
+    flows = ["net_flow_total", "net_flow_by_year", "net_flow_by_day", "net_flow_rollup"]
+    others = ["monthly_flow_by_profile", "district_monthly_trend", "balance_reconciliation"]
+    map_concurrently(spark, compare, flows + others)
+
+
+def test_reports_use_stored_postings_until_the_next_load(spark, warehouse, tmp_path):
+    def postings():
+        rows = Bank.open(spark, warehouse.root).postings
+        return rows.count(), all(POSTINGS in path for path in rows.inputFiles())
+
+    first = deliver(spark, tmp_path / "first", banks.clean_bank())
+    ingest.load_table(warehouse, first, "trans")
+    ingest.load_lookups(warehouse, first)
+    assert postings() == (3, False)
+    QUERIES["fact_posting"](spark, warehouse.root, warehouse.root)
+    assert postings() == (3, True)
+    second = deliver(spark, tmp_path / "second", with_rows(raw_trans=[banks.trans(4)]))
+    ingest.load_table(warehouse, second, "trans")
+    assert postings() == (4, False)
+
+
 def test_a_failure_holds_back_only_the_models_that_depend_on_it(spark, warehouse, write_bank):
     tables_dir = write_bank(with_rows(raw_district=[banks.district(5, a15="?")]))
     report = QUERIES["warehouse_build_by_lineage"](spark, tables_dir, warehouse.root).collect()
@@ -149,7 +180,8 @@ def test_screening_stores_every_row_once_and_unchanged(spark, warehouse, odd_dir
 
 
 def test_statement_lines_are_numbered_in_ledger_order(spark, warehouse, write_bank):
-    ledger = [banks.trans(3, date=950101), banks.trans(2), banks.trans(1), banks.trans(4, date=950201)]
+    days = {3: 950101, 2: 950115, 1: 950115, 4: 950201}
+    ledger = [banks.trans(number, date=day) for number, day in days.items()]
     tables_dir = write_bank({"raw_account": [banks.account(1)], "raw_trans": ledger})
     QUERIES["account_statements"](spark, tables_dir, warehouse.root)
     lines = warehouse.table(MARTS, "statement_line").select("transaction_id", "line_no")

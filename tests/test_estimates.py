@@ -2,7 +2,6 @@
 
 import bisect
 import itertools
-import json
 from collections import Counter, defaultdict
 
 import pytest
@@ -24,7 +23,8 @@ def is_close(estimate: int, exact: int) -> bool:
 
 def test_distinct_values_per_column(spark, tables_dir):
     report = QUERIES["approx_source_cardinality"](spark, tables_dir).collect()
-    assert len(report) == sum(len(t.columns) for t in Bank.open(spark, tables_dir).raw_tables().values())
+    tables = Bank.open(spark, tables_dir).raw_tables()
+    assert len(report) == sum(len(table.columns) for table in tables.values())
     with connect(tables_dir) as connection:
         for table, column, non_null, estimate in report:
             counts = f'SELECT count("{column}"), count(DISTINCT "{column}") FROM {table}'
@@ -58,7 +58,8 @@ def test_amount_quantiles(spark, tables_dir):
         amounts, size = sorted(groups[row[:3]]), row.transactions
         assert (size, row.min_amount, row.max_amount) == (len(amounts), amounts[0], amounts[-1])
         for fraction, estimate in [(0.5, row.p50), (0.9, row.p90), (0.99, row.p99)]:
-            first, last = bisect.bisect_left(amounts, estimate) + 1, bisect.bisect(amounts, estimate)
+            first = bisect.bisect_left(amounts, estimate) + 1
+            last = bisect.bisect(amounts, estimate)
             slack = 0.001 * size + 1
             assert first <= last and first - slack <= fraction * size <= last + slack
 
@@ -89,9 +90,11 @@ def test_same_day_order(spark, tables_dir):
         for row in connection.sql(f"{postings} WHERE transaction_id IN ({keyed})").fetchall():
             days[row[:2]].add(row[2:])
     for row in QUERIES["same_day_order_recovery"](spark, tables_dir).collect():
-        found[row[1:3]][row.sequence_no] = (row.transaction_id, row.signed_amount, row.balance_after)
+        posting = (row.transaction_id, row.signed_amount, row.balance_after)
+        found[row[1:3]][row.sequence_no] = posting
 
-    assert set(found) == {d for d, rows in days.items() if not chains(sorted(rows)) and can_chain(rows)}
+    expected = {day for day, rows in days.items() if not chains(sorted(rows)) and can_chain(rows)}
+    assert set(found) == expected
     for day, numbered in found.items():
         order = [numbered[number + 1] for number in range(len(days[day]))]
         assert chains(order) and set(order) == days[day]
@@ -106,7 +109,7 @@ def test_discovery_proposes_the_rules_that_the_warehouse_uses(spark):
         ("raw_trans", "amount", "type", "decimal"),
         ("raw_trans", "account", "null_if", "0"),
         ("raw_trans", "k_symbol", "null_if", ""),
-        ("raw_trans", "type", "accepted_values", json.dumps(["PRIJEM", "VYBER", "VYDAJ"], separators=",:")),
+        ("raw_trans", "type", "accepted_values", '["PRIJEM","VYBER","VYDAJ"]'),
         ("raw_trans", "account_id", "relationships", "raw_account.account_id"),
         ("raw_account", "district_id", "relationships", "raw_district.a1"),
         ("raw_card", "disp_id", "relationships", "raw_disp.disp_id"),

@@ -70,12 +70,16 @@ def test_only_restated_months_are_rewritten(spark, warehouse, write_bank):
 def test_a_repair_fills_in_keys_and_changes_nothing_else(spark, warehouse, write_bank):
     tables = banks.clean_bank()
     tables["raw_trans"] += [banks.trans(4, account_id=7), banks.trans(5, account_id=8)]
-    tables["account_feed"] = [banks.message(1, 0, banks.account("07")), banks.message(2, 0, banks.account(1, district_id=69))]
+    tables["account_feed"] = [
+        banks.message(1, 0, banks.account("07")),
+        banks.message(2, 0, banks.account(1, district_id=69)),
+    ]
     tables_dir = write_bank(tables)
     unrepaired = QUERIES["fact_transaction"](spark, tables_dir)
     for _ in range(2):
         repaired = QUERIES["late_account_repair"](spark, tables_dir, warehouse.root)
-        assert rows_of(repaired.select("transaction_id", F.isnotnull("branch_district_key"))) == [(4, True)]
+        placed = repaired.select("transaction_id", F.isnotnull("branch_district_key"))
+        assert rows_of(placed) == [(4, True)]
 
     stored = warehouse.table(MARTS, FACT).select(unrepaired.columns)
     assert stored.count() == 5

@@ -109,7 +109,8 @@ def test_the_forecast_beats_repeating_last_year(spark):
     for account, day, amount in sql_rows("cash_withdrawals", tables_dir, columns):
         demand[districts.get(account), day.year, day.month] += amount
     error = naive_error = 0
-    for district, month, actual, forecast in QUERIES["cash_demand_forecast"](spark, tables_dir).collect():
+    forecasts = QUERIES["cash_demand_forecast"](spark, tables_dir).collect()
+    for district, month, actual, forecast in forecasts:
         assert actual == demand[district, 1998, month.month] and forecast >= 0
         error += abs(float(actual) - forecast)
         naive_error += abs(actual - demand[district, 1997, month.month])

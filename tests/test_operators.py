@@ -49,7 +49,7 @@ def by_key(rows):
 
 
 def test_date_spine_excludes_its_end(spark):
-    days = [row.date_day for row in date_spine(spark, date(1996, 2, 28), date(1996, 3, 1)).collect()]
+    days = [day for (day,) in date_spine(spark, date(1996, 2, 28), date(1996, 3, 1)).collect()]
     assert days == [date(1996, 2, 28), date(1996, 2, 29)]
     with pytest.raises(ValueError):
         date_spine(spark, date(1996, 3, 1), date(1996, 3, 1))
@@ -136,6 +136,15 @@ def test_copies_and_conflicts_are_told_apart(session):
     }
 
 
+def test_only_the_neighbours_of_a_repeated_id_are_looked_into(spark):
+    extremes = [-(2**63), 2**63 - 1, 2**63 - 1, None]
+    ids = table(spark, zip([*range(-200, 200), -1, 127, 127, *extremes]), "id bigint")
+    suspects = [*range(-64, 0), -1, *range(64, 128), 127, 127, *extremes[1:]]
+    flagged = duplicates.flag_possible_repeats(ids, F.col("id"), "may_repeat")
+    assert bag(flagged.select("id")) == bag(ids)
+    assert bag(flagged.where("may_repeat").select("id")) == Counter(zip(suspects))
+
+
 def test_connected_components_follow_long_chains_across_tasks(spark):
     rng = random.Random(4)
     nodes = rng.sample(range(-500, 500), 400)
@@ -216,5 +225,6 @@ def test_a_table_keeps_its_number_of_buckets(spark, warehouse):
 
 def test_appending_missing_rows_twice_changes_nothing(spark, warehouse):
     for keys in ([1, 2], [2, 3], [2, 3]):
-        append_missing(warehouse, "marts", "keys", small_table(spark, zip(keys), "key int"), ["key"])
+        rows = small_table(spark, zip(keys), "key int")
+        append_missing(warehouse, "marts", "keys", rows, ["key"])
     assert bag(warehouse.table("marts", "keys")) == Counter(zip([1, 2, 3]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgermart.bank import Bank, stored_codes
 from ledgermart.catalog import QUERIES
 from ledgermart.plans import ingest
-from ledgermart.sources import scratch
+from ledgermart.sources import files, scratch
 from ledgermart.sources.delimited import read_delimited
 from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.feeds import arrival_batches
@@ -116,6 +116,16 @@ def test_a_half_written_table_cannot_be_read(spark, warehouse):
         warehouse.table(MARTS, "partial")
 
 
+def test_a_crash_while_switching_over_leaves_the_last_good_table(spark, warehouse):
+    warehouse.write(MARTS, "numbers", spark.range(2))
+    warehouse.write(MARTS, "numbers", spark.range(5))
+    # A writer that dies here has emptied the description, and not yet filled it again.
+    file_system, location = files.resolve(spark, f"{warehouse.path(MARTS, 'numbers')}/current.json")
+    file_system.create(location, True).close()
+    assert warehouse.table(MARTS, "numbers").count() == 2
+    assert warehouse.store(MARTS, "numbers", spark.range(7)).count() == 7
+
+
 def test_a_table_name_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(ValueError):
         warehouse.path(RAW, "../elsewhere")

@@ -58,14 +58,16 @@ def troubled_runs(spark, odd_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_results_survive_disorder_and_repeated_batches(troubled_runs, odd_dir, name):
-    assert_matches_sql(troubled_runs[name].result(), SqlSpecs().statement(STATEMENTS[name]), odd_dir)
+    statement = SqlSpecs().statement(STATEMENTS[name])
+    assert_matches_sql(troubled_runs[name].result(), statement, odd_dir)
 
 
 def test_every_message_is_either_logged_or_quarantined(troubled_runs):
     job = troubled_runs["fact_log"]
     stored = job.result().select("feed_id").union(job.quarantine().select("feed_id"))
     assert rows_of(stored) == rows_of(job.bank.table("trans_feed").select("feed_id"))
-    assert {"no account_key", "no signed_amount"} <= {row.reason for row in job.quarantine().collect()}
+    reasons = {row.reason for row in job.quarantine().collect()}
+    assert {"no account_key", "no signed_amount"} <= reasons
 
 
 def test_a_late_withdrawal_joins_two_sessions_into_one_burst(spark, warehouse, write_bank):
