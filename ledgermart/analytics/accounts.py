@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import month_number, quotient
 from ledgermart.functions.measures import total
 from ledgermart.operators.calendar import Calendar
+from ledgermart.operators.projection import evaluate_once
 from ledgermart.staging import codes, ledger
 
 
@@ -51,8 +52,10 @@ def cohort_activity(
         return quotient(month_number(day) - month_number(F.col("cohort_start")), 3).cast("int")
 
     opened = F.col("account_open_date")
-    members = accounts.where(calendar.covers(opened)).select(
-        "account_id", F.trunc(opened, "quarter").alias("cohort_start")
+    members = (
+        evaluate_once(accounts, "account_open_date")
+        .where(calendar.covers(opened))
+        .select("account_id", F.trunc(opened, "quarter").alias("cohort_start"))
     )
     quarter = F.trunc("transaction_date", "quarter").alias("quarter")
     usage = postings.groupBy("account_id", quarter).agg(

@@ -8,7 +8,6 @@ from ledgermart.functions.measures import MONEY_TOTAL, or_zero, ratio, total, to
 from ledgermart.marts.reporting import Star
 from ledgermart.operators.calendar import Calendar
 from ledgermart.operators.joins import star_join
-from ledgermart.operators.projection import evaluate_once
 from ledgermart.staging.ledger import CALENDAR
 
 _DATE_KEY = "transaction_date_key"
@@ -50,7 +49,7 @@ def net_flow_by_day(star: Star) -> DataFrame:
 def net_flow_rollup(star: Star) -> DataFrame:
     """Net flow by region, district and year, with subtotals; ``grain`` tells the levels apart."""
     years = star.account_subtotals(quotient(F.col(_DATE_KEY), 10_000).cast("int").alias("year"))
-    dated = evaluate_once(years, "year").dropna(subset="year")
+    dated = years.dropna(subset="year")
     placed = star_join(dated, star.marts["dim_district"], _BRANCH_KEY, "district_key")
     grain = F.lit(["year", "district", "region", "total"])[F.bit_count(F.grouping_id())]
     levels = placed.rollup("region", "district_id", "year").agg(
@@ -93,8 +92,7 @@ def district_monthly_trend(star: Star, calendar: Calendar = CALENDAR) -> DataFra
     )
     cell = [_BRANCH_KEY, "month_key"]
     account_months = star.account_subtotals(quotient(F.col(_DATE_KEY), 100).alias("month_key"))
-    cells = evaluate_once(account_months.groupBy(cell).agg(*_flow()), *cell)
-    flows = grid.join(cells, cell, "left").fillna(0)
+    flows = grid.join(account_months.groupBy(cell).agg(*_flow()), cell, "left").fillna(0)
 
     months = Window.partitionBy("district_id").orderBy(month)
     this_year = Window.partitionBy("district_id", F.year(month)).orderBy(month)

@@ -7,6 +7,7 @@ from ledgermart.functions.dates import month_number, month_start, month_starts
 from ledgermart.functions.measures import MONEY_TOTAL, or_zero, total
 from ledgermart.operators.calendar import Calendar
 from ledgermart.operators.joins import lookup_join
+from ledgermart.operators.projection import evaluate_once
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.staging.codes import LOAN_INSTALMENT
 from ledgermart.staging.ledger import (
@@ -37,7 +38,8 @@ def loan_repayment_status(
     months_left = month_number(F.lit(calendar.last_day)) - month_number(granted)
     last_due = F.add_months(granted, F.least("duration_months", months_left))
     due = F.coalesce(month_starts(F.add_months(granted, 1), last_due), no_months)
-    scheduled = loans.dropna(subset=[*match, "loan_date"]).where(F.col("duration_months") > 0)
+    terms = [*match, "loan_date", "duration_months"]
+    scheduled = evaluate_once(loans, *terms).dropna(subset=terms).where("duration_months > 0")
     compared = lookup_join(scheduled, checkpoint(paid), match).withColumns(
         {"months_due": F.size(due), "missed": F.array_except(due, F.coalesce("paid", no_months))}
     )
@@ -86,21 +88,23 @@ def recurring_payments(postings: DataFrame, min_months: int = 6) -> DataFrame:
 
     # Along a run, the month and its rank rise together, so their difference names the run.
     rank = F.row_number().over(Window.partitionBy(*series).orderBy("month"))
-    run = Window.partitionBy(*series, "run")
     extent = {
-        "first_month": F.min("month").over(run),
-        "last_month": F.max("month").over(run),
-        "month_count": F.count("*").over(run).cast("int"),
+        "first_month": F.min("month"),
+        "last_month": F.max("month"),
+        "month_count": F.count("*").cast("int"),
     }
-    months_in_runs = checkpoint(
+    runs = checkpoint(
         amounts.select(*series, "month")
         .distinct()
         .withColumn("run", month_number(F.col("month")) - rank)
-        .withColumns(extent)
+        .groupBy(*series, "run")
+        .agg(*[value.alias(name) for name, value in extent.items()])
         .where(F.col("month_count") >= min_months)
     )
+    # The calendar has room for only a few runs per series.
     per_amount = (
-        lookup_join(amounts, months_in_runs, [*series, "month"], "inner")
+        lookup_join(amounts, runs, series, "inner")
+        .where(F.col("month").between(F.col("first_month"), F.col("last_month")))
         .groupBy(*series, *extent, "amount")
         .agg(F.sum("count").alias("count"))
     )

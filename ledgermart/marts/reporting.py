@@ -4,7 +4,7 @@ No report joins single facts. Each asks for subtotals at the grain that it needs
 dimensions to those.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from ledgermart.marts import facts
 from ledgermart.marts.facts import ACCOUNT_KEYS, COPIES
 from ledgermart.marts.star import FACT, MART_KEYS, Models, stored_marts
 from ledgermart.operators.joins import lookup_join
+from ledgermart.operators.projection import evaluate_once
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import MARTS, Warehouse
 
@@ -41,11 +42,11 @@ class Star:
 
     def subtotals(self, *grain: Column | str) -> DataFrame:
         """Subtotals by any of the fact's columns other than the ``ACCOUNT_KEYS``."""
-        return _summed(self.marts[FACT], *grain)
+        return _summed(self.marts[FACT], grain)
 
     def account_subtotals(self, *grain: Column | str, **extremes: Column) -> DataFrame:
         """Subtotals by the ``ACCOUNT_KEYS`` and a ``grain`` of time, with any minima and maxima."""
-        return _summed(self.marts[FACT], *ACCOUNT_KEYS, *grain, **extremes)
+        return _summed(self.marts[FACT], grain, ACCOUNT_KEYS, **extremes)
 
 
 class UnbuiltStar(Star):
@@ -60,17 +61,21 @@ class UnbuiltStar(Star):
         """Only accounts that multiply their rows matter here, however many others there are."""
         repeated = checkpoint(self._keys.where(F.col(COPIES) > 1).select("account_id", COPIES))
         rows = lookup_join(self._facts, repeated, ["account_id"])
-        return _multiplied(_summed(rows, *grain, COPIES))
+        return _multiplied(_summed(rows, grain, [COPIES]))
 
     def account_subtotals(self, *grain: Column | str, **extremes: Column) -> DataFrame:
         """The keys are joined to the sums, of which even the busiest account has only a few."""
-        sums = _summed(self._facts, "account_id", *grain, **extremes)
+        sums = _summed(self._facts, grain, ["account_id"], **extremes)
         return _multiplied(sums.join(self._keys, "account_id", "left").drop("account_id"))
 
 
-def _summed(fact: DataFrame, *grain: Column | str, **others: Column) -> DataFrame:
+def _summed(
+    fact: DataFrame, grain: Sequence[Column | str], keys: Sequence[str] = (), **others: Column
+) -> DataFrame:
     aggregates = {name: F.expr(sql) for name, sql in _SUMS.items()} | others
-    return fact.groupBy(*grain).agg(*[value.alias(name) for name, value in aggregates.items()])
+    sums = fact.groupBy(*grain, *keys).agg(*[agg.alias(name) for name, agg in aggregates.items()])
+    # Joining a dimension to the sums must not push a filter down into the scan of the ledger.
+    return evaluate_once(sums, *sums.columns[: len(grain)]) if grain else sums
 
 
 def _multiplied(sums: DataFrame) -> DataFrame:

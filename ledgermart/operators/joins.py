@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.operators.projection import evaluate_once, union_all
+from ledgermart.operators.projection import union_all
 from ledgermart.operators.skew import SHARD, HotGroups
 from ledgermart.session import BROADCAST_BYTES, setting
 
@@ -24,11 +24,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return slots.offset(setting(df.sparkSession, BROADCAST_BYTES) // _SLOT_BYTES).isEmpty()
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it passes the size check; for joins in which no key is hot."""
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -61,8 +56,7 @@ def dimension_key_lookup(
 
 def star_join(sums: DataFrame, dimension: DataFrame, foreign_key: str, key: str) -> DataFrame:
     """Sums of facts with their dimension's attributes. A null or unmatched key drops its row."""
-    attributes = dimension.withColumnRenamed(key, foreign_key)
-    return evaluate_once(sums, foreign_key).join(attributes, foreign_key)
+    return sums.join(dimension.withColumnRenamed(key, foreign_key), foreign_key)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -63,13 +63,17 @@ def unreadable_values(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     ``row_id`` is the untouched text of the first field.
     """
-    checked = [field for field in fields if field.checked]
-    faults = F.array(*[F.when(field.is_unreadable(raw), F.col(field.source)) for field in checked])
-    row_id = F.col(fields[0].source).alias("row_id")
-    column_name = F.lit([field.source for field in checked])[F.col("position")]
+    faults = {
+        field.source: F.when(field.is_unreadable(raw), F.col(field.source))
+        for field in fields
+        if field.checked
+    }
+    cells = F.posexplode(F.array(*faults)).alias("position", "raw_value")
+    column_name = F.lit(list(faults))[F.col("position")]
     return (
-        raw.select(row_id, F.posexplode(faults).alias("position", "raw_value"))
-        .where(F.col("raw_value").isNotNull())
+        raw.withColumns({"row_id": F.col(fields[0].source), **faults})
+        .select("row_id", cells)
+        .dropna(subset="raw_value")
         .select(column_name.alias("column_name"), "row_id", "raw_value")
     )
 

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.operators.graphs import connected_components
@@ -52,9 +52,16 @@ def euler_trail(sources: Sequence[int], targets: Sequence[int]) -> list[int]:
 
 
 def _walk_in_tasks(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    groups = steps.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps"))
-    joints = F.size("steps") - 1
-    broken = groups.where(F.slice("steps.target", 1, joints) != F.slice("steps.source", 2, joints))
+    group = Window.partitionBy(*keys)
+    compared = steps.withColumn("reached", F.lag("target").over(group.orderBy("step_id")))
+    is_broken = F.bool_or(F.col("reached") != F.col("source")).over(group)
+    # No group here is above the limit for hot ones, which bounds the collected lists.
+    broken = (
+        compared.withColumn("is_broken", is_broken)
+        .where("is_broken")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps"))
+    )
     trail = F.udf(euler_trail, "array<int>", useArrow=True)("steps.source", "steps.target")
     walked = broken.withColumn("trail", trail).select(
         *keys, F.posexplode(F.expr("transform(trail, index -> steps[index])")).alias("at", "step")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.joins import broadcast_if_small
+from ledgermart.operators.joins import fits_broadcast
 from ledgermart.session import HASH_BUCKETS, setting
 from ledgermart.sources import files
 from ledgermart.sources.scratch import checkpoint
@@ -61,19 +61,35 @@ def upsert(
     partition of all that are to go. Both tables are evaluated more than once and must not read the
     stored one, so checkpoint them. The table is created if it is missing.
     """
-    outdated = changes if outdated is None else outdated.dropna(subset=partition_by)
-    partition = F.col(partition_by)
-    marked = changes.select(partition, F.lit(1)).union(outdated.select(partition, F.lit(0)))
-    gains_rows = dict(marked.toDF("partition", "gains").groupBy("partition").max("gains").collect())
     if not warehouse.exists(layer, name):
         store_partitioned(warehouse, layer, name, changes, partition_by)
-    elif gains_rows:
-        stored = warehouse.table(layer, name).where(partition.isin(*gains_rows))
-        kept = stored.join(broadcast_if_small(outdated.select(*keys)), list(keys), "anti")
-        emptied = {value for value, gains in gains_rows.items() if not gains}
-        if emptied:
-            surviving = kept.where(partition.isin(emptied)).select(partition).distinct()
-            emptied -= {row[0] for row in surviving.collect()}
-        rewritten = kept.unionByName(changes).select(stored.columns)
-        warehouse.replace_partitions(layer, name, rewritten, emptied)
-    return sorted(gains_rows)
+        return sorted(_partitions(changes, partition_by))
+
+    filled = _partitions(changes, partition_by)
+    drained = set() if outdated is None else _partitions(outdated, partition_by) - filled
+    touched = sorted(filled | drained)
+    if not touched:
+        return []
+
+    stored = warehouse.table(layer, name).where(F.col(partition_by).isin(touched))
+    kept = _without(stored, (changes if outdated is None else outdated).select(*keys), partition_by)
+    emptied = drained - _partitions(kept, partition_by, among=drained) if drained else set()
+    rewritten = kept.unionByName(changes.hint("rebalance", partition_by))
+    warehouse.replace_partitions(layer, name, rewritten.select(stored.columns), emptied)
+    return touched
+
+
+def _without(stored: DataFrame, keys: DataFrame, partition_by: str) -> DataFrame:
+    """The stored rows that match none of ``keys``, still grouped by partition.
+
+    If the keys can be broadcast, the rows go from their old files to their new ones unshuffled.
+    """
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), keys.columns, "anti")
+    return stored.join(keys, keys.columns, "anti").hint("rebalance", partition_by)
+
+
+def _partitions(rows: DataFrame, column: str, among: set[int] | None = None) -> set[int]:
+    """The partitions that have rows. Each is a folder, so they are few."""
+    candidates = rows.where(F.col(column).isin(among) if among else F.col(column).isNotNull())
+    return {value for (value,) in candidates.select(column).distinct().collect()}

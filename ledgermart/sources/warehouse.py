@@ -133,8 +133,8 @@ class Warehouse:
         ``df`` may read the table itself: Spark swaps the new files in after all tasks have ended.
         """
         location, column = self.location(layer, name), self._require(layer, name).partition_by
-        writer = df.hint("rebalance", column).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(location, partitionBy=column)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(location, partitionBy=column)
         for value in emptied:
             nothing = df.drop(column).limit(0)
             nothing.write.mode("overwrite").parquet(f"{location}/{column}={int(value)}")

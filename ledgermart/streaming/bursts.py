@@ -50,8 +50,8 @@ class WithdrawalBursts(StreamJob):
             )
         )
         warehouse.append(LIVE, _SEEN, arrived)
-        accounts = checkpoint(arrived.select("account_id").distinct())
-        seen = lookup_join(warehouse.table(LIVE, _SEEN), accounts, ["account_id"], "semi")
+        history, accounts = warehouse.table(LIVE, _SEEN), arrived.select("account_id").distinct()
+        seen = checkpoint(lookup_join(history, accounts, ["account_id"], "semi"))
         bucket = hash_bucket(warehouse, LIVE, self.name, "account_id")
         bursts = checkpoint(_bursts(seen).select("*", bucket))
         upsert(warehouse, LIVE, self.name, bursts, ["account_id"], BUCKET)

@@ -83,7 +83,7 @@ class DailyNetFlow(StreamJob):
             F.sum("net_flow").alias("net_flow"),
             F.max("batch_id").alias("batch_id"),
         )
-        warehouse.replace_partitions(LIVE, self.name, updated)
+        warehouse.replace_partitions(LIVE, self.name, updated.hint("rebalance", "year"))
 
     def result(self) -> DataFrame:
         days = self.warehouse.table(LIVE, self.name).where(F.col("transactions") > 0)

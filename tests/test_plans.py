@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from ledgermart.catalog import QUERIES
 from tests.support import AS_IF_LARGE, new_session
 
+# The JVM interprets, and never compiles, a method with more bytecode than this.
+MAX_METHOD_BYTES = 8_000
 
-def plan_of(df: DataFrame) -> str:
+
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
+        df.explain(mode)
     return printed.getvalue()
 
 
@@ -48,6 +51,34 @@ def test_the_ledger_is_scanned_once_and_only_for_the_columns_needed(plan, name,
     assert ledger_scans(plan(name)) == [columns]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fact_transaction",
+        "strict_cast_failures",
+        "test_mart_layer",
+        "net_flow_by_year",
+        "net_flow_by_day",
+        "net_flow_rollup",
+        "district_monthly_trend",
+        "district_drill_across",
+        "account_cohort_activity",
+        "loan_repayment_status",
+    ],
+)
+def test_generated_code_is_small_enough_to_be_compiled(spark, odd_dir, name):
+    session = new_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    code = plan_of(QUERIES[name](session, odd_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= MAX_METHOD_BYTES
+
+
+@pytest.mark.parametrize("name", ["balance_reconciliation", "district_monthly_trend"])
+def test_account_keys_are_joined_to_sums_and_not_to_the_ledger(spark, odd_dir, name):
+    tree = plan_of(QUERIES[name](new_session(spark, AS_IF_LARGE), odd_dir), "simple")
+    above_the_ledger = tree[: re.search(r"FileScan parquet \[[^]]*amount#", tree).start()]
+    assert re.findall(r"Join|Exchange|Aggregate", above_the_ledger)[-1] == "Aggregate"
+
+
 def test_accounts_beyond_the_size_limit_are_joined_with_hot_keys_salted(spark, odd_dir):
     plan = plan_of(QUERIES["fact_transaction"](new_session(spark, AS_IF_LARGE), odd_dir))
     assert re.search(r"hashpartitioning\(account_id#\d+L, _shard", plan)
