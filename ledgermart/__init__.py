@@ -1,3 +1,10 @@
 """A retail bank's data warehouse on Spark: from delivered text files to a tested star schema."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks receive the few Python helpers by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,12 +5,10 @@ executor costs one iteration at most.
 """
 
 import itertools
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from ledgermart.operators.skew import SHARD, HotGroups
 from ledgermart.session import shuffle_partitions
 from ledgermart.sources.scratch import checkpoint, materialize
 
-# Tasks receive this module's helper by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # How many Arrow batches (10,000 edges each by default) a task holds in memory at a time.
 _BATCHES_PER_CHUNK = 100
 # An iteration over fewer than this many is not worth another task.

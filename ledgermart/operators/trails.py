@@ -5,11 +5,9 @@ trail through the states. Groups that fit one task are walked by Hierholzer's me
 are solved by joins alone, after Atallah and Vishkin, "Finding Euler tours in parallel" (1984).
 """
 
-import sys
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +18,6 @@ from ledgermart.operators.sequences import Scan, scan_in_order
 from ledgermart.operators.skew import split_hot_groups
 from ledgermart.sources.scratch import checkpoint, materialize
 
-# Tasks receive this module's helper by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _STEP = ("step_id", "source", "target")
 
 

@@ -1,28 +1,46 @@
 """Bursts of cash withdrawals on an account, detected as messages arrive.
 
 A session window would keep a session's distinct ids in one state entry, which for a busy account
-never stops growing. Here the state is a stored table with a row per account, day and withdrawal,
-and each batch works out the sessions afresh for the accounts that it concerns.
+never stops growing. Here no session keeps any ids.
+
+Time is cut into slots as long as the largest gap, so an account's messages in one slot always share
+a session. A *sighting* is a withdrawal in a slot, and knows the slot in which that withdrawal was
+last ``seen_before``. A session's distinct withdrawals are then its sightings that were last seen
+before it began, and such counts can simply be added when sessions merge.
+
+Spark's state holds the sightings, by id. The stored table holds the sessions, by the month in which
+they end. A batch touches only the months that its messages reach back to.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
-from ledgermart.functions.dates import MICROS_PER_DAY, time_bucket
-from ledgermart.operators.joins import lookup_join
-from ledgermart.operators.upsert import BUCKET, hash_bucket, upsert
+from ledgermart.functions.dates import MICROS_PER_DAY, month_key, time_bucket, utc_day
+from ledgermart.functions.measures import cents, from_cents
+from ledgermart.operators.upsert import store_partitioned, upsert
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import LIVE, Warehouse
 from ledgermart.staging.ledger import is_cash_payout
 from ledgermart.streaming.job import StreamJob
+from ledgermart.streaming.state import MISSING, STATE_SCHEMA, fold_into_state
 
 MAX_GAP_MICROS = MICROS_PER_DAY
 MIN_WITHDRAWALS = 3
 
-_SEEN = "withdrawals_seen"
-# A slot is as long as the largest gap, so all of an account's messages in it share a session.
-_SLOT = ["account_id", "slot"]
+# One state entry covers 2^15 neighbouring ids, for one of this many shares of the accounts.
+_BLOCK_BITS = 15
+_ACCOUNT_SHARES = 8
+
+_WITHDRAWAL = ["account_id", "transaction_id"]
+_EXTREMES = {"first_micros": "min", "last_micros": "max", "cents": "max"}
+_SIGHTING = [*_WITHDRAWAL, "slot", *_EXTREMES]
+_CHANGE = [*_SIGHTING, "seen_before", "withdrawals"]
+_SESSION = ["account_id", "first_sent_at", "last_sent_at"]
 
 
 class WithdrawalBursts(StreamJob):
@@ -31,56 +49,118 @@ class WithdrawalBursts(StreamJob):
     name = "withdrawal_bursts"
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        payouts = messages.where(is_cash_payout()).dropna(subset=["account_id", "transaction_id"])
-        return payouts.writeStream.foreachBatch(self.apply_batch)
+        payouts = messages.where(is_cash_payout()).dropna(subset=_WITHDRAWAL)
+        numbers = payouts.select(
+            *_WITHDRAWAL,
+            _slot("sent_at").alias("slot"),
+            F.unix_micros("sent_at").alias("first_micros"),
+            F.unix_micros("sent_at").alias("last_micros"),
+            F.coalesce(cents(F.col("amount")), F.lit(MISSING)).alias("cents"),
+        )
+        # Redeliveries are merged before the shuffle, so that a much repeated one overloads no task.
+        thinned = numbers.mapInPandas(lambda chunks: map(_sightings, chunks), numbers.schema)
+        entry = {
+            "block": F.shiftright("transaction_id", _BLOCK_BITS),
+            "share": F.pmod(F.hash("account_id"), F.lit(_ACCOUNT_SHARES)),
+        }
+        entries = thinned.withColumns(entry).groupBy(*entry)
+        changes = entries.applyInPandasWithState(
+            _record_sightings,
+            outputStructType=", ".join(f"{name} bigint" for name in _CHANGE),
+            stateStructType=STATE_SCHEMA,
+            outputMode="append",
+            timeoutConf="NoTimeout",
+        )
+        return changes.writeStream.foreachBatch(self.add_changes)
 
-    def apply_batch(self, payouts: DataFrame, batch_id: int) -> None:
-        """Record a batch's withdrawals, and replace the bursts of their accounts.
+    def add_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Merge a batch's changes into the stored sessions that they may reach.
 
-        Sessions depend only on extremes and distinct ids, so recording a batch twice does no harm.
-        They only ever grow, so an account that had a burst still has one to put in its place.
+        Each session records the last batch that went into it, and a batch is not added twice.
         """
-        warehouse = Warehouse(payouts.sparkSession, self.warehouse.root)
-        slot = time_bucket(F.col("sent_at"), MAX_GAP_MICROS).alias("slot")
-        arrived = checkpoint(
-            payouts.groupBy("account_id", slot, "transaction_id").agg(
-                F.min("sent_at").alias("first_sent_at"),
-                F.max("sent_at").alias("last_sent_at"),
-                F.max("amount").alias("largest_amount"),
-            )
-        )
-        warehouse.append(LIVE, _SEEN, arrived)
-        history, accounts = warehouse.table(LIVE, _SEEN), arrived.select("account_id").distinct()
-        seen = checkpoint(lookup_join(history, accounts, ["account_id"], "semi"))
-        bucket = hash_bucket(warehouse, LIVE, self.name, "account_id")
-        bursts = checkpoint(_bursts(seen).select("*", bucket))
-        upsert(warehouse, LIVE, self.name, bursts, ["account_id"], BUCKET)
+        warehouse = Warehouse(changes.sparkSession, self.warehouse.root)
+        pieces = checkpoint(_pieces(changes))
+        if not warehouse.exists(LIVE, self.name):
+            store_partitioned(warehouse, LIVE, self.name, _merged(pieces, batch_id), "month_key")
+            return
+        reach = F.timestamp_micros(F.unix_micros(F.min("first_sent_at")) - MAX_GAP_MICROS)
+        (first_month,) = pieces.agg(month_key(utc_day(reach))).first()
+        recent = warehouse.table(LIVE, self.name).where(F.col("month_key") >= F.lit(first_month))
+        outdated = checkpoint(recent.join(pieces, "account_id", "semi"))
+        if outdated.where(F.col("batch_id") == batch_id).isEmpty():
+            sessions = checkpoint(_merged(pieces.union(outdated.select(pieces.columns)), batch_id))
+            upsert(warehouse, LIVE, self.name, sessions, _SESSION, "month_key", outdated)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(LIVE, self.name).drop(BUCKET)
+        sessions = self.warehouse.table(LIVE, self.name).groupBy(_SESSION).agg(*_totals())
+        return sessions.where(F.col("withdrawals") >= MIN_WITHDRAWALS)
 
 
-def _bursts(withdrawals: DataFrame) -> DataFrame:
-    extent = [
-        F.min("first_sent_at").alias("first_sent_at"),
-        F.max("last_sent_at").alias("last_sent_at"),
-    ]
-    slots = Window.partitionBy("account_id").orderBy("slot")
-    gap = F.unix_micros("first_sent_at") - F.unix_micros(F.lag("last_sent_at").over(slots))
-    sessions = (
-        withdrawals.groupBy(_SLOT)
-        .agg(*extent)
-        .withColumn("gap", gap)
-        .select(*_SLOT, F.count_if(F.col("gap") > MAX_GAP_MICROS).over(slots).alias("session"))
+def _sightings(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per withdrawal and slot, in that order."""
+    return rows.groupby([*_WITHDRAWAL, "slot"], as_index=False).agg(_EXTREMES)
+
+
+def _record_sightings(
+    entry: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Update an entry. Sightings that change count as -1 ``withdrawals`` before, and as 1 after."""
+
+    def counted(sightings: pd.DataFrame, sign: int) -> pd.DataFrame:
+        earlier = sightings.groupby(_WITHDRAWAL)["slot"].shift(fill_value=MISSING)
+        return sightings.assign(seen_before=earlier, withdrawals=sign)
+
+    before, after = fold_into_state(state, chunks, _SIGHTING, _sightings)
+    both = pd.concat([counted(before, -1), counted(after, 1)])
+    yield both.drop_duplicates([*_SIGHTING, "seen_before"], keep=False)
+
+
+def _pieces(changes: DataFrame) -> DataFrame:
+    """Changes summed per account and pair of slots, so that time bounds an account's rows."""
+    pieces = changes.groupBy("account_id", "slot", "seen_before").agg(
+        F.timestamp_micros(F.min("first_micros")).alias("first_sent_at"),
+        F.timestamp_micros(F.max("last_micros")).alias("last_sent_at"),
+        F.sum("withdrawals").alias("withdrawals"),
+        from_cents(F.nullif(F.max("cents"), F.lit(MISSING))).alias("largest_amount"),
     )
-    return (
-        lookup_join(withdrawals, checkpoint(sessions), _SLOT)
-        .groupBy("account_id", "session")
-        .agg(
-            *extent,
-            F.count_distinct("transaction_id").alias("withdrawals"),
-            F.max("largest_amount").alias("largest_amount"),
-        )
-        .where(F.col("withdrawals") >= MIN_WITHDRAWALS)
-        .drop("session")
+    return pieces.drop("slot")
+
+
+def _merged(pieces: DataFrame, batch_id: int) -> DataFrame:
+    """Join pieces of sessions that are close enough, into a row per session and ``seen_before``."""
+    in_order = Window.partitionBy("account_id").orderBy("first_sent_at")
+    reached = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = pieces.withColumn("gap", F.unix_micros("first_sent_at") - F.unix_micros(reached))
+    numbered = gaps.withColumn("session", F.count_if(F.col("gap") > MAX_GAP_MICROS).over(in_order))
+
+    session = Window.partitionBy("account_id", "session")
+    spans = numbered.withColumns(
+        {
+            "first_sent_at": F.min("first_sent_at").over(session),
+            "last_sent_at": F.max("last_sent_at").over(session),
+        }
+    )
+    # Sessions only grow, so a sighting that repeats one of its own session will never count again.
+    counts = F.col("seen_before") < _slot("first_sent_at")
+    settled = spans.withColumns(
+        {
+            "seen_before": F.when(counts, F.col("seen_before")).otherwise(MISSING),
+            "withdrawals": F.when(counts, F.col("withdrawals")).otherwise(0),
+        }
     )
+    return settled.groupBy(*_SESSION, "seen_before").agg(
+        *_totals(),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        month_key(utc_day(F.col("last_sent_at"))).alias("month_key"),
+    )
+
+
+def _totals() -> list[Column]:
+    return [
+        F.sum("withdrawals").alias("withdrawals"),
+        F.max("largest_amount").alias("largest_amount"),
+    ]
+
+
+def _slot(moment: str) -> Column:
+    return time_bucket(F.col(moment), MAX_GAP_MICROS)

@@ -4,12 +4,9 @@ Spark's state holds the message in force for each transaction. A batch turns int
 so its cost depends on its own size and not on the history behind it.
 """
 
-import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,15 +17,11 @@ from ledgermart.operators.upsert import store_partitioned
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import LIVE, Warehouse
 from ledgermart.streaming.job import StreamJob
-
-# Tasks receive this module's helpers by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ledgermart.streaming.state import MISSING, STATE_SCHEMA, fold_into_state
 
 # One state entry covers a block of at most 2^12 neighbouring ids, which are handled together.
 _BLOCK_BITS = 12
 _COLUMNS = ["transaction_id", "sent_at", "feed_id", "day", "cents"]
-# Stands for a null date, so that every column stays a 64-bit integer in pandas.
-_UNDATED = -(2**31)
 
 
 class DailyNetFlow(StreamJob):
@@ -38,13 +31,12 @@ class DailyNetFlow(StreamJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         signed = self.bank.codes.with_signed_amount(messages).dropna(subset="transaction_id")
-        day = F.coalesce(F.unix_date("transaction_date"), F.lit(_UNDATED))
         numbers = signed.select(
             F.shiftright("transaction_id", _BLOCK_BITS).alias("block"),
             "transaction_id",
             F.unix_micros("sent_at").alias("sent_at"),
             "feed_id",
-            day.cast("bigint").alias("day"),
+            F.coalesce(F.unix_date("transaction_date"), F.lit(MISSING)).alias("day"),
             or_zero(cents(F.col("signed_amount")), "bigint").alias("cents"),
         )
         # Superseded messages go before the shuffle, so that a much repeated id overloads no task.
@@ -52,7 +44,7 @@ class DailyNetFlow(StreamJob):
         changes = thinned.groupBy("block").applyInPandasWithState(
             _apply_messages,
             outputStructType="day bigint, transactions bigint, cents bigint",
-            stateStructType="in_force binary",
+            stateStructType=STATE_SCHEMA,
             outputMode="append",
             timeoutConf="NoTimeout",
         )
@@ -99,13 +91,8 @@ def _apply_messages(
     block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Update the messages in force for a block of ids, and give the net change for each day."""
-    stored = np.frombuffer(state.get[0] if state.exists else b"", "<i8")
-    before = after = pd.DataFrame(stored.reshape(-1, len(_COLUMNS)), columns=_COLUMNS)
-    for chunk in chunks:
-        after = _latest(pd.concat([after, chunk[_COLUMNS]]))
-    state.update((after.to_numpy("<i8").tobytes(),))
-
+    before, after = fold_into_state(state, chunks, _COLUMNS, _latest)
     withdrawn = before.assign(transactions=-1, cents=-before["cents"])
     moves = pd.concat([withdrawn, after.assign(transactions=1)])
-    changes = moves[moves["day"] != _UNDATED].groupby("day")[["transactions", "cents"]].sum()
+    changes = moves[moves["day"] != MISSING].groupby("day")[["transactions", "cents"]].sum()
     yield changes[changes.any(axis="columns")].reset_index()

@@ -1,5 +1,6 @@
 """Streaming jobs lose and repeat nothing, whatever the order of arrival and wherever they stop."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from ledgermart.bank import Bank
 from ledgermart.concurrency import map_concurrently
 from ledgermart.sources.feeds import arrival_batches
-from ledgermart.sources.warehouse import Warehouse
+from ledgermart.sources.warehouse import LIVE, Warehouse
 from ledgermart.sql_specs import SqlSpecs
 from ledgermart.streaming.job import Inbox
 from ledgermart.streaming.queries import JOBS
@@ -79,3 +80,27 @@ def test_a_late_withdrawal_joins_two_sessions_into_one_burst(spark, warehouse, w
         inbox.post("trans", bank.table("trans_feed").where(arrived))
         job.catch_up(inbox)
         assert rows_of(job.result().select("withdrawals")) == bursts
+
+
+def test_withdrawals_count_once_when_sessions_that_share_them_merge(spark, warehouse, write_bank):
+    rng = random.Random(7)
+
+    def withdrawal(number: int) -> tuple:
+        details = {"account_id": rng.randint(1, 6), "amount": rng.choice([None, -5, number])}
+        row = banks.trans(rng.choice([1, 2, 3, 4, 5, 6, -7, 2**40]), operation="VYBER", **details)
+        return banks.message(number, rng.randrange(0, 1800, 6), row)
+
+    tables_dir = write_bank({"trans_feed": list(map(withdrawal, range(900)))})
+    session = new_session(spark, {"spark.sql.shuffle.partitions": "2"})
+    bank = Bank.open(session, tables_dir)
+    bursts = JOBS["withdrawal_bursts"](Warehouse(session, warehouse.root), bank).backfill(batches=5)
+    assert_matches_sql(bursts, SqlSpecs().statement("stream_withdrawal_bursts"), tables_dir)
+
+
+def test_a_batch_of_withdrawals_leaves_earlier_months_alone(spark, warehouse, write_bank):
+    hours = [0, 1000, 2000]
+    feed = [banks.message(n, at, banks.trans(1, operation="VYBER")) for n, at in enumerate(hours)]
+    bank = Bank.open(spark, write_bank({"trans_feed": feed}))
+    JOBS["withdrawal_bursts"](warehouse, bank).backfill(batches=3)
+    sessions = warehouse.table(LIVE, "withdrawal_bursts").select("month_key", "batch_id")
+    assert rows_of(sessions) == [(199810, 0), (199811, 1), (199812, 2)]
