@@ -7,7 +7,7 @@ those are what the test would catch.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import yymmdd_to_date
@@ -24,6 +24,8 @@ PLACEHOLDERS = ("", "-", "?", "n/a", "none", "null", "unknown")
 # A code list has at most this many entries, each on at least this share of the rows.
 _MAX_CODES = 12
 _MIN_CODE_SHARE = 0.002
+# Numbers are integers only if this share of them is written so; the rest would be lost.
+_MIN_WHOLE_SHARE = 0.99
 # Zero is a placeholder where it is this common among numbers that are otherwise this large.
 _MIN_ZERO_SHARE = 0.01
 _MIN_IDENTIFIER = 100_000
@@ -32,15 +34,17 @@ _MIN_IDENTIFIER = 100_000
 def propose_rules(tables: Mapping[str, DataFrame], min_confidence: float = 0.9) -> DataFrame:
     """One row per proposed rule: where it applies, its ``argument`` and the evidence for it.
 
-    Cleaning rules are ``trim``, ``null_if`` (a placeholder) and ``type``. Tests are ``not_null``,
-    ``unique``, ``accepted_values`` and ``relationships``. ``affected_rows`` of ``checked_rows``
-    would be changed by the cleaning rule or fail the test.
+    Cleaning rules are ``trim``, ``null_if`` (a placeholder), ``spell_as`` (a code that also comes
+    in another case) and ``type``. Tests are ``not_null``, ``unique``, ``accepted_values`` and
+    ``relationships``. ``affected_rows`` of ``checked_rows`` would be changed by the cleaning rule
+    or fail the test.
     """
     counts = materialize(_value_counts(tables), "value-counts")
+    names = list_columns(tables)
     # One row per column, so this is always small enough to broadcast.
-    columns = checkpoint(_column_statistics(counts, min_confidence))
+    statistics = names.join(_column_statistics(counts, min_confidence), "column_no")
+    columns = checkpoint(_with_keys(statistics))
     values = counts.join(F.broadcast(columns), "column_no").where(F.col("value").isNotNull())
-    names = list_columns(tables)
 
     expectations = union_all(
         [
@@ -48,7 +52,7 @@ def propose_rules(tables: Mapping[str, DataFrame], min_confidence: float = 0.9)
             _rule(columns, "type", F.col("type"), "filled", F.col("mistyped")),
             _rule(columns.where("is_key"), "unique", None, "filled", F.col("surplus")),
             _code_lists(values),
-            _relationships(values, names),
+            _relationships(values),
         ]
     )
     checked, affected = F.col("checked_rows"), F.col("affected_rows")
@@ -57,6 +61,7 @@ def propose_rules(tables: Mapping[str, DataFrame], min_confidence: float = 0.9)
             expectations.where((checked > 0) & (checked - affected >= min_confidence * checked)),
             _rule(columns.where("padded > 0"), "trim", None, "row_count", F.col("padded")),
             _placeholders(values),
+            _misspellings(values),
         ]
     )
     return names.join(proposals, "column_no").drop("column_no")
@@ -93,6 +98,7 @@ def _column_statistics(counts: DataFrame, min_confidence: float) -> DataFrame:
         "text": filled,
     }
     fits = {name: count >= min_confidence * filled for name, count in readable.items()}
+    fits["integer"] &= readable["integer"] >= _MIN_WHOLE_SHARE * readable["decimal"]
     data_type = F.coalesce(*[F.when(fits[name], name) for name in readable])
     distinct = F.count_if("is_filled")
     return counts.groupBy("column_no").agg(
@@ -103,7 +109,7 @@ def _column_statistics(counts: DataFrame, min_confidence: float) -> DataFrame:
         F.coalesce(*[F.when(fits[n], filled - readable[n]) for n in readable]).alias("mistyped"),
         (filled - distinct).alias("surplus"),
         distinct.alias("distinct_values"),
-        ((data_type == "integer") & (distinct >= min_confidence * filled)).alias("is_key"),
+        ((data_type == "integer") & (distinct >= min_confidence * filled)).alias("is_distinct"),
         (
             (rows(number == 0) >= _MIN_ZERO_SHARE * filled)
             & (F.min(F.when(number != 0, F.abs(number))) >= _MIN_IDENTIFIER)
@@ -111,6 +117,13 @@ def _column_statistics(counts: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
+def _with_keys(columns: DataFrame) -> DataFrame:
+    """Add ``is_key`` for each table's first column of distinct integers; later ones are chance."""
+    candidate = F.when(F.col("is_distinct"), F.col("column_no"))
+    key = F.min(candidate).over(Window.partitionBy("table_name"))
+    return columns.withColumn("is_key", F.col("column_no").eqNullSafe(key))
+
+
 def _rule(
     evidence: DataFrame, rule: str, argument: Column | None, checked: str, affected: Column
 ) -> DataFrame:
@@ -134,33 +147,49 @@ def _placeholders(values: DataFrame) -> DataFrame:
     return _rule(found, "null_if", F.col("placeholder"), "row_count", F.col("affected"))
 
 
+def _is_common() -> Column:
+    return F.col("occurrences") >= F.greatest(_MIN_CODE_SHARE * F.col("filled"), F.lit(3))
+
+
+def _words(values: DataFrame) -> DataFrame:
+    return values.where((F.col("type") == "text") & F.col("is_filled"))
+
+
+def _misspellings(values: DataFrame) -> DataFrame:
+    """Rare values that differ from a common one only in case."""
+    spellings = _words(values).groupBy("column_no", "filled", F.upper("value"))
+    found = spellings.agg(
+        F.min(F.when(_is_common(), F.col("value"))).alias("code"),
+        F.sum(F.when(~_is_common(), F.col("occurrences"))).alias("misspelt"),
+    )
+    return _rule(found.dropna(), "spell_as", F.col("code"), "filled", F.col("misspelt"))
+
+
 def _code_lists(values: DataFrame) -> DataFrame:
     """Text columns in which a few values recur. The minimum share bounds the collected list."""
-    occurrences = F.col("occurrences")
-    is_common = occurrences >= F.greatest(_MIN_CODE_SHARE * F.col("filled"), F.lit(3))
     lists = (
-        values.where((F.col("type") == "text") & F.col("is_filled") & is_common)
+        _words(values)
+        .where(_is_common())
         .groupBy("column_no", "filled")
-        .agg(F.collect_list("value").alias("codes"), F.sum(occurrences).alias("listed"))
+        .agg(F.collect_list("value").alias("codes"), F.sum("occurrences").alias("listed"))
         .where(F.size("codes") <= _MAX_CODES)
     )
     unlisted = F.col("filled") - F.col("listed")
     return _rule(lists, "accepted_values", F.to_json(F.sort_array("codes")), "filled", unlisted)
 
 
-def _relationships(values: DataFrame, names: DataFrame) -> DataFrame:
+def _relationships(values: DataFrame) -> DataFrame:
     """For each integer column, the key of another table that holds most of its values.
 
-    Only a table's first column is taken for its key, so a number meets one row per table at most.
+    A table has one key, so a number meets one row per table at most.
     """
+    column = ["column_no", "table_name", "column_name", "filled", "distinct_values", "is_key"]
     integers = (
         values.where((F.col("type") == "integer") & F.col("integer").isNotNull())
-        .groupBy("column_no", "integer", "filled", "distinct_values", "is_key")
+        .groupBy(*column, "integer")
         .agg(F.sum("occurrences").alias("occurrences"))
-        .join(names, "column_no")
     )
-    first_columns = names.groupBy("table_name").agg(F.min("column_no").alias("column_no"))
-    keys = integers.where("is_key").join(first_columns, ["table_name", "column_no"]).select(
+    keys = integers.where("is_key").select(
         "integer",
         F.col("table_name").alias("parent"),
         F.col("column_name").alias("key"),

@@ -8,7 +8,9 @@ import pytest
 
 from ledgermart.bank import Bank
 from ledgermart.catalog import QUERIES
+from ledgermart.sources.tables import RAW_COLUMNS
 from ledgermart.sql_specs import SqlSpecs
+from tests import banks
 from tests.support import connect, sample_dir, sql_rows
 
 
@@ -117,6 +119,24 @@ def test_discovery_proposes_the_rules_that_the_warehouse_uses(spark):
     }
     assert ("raw_trans", "account_id", "unique", None) not in rules
     assert ("raw_trans", "k_symbol", "not_null", None) not in rules
+    keys = {(table, column) for table, column, rule, _ in rules if rule == "unique"}
+    assert keys == {(f"raw_{name}", columns[0]) for name, columns in RAW_COLUMNS.items()}
+
+
+def test_discovery_counts_the_rows_that_each_rule_would_affect(spark, write_bank):
+    # Made-up faults: a repeated id, a code in another case, a placeholder and an impossible day.
+    ledger = [banks.trans(number) for number in range(1, 41)]
+    ledger += [banks.trans(1, type="Prijem "), banks.trans(41, amount="?", date=950230)]
+    proposals = QUERIES["source_rule_discovery"](spark, write_bank({"raw_trans": ledger}))
+    assert {row[1:] for row in proposals.where("affected_rows > 0").collect()} == {
+        ("trans_id", "unique", None, 42, 1),
+        ("type", "trim", None, 42, 1),
+        ("type", "spell_as", "PRIJEM", 42, 1),
+        ("type", "accepted_values", '["PRIJEM"]', 42, 1),
+        ("amount", "null_if", "?", 42, 1),
+        ("amount", "not_null", None, 42, 1),
+        ("date", "type", "date", 42, 1),
+    }
 
 
 def test_discovery_proposes_nothing_without_evidence(spark, empty_dir):
