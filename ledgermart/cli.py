@@ -18,9 +18,9 @@ from ledgermart.plans.daily import DailyBuild
 from ledgermart.plans.layers import Layers
 from ledgermart.plans.lineage import build_by_lineage
 from ledgermart.plans.runs import FAILED
+from ledgermart.quality import verification
 from ledgermart.quality.data_tests import FAIL, run_tests
 from ledgermart.quality.suites import SUITES
-from ledgermart.quality.verification import VERIFICATIONS
 from ledgermart.session import build_session
 from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.scratch import checkpoint, release_scratch
@@ -89,7 +89,14 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     build.add_argument("--retry-delay", type=float, default=120, metavar="SECONDS")
     add("build-models", _build_models)
     add("test", _test).add_argument("layer", choices=SUITES)
-    add("verify", _verify).add_argument("layer", choices=VERIFICATIONS)
+    verify = add("verify", _verify)
+    verify.add_argument("layer", choices=SUITES)
+    verify.add_argument(
+        "--profiles",
+        type=int,
+        default=verification.DOCUMENTED_PROFILES,
+        help="how many combinations of codes the warehouse should hold",
+    )
 
     run, sql = add("run", _run, warehouse=False), add("sql", _sql)
     run.add_argument("query", choices=catalog.QUERIES, metavar="QUERY", help="see the command list")
@@ -146,8 +153,11 @@ def _verify(spark: SparkSession, args: Arguments) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     if args.layer == "raw":
         delivered = Layers(warehouse, screened=False)
-        return _judge(VERIFICATIONS["raw"](delivered, ingest.expected_rows(warehouse)))
-    return _judge(VERIFICATIONS[args.layer](Layers.as_built(warehouse, strict=False)))
+        return _judge(verification.verify_raw(delivered, ingest.expected_rows(warehouse)))
+    layers = Layers.as_built(warehouse, strict=False)
+    if args.layer == "staging":
+        return _judge(verification.verify_staging(layers))
+    return _judge(verification.verify_warehouse(layers, args.profiles))
 
 
 def _run(spark: SparkSession, args: Arguments) -> int:

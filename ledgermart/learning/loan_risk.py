@@ -1,5 +1,7 @@
 """Which loans get into trouble, judged only by what was known on the day of granting."""
 
+from datetime import UTC, datetime
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -38,8 +40,11 @@ def loan_features(loans: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, model_path: str) -> None:
-    """Fit a regularised logistic regression on rows of ``loan_features``, and store it."""
+def train(examples: DataFrame, models_folder: str) -> str:
+    """Fit a regularised logistic regression on ``loan_features``, and return where it is stored.
+
+    It is named after the time of training. Earlier models stay, so their scores can be traced.
+    """
     label = F.col("is_troubled").cast("double").alias("label")
     observed = examples.select("features", label, F.lit(1.0).alias("weight"))
     # A faint prior for either outcome keeps the fit finite where history shows only one, or none.
@@ -47,7 +52,9 @@ def train(examples: DataFrame, model_path: str) -> None:
         _vector([F.lit(0.0)] * len(_signals())), F.col("id").cast("double"), F.lit(0.05)
     )
     regression = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4, weightCol="weight")
-    regression.fit(observed.union(prior)).write().overwrite().save(model_path)
+    model_path = f"{models_folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    regression.fit(observed.union(prior)).save(model_path)
+    return model_path
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:

@@ -21,8 +21,8 @@ def loan_default_model(
     bank = Bank.open(spark, tables_dir)
     examples = checkpoint(loan_risk.loan_features(bank.keyed("loan"), bank.postings))
     is_earlier = F.year("loan_date") < HELD_OUT_YEAR
-    model_path = Warehouse.open(spark, warehouse_dir).path(MODELS, "loan_risk")
-    loan_risk.train(examples.where(is_earlier), model_path)
+    models_folder = Warehouse.open(spark, warehouse_dir).path(MODELS, "loan_risk")
+    model_path = loan_risk.train(examples.where(is_earlier), models_folder)
     return loan_risk.score(examples.where(~is_earlier), model_path)
 
 

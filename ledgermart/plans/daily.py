@@ -17,6 +17,7 @@ from ledgermart.quality import screening, suites
 from ledgermart.quality.data_tests import DataTest, run_tests
 from ledgermart.quality.violations import strict_cast_failures
 from ledgermart.sources.delivery import Delivery
+from ledgermart.sources.tables import RAW_COLUMNS
 from ledgermart.sources.warehouse import Warehouse
 from ledgermart.staging.codes import CodeBook
 
@@ -106,11 +107,15 @@ class DailyBuild:
         return self.steps[step]()
 
     def _load_raw_data(self) -> Outcome:
+        manifest = self.delivery.manifest()
+        # Otherwise the build would go on with whatever an earlier delivery left of that table.
+        if unlisted := [name for name in RAW_COLUMNS if name not in manifest]:
+            return Outcome({f"the manifest lacks {name}": 1 for name in unlisted})
         stored = ingest.load_tables(self.warehouse, self.delivery)
         counts = ingest.row_counts(stored)
         mismatches = {
             f"{name} has {counts[name]} rows instead of {entry.rows}": 1
-            for name, entry in self.delivery.manifest().items()
+            for name, entry in manifest.items()
             if counts[name] != entry.rows
         }
         if self.layers.screened and not mismatches:

@@ -23,9 +23,9 @@ class Layers(dict[str, DataFrame]):
 
     @classmethod
     def as_built(cls, warehouse: Warehouse, strict: bool = True) -> "Layers":
-        """The layers as the last build that got as far as staging defined them."""
+        """The layers as the last build defined them. Screening holds only until the next load."""
         definition = files.read_json(warehouse.spark, _definition_path(warehouse))
-        return cls(warehouse, bool(definition and definition["screened"]), strict)
+        return cls(warehouse, definition == _definition(warehouse, screened=True), strict)
 
     def __missing__(self, name: str) -> DataFrame:
         layer, _, source = name.partition("_")
@@ -48,9 +48,13 @@ class Layers(dict[str, DataFrame]):
 
     def remember(self) -> None:
         """Record what staging reads, so that ``as_built`` gives the same views later."""
-        definition = {"screened": self.screened}
+        definition = _definition(self.warehouse, self.screened)
         files.write_json(self.warehouse.spark, _definition_path(self.warehouse), definition)
 
 
+def _definition(warehouse: Warehouse, screened: bool) -> dict:
+    return {"screened": screened, "raw": {name: warehouse.version(RAW, name) for name in MODELLED}}
+
+
 def _definition_path(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/{STAGING}/views.json"

@@ -128,6 +128,3 @@ def verify_warehouse(
     ]
     net_flow = Metric(FACT, f"cast(sum(signed_amount) AS {MONEY_TOTAL})")
     return run_checks(checks, tables, figures={"net_flow": net_flow})
-
-
-VERIFICATIONS = {"raw": verify_raw, "staging": verify_staging, "warehouse": verify_warehouse}

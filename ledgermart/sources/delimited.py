@@ -1,8 +1,11 @@
 """Delimited text files, read and written without interpreting or altering any value."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.sources import files
+from ledgermart.sources.tables import text_schema
 
 # A doubled quote stands for one, backslashes are ordinary, and outer spaces belong to the value.
 _DIALECT = {
@@ -16,18 +19,23 @@ _DIALECT = {
 
 
 def read_delimited(
-    spark: SparkSession, path: str, separator: str = ";", multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    separator: str = ";",
+    multi_line: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read a file, or a folder of files, as text columns named by the header.
 
     Empty fields are null. A line with too few or too many fields, or a part with another header,
-    fails the job that reads it. A large file is split among tasks unless ``multi_line`` says that
-    values hold line breaks, in which case each file is read by one task.
+    fails the job that reads it; so does a header other than ``columns``, if those are given.
+    A large file is split among tasks, unless ``multi_line`` says that values hold line breaks.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"Missing source file: {path}")
     return spark.read.options(**_DIALECT).csv(
         path,
+        schema=columns and text_schema(columns),
         sep=separator,
         inferSchema=False,
         enforceSchema=False,

@@ -73,7 +73,8 @@ class Delivery:
         """One code list, every column as text; the standard one if the delivery brings none."""
         if not files.exists(self.spark, self.lookups_folder):
             return standard_lookup(self.spark, code_list)
-        return read_delimited(self.spark, self._lookup_path(code_list), ",", multi_line=True)
+        path, columns = self._lookup_path(code_list), lookup_columns(code_list)
+        return read_delimited(self.spark, path, ",", multi_line=True, columns=columns)
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Export text tables, then the manifest that vouches for them."""

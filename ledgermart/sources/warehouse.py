@@ -42,7 +42,7 @@ def publish_view(name: str, df: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """Tables live at ``<root>/<layer>/<name>``; staging holds views only. One job writes at a time.
+    """Tables live at ``<root>/<layer>/<name>``; staging holds views only. Each has one writer.
 
     A table is replaced blue-green: the new rows go to the subfolder that is not in use, and then
     ``current.json`` is pointed at it. So readers never see a half-written table, and a write that

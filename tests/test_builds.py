@@ -11,6 +11,7 @@ from ledgermart.concurrency import map_concurrently
 from ledgermart.marts.star import FACT, MART_KEYS, stored_marts
 from ledgermart.plans import ingest
 from ledgermart.plans.daily import DailyBuild
+from ledgermart.plans.layers import Layers
 from ledgermart.plans.runs import ALERTS, BUILD_STEPS
 from ledgermart.quality import screening, suites
 from ledgermart.quality.data_tests import run_tests
@@ -116,6 +117,16 @@ def test_a_killed_build_resumes_at_the_unfinished_step(spark, warehouse, tmp_pat
     assert set(recovering.written) == {(MARTS, name) for name in MART_KEYS}
     assert rows_of(warehouse.table(MARTS, FACT).select("transaction_id")) == [(1,), (2,), (3,)]
 
+    assert Layers.as_built(warehouse)["raw_trans"].count() == 3
+    ingest.load_table(warehouse, delivery, "trans")
+    assert Layers.as_built(warehouse)["raw_trans"].count() == 5
+
+
+def test_a_manifest_that_lacks_a_table_stops_the_build(spark, warehouse, tmp_path):
+    delivery = deliver(spark, tmp_path / "files", banks.clean_bank())
+    (tmp_path / "files" / "manifest.json").write_text('{"account": {"rows": 2}}')
+    assert statuses(DailyBuild(warehouse, delivery).run()) == ["failed"] + ["skipped"] * 6
+
 
 def test_rebuilding_gives_the_same_rows_and_keys(spark, warehouse, odd_dir):
     def build():

@@ -1,6 +1,7 @@
 """The commands and their exit codes."""
 
 import json
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -34,6 +35,7 @@ def test_from_files_to_answers(spark, command, warehouse, write_bank, tmp_path,
     assert [command("verify", layer) for layer in ("raw", "staging")] == [0, 0]
     # This bank has two code combinations, where the documented extract has fifteen.
     assert command("verify", "warehouse") == 1
+    assert command("verify", "warehouse", "--profiles", 2) == 0
 
     capsys.readouterr()
     joined = "marts.fact_transaction f JOIN staging.stg_trans USING (transaction_id)"
@@ -71,6 +73,12 @@ def test_missing_input_gives_a_failing_exit_code(command, tmp_path):
     assert command("verify", "warehouse") == 1
 
 
+def test_every_query_is_documented():
+    guide = Path(__file__).parent.parent / "docs" / "queries.md"
+    documented = re.findall(r"^\| `(\w+)` \|", guide.read_text(encoding="utf-8"), re.MULTILINE)
+    assert sorted(documented) == sorted(QUERIES)
+
+
 def test_the_module_runs_as_a_program():
     def run(*words):
         root = Path(cli.__file__).parent.parent
