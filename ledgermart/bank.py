@@ -1,6 +1,7 @@
 """One bank's input tables, and the staged views of them that most jobs start from."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from ledgermart.concurrency import run_concurrently
 from ledgermart.sources import files
 from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.lookups import LOOKUP_TABLES
+from ledgermart.sources.scratch import transient_folder
 from ledgermart.sources.tables import RAW_COLUMNS, read_table
 from ledgermart.sources.warehouse import MARTS, RAW, SEEDS, Warehouse
 from ledgermart.staging import ledger
@@ -29,7 +31,8 @@ class Bank:
     The other methods take the short name of an extract table, such as ``"trans"``.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, table: Callable[[str], DataFrame]):
+        self.spark = spark
         self.table = cache(table)
 
     @staticmethod
@@ -38,7 +41,7 @@ class Bank:
         warehouse = Warehouse(spark, tables_dir)
         if warehouse.exists(RAW, "trans"):
             return WarehouseBank(warehouse)
-        return Bank(partial(read_table, spark, tables_dir))
+        return Bank(spark, partial(read_table, spark, tables_dir))
 
     def raw(self, name: str) -> DataFrame:
         """An extract table as untouched text."""
@@ -71,9 +74,17 @@ class Bank:
         exports = [partial(delivery.write_tables, {name: self.raw(name) for name in tables})]
         if lookups:
             exports.append(partial(delivery.write_lookups, self.table("code_lookup")))
-        run_concurrently(delivery.spark, *exports)
+        run_concurrently(self.spark, *exports)
         return delivery
 
+    @contextmanager
+    def delivered(
+        self, tables: Iterable[str] = RAW_COLUMNS, lookups: bool = True
+    ) -> Iterator[Delivery]:
+        """An ``export`` to scratch space that lasts as long as the ``with`` block."""
+        with transient_folder(self.spark) as folder:
+            yield self.export(Delivery(self.spark, folder), tables, lookups)
+
     @cached_property
     def codes(self) -> CodeBook:
         return CodeBook(self.table("code_lookup"))
@@ -101,20 +112,20 @@ class WarehouseBank(Bank):
     """
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(self._read)
+        super().__init__(warehouse.spark, self._read)
         self.warehouse = warehouse
         self._origin_path = f"{warehouse.path(MARTS, POSTINGS)}/origin.json"
 
     @cached_property
     def postings(self) -> DataFrame:
-        if files.read_json(self.warehouse.spark, self._origin_path) == self._versions():
+        if files.read_json(self.spark, self._origin_path) == self._versions():
             return self.warehouse.table(MARTS, POSTINGS)
         return super().postings
 
     def store_postings(self, warehouse: Warehouse) -> DataFrame:
         stored = super().store_postings(warehouse)
         if warehouse.root == self.warehouse.root:
-            files.write_json(warehouse.spark, self._origin_path, self._versions())
+            files.write_json(self.spark, self._origin_path, self._versions())
         return stored
 
     def _versions(self) -> dict[str, str | None]:
@@ -126,4 +137,4 @@ class WarehouseBank(Bank):
             return self.warehouse.table(RAW, name.removeprefix("raw_"))
         if name == "code_lookup":
             return stored_codes(self.warehouse).table
-        return read_table(self.warehouse.spark, self.warehouse.root, name)
+        return read_table(self.spark, self.warehouse.root, name)

@@ -39,7 +39,7 @@ def _with_stored(messages: DataFrame, table: DataFrame, value: Column) -> DataFr
     """Each id's latest message, with the ``stored`` value and month of its row, if it has one."""
     latest = checkpoint(latest_per_key(messages, _KEY, MESSAGE_VERSION))
     rows = table.select(*_KEY, value.alias("stored"), F.col("month_key").alias(_STORED_MONTH))
-    return latest.join(prefilter(rows, latest.select(_KEY)), _KEY, "left")
+    return latest.join(prefilter(rows, latest, "transaction_id"), _KEY, "left")
 
 
 def _apply(warehouse: Warehouse, name: str, changes: DataFrame) -> list[int]:

@@ -20,7 +20,7 @@ def loan_features(loans: DataFrame, postings: DataFrame) -> DataFrame:
     """``(loan_id, loan_date, is_troubled, features)`` of the dated loans with a known status."""
     loans = checkpoint(with_loan_outcome(loans)).dropna(subset=["loan_date", "is_troubled"])
     days = daily_balances(
-        prefilter(postings, loans.select("account_id")),
+        prefilter(postings, loans, "account_id"),
         amount_where(is_credit()).alias("credited"),
         amount_where(is_debit()).alias("debited"),
     )

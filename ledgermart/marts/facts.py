@@ -122,7 +122,7 @@ def fact_loan(
 ) -> DataFrame:
     """One row per loan, with the account's balance on the eve of granting."""
     loans = checkpoint(with_loan_outcome(loans))
-    days = daily_balances(prefilter(postings, loans.select("account_id")))
+    days = daily_balances(prefilter(postings, loans, "account_id"))
     return lookup_join(with_history_before_grant(loans, days), account_keys, ["account_id"]).select(
         "loan_id",
         calendar.key(F.col("loan_date")).alias("loan_date_key"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgermart.bank import Bank
 from ledgermart.concurrency import run_concurrently
-from ledgermart.functions.measures import total
+from ledgermart.functions.measures import or_zero, total
 from ledgermart.marts import dimensions, facts
+from ledgermart.operators.duplicates import id_blocks
 from ledgermart.operators.projection import union_labelled
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import MARTS, Warehouse
@@ -88,10 +89,15 @@ def mart_summary(warehouse: Warehouse) -> DataFrame:
     """Rows and distinct keys of each stored mart, and the fact's net flow."""
 
     def summarize(name: str, mart: DataFrame) -> DataFrame:
-        return mart.agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(MART_KEYS[name]).alias("distinct_keys"),
-            *([total("signed_amount").alias("net_flow")] if name == FACT else []),
+        key = F.col(MART_KEYS[name])
+        if name != FACT:
+            return mart.agg(
+                F.count("*").alias("row_count"), F.count_distinct(key).alias("distinct_keys")
+            )
+        return id_blocks(mart, key, F.sum("signed_amount").alias("net_flow")).agg(
+            or_zero(F.sum("row_count"), "bigint").alias("row_count"),
+            or_zero(F.sum("distinct_ids"), "bigint").alias("distinct_keys"),
+            total("net_flow").alias("net_flow"),
         )
 
     marts = stored_marts(warehouse)

@@ -1,7 +1,6 @@
 """Rows that share an id: copies, conflicts and successive versions.
 
-Everything here aggregates before it shuffles, so a key with any number of rows costs one row per
-task.
+A key may have any number of rows: those of a frequent one are aggregated before they are shuffled.
 
 Counting the rows of each id would shuffle every id of a table. Integer ids are therefore first
 ticked off in bitmaps of 64 neighbours: a block holds a repeat exactly if it has more rows than
@@ -10,12 +9,12 @@ ticks. A file of serial ids then sends one row per block, and only suspect block
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import fits_broadcast, lookup_join
 from ledgermart.operators.projection import union_all
-from ledgermart.operators.skew import repeat_rows
+from ledgermart.operators.skew import HotGroups, repeat_rows
 from ledgermart.sources.scratch import checkpoint
 
 COPY = "copy"
@@ -31,6 +30,18 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
+def id_blocks(
+    rows: DataFrame, row_id: Column, *aggregates: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """Per block of integer ids: its ``row_count``, its ``distinct_ids`` and any ``aggregates``.
+
+    No id is in two blocks, so the distinct ids of a table are the sum of those of its blocks.
+    """
+    ticks = F.expr("nvl(bit_count(bit_or(shiftleft(1L, int(_id & 63)))), 0)")
+    blocks = rows.withColumn("_id", row_id).groupBy(*within, _block(F.col("_id")).alias("_block"))
+    return blocks.agg(F.count("*").alias("row_count"), ticks.alias("distinct_ids"), *aggregates)
+
+
 def flag_possible_repeats(
     rows: DataFrame, row_id: Column, flag: str, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -39,12 +50,7 @@ def flag_possible_repeats(
     This takes a pass over the ids. They are compared among rows that are equal in the non-null
     columns ``within``. If too many blocks are suspect to broadcast them, every row is flagged.
     """
-    suspects = _suspect_blocks(rows, row_id, within)
-    if not fits_broadcast(suspects):
-        return rows.withColumn(flag, F.lit(True))
-    blocked = rows.withColumn("_block", _block(row_id))
-    marked = blocked.join(F.broadcast(suspects), [*within, "_block"], "left")
-    return marked.select(*rows.columns, F.isnotnull("_surplus").alias(flag))
+    return _flag(rows, row_id, _suspect_blocks(rows, row_id, within), flag)
 
 
 def latest_per_key(
@@ -69,40 +75,59 @@ def keyed_rows(raw: DataFrame, row_id: Column) -> DataFrame:
 
 
 def keyed_rows_in_place(raw: DataFrame, row_id: Column) -> DataFrame:
-    """``keyed_rows`` for a large table with integer ids: sound rows stay where they are."""
-    singles, suspects = _split_suspects(raw, row_id)
-    return singles.unionByName(keyed_rows(suspects, row_id))
+    """``keyed_rows`` for a large table with integer ids: only suspect rows are shuffled."""
+    flagged = flag_possible_repeats(raw, row_id, "_suspect")
+    singles, suspects = flagged.where("NOT _suspect"), flagged.where("_suspect")
+    return singles.select(raw.columns).union(keyed_rows(suspects.select(raw.columns), row_id))
 
 
 def label_repeats(raw: DataFrame, row_id: Column, label: str) -> DataFrame:
     """Every row, with a ``label`` column that says how it repeats another, if it does.
 
     All but one of identical rows are a ``COPY``. The remaining one is a ``CONFLICT`` if a different
-    row has the same id.
+    row has the same integer id.
     """
-    singles, suspects = _split_suspects(raw, row_id)
-    counted = suspects.groupBy(raw.columns).agg((F.count("*") - 1).alias("_copies"))
-    versions = checkpoint(counted.withColumn("_id", row_id))
+    blocks = _suspect_blocks(raw, row_id)
+    flagged = _flag(raw, row_id, blocks, "_suspect")
+    suspects = flagged.where("_suspect").withColumns({"_id": row_id, "_block": _block(row_id)})
+    parts = [flagged.where("NOT _suspect")]
+    if hot := HotGroups.among(blocks, ["_block"], "_rows"):
+        suspects, crowded = hot.split(suspects)
+        parts.append(_label_by_counts(crowded, raw.columns, label))
+    parts.append(_label_by_window(suspects, raw.columns, label))
+    return union_all(parts).select(*raw.columns, label)
+
+
+def _label_by_window(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """One shuffle, for ids whose rows fit a task."""
+    in_order = Window.partitionBy("_id").orderBy(*columns)
+    same_id = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    identical = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    is_copy = F.row_number().over(in_order) > F.rank().over(in_order)
+    has_rival = F.count("_id").over(same_id) > F.count("_id").over(identical)
+    return rows.withColumn(label, F.when(is_copy, COPY).when(has_rival, CONFLICT))
+
+
+def _label_by_counts(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """For ids with any number of rows: count the copies, and make them again afterwards."""
+    versions = checkpoint(rows.groupBy("_id", *columns).agg((F.count("*") - 1).alias("_copies")))
     conflicts = repeated_keys(versions, ["_id"]).select("_id", F.lit(CONFLICT).alias(label))
-    originals = lookup_join(versions, conflicts, ["_id"]).drop("_id", "_copies")
-    copies = repeat_rows(versions.drop("_id"), "_copies").withColumn(label, F.lit(COPY))
-    return union_all([singles, originals, copies])
+    copies = repeat_rows(versions, "_copies").withColumn(label, F.lit(COPY))
+    return union_all([lookup_join(versions, conflicts, ["_id"]), copies])
 
 
-def _split_suspects(raw: DataFrame, row_id: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows that surely have an id to themselves, and all others."""
-    blocked = raw.withColumn("_block", _block(row_id))
-    marked = lookup_join(blocked, _suspect_blocks(raw, row_id), ["_block"])
-    sound = F.col("_surplus").isNull()
-    return marked.where(sound).select(raw.columns), marked.where(~sound).select(raw.columns)
+def _suspect_blocks(rows: DataFrame, row_id: Column, within: Sequence[str] = ()) -> DataFrame:
+    """The blocks that have more ``_rows`` than distinct ids."""
+    blocks = id_blocks(rows, row_id, within=within).where("row_count > distinct_ids")
+    return checkpoint(blocks.select(*within, "_block", F.col("row_count").alias("_rows")))
 
 
-def _suspect_blocks(rows: DataFrame, row_id: Column, within: Sequence[str] = ()) -> DataFrame:
-    """The blocks that have more rows than distinct ids, with that ``_surplus``."""
-    ids = rows.select(*within, row_id.alias("_id"))
-    ticks = F.expr("nvl(bit_count(bit_or(shiftleft(1L, int(_id & 63)))), 0)")
-    blocks = ids.groupBy(*within, _block(F.col("_id")).alias("_block"))
-    return checkpoint(blocks.agg((F.count("*") - ticks).alias("_surplus")).where("_surplus > 0"))
+def _flag(rows: DataFrame, row_id: Column, blocks: DataFrame, flag: str) -> DataFrame:
+    if not fits_broadcast(blocks):
+        return rows.withColumn(flag, F.lit(True))
+    blocked = rows.withColumn("_block", _block(row_id))
+    marked = blocked.join(F.broadcast(blocks), blocks.drop("_rows").columns, "left")
+    return marked.select(*rows.columns, F.isnotnull("_rows").alias(flag))
 
 
 def _block(row_id: Column) -> Column:

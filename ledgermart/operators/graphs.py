@@ -56,22 +56,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node in a chunk of edges, the lowest-ranked node that the chunk connects it to."""
     while chunk := list(itertools.islice(batches, _BATCHES_PER_CHUNK)):
-        columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-        named = np.concatenate(columns[:2])
-        nodes, first, ends = np.unique(named, return_index=True, return_inverse=True)
-        ranks = np.concatenate(columns[2:])[first]
+        source, target, *end_ranks = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
+        nodes, first_seen, ends = np.unique(
+            np.concatenate([source, target]), return_index=True, return_inverse=True
+        )
+        ranks = np.concatenate(end_ranks)[first_seen]
+        # Nodes are renumbered in order of rank, so that the smallest number is the lowest rank.
         by_rank = np.argsort(ranks)
         left, right = np.argsort(by_rank)[ends].reshape(2, -1)
-        parent = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            left, right = parent[left], parent[right]
-        roots = by_rank[parent]
+        roots = by_rank[_smallest_connected(len(nodes), left, right)]
         yield pa.record_batch({"node": nodes[by_rank], "root": nodes[roots], "rank": ranks[roots]})
 
 
+def _smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the numbers below ``count``, the smallest one that the edges connect it to."""
+    parent = np.arange(count)
+    while (left != right).any():
+        # Each edge hangs the larger of its two roots under the smaller; then trees are flattened.
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        left, right = parent[left], parent[right]
+    return parent
+
+
 def groups_by_shared_hubs(links: DataFrame) -> DataFrame:
     """``(member, group_id, group_size)`` for the bigint members of ``(member, hub)`` links.
 

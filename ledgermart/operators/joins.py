@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from ledgermart.operators.projection import union_all
 from ledgermart.operators.skew import SHARD, HotGroups
 from ledgermart.session import BROADCAST_BYTES, setting
+from ledgermart.sources.scratch import checkpoint
 
 # A short row takes about this much room in a hash table.
 _SLOT_BYTES = 128
+# The widths of key ranges, as powers of two, that ``prefilter`` tries in turn.
+_RANGE_BITS = (0, 4, 10, 16)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -59,14 +62,19 @@ def star_join(sums: DataFrame, dimension: DataFrame, foreign_key: str, key: str)
     return sums.join(dimension.withColumnRenamed(key, foreign_key), foreign_key)
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match none of ``keys``, but only if that takes no shuffle.
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose integer ``key`` is not in ``wanted``, as far as a broadcast can tell.
 
-    This is an economy for a later step that gives the same result either way.
+    This is an economy for a later step that gives the same result either way. Keys that are too
+    many to broadcast are widened to ranges, of which serial ids fill only a few.
     """
-    if not fits_broadcast(keys):
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
+    for bits in _RANGE_BITS:
+        key_range = F.shiftright(key, bits)
+        ranges = wanted.select(key_range.alias("_range"))
+        ranges = checkpoint(ranges.distinct()) if bits else ranges
+        if fits_broadcast(ranges):
+            return rows.join(F.broadcast(ranges), key_range == F.col("_range"), "semi")
+    return rows
 
 
 def as_of_join(

@@ -26,14 +26,17 @@ class HotGroups:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotGroups | None":
         """Count the groups, null keys included; None if none is above the session's limit."""
-        limit = setting(rows.sparkSession, HOT_GROUP_ROWS)
-        size = F.col("_size")
-        shards = F.least(F.ceil(size / limit), F.lit(shuffle_partitions(rows.sparkSession)))
+        return cls.among(rows.groupBy(*keys).agg(F.count("*").alias("_size")), keys, "_size")
+
+    @classmethod
+    def among(cls, groups: DataFrame, keys: Sequence[str], size: str) -> "HotGroups | None":
+        """``find`` for groups that are already counted, in the column ``size``."""
+        spark = groups.sparkSession
+        limit = setting(spark, HOT_GROUP_ROWS)
+        shards = F.least(F.ceil(F.col(size) / limit), F.lit(shuffle_partitions(spark)))
         hot = checkpoint(
-            rows.groupBy(*keys)
-            .agg(F.count("*").alias("_size"))
-            .where(size > limit)
-            .orderBy(size.desc())
+            groups.where(F.col(size) > limit)
+            .orderBy(F.desc(size))
             .limit(MAX_HOT_GROUPS)
             .select(F.struct(*keys).alias("_group"), shards.alias("_shards"))
         )

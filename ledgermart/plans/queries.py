@@ -11,23 +11,22 @@ from ledgermart.plans import ingest
 from ledgermart.plans.daily import DailyBuild
 from ledgermart.plans.lineage import build_by_lineage
 from ledgermart.plans.runs import SUCCESS
-from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.warehouse import MARTS, RAW, Warehouse
 
 
 def raw_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the eight files as text, and check every row count against the manifest."""
-    delivery = Bank.open(spark, tables_dir).export(Delivery.scratch(spark), lookups=False)
-    return ingest.ingest(Warehouse.open(spark, warehouse_dir), delivery)
+    with Bank.open(spark, tables_dir).delivered(lookups=False) as delivery:
+        return ingest.ingest(Warehouse.open(spark, warehouse_dir), delivery)
 
 
 def lookup_load(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the four code lists from their files, and return the stored entries."""
-    delivery = Bank.open(spark, tables_dir).export(Delivery.scratch(spark), tables=[])
     warehouse = Warehouse.open(spark, warehouse_dir)
-    ingest.load_lookups(warehouse, delivery)
+    with Bank.open(spark, tables_dir).delivered(tables=[]) as delivery:
+        ingest.load_lookups(warehouse, delivery)
     return stored_codes(warehouse).table
 
 
@@ -35,10 +34,10 @@ def raw_table_reload(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, name: str = "order"
 ) -> DataFrame:
     """Load one raw table, replace it by loading again, and return it as stored."""
-    delivery = Bank.open(spark, tables_dir).export(Delivery.scratch(spark), [name], lookups=False)
     warehouse = Warehouse.open(spark, warehouse_dir)
-    for _ in range(2):
-        ingest.load_table(warehouse, delivery, name)
+    with Bank.open(spark, tables_dir).delivered([name], lookups=False) as delivery:
+        for _ in range(2):
+            ingest.load_table(warehouse, delivery, name)
     return warehouse.table(RAW, name)
 
 
@@ -46,8 +45,8 @@ def warehouse_build(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run the daily job, which stops at the first failed gate, and report on its seven steps."""
-    delivery = Bank.open(spark, tables_dir).export(Delivery.scratch(spark))
-    return DailyBuild(Warehouse.open(spark, warehouse_dir), delivery).run()
+    with Bank.open(spark, tables_dir).delivered() as delivery:
+        return DailyBuild(Warehouse.open(spark, warehouse_dir), delivery).run()
 
 
 def warehouse_build_screened(
@@ -55,7 +54,8 @@ def warehouse_build_screened(
 ) -> DataFrame:
     """Run the daily job with screening; return the stored fact, or no rows if a gate fails."""
     bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
-    report = DailyBuild(warehouse, bank.export(Delivery.scratch(spark)), screen=True).run()
+    with bank.delivered() as delivery:
+        report = DailyBuild(warehouse, delivery, screen=True).run()
     if all(step.status == SUCCESS for step in report.collect()):
         return warehouse.table(MARTS, FACT)
     return Models(bank)[FACT].limit(0)

@@ -130,7 +130,7 @@ def feed_differences(trans: DataFrame, messages: DataFrame) -> DataFrame:
     latest = latest_per_key(messages, ["transaction_id"], MESSAGE_VERSION, count)
     latest = checkpoint(latest.select("transaction_id", "messages", row.alias("sent")))
     extracted = (
-        prefilter(trans, latest.select("transaction_id"))
+        prefilter(trans, latest, "transaction_id")
         .groupBy("transaction_id")
         .agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
     )

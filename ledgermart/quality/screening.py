@@ -24,9 +24,10 @@ from ledgermart.staging.models import FIELDS, MODELLED, stage
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantine"
+ORPHAN = "orphan"
 
 # A row gets the first reason that applies to it.
-REASONS = (COPY, "unreadable", "missing", CONFLICT, "unknown_code", "out_of_calendar", "orphan")
+REASONS = (COPY, "unreadable", "missing", CONFLICT, "unknown_code", "out_of_calendar", ORPHAN)
 
 
 def screen(warehouse: Warehouse, raw: Mapping[str, DataFrame], codes: CodeBook) -> None:
@@ -76,53 +77,57 @@ def _inspect(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _screen_districts(warehouse: Warehouse, districts: DataFrame) -> None:
     missing = _any_null("district_id") | F.expr(UNEXPECTED_GAP)
-    _store(warehouse, "district", districts, missing=missing)
+    _store(warehouse, "district", _judge("district", districts, missing=missing))
 
 
 def _screen_accounts(warehouse: Warehouse, accounts: DataFrame, codes: CodeBook) -> None:
-    named = codes.with_name(accounts, "frequency", "statement_frequency_code", "label", default="")
-    _store(
-        warehouse,
+    judged = _judge(
         "account",
-        _with_parent(warehouse, named, "branch_district_id", "district"),
+        codes.with_name(accounts, "frequency", "statement_frequency_code", "label", default=""),
         missing=_any_null("account_id", "account_open_date"),
         unknown_code=~F.col("label").isin(*FREQUENCY_NAMES),
-        orphan=_any_null("parent_id"),
     )
+    _store(warehouse, "account", _judge_link(warehouse, judged, "branch_district_id", "district"))
 
 
 def _screen_transactions(warehouse: Warehouse, trans: DataFrame, codes: CodeBook) -> None:
     known_type = F.col("transaction_type_code").isin(*TRANSACTION_TYPES)
-    _store(
-        warehouse,
+    judged = _judge(
         "trans",
-        _with_parent(warehouse, codes.with_direction(trans, default=""), "account_id", "account"),
+        codes.with_direction(trans, default=""),
         missing=_any_null("transaction_id", "transaction_date", "amount"),
         unknown_code=~(known_type & F.col("direction").isin(CREDIT, DEBIT)),
         out_of_calendar=~CALENDAR.covers(F.col("transaction_date")),
-        orphan=_any_null("parent_id"),
     )
+    _store(warehouse, "trans", _judge_link(warehouse, judged, "account_id", "account"))
 
 
 def _any_null(*columns: str) -> Column:
     return reduce(operator.or_, [F.col(name).isNull() for name in columns])
 
 
-def _with_parent(warehouse: Warehouse, rows: DataFrame, column: str, parent: str) -> DataFrame:
-    key = FIELDS[parent][0].name
-    parents = stage(parent, accepted_rows(warehouse, parent))
-    return dimension_key_lookup(rows, parents, on={column: key}, fetch={"parent_id": key})
-
-
-def _store(warehouse: Warehouse, name: str, rows: DataFrame, **faults: Column) -> None:
-    unreadable = " OR ".join(
-        f"(raw.`{field.source}` IS NOT NULL AND `{field.name}` IS NULL)"
+def _judge(name: str, rows: DataFrame, **faults: Column) -> DataFrame:
+    """Add the first ``reason`` against each row: among ``faults``, or one that all tables share."""
+    unreadable = [
+        F.col("raw")[field.source].isNotNull() & F.col(field.name).isNull()
         for field in FIELDS[name]
         if field.checked
-    )
+    ]
+    faults["unreadable"] = reduce(operator.or_, unreadable)
     faults |= {kind: F.col("repeat") == kind for kind in (COPY, CONFLICT)}
-    faults["unreadable"] = F.expr(unreadable)
     reasons = [F.when(faults[reason], reason) for reason in REASONS if reason in faults]
-    judged = rows.select("raw.*", F.coalesce(*reasons, F.lit(ACCEPTED)).alias("outcome"))
-    verdict = F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINED)
-    warehouse.write(SCREENED, name, judged.withColumn("verdict", verdict), partition_by="verdict")
+    return rows.withColumn("reason", F.coalesce(*reasons))
+
+
+def _judge_link(warehouse: Warehouse, rows: DataFrame, column: str, parent: str) -> DataFrame:
+    """Make orphans of the otherwise sound rows whose ``column`` names no accepted parent."""
+    key = FIELDS[parent][0].name
+    parents = stage(parent, accepted_rows(warehouse, parent))
+    linked = dimension_key_lookup(rows, parents, on={column: key}, fetch={"parent_id": key})
+    return linked.withColumn("reason", F.coalesce("reason", F.when(F.isnull("parent_id"), ORPHAN)))
+
+
+def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    outcome = F.coalesce("reason", F.lit(ACCEPTED)).alias("outcome")
+    verdict = F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED).alias("verdict")
+    warehouse.write(SCREENED, name, rows.select("raw.*", outcome, verdict), partition_by="verdict")

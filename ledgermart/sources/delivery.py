@@ -18,7 +18,6 @@ from ledgermart.operators.projection import union_labelled
 from ledgermart.sources import files
 from ledgermart.sources.delimited import read_delimited, write_delimited
 from ledgermart.sources.lookups import LOOKUP_TABLES, lookup_columns, standard_lookup
-from ledgermart.sources.scratch import scratch_path
 
 # The row counts in the documentation of the bank's original extract.
 DOCUMENTED_ROWS = {
@@ -49,11 +48,6 @@ class Delivery:
         self.folder = folder.rstrip("/")
         self.lookups_folder = f"{self.folder}/lookups"
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Delivery":
-        """A place for a delivery in the cluster's shared scratch space."""
-        return cls(spark, scratch_path(spark, "delivery"))
-
     def manifest(self) -> dict[str, ManifestEntry]:
         """The files to expect. Without a manifest, the documented row counts apply."""
         stated = files.read_json(self.spark, f"{self.folder}/manifest.json")

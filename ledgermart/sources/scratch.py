@@ -5,6 +5,8 @@ Everything goes below the shared folder that the cluster names in ``spark.checkp
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def transient_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch path for files that are needed only within a ``with`` block."""
+    path = scratch_path(spark, "transient")
+    try:
+        yield path
+    finally:
+        file_system, location = files.resolve(spark, path)
+        file_system.delete(location, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a scratch table.
 

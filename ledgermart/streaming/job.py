@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgermart.bank import Bank
 from ledgermart.sources.feeds import arrival_batches
-from ledgermart.sources.scratch import scratch_path
+from ledgermart.sources.scratch import transient_folder
 from ledgermart.sources.tables import SCHEMAS
 from ledgermart.sources.warehouse import Warehouse
 from ledgermart.staging.models import stage_messages
@@ -80,12 +80,13 @@ class StreamJob(ABC):
 
     def backfill(self, batches: int = 3) -> DataFrame:
         """Replay the bank's archived feeds in order of arrival, one run of the job per batch."""
-        inbox = Inbox(self.spark, scratch_path(self.spark, "inbox"))
         parts = {f: arrival_batches(self.bank.table(f"{f}_feed"), batches) for f in self.feeds}
-        for number in range(batches):
-            for feed in self.feeds:
-                inbox.post(feed, parts[feed][number])
-            self.catch_up(inbox)
+        with transient_folder(self.spark) as folder:
+            inbox = Inbox(self.spark, folder)
+            for number in range(batches):
+                for feed in self.feeds:
+                    inbox.post(feed, parts[feed][number])
+                self.catch_up(inbox)
         return self.result()
 
 

@@ -69,6 +69,16 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     assert not joins.fits_broadcast(session.range(10).select(F.array(F.repeat(F.lit("x"), 1_000))))
 
 
+@pytest.mark.parametrize(
+    ("limit", "kept"),
+    [(100_000, range(-100, 100)), (2_000, range(-112, 112)), (0, range(-900, 900))],
+)
+def test_prefilter_keeps_more_rows_the_less_it_may_broadcast(spark, limit, kept):
+    session = new_session(spark, {BROADCAST_BYTES: str(limit)})
+    narrowed = joins.prefilter(session.range(-900, 900), session.range(-100, 100), "id")
+    assert bag(narrowed) == Counter(zip(kept))
+
+
 def test_a_hot_key_is_spread_over_shards(spark):
     rows = new_session(spark, AS_IF_LARGE).range(900).select("id", F.lit(1).alias("key"))
     shards = HotGroups.find(rows, ["key"]).scatter(rows).groupBy(SHARD).count().collect()
