@@ -1,5 +1,6 @@
 """Landing a delivery: untouched text in the raw layer, and code lists in the lookup layer."""
 
+import logging
 from collections.abc import Mapping
 from itertools import takewhile
 
@@ -14,6 +15,8 @@ from ledgermart.sources.lookups import LOOKUP_TABLES
 from ledgermart.sources.tables import small_table
 from ledgermart.sources.warehouse import RAW, SEEDS, Warehouse
 
+logger = logging.getLogger(__name__)
+
 OK, MISMATCH = "OK", "MISMATCH"
 
 
@@ -33,7 +36,9 @@ def load_table(warehouse: Warehouse, delivery: Delivery, name: str) -> int:
 
     A missing file raises ``FileNotFoundError`` and leaves the stored table alone.
     """
-    return load_tables(warehouse, delivery, [name])[name].count()
+    rows = load_tables(warehouse, delivery, [name])[name].count()
+    logger.info("Loaded %d rows into %s.%s", rows, RAW, name)
+    return rows
 
 
 def load_tables(

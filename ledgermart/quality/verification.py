@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.measures import MONEY_TOTAL
+from ledgermart.functions.measures import CREDIT, DEBIT, MONEY_TOTAL
 from ledgermart.functions.text import SPACE_SEPARATORS, sql_literal
 from ledgermart.marts.dimensions import PROFILE_CODES
 from ledgermart.marts.facts import FOREIGN_KEYS
@@ -116,7 +116,7 @@ def verify_warehouse(
     """Every mart has its grain and no fact lacks a key. Also reports the total net flow."""
     profiles = "dim_transaction_profile"
     missing_key = " OR ".join(f"{key} IS NULL" for key in FOREIGN_KEYS)
-    unknown_direction = "direction NOT IN ('CREDIT', 'DEBIT')"
+    unknown_direction = f"direction NOT IN ('{CREDIT}', '{DEBIT}')"
     checks = [
         Check("date_rows", Metric("dim_date"), CALENDAR.day_count),
         Check("account_rows", Metric("dim_account"), Metric("stg_account")),
