@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.joins import fits_broadcast, lookup_join
+from ledgermart.operators.joins import fits_broadcast, lookup_join, salted_join
 from ledgermart.operators.skew import SHARD, HotGroups
 from ledgermart.session import shuffle_partitions
 from ledgermart.sources.scratch import checkpoint, materialize
 
-# How many Arrow batches (10,000 edges each by default) a task holds in memory at a time.
-_BATCHES_PER_CHUNK = 100
+_ROOTS = "node bigint, root bigint, rank bigint"
+# How many edges a task holds in memory at a time.
+_EDGES_PER_CHUNK = 1_000_000
 # An iteration over fewer than this many is not worth another task.
 _EDGE_ENDS_PER_TASK = 100_000
 
@@ -28,34 +29,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Two nodes have the same ``component`` exactly if they are connected. Each iteration merges every
     node into the first, by a fresh hash order, that any task sees it connected to. That removes a
-    constant share of the nodes on average, so even a long chain takes few iterations.
+    constant share of the nodes on average, so even a long chain takes few iterations. The last
+    iteration is the one whose edges are too few to be worth a second task.
     """
     merges = []
     edges = materialize(edges.select("source", "target"), "edges")
     for iteration in itertools.count():
+        tasks = 1 + 2 * edges.count() // _EDGE_ENDS_PER_TASK
         ranked = edges.select("*", *[F.xxhash64(end, F.lit(iteration)) for end in edges.columns])
-        roots = ranked.mapInArrow(_local_roots, "node bigint, root bigint, rank bigint")
+        roots = ranked.coalesce(tasks).mapInArrow(_local_roots, _ROOTS)
         merged = roots.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
         merges.append(materialize(merged, "merges"))
+        if tasks == 1:
+            break
         for end in ("source", "target"):
-            relabelled = edges.join(merges[-1].withColumnRenamed("node", end), end)
+            relabelled = salted_join(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = relabelled.drop(end).withColumnRenamed("component", end)
         edges = materialize(edges.where(F.col("source") != F.col("target")).distinct(), "edges")
-        if edges.isEmpty():
-            break
 
     labels = merges.pop()
     for merged in reversed(merges):
-        final = labels.toDF("component", "final")
-        labels = merged.join(final, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        passed_on = salted_join(merged, labels.toDF("component", "final"), ["component"])
+        final = F.coalesce("final", "component").alias("component")
+        labels = materialize(passed_on.select("node", final), "components")
     return labels
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node in a chunk of edges, the lowest-ranked node that the chunk connects it to."""
-    while chunk := list(itertools.islice(batches, _BATCHES_PER_CHUNK)):
+    for first in batches:
+        chunk, size = [first], len(first)
+        while size < _EDGES_PER_CHUNK and (batch := next(batches, None)) is not None:
+            chunk.append(batch)
+            size += len(batch)
         source, target, *end_ranks = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
         nodes, first_seen, ends = np.unique(
             np.concatenate([source, target]), return_index=True, return_inverse=True

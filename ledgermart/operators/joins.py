@@ -39,6 +39,13 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup_join`` for a lookup that grows with the rows, and so is never broadcast."""
     hot = None if rows.isStreaming else HotGroups.find(rows, on)
     if hot is None:
         return rows.join(lookup, list(on), how)

@@ -1,5 +1,8 @@
 """The Spark session that the command line runs in, and the library's own settings."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # A lookup of at most this size is broadcast.
@@ -39,3 +42,17 @@ def setting(spark: SparkSession, name: str) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply Spark settings to the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        # Where blocks overlap in threads, only the one that changed a setting puts it back.
+        for name in (name for name, value in settings.items() if before[name] != value):
+            spark.conf.set(name, before[name])

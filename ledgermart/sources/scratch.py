@@ -10,8 +10,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermart.session import settings_changed
 from ledgermart.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RUN_FOLDER = f"ledgermart-{uuid.uuid4().hex}"
 
 
@@ -43,14 +45,17 @@ def transient_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, release_shuffles: bool = False) -> DataFrame:
     """Compute ``df`` once into a scratch table.
 
-    This suits large results and loops: readers can prune columns, and joins see true sizes.
+    This suits large results and loops: readers can prune columns, and joins see true sizes. With
+    ``release_shuffles``, Spark frees the shuffle files as soon as the table is written, and not at
+    some later garbage collection, so that the steps of a long job do not add up on local disks.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
+    with settings_changed(spark, {_SHUFFLE_CLEANUP: "true"} if release_shuffles else {}):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
