@@ -39,6 +39,12 @@ class Aligned:
         data, sources = np.delete(self.data, positions), np.delete(self.sources, positions)
         return Aligned(data, bounds, sources, self.source_ends)
 
+    def with_spaces(self, wanted: np.ndarray, at: np.ndarray, sources: np.ndarray) -> "Aligned":
+        """Insert a space into each ``wanted`` text, given a position and a source per text."""
+        data = np.insert(self.data, at[wanted], _SPACE)
+        sources = np.insert(self.sources, at[wanted], sources[wanted])
+        return Aligned(data, self.bounds + bounds_of(wanted), sources, self.source_ends)
+
 
 class Normalizer:
     """Rewrites the longest mapped prefix at each place, then applies the model's rules for spaces.
@@ -66,24 +72,32 @@ class Normalizer:
 
     def normalize(self, data: np.ndarray, bounds: np.ndarray) -> Aligned:
         """Normalise flat UTF-8 texts. A byte's source is the start of the prefix that gave it."""
-        texts = self._rewrite(data, bounds)
+        texts, is_blank = self._rewrite(data, bounds)
+        begins = bounds[:-1]
         if self._collapse_spaces:
             texts = texts.without(_extra_spaces(texts))
+            solid = np.append(np.flatnonzero(~is_blank), len(data))
+            begins = solid[np.searchsorted(solid, begins)]
         if self.escapes_spaces:
             symbols = _occurrences(texts.data, SPACE_SYMBOL.encode())
             texts.data[symbols] = _SPACE
             texts = texts.without(ranges(symbols + 1, np.full(len(symbols), 2)))
-        has_text = np.diff(bounds) > 0
+
+        gets_space = (begins < bounds[1:]) & bool(self._add_dummy_space)
+        if not self._space_as_suffix:
+            texts = texts.with_spaces(gets_space, texts.bounds[:-1], begins)
         if self._collapse_spaces:
             texts = _without_final_spaces(texts)
-            has_text = np.diff(texts.bounds) > 0
-        return self._with_dummy_space(texts, has_text, bounds) if self._add_dummy_space else texts
+        if self._space_as_suffix:
+            texts = texts.with_spaces(gets_space, texts.bounds[1:], texts.source_ends)
+        return texts
 
-    def _rewrite(self, data: np.ndarray, bounds: np.ndarray) -> Aligned:
+    def _rewrite(self, data: np.ndarray, bounds: np.ndarray) -> tuple[Aligned, np.ndarray]:
+        """The mapped texts, and which source bytes belong to a prefix that became one space."""
         starts_char = (data & 0xC0) != 0x80
         if not len(self._units) and not self._protected:
             sources = np.maximum.accumulate(np.arange(len(data)) * starts_char)
-            return Aligned(data.copy(), bounds, sources, bounds[1:])
+            return Aligned(data.copy(), bounds, sources, bounds[1:]), data == _SPACE
         starts = np.flatnonzero(starts_char)
         limits = bounds[1:][owners(np.searchsorted(starts, bounds))]
         taken, origins, sizes = self._longest_prefixes(data, starts, limits)
@@ -93,10 +107,11 @@ class Normalizer:
         for char, after in zip(longer, np.searchsorted(starts, (starts + taken)[longer])):
             if char >= reached:
                 visible[char + 1 : after], reached = False, after
-        starts, origins, sizes = starts[visible], origins[visible], sizes[visible]
-        rewritten = np.concatenate([data, self._replacements])[ranges(origins, sizes)]
-        new_bounds = bounds_of(sizes)[np.searchsorted(starts, bounds)]
-        return Aligned(rewritten, new_bounds, np.repeat(starts, sizes), bounds[1:])
+        starts, taken, origins, sizes = (each[visible] for each in (starts, taken, origins, sizes))
+        pool = np.concatenate([data, self._replacements])
+        ends = bounds_of(sizes)[np.searchsorted(starts, bounds)]
+        texts = Aligned(pool[ranges(origins, sizes)], ends, np.repeat(starts, sizes), bounds[1:])
+        return texts, np.repeat((sizes == 1) & (pool[origins] == _SPACE), taken)
 
     def _longest_prefixes(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> tuple:
         """Per character: the bytes that its best match takes, and the place and size of its result.
@@ -125,15 +140,6 @@ class Normalizer:
             taken[at], origins[at], sizes[at] = len(symbol), starts[at], len(symbol)
         return taken, origins, sizes
 
-    def _with_dummy_space(self, texts: Aligned, wanted: np.ndarray, source_bounds) -> Aligned:
-        if self._space_as_suffix:
-            at, sources = texts.bounds[1:][wanted], texts.source_ends[wanted]
-        else:
-            at = texts.bounds[:-1][wanted]
-            sources = texts.sources[at] if self._collapse_spaces else source_bounds[:-1][wanted]
-        data, sources = np.insert(texts.data, at, _SPACE), np.insert(texts.sources, at, sources)
-        return Aligned(data, texts.bounds + bounds_of(wanted), sources, texts.source_ends)
-
 
 def _child_offsets(units: np.ndarray) -> np.ndarray:
     return (units >> 10) << ((units & 0x200) >> 6)
