@@ -4,6 +4,7 @@ Ids travel as binary values of little-endian unsigned integers, which Spark move
 more cheaply than arrays.
 """
 
+import itertools
 import json
 import os
 from collections.abc import Callable, Sequence
@@ -14,13 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgermart.llm.arrays import binaries, flat_bytes, is_space, lists
+from ledgermart.llm.arrays import binaries, bounds_of, flat_bytes, is_space, lists
 from ledgermart.llm.tasks import map_chunks, per_worker, single_threaded_tokenizers
 
 # A worker forgets the words that it has encoded when they take more memory than this.
 _CACHE_BYTES = 64 * 2**20
 _CACHE_ENTRY_BYTES = 120
+_WORDS_PER_CALL = 256
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -49,12 +52,13 @@ class WordCache:
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if new := [word for word in distinct if word not in self._known]:
-            codes = self._encode_words([word.decode(errors="replace") for word in new])
-            self._known.update(zip(new, codes, strict=True))
-            self._size += sum(map(len, [*new, *codes])) + _CACHE_ENTRY_BYTES * len(new)
-        codes = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        flat, word_bounds = flat_bytes(codes.take(words.indices))
+        codes = list(map(self._known.get, distinct))
+        if new := [place for place, code in enumerate(codes) if code is None]:
+            spelled = [distinct[place].decode(errors="replace") for place in new]
+            for place, code in zip(new, self._encode_words(spelled), strict=True):
+                codes[place] = self._known[distinct[place]] = code
+                self._size += len(distinct[place]) + len(code) + _CACHE_ENTRY_BYTES
+        flat, word_bounds = flat_bytes(pa.array(codes, pa.large_binary()).take(words.indices))
         return flat, word_bounds[np.searchsorted(cuts, bounds)]
 
 
@@ -95,35 +99,58 @@ class _Encoder:
     def __init__(self, definition: str, encoding: Encoding):
         single_threaded_tokenizers()
         self._encoding = encoding
-        self._by_word = _words_are_independent(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = encoding.escape_special
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words)
+        self._cache = None
+        if _words_are_independent(json.loads(definition)):
+            self._cache = WordCache(self._encode_words)
+            # In a byte-level vocabulary, each character of a token stands for one byte.
+            vocabulary = self._tokenizer.get_vocab()
+            self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+            for number, token in self._tokenizer.get_added_tokens_decoder().items():
+                self._token_bytes[number] = len(token.content.encode())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        cuts = _word_ends(data) if self._by_word else bounds
-        flat, bounds = self._cache.encode(data, bounds, cuts)
-        ids = flat.view(self._encoding.dtype)
-        bounds = bounds // ids.itemsize
+        if self._cache:
+            flat, bounds = self._cache.encode(data, bounds, _word_ends(data))
+            ids = flat.view(self._encoding.dtype)
+            bounds //= ids.itemsize
+        else:
+            ids, bounds = self._encode_whole(data, bounds)
         return np.insert(ids, bounds[1:], self._encoding.end_id), bounds + np.arange(len(bounds))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return binaries(np.array(encoded.ids, self._encoding.dtype), bounds).to_pylist()
+    def _encode_whole(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [text.decode(errors="replace") for text in binaries(data, bounds).to_pylist()]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        id_lists = [each.ids for each in encoded]
+        ids = np.fromiter(itertools.chain.from_iterable(id_lists), self._encoding.dtype)
+        return ids, bounds_of(list(map(len, id_lists)))
+
+    def _encode_words(self, words: list[str]) -> Sequence[bytes]:
+        """String words together wherever they stay apart, since a call costs more than a word."""
+        data, bounds = flat_bytes(pa.array(words))
+        stays_apart = np.isin(bounds, _word_ends(data), kind="table")
+        stays_apart[::_WORDS_PER_CALL] = False
+        ids, _ = self._encode_whole(data, bounds[~stays_apart])
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return binaries(ids, id_bounds).to_numpy(zero_copy_only=False)
 
 
 def _words_are_independent(definition: dict) -> bool:
     """True for plain byte-level tokenizers, whose tokens never run from a word into white space."""
-    splitter = definition.get("pre_tokenizer") or {}
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and "merges" in model
+        and set(ByteLevel.alphabet()) <= set(model["vocab"])
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
             for token in definition.get("added_tokens", [])
