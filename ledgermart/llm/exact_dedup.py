@@ -80,7 +80,8 @@ def _marks(
     for level in range(1, levels + 1):
         runs = _merge_runs(runs, fan_in**level)
 
-    groups = runs.select(F.inline("run")).where(F.col("size") > 1)
+    # For an inner generator, Spark would merge every run once more just to see that it has entries.
+    groups = runs.select(F.inline_outer("run")).where(F.col("size") > 1)
     alone = F.col("size").isNull()
     return join_groups(rows, groups, "digest", "serial", "left").select(
         "key",
