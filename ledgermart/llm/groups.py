@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 LANES = "lanes"
 _LANE = "lane"
 _LANE_COUNT = 64
@@ -44,8 +45,8 @@ def with_group_facts(
 
 def document_key(id_column: str, text_column: str) -> Column:
     """``key``, which tells documents apart even if their ids are null or repeated."""
-    text_hash = F.xxhash64(text_column).alias("text_hash")
-    return F.struct(F.col(id_column).cast("bigint").alias("id"), text_hash).alias("key")
+    # With the very type that a stored key has, a join needs no cast and keeps its partitioning.
+    return F.struct(id_column, F.xxhash64(text_column)).cast(KEY_TYPE).alias("key")
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -59,10 +60,10 @@ def keep_documents(docs: DataFrame, keys: DataFrame, id_column: str, text_column
 
 def unpack(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """The fields of ``row``, which holds an input's columns, with these added or replaced."""
-    row = F.col("row")
-    for name, value in columns.items():
-        row = row.withField(f"`{name}`", F.col(value) if isinstance(value, str) else value)
-    return rows.select(row.alias("row")).select("row.*")
+    own = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
+    added = {name: F.col(each) if isinstance(each, str) else each for name, each in columns.items()}
+    by_name = {name.lower(): value.alias(name) for name, value in [*own.items(), *added.items()]}
+    return rows.select(*by_name.values())
 
 
 def _lane(spread_by: str) -> Column:
