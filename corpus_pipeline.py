@@ -40,7 +40,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A shortened text gets its new ``n_chars``. Every other row stays as it is, null texts included.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    rest = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", rest))
     shortened = F.col("n_removed") > 0
     n_chars = F.when(shortened, F.length("text")).otherwise(F.col("row.n_chars"))
     left = cut.where(~shortened | (F.col("n_removed") < F.col("n_words")))
