@@ -221,9 +221,10 @@ def _stars(members: DataFrame, centres: DataFrame) -> DataFrame:
     stars = join_groups(members, hubs, "bucket", "node").where(
         "component != hub.component AND size <= hub.reach AND hub.size <= reach"
     )
-    # Two centres meet twice; naming the smaller first lets them be compared once.
-    ends = (F.greatest("node", "hub.node"), F.least("node", "hub.node"))
-    return stars.select(*ends).toDF("node", "centre")
+    # Two centres meet twice. They are compared once, around the one with the larger bucket.
+    pairs = stars.groupBy(F.least("node", "hub.node"), F.greatest("node", "hub.node"))
+    spoke = F.max(F.struct("members", "node", F.col("hub.node").alias("centre")))
+    return pairs.agg(spoke.alias("spoke")).select("spoke.*")
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
