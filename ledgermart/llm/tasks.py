@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.compute import binary_length, list_value_length
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import bounds_of
@@ -71,13 +71,13 @@ def new_folder(spark: SparkSession, folder: str) -> str:
         raise FileExistsError(f"{folder} is not empty.")
     file_system, location = files.resolve(spark, folder)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
+    return full_address(spark, folder)
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``path`` of each matching file, dealt to tasks by size. No content is read."""
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return listed.select("path")
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path with its file system, so that it means the same in a task."""
+    file_system, location = files.resolve(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def open_file(path: str) -> pa.NativeFile:

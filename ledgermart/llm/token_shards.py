@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import binaries, bounds_of, lists, owners
-from ledgermart.llm.tasks import chunked, list_files, new_folder, open_file, publish_file
+from ledgermart.llm.tasks import chunked, full_address, new_folder, open_file, publish_file
 from ledgermart.llm.tokenization import Encoding
 from ledgermart.sources import files
 
@@ -33,7 +33,7 @@ _SEQUENCES = (
     "shard string, row int, n_tokens int, doc_ids array<bigint>, starts array<bigint>, "
     "cu_seqlens array<int>, input_ids binary, position_ids binary"
 )
-_ROWS_PER_BATCH = 256
+_ROWS_PER_BATCH, _SHARDS_PER_TASK = 256, 4
 
 
 def write_token_shards(
@@ -84,16 +84,15 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not files.exists(spark, f"{folder}/{_MANIFEST}/_SUCCESS"):
         raise FileNotFoundError(f"{folder} holds no complete set of token shards.")
-    listed = spark.read.schema(_SHARDS).parquet(f"{folder}/{_MANIFEST}")
-    # A failed attempt may have left shards beyond those that the successful one wrote.
-    names = spark.sparkContext.broadcast({row.shard for row in listed.toLocalIterator()})
+    # The manifest decides, since a failed attempt may have left more shards than the one after it.
+    names = spark.read.schema(_SHARDS).parquet(f"{folder}/{_MANIFEST}").select("shard")
+    address = full_address(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stem in (path.removesuffix(_IDS) for rows in batches for path in rows[0].to_pylist()):
-            if posixpath.basename(stem) in names.value:
-                yield from _sequences(stem).to_batches(_ROWS_PER_BATCH)
+        for name in (name for batch in batches for name in batch["shard"].to_pylist()):
+            yield from _sequences(f"{address}/{name}").to_batches(_ROWS_PER_BATCH)
 
-    return list_files(spark, folder, f"*{_IDS}").mapInArrow(read, _SEQUENCES)
+    return names.repartition(1 + names.count() // _SHARDS_PER_TASK).mapInArrow(read, _SEQUENCES)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:

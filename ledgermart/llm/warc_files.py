@@ -21,14 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgermart.llm.tasks import (
-    CHUNK_BYTES,
-    chunked,
-    list_files,
-    new_folder,
-    open_file,
-    publish_file,
-)
+from ledgermart.llm.tasks import CHUNK_BYTES, chunked, new_folder, open_file, publish_file
 
 _READ_CHUNK = pa.schema(
     {
@@ -74,7 +67,9 @@ def read_chunks(
                 except (OSError, ValueError) as error:
                     raise ValueError(f"{path} is not a sound WARC file: {error}") from error
 
-    return list_files(spark, folder, pattern).mapInArrow(read, from_arrow_schema(_READ_CHUNK))
+    # Without their content, this only lists the files and deals them to tasks by size.
+    paths = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).select("path")
+    return paths.mapInArrow(read, from_arrow_schema(_READ_CHUNK))
 
 
 def write_chunks(
