@@ -48,7 +48,8 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per piece: the id, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``, ``offset``.
+    """Per piece: the id, ``piece``, ``start``, ``length``, ``ids`` with their ``ids_crc32``, and
+    the ``sequence_id`` and ``offset`` of its place.
 
     Only a document of more than ``capacity`` tokens is cut: into full pieces, after a first one
     that takes the remainder. A null or empty text is one piece, the end id. Every row is packed,
@@ -62,8 +63,8 @@ def pack_documents(
         lambda texts: _cut(*encode(texts), capacity),
         "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>",
     )
-    cut = docs.select(F.struct(id_column).alias("row"), pieces.alias("pieces"))
-    return assign_slots(cut.select("row.*", F.inline("pieces")), capacity)
+    cut = docs.select(id_column, pieces.alias("pieces")).select(id_column, F.inline("pieces"))
+    return assign_slots(cut.withColumn("ids_crc32", F.crc32("ids")), capacity)
 
 
 def assign_slots(pieces: DataFrame, capacity: int, length_column: str = "length") -> DataFrame:

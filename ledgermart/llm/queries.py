@@ -104,7 +104,7 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """``pack_documents`` into 1,024 tokens, with a checksum beside each piece's 32-bit ids."""
     encoding = Encoding(tokenizer_file(BYTE_PAIR_FILE), end_id=2, escape_special=False)
-    pieces = pack_documents(docs, encoding, capacity=1024).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(docs, encoding, capacity=1024)
     origin = ("doc_id", "piece", "start", "length")
     return pieces.select(*origin, "ids_crc32", "sequence_id", "offset", "ids")
 

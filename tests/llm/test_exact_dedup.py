@@ -6,7 +6,6 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermart.llm import exact_dedup
 from ledgermart.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents
@@ -41,7 +40,7 @@ def test_only_a_to_z_are_lower_cased(spark):
 
 
 def test_texts_whose_digests_collide_stay_apart(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup.F, "sha2", lambda text, bits: F.lit("00" * 32))
+    monkeypatch.setattr(F, "sha2", lambda text, bits: F.lit("00" * 32))
     marks = mark_exact_duplicates(documents(spark, [(1, "ab"), (2, "ba"), (3, "AB"), (4, "a")]))
     assert bag(marks.select("doc_id", "keep_id")) == bag([(1, 1), (2, 2), (3, 1), (4, 4)])
 
