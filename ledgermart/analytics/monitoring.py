@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.keys import surrogate_key
 from ledgermart.functions.measures import MONEY_TOTAL
+from ledgermart.operators.joins import salted_join
 from ledgermart.operators.medians import with_median_and_deviation
 from ledgermart.operators.sequences import top_per_group
 from ledgermart.sources.scratch import checkpoint, materialize
@@ -97,7 +98,7 @@ def pass_through_payments(
         "account_id", day.alias("day"), "band", *side("debit"), "partner_bank_code"
     )
     credited = F.col("credit_amount")
-    pairs = credits.join(debits, ["account_id", "day", "band"]).drop("day", "band")
+    pairs = salted_join(credits, debits, ["account_id", "day", "band"], "inner").drop("day", "band")
     return pairs.where(F.col("debit_amount").between(credited * min_share, credited))
 
 

@@ -10,7 +10,7 @@ from ledgermart.functions.measures import ratio
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.staging.ledger import has_counterparty, is_credit
 
-_ACCOUNTS_PER_TASK = 500_000
+_ACCOUNTS_PER_TASK = 20_000
 
 
 def usage_profiles(postings: DataFrame) -> DataFrame:

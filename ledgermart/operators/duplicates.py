@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.operators.joins import fits_broadcast, lookup_join
+from ledgermart.operators.broadcasts import flag_possible_members
+from ledgermart.operators.joins import lookup_join
 from ledgermart.operators.projection import union_all
 from ledgermart.operators.skew import HotGroups, repeat_rows
 from ledgermart.sources.scratch import checkpoint
@@ -48,7 +49,7 @@ def flag_possible_repeats(
     """Add a ``flag`` that is true at least where the integer id is null or repeated.
 
     This takes a pass over the ids. They are compared among rows that are equal in the non-null
-    columns ``within``. If too many blocks are suspect to broadcast them, every row is flagged.
+    columns ``within``.
     """
     return _flag(rows, row_id, _suspect_blocks(rows, row_id, within), flag)
 
@@ -123,11 +124,8 @@ def _suspect_blocks(rows: DataFrame, row_id: Column, within: Sequence[str] = ())
 
 
 def _flag(rows: DataFrame, row_id: Column, blocks: DataFrame, flag: str) -> DataFrame:
-    if not fits_broadcast(blocks):
-        return rows.withColumn(flag, F.lit(True))
     blocked = rows.withColumn("_block", _block(row_id))
-    marked = blocked.join(F.broadcast(blocks), blocks.drop("_rows").columns, "left")
-    return marked.select(*rows.columns, F.isnotnull("_rows").alias(flag))
+    return flag_possible_members(blocked, blocks.drop("_rows"), flag).drop("_block")
 
 
 def _block(row_id: Column) -> Column:

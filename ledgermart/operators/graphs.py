@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.joins import fits_broadcast, lookup_join, salted_join
+from ledgermart.operators.broadcasts import fits_broadcast
+from ledgermart.operators.joins import lookup_join, salted_join
 from ledgermart.operators.skew import SHARD, HotGroups
 from ledgermart.session import shuffle_partitions
 from ledgermart.sources.scratch import checkpoint, materialize
@@ -110,7 +111,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, max_hops: int) -> Data
     reached = materialize(sources.distinct().select("member", origin.alias("best")), "reached")
     for hops in range(1, max_hops + 1):
         frontier = reached.where(F.col("best.hops") == hops - 1)
-        touched = links.join(frontier, "member")
+        touched = lookup_join(links, frontier, ["member"], "inner")
         hubs = touched.groupBy("hub").agg(F.min("best.source").alias("source"))
         offer = F.struct(F.lit(hops).alias("hops"), "source").alias("best")
         offers = lookup_join(links, checkpoint(hubs), ["hub"], "inner").select("member", offer)

@@ -5,28 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermart.operators.broadcasts import fits_broadcast
 from ledgermart.operators.projection import union_all
-from ledgermart.operators.skew import SHARD, HotGroups
-from ledgermart.session import BROADCAST_BYTES, setting
+from ledgermart.operators.skew import SHARD, HotGroups, join_in_shards
+from ledgermart.session import STREAM_SHARDS, setting
 from ledgermart.sources.scratch import checkpoint
 
-# A short row takes about this much room in a hash table.
-_SLOT_BYTES = 128
+# How many ranges of keys ``within_key_ranges`` pushes into a scan.
+_PUSHED_RANGES = 32
 # The widths of key ranges, as powers of two, that ``prefilter`` tries in turn.
 _RANGE_BITS = (0, 4, 10, 16)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table against the session's broadcast limit, reading no further than the limit.
-
-    A row takes one slot, and another for each slot's worth of its text. The table fits if no slot
-    is left after skipping as many as the limit allows.
-    """
-    extra_slots = F.floor(F.octet_length(F.struct("*").cast("string")) / _SLOT_BYTES)
-    slots = df.select(F.explode(F.sequence(F.lit(0), extra_slots))).select()
-    return slots.offset(setting(df.sparkSession, BROADCAST_BYTES) // _SLOT_BYTES).isEmpty()
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -35,7 +25,7 @@ def lookup_join(
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, and keys
     that hold too many of ``rows`` are salted. Adaptive execution cannot be relied on for that: it
     leaves a join skewed if an aggregate on the same key comes just before or after it. A stream
-    cannot be counted in advance, so there it is left to adaptive execution after all.
+    cannot be counted in advance, so there every key is salted.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
@@ -46,7 +36,9 @@ def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """``lookup_join`` for a lookup that grows with the rows, and so is never broadcast."""
-    hot = None if rows.isStreaming else HotGroups.find(rows, on)
+    if rows.isStreaming:
+        return join_in_shards(rows, lookup, on, how, setting(rows.sparkSession, STREAM_SHARDS))
+    hot = HotGroups.find(rows, on)
     if hot is None:
         return rows.join(lookup, list(on), how)
     return hot.scatter(rows).join(hot.replicate(lookup), [*on, SHARD], how).drop(SHARD)
@@ -84,6 +76,17 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows
 
 
+def within_key_ranges(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose integer ``key`` lies in one of a few ranges that cover ``wanted``.
+
+    Unlike ``prefilter``, this reaches the scan, which skips the files that hold only other keys.
+    """
+    parts = wanted.select(key).dropna().repartitionByRange(_PUSHED_RANGES, key)
+    spans = parts.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+    ranges = [f"`{key}` >= {low}L AND `{key}` <= {high}L" for _, low, high in spans]
+    return rows.where(" OR ".join(ranges) or "false")
+
+
 def as_of_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], day: str, inclusive: bool = True
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.operators.sequences import Scan, scan_in_order
-from ledgermart.operators.skew import split_hot_groups
+from ledgermart.operators.skew import join_summaries, split_hot_groups
 from ledgermart.sources.scratch import checkpoint, materialize
 
 
@@ -37,18 +37,15 @@ def _median_by_window(rows: DataFrame, keys: Sequence[str], value: str, name: st
 
 
 def _median_by_counts(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Search each group's cumulative histogram. The rows themselves stay where they are.
-
-    Both broadcasts hold one row per hot group, of which there are ``MAX_HOT_GROUPS`` at most.
-    """
+    """Search each group's cumulative histogram, so that its rows are never brought together."""
     grouped = rows.withColumn("_key", F.struct(*keys))
     counts = materialize(grouped.groupBy("_key", value).count(), "histogram")
-    sizes = counts.groupBy("_key").agg(F.sum("count").alias("group_size"))
+    sizes = checkpoint(counts.groupBy("_key").agg(F.sum("count").alias("group_size")))
+    cumulative = scan_in_order(counts, Scan(["_key"], [value], totals={"_up_to": "count"}))
     medians = (
-        scan_in_order(counts, Scan(["_key"], [value], totals={"_up_to": "count"}))
-        .join(F.broadcast(sizes), "_key")
+        join_summaries(cumulative, sizes, "_key")
         .where(2 * F.col("_up_to") >= F.col("group_size"))
         .groupBy("_key", "group_size")
         .agg(F.min(value).alias(name))
     )
-    return grouped.join(F.broadcast(checkpoint(medians)), "_key").drop("_key")
+    return join_summaries(grouped, checkpoint(medians), "_key").drop("_key")

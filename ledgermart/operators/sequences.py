@@ -10,9 +10,9 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.operators.skew import split_hot_groups
+from ledgermart.operators.skew import join_summaries, split_hot_groups
 from ledgermart.session import shuffle_partitions
-from ledgermart.sources.scratch import materialize
+from ledgermart.sources.scratch import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -86,9 +86,9 @@ def _scan_sliced(rows: DataFrame, scan: Scan) -> DataFrame:
         corrected[name] = F.coalesce(F.col(name) + carried, F.col(name), carried)
 
     # One row per hot group plus one per slice boundary, at most.
-    context = F.broadcast(_slice_context(sliced, scan))
+    context = checkpoint(_slice_context(sliced, scan))
     scanned = _scan_whole(sliced, inner).withColumn("_part", F.struct(*inner.keys))
-    return scanned.join(context, "_part").withColumns(corrected)
+    return join_summaries(scanned, context, "_part").withColumns(corrected)
 
 
 def _slice_context(sliced: DataFrame, scan: Scan) -> DataFrame:

@@ -3,22 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.operators.broadcasts import fits_broadcast
 from ledgermart.session import HOT_GROUP_ROWS, setting, shuffle_partitions
 from ledgermart.sources.scratch import checkpoint
 
 SHARD = "_shard"
 
-# Bounds what is broadcast. Any further group holds under 1/10,000 of the rows and is processed,
-# just as exactly, as an ordinary one.
-MAX_HOT_GROUPS = 10_000
-
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The largest groups of a table, with the number of shards that each should be cut into."""
+    """All oversized groups of a table, with the number of shards that each should be cut into."""
 
     keys: Sequence[str]
     shards: DataFrame
@@ -34,12 +31,8 @@ class HotGroups:
         spark = groups.sparkSession
         limit = setting(spark, HOT_GROUP_ROWS)
         shards = F.least(F.ceil(F.col(size) / limit), F.lit(shuffle_partitions(spark)))
-        hot = checkpoint(
-            groups.where(F.col(size) > limit)
-            .orderBy(F.desc(size))
-            .limit(MAX_HOT_GROUPS)
-            .select(F.struct(*keys).alias("_group"), shards.alias("_shards"))
-        )
+        sized = [F.struct(*keys).alias("_group"), shards.alias("_shards")]
+        hot = checkpoint(groups.where(F.col(size) > limit).select(sized))
         return None if hot.isEmpty() else cls(keys, hot)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,9 +44,9 @@ class HotGroups:
 
         It is not random, so a task that is run again sends each row to the same place.
         """
-        salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        shard = F.when(F.col("_shards").isNull(), 0).otherwise(F.pmod(salt, "_shards"))
-        return self._join(rows, "left").withColumn(SHARD, shard).drop("_shards")
+        salted = self._join(rows.withColumn(SHARD, _salt(rows)), "left")
+        shard = F.pmod(SHARD, F.coalesce("_shards", F.lit(1)))
+        return salted.withColumn(SHARD, shard).drop("_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``SHARD`` of its group, to meet rows from ``scatter``."""
@@ -62,7 +55,31 @@ class HotGroups:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         grouped = rows.withColumn("_group", F.struct(*self.keys))
-        return grouped.join(F.broadcast(self.shards), "_group", how).drop("_group")
+        return join_summaries(grouped, self.shards, "_group", how).drop("_group")
+
+
+def join_summaries(
+    rows: DataFrame, summaries: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored table that has about one row for each of their hot groups.
+
+    It is broadcast if it fits. Otherwise it is repeated for no more shards than a hot group has
+    rows, so that it stays smaller than the table that it sums up.
+    """
+    if fits_broadcast(summaries):
+        return rows.join(F.broadcast(summaries), key, how)
+    spark = rows.sparkSession
+    shards = min(shuffle_partitions(spark), setting(spark, HOT_GROUP_ROWS))
+    return join_in_shards(rows, summaries, [key], how, shards)
+
+
+def join_in_shards(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, shards: int
+) -> DataFrame:
+    """Spread the rows of every key over ``shards``, and repeat the lookup for each of those."""
+    scattered = rows.withColumn("_lane", F.pmod(_salt(rows), F.lit(shards)).cast("int"))
+    repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    return scattered.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -79,3 +96,9 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     chunks = rows.where(F.col(count) > 0).withColumn("_start", F.explode(starts))
     spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     return spread.withColumn("_copy", F.explode(copies)).drop("_start", "_copy", count)
+
+
+def _salt(rows: DataFrame) -> Column:
+    """Messages differ in their ids; the rows of a table may differ only in where they lie."""
+    origin = [] if rows.isStreaming else [F.spark_partition_id()]
+    return F.xxhash64(*origin, *rows.columns)

@@ -7,7 +7,10 @@ are solved by joins alone, after Atallah and Vishkin, "Finding Euler tours in pa
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,18 +53,35 @@ def _walk_in_tasks(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*keys)
     compared = steps.withColumn("reached", F.lag("target").over(group.orderBy("step_id")))
     is_broken = F.bool_or(F.col("reached") != F.col("source")).over(group)
+    judged = compared.withColumns({"is_broken": is_broken, "size": F.count("*").over(group)})
+    # Two steps have just one other order, so a pair that fails in that too need not go to Python.
+    start = F.min_by("source", "step_id").over(group)
+    end = F.max_by("target", "step_id").over(group)
+    hopeful = judged.withColumn("hopeful", (F.col("size") > 2) | (start == end))
     # No group here is above the limit for hot ones, which bounds the collected lists.
     broken = (
-        compared.withColumn("is_broken", is_broken)
-        .where("is_broken")
+        hopeful.where("is_broken AND hopeful")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps"))
     )
-    trail = F.udf(euler_trail, "array<int>", useArrow=True)("steps.source", "steps.target")
-    walked = broken.withColumn("trail", trail).select(
-        *keys, F.posexplode(F.expr("transform(trail, index -> steps[index])")).alias("at", "step")
-    )
-    return walked.select(*keys, "step.*", (F.col("at") + 1).cast("bigint").alias("position"))
+    schema = steps.select(*keys, *_STEP, F.lit(0).cast("bigint").alias("position")).schema
+    return broken.mapInArrow(lambda batches: map(_walk_batch, batches), schema.toNullable())
+
+
+def _walk_batch(groups: pa.RecordBatch) -> pa.RecordBatch:
+    """The steps of all groups in a batch that chain, each with its keys and its position."""
+    steps = groups["steps"].flatten()
+    sources, targets = (steps.field(name).to_pylist() for name in ("source", "target"))
+    sizes = groups["steps"].value_lengths().to_pylist()
+    placed = [
+        (group, start + index, position)
+        for group, (start, end) in enumerate(pairwise(accumulate(sizes, initial=0)))
+        for position, index in enumerate(euler_trail(sources[start:end], targets[start:end]), 1)
+    ]
+    owners, order, positions = np.array(placed, np.int64).reshape(-1, 3).T
+    keys = groups.drop_columns("steps").take(owners)
+    columns = [*keys.columns, *steps.take(order).flatten(), pa.array(positions)]
+    return pa.record_batch(columns, names=[*keys.column_names, *_STEP, "position"])
 
 
 def _walk_by_joins(steps: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.ledgermart.broadcastBytes"
 # A group with more rows than this is never left to a single task.
 HOT_GROUP_ROWS = "spark.ledgermart.hotGroupRows"
-# The number of partitions that a new table gets if it is upserted by account.
-HASH_BUCKETS = "spark.ledgermart.hashBuckets"
+# Over how many tasks a join spreads the messages of one account in a stream.
+STREAM_SHARDS = "spark.ledgermart.streamShards"
 
-_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_GROUP_ROWS: 100_000, HASH_BUCKETS: 8}
+_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_GROUP_ROWS: 100_000, STREAM_SHARDS: 16}
 
 # No result depends on these. Sizing (executors, shuffle partitions) is left to the cluster.
 RECOMMENDED_SETTINGS = {
@@ -47,7 +47,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply Spark settings to the session for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
@@ -55,4 +55,7 @@ def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         # Where blocks overlap in threads, only the one that changed a setting puts it back.
         for name in (name for name, value in settings.items() if before[name] != value):
-            spark.conf.set(name, before[name])
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])

@@ -14,10 +14,9 @@ from ledgermart.operators.calendar import date_spine
 from ledgermart.operators.medians import with_median_and_deviation
 from ledgermart.operators.sequences import Scan, scan_in_order
 from ledgermart.operators.skew import SHARD, HotGroups
-from ledgermart.operators.upsert import append_missing, hash_bucket, upsert
-from ledgermart.session import BROADCAST_BYTES, HASH_BUCKETS, HOT_GROUP_ROWS
+from ledgermart.operators.upsert import append_missing, upsert
+from ledgermart.session import BROADCAST_BYTES, HOT_GROUP_ROWS
 from ledgermart.sources.tables import small_table
-from ledgermart.sources.warehouse import Warehouse
 from tests.support import AS_IF_LARGE, new_session
 
 
@@ -86,6 +85,14 @@ def test_a_hot_key_is_spread_over_shards(spark):
     assert max(row["count"] for row in shards) < 200
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
+def test_any_number_of_hot_groups_is_split_off(spark, broadcast_bytes):
+    session = new_session(spark, {HOT_GROUP_ROWS: "2", BROADCAST_BYTES: broadcast_bytes})
+    rows = session.range(36_002).selectExpr("id", "id DIV 3 AS key")
+    ordinary, hot = HotGroups.find(rows, ["key"]).split(rows)
+    assert (ordinary.count(), hot.count()) == (2, 3 * 12_000)
+
+
 def test_as_of_join_takes_the_latest_earlier_row(spark):
     left = table(spark, [(1, 1), (1, 5), (1, 9), (2, 5)], "key int, day int")
     right = table(spark, [(1, 2, "a"), (1, 5, None), (1, 7, "c")], "key int, day int, label string")
@@ -155,7 +162,17 @@ def test_only_the_neighbours_of_a_repeated_id_are_looked_into(spark):
     assert bag(flagged.where("may_repeat").select("id")) == Counter(zip(suspects))
 
 
-def test_connected_components_follow_long_chains_across_tasks(spark):
+def test_suspects_too_many_to_broadcast_still_spare_the_other_rows(spark):
+    ids = new_session(spark, AS_IF_LARGE).range(640_000)
+    repeated = ids.where("id % 640 = 0")
+    flagged = duplicates.flag_possible_repeats(ids.union(repeated), F.col("id"), "may_repeat")
+    assert flagged.where("id % 640 = 0 AND NOT may_repeat").isEmpty()
+    assert 65_000 <= flagged.where("may_repeat").count() < 66_000
+
+
+@pytest.mark.parametrize("ends_per_task", [100_000, 40])
+def test_connected_components_follow_long_chains_across_tasks(spark, monkeypatch, ends_per_task):
+    monkeypatch.setattr(graphs, "_EDGE_ENDS_PER_TASK", ends_per_task)
     rng = random.Random(4)
     nodes = rng.sample(range(-500, 500), 400)
     groups = [nodes[:300], nodes[300:398], nodes[398:399], nodes[399:]]
@@ -224,15 +241,6 @@ def test_upsert_moves_rows_and_reports_the_partitions_it_rewrote(spark, warehous
     assert bag(warehouse.table("marts", "things")) == Counter(expected)
 
 
-def test_a_table_keeps_its_number_of_buckets(spark, warehouse):
-    def buckets(count):
-        session = new_session(spark, {HASH_BUCKETS: count})
-        bucket = hash_bucket(Warehouse(session, warehouse.root), "live", "things", "id")
-        return bag(session.range(50).select("id", bucket))
-
-    assert buckets("3") == buckets("7")
-
-
 def test_appending_missing_rows_twice_changes_nothing(spark, warehouse):
     for keys in ([1, 2], [2, 3], [2, 3]):
         rows = small_table(spark, zip(keys), "key int")
