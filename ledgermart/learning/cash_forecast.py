@@ -1,7 +1,8 @@
 """Each district's monthly cash demand, forecast a year ahead.
 
 One district's history is too noisy to show growth or seasons, so both are fitted on the whole
-bank. A district then gets the share of that curve which it has held lately.
+bank. A district then gets the share of that curve which it has held. Every month of the history
+counts, and the later ones more.
 """
 
 from datetime import date
@@ -16,11 +17,12 @@ from ledgermart.functions.measures import or_zero, total
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.staging.ledger import is_cash_payout, is_debit
 
-_HISTORY_MONTHS = 36
 # When fitting, a month counts with at most this multiple of its district's median for the year.
 _OUTLIER_FACTOR = 4
 # Going back a month multiplies its weight in a district's share by this.
 _RECENCY = 0.85
+# Going back a month multiplies its weight in the bank's growth and seasons by this.
+_CURVE_RECENCY = 0.96
 # Going ahead a month multiplies the growth by this.
 _GROWTH_DAMPING = 0.97
 
@@ -43,13 +45,13 @@ def cash_demand_forecast(postings: DataFrame, accounts: DataFrame, year: int) ->
     usual = F.median(amount).over(Window.partitionBy("district_id", F.floor(month / 12)))
     tamed = F.floor(F.greatest(F.least(amount, _OUTLIER_FACTOR * usual), F.lit(0)))
     history = demand.where(month < 0).withColumn("tamed", tamed)
-    recent = history.where(month >= -_HISTORY_MONTHS)
-    totals = dict(recent.groupBy("month").sum("tamed").collect())
-    series = np.array([totals.get(n, 0) for n in range(-_HISTORY_MONTHS, 0)], float)
-    fitted, ahead = fit_curve(series)
+    totals = dict(history.groupBy("month").sum("tamed").collect())
+    # The series is padded to whole years, and to the two that it takes to see any growth.
+    months = np.arange(min([-24, *totals]) // 12 * 12, 0)
+    fitted, ahead = fit_curve(np.array([totals.get(n, 0) for n in months], float))
 
-    whole = float(fitted[-12:] @ _RECENCY ** np.arange(12, 0, -1)) or 1.0
-    weighted = F.when(month >= -12, F.col("tamed") * F.pow(_RECENCY, -month)).otherwise(0)
+    whole = float(fitted @ _RECENCY**-months) or 1.0
+    weighted = F.col("tamed") * F.pow(_RECENCY, -month)
     shares = history.groupBy("district_id").agg((F.sum(weighted) / whole).alias("share"))
     grid = shares.select("*", F.posexplode(F.lit(ahead.tolist())).alias("month", "curve"))
     return grid.join(demand, ["district_id", "month"], "left").select(
@@ -63,14 +65,24 @@ def cash_demand_forecast(postings: DataFrame, accounts: DataFrame, year: int) ->
 def fit_curve(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Trend times season for whole years of monthly totals: the fit, and the next twelve months.
 
-    Growth, level and seasons are all medians, so that a freak month moves none of them.
+    Growth, level and seasons are all medians, so that a freak month moves none of them. A bank too
+    quiet to have a positive level gets the weighted mean of its history instead.
     """
     months = np.arange(1 - len(totals), 1)
-    growth = np.median(totals[12:] - totals[:-12]) / 12
-    level = np.median((totals - growth * months)[-12:]) or totals[-12:].mean()
+    weights = _CURVE_RECENCY**-months
+    growth = _weighted_median(totals[12:] - totals[:-12], weights[12:]) / 12
+    level = _weighted_median(totals - growth * months, _RECENCY**-months)
+    if level <= 0:
+        growth, level = 0, np.average(totals, weights=_RECENCY**-months)
     trend = np.maximum(level + growth * months, 0)
     observed = (trend > 0) & (totals > 0)
     ratios = np.divide(totals, trend, out=np.ones_like(totals), where=observed)
-    season = np.median(ratios.reshape(-1, 12), axis=0)
+    season = np.array([_weighted_median(ratios[n::12], weights[n::12]) for n in range(12)])
     future = np.maximum(level + growth * np.cumsum(_GROWTH_DAMPING ** np.arange(1, 13)), 0)
     return trend * np.tile(season, len(totals) // 12), future * season
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    middles = np.cumsum(weights[order]) - weights[order] / 2
+    return np.interp(weights.sum() / 2, middles, values[order])

@@ -14,15 +14,13 @@ from ledgermart.functions.dates import yymmdd_to_date
 from ledgermart.functions.numbers import read_double, read_id, spells_integer
 from ledgermart.functions.text import trim_text
 from ledgermart.operators.projection import union_all
-from ledgermart.operators.sequences import top_per_group
 from ledgermart.quality.profiling import cells, list_columns
 from ledgermart.sources.scratch import checkpoint, materialize
 
 # Spellings that commonly stand for "no value", in lower case.
 PLACEHOLDERS = ("", "-", "?", "n/a", "none", "null", "unknown")
 
-# A code list has at most this many entries, each on at least this share of the rows.
-_MAX_CODES = 12
+# A code is on at least this share of the rows, which also bounds the length of a code list.
 _MIN_CODE_SHARE = 0.002
 # Numbers are integers only if this share of them is written so; the rest would be lost.
 _MIN_WHOLE_SHARE = 0.99
@@ -36,8 +34,9 @@ def propose_rules(tables: Mapping[str, DataFrame], min_confidence: float = 0.9)
 
     Cleaning rules are ``trim``, ``null_if`` (a placeholder), ``spell_as`` (a code that also comes
     in another case) and ``type``. Tests are ``not_null``, ``unique``, ``accepted_values`` and
-    ``relationships``. ``affected_rows`` of ``checked_rows`` would be changed by the cleaning rule
-    or fail the test.
+    ``relationships``; further keys and parents that fit as well, most likely by chance, are listed
+    as ``also_unique`` and ``also_within``. ``affected_rows`` of ``checked_rows`` would be changed
+    by the cleaning rule or fail the test.
     """
     counts = materialize(_value_counts(tables), "value-counts")
     names = list_columns(tables)
@@ -46,11 +45,12 @@ def propose_rules(tables: Mapping[str, DataFrame], min_confidence: float = 0.9)
     columns = checkpoint(_with_keys(statistics))
     values = counts.join(F.broadcast(columns), "column_no").where(F.col("value").isNotNull())
 
+    key_rule = F.when(F.col("is_key"), "unique").otherwise("also_unique")
     expectations = union_all(
         [
             _rule(columns, "not_null", None, "row_count", F.col("row_count") - F.col("filled")),
             _rule(columns, "type", F.col("type"), "filled", F.col("mistyped")),
-            _rule(columns.where("is_key"), "unique", None, "filled", F.col("surplus")),
+            _rule(columns.where("is_distinct"), key_rule, None, "filled", F.col("surplus")),
             _code_lists(values),
             _relationships(values),
         ]
@@ -125,7 +125,11 @@ def _with_keys(columns: DataFrame) -> DataFrame:
 
 
 def _rule(
-    evidence: DataFrame, rule: str, argument: Column | None, checked: str, affected: Column
+    evidence: DataFrame,
+    rule: Column | str,
+    argument: Column | None,
+    checked: str,
+    affected: Column,
 ) -> DataFrame:
     return evidence.select(
         "column_no",
@@ -172,14 +176,13 @@ def _code_lists(values: DataFrame) -> DataFrame:
         .where(_is_common())
         .groupBy("column_no", "filled")
         .agg(F.collect_list("value").alias("codes"), F.sum("occurrences").alias("listed"))
-        .where(F.size("codes") <= _MAX_CODES)
     )
     unlisted = F.col("filled") - F.col("listed")
     return _rule(lists, "accepted_values", F.to_json(F.sort_array("codes")), "filled", unlisted)
 
 
 def _relationships(values: DataFrame) -> DataFrame:
-    """For each integer column, the key of another table that holds most of its values.
+    """For each integer column, the keys of other tables that hold its values, the best first.
 
     A table has one key, so a number meets one row per table at most.
     """
@@ -204,7 +207,7 @@ def _relationships(values: DataFrame) -> DataFrame:
     # Small counts fall within any dense range of ids, so ask for a like name or wide coverage too.
     covers_half = 2 * F.col("keys_used") >= F.col("key_values")
     plausible = (F.col("column_name") == F.col("key")) | covers_half
-    order = [F.desc("matched"), "parent"]
-    best = top_per_group(overlaps.where(plausible), ["column_no"], order, 1, "rank")
-    target = F.concat_ws(".", "parent", "key")
-    return _rule(best, "relationships", target, "filled", F.col("filled") - F.col("matched"))
+    rank = F.row_number().over(Window.partitionBy("column_no").orderBy(F.desc("matched"), "parent"))
+    rule = F.when(rank == 1, "relationships").otherwise("also_within")
+    target, unmatched = F.concat_ws(".", "parent", "key"), F.col("filled") - F.col("matched")
+    return _rule(overlaps.where(plausible), rule, target, "filled", unmatched)

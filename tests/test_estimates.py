@@ -117,6 +117,8 @@ def test_discovery_proposes_the_rules_that_the_warehouse_uses(spark):
         ("raw_card", "disp_id", "relationships", "raw_disp.disp_id"),
         ("raw_district", "a12", "null_if", "?"),
     }
+    arguments = {rule[:3]: rule[3] for rule in rules}
+    assert len(arguments["raw_trans", "bank", "accepted_values"].split(",")) == 13
     assert ("raw_trans", "account_id", "unique", None) not in rules
     assert ("raw_trans", "k_symbol", "not_null", None) not in rules
     keys = {(table, column) for table, column, rule, _ in rules if rule == "unique"}

@@ -117,6 +117,19 @@ def test_the_forecast_beats_repeating_last_year(spark):
     assert error < naive_error
 
 
+def test_the_earliest_months_and_quiet_districts_count_in_the_forecast(spark, write_bank):
+    def forecast(first_amount):
+        cash = {"type": "VYDAJ", "operation": "VYBER"}
+        days = [year * 10_000 + month * 100 + 1 for year in range(93, 98) for month in range(1, 13)]
+        ledger = [banks.trans(day, date=day, **cash) for day in days]
+        ledger.append(banks.trans(1, account_id=2, date=930102, amount=first_amount, **cash))
+        accounts = [banks.account(1), banks.account(2, district_id=2)]
+        tables_dir = write_bank({"raw_trans": ledger, "raw_account": accounts})
+        return QUERIES["cash_demand_forecast"](spark, tables_dir).where("district_id = 2").first()
+
+    assert 0 < forecast(1_000_000).forecast < forecast(2_000_000).forecast
+
+
 def test_planted_anomalies_rank_first_and_for_the_right_reason(spark, write_bank):
     usual = {"type": "VYDAJ", "operation": OUTGOING_TRANSFER, "bank": "AB", "account": 12}
     days = [year * 10_000 + month * 100 + 3 for year in range(93, 99) for month in range(1, 13)]
