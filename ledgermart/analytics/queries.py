@@ -51,7 +51,8 @@ def monthly_flow_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net flow per district and month, with year-to-date, trailing and previous-year figures."""
-    return flows.district_monthly_trend(Star.open(spark, tables_dir))
+    calendar = Bank.open(spark, tables_dir).calendar
+    return flows.district_monthly_trend(Star.open(spark, tables_dir), calendar)
 
 
 def net_flow_by_branch_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def net_flow_by_branch_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def district_quarter_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deposits per district and quarter."""
     bank = Bank.open(spark, tables_dir)
-    snapshot = monthly_balance_snapshot(bank.postings)
+    snapshot = monthly_balance_snapshot(bank.postings, bank.calendar)
     return districts.quarter_balances(snapshot, bank.keyed("account"))
 
 
@@ -78,6 +79,7 @@ def district_drill_across(spark: SparkSession, tables_dir: str) -> DataFrame:
         loans=bank.keyed("loan"),
         cards=bank.keyed("card"),
         rights=bank.keyed("disp"),
+        calendar=bank.calendar,
     )
 
 
@@ -96,17 +98,20 @@ def district_indicator_correlation(spark: SparkSession, tables_dir: str) -> Data
 
 def average_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The time-weighted balance per account and month, on which interest is based."""
-    return balances.average_daily_balance(_postings(spark, tables_dir))
+    bank = Bank.open(spark, tables_dir)
+    return balances.average_daily_balance(bank.postings, calendar=bank.calendar)
 
 
 def overdraft_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stretches of days in which an account stayed overdrawn."""
-    return balances.overdraft_episodes(_postings(spark, tables_dir))
+    bank = Bank.open(spark, tables_dir)
+    return balances.overdraft_episodes(bank.postings, calendar=bank.calendar)
 
 
 def dormant_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stretches of more than 180 days in which a customer did not use an account."""
-    return balances.dormant_periods(_postings(spark, tables_dir))
+    bank = Bank.open(spark, tables_dir)
+    return balances.dormant_periods(bank.postings, calendar=bank.calendar)
 
 
 def account_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,19 +123,19 @@ def account_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of the accounts opened in each quarter stay in use."""
     bank = Bank.open(spark, tables_dir)
-    return accounts.cohort_activity(bank.keyed("account"), bank.postings)
+    return accounts.cohort_activity(bank.keyed("account"), bank.postings, bank.calendar)
 
 
 def loan_repayment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loan's instalment schedule against the payments in the ledger."""
     bank = Bank.open(spark, tables_dir)
-    return payments.loan_repayment_status(bank.keyed("loan"), bank.postings)
+    return payments.loan_repayment_status(bank.keyed("loan"), bank.postings, bank.calendar)
 
 
 def standing_order_execution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each standing order with the transfers that carried it out, and whether it has lapsed."""
     bank = Bank.open(spark, tables_dir)
-    return payments.standing_order_execution(bank.keyed("order"), bank.postings)
+    return payments.standing_order_execution(bank.keyed("order"), bank.postings, bank.calendar)
 
 
 def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.lookups import LOOKUP_TABLES
 from ledgermart.sources.scratch import transient_folder
 from ledgermart.sources.tables import RAW_COLUMNS, read_table
-from ledgermart.sources.warehouse import MARTS, RAW, SEEDS, Warehouse
+from ledgermart.sources.warehouse import MARTS, RAW, SCREENED, SEEDS, Warehouse
 from ledgermart.staging import ledger
 from ledgermart.staging.codes import CodeBook
 from ledgermart.staging.models import MODELLED, stage, stage_keyed, stage_messages
+from ledgermart.staging.scope import BuildSettings, Scope
 
 POSTINGS = "fact_posting"
 
@@ -31,18 +33,37 @@ class Bank:
     The other methods take the short name of an extract table, such as ``"trans"``.
     """
 
-    def __init__(self, spark: SparkSession, table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: Callable[[str], DataFrame],
+        settings: BuildSettings = BuildSettings(),
+    ):
         self.spark = spark
         self.table = cache(table)
+        self.settings = settings
+        self.calendar = settings.calendar
 
     @staticmethod
     def open(spark: SparkSession, tables_dir: str) -> "Bank":
-        """Read a folder of ``<name>.parquet`` tables, or the raw layer of a warehouse at it."""
+        """Read a folder of ``<name>.parquet`` tables, or a warehouse as its last build read it."""
         warehouse = Warehouse(spark, tables_dir)
         if warehouse.exists(RAW, "trans"):
             return WarehouseBank(warehouse)
         return Bank(spark, partial(read_table, spark, tables_dir))
 
+    def as_delivered(self) -> "Bank":
+        """The same bank with all delivered rows, including any that screening has set aside."""
+        return self
+
+    def with_codes(self, codes: CodeBook) -> "Bank":
+        """The same rows under another code book."""
+
+        def table(name: str) -> DataFrame:
+            return codes.table if name == "code_lookup" else self.table(name)
+
+        return Bank(self.spark, table, self.settings)
+
     def raw(self, name: str) -> DataFrame:
         """An extract table as untouched text."""
         return self.table(f"raw_{name}")
@@ -71,7 +92,8 @@ class Bank:
         self, delivery: Delivery, tables: Iterable[str] = RAW_COLUMNS, lookups: bool = True
     ) -> Delivery:
         """Write extract tables, and the code lists, as the files of a new delivery."""
-        exports = [partial(delivery.write_tables, {name: self.raw(name) for name in tables})]
+        delivered = self.as_delivered()
+        exports = [partial(delivery.write_tables, {name: delivered.raw(name) for name in tables})]
         if lookups:
             exports.append(partial(delivery.write_lookups, self.table("code_lookup")))
         run_concurrently(self.spark, *exports)
@@ -92,12 +114,12 @@ class Bank:
     @cached_property
     def postings(self) -> DataFrame:
         """All postings, repeats included."""
-        return ledger.postings(self.staged("trans"), self.codes)
+        return ledger.postings(self.staged("trans"), self.codes, self.calendar)
 
     @cached_property
     def keyed_postings(self) -> DataFrame:
         """The postings that have a transaction id to themselves."""
-        return ledger.postings(self.keyed("trans"), self.codes)
+        return ledger.postings(self.keyed("trans"), self.codes, self.calendar)
 
     def store_postings(self, warehouse: Warehouse) -> DataFrame:
         """Store the postings as a typed mart, and read them back."""
@@ -107,15 +129,22 @@ class Bank:
 class WarehouseBank(Bank):
     """The extract and lookups loaded into a warehouse. Feeds are expected beside its layers.
 
+    By default it has the rows and settings of the last build, so that no report counts a row that
+    the marts leave out.
+
     Reading text is most of a report's work. So once the postings are stored, reports start from
     those, for as long as neither the transactions nor their types have been loaded again.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.spark, self._read)
+    def __init__(self, warehouse: Warehouse, scope: Scope | None = None):
+        self.scope = scope or Scope.of_last_build(warehouse)
+        super().__init__(warehouse.spark, self._read, self.scope.settings)
         self.warehouse = warehouse
         self._origin_path = f"{warehouse.path(MARTS, POSTINGS)}/origin.json"
 
+    def as_delivered(self) -> Bank:
+        return WarehouseBank(self.warehouse, replace(self.scope, screened=False))
+
     @cached_property
     def postings(self) -> DataFrame:
         if files.read_json(self.spark, self._origin_path) == self._versions():
@@ -128,13 +157,14 @@ class WarehouseBank(Bank):
             files.write_json(self.spark, self._origin_path, self._versions())
         return stored
 
-    def _versions(self) -> dict[str, str | None]:
-        tables = [(RAW, "trans"), (SEEDS, LOOKUP_TABLES["type"]), (MARTS, POSTINGS)]
-        return {name: self.warehouse.version(layer, name) for layer, name in tables}
+    def _versions(self) -> dict:
+        sources = [(RAW, "trans"), (SCREENED, "trans"), (SEEDS, LOOKUP_TABLES["type"])]
+        versions = [self.warehouse.version(*table) for table in (*sources, (MARTS, POSTINGS))]
+        return self.scope.to_json() | {"versions": versions}
 
     def _read(self, name: str) -> DataFrame:
         if name.startswith("raw_"):
-            return self.warehouse.table(RAW, name.removeprefix("raw_"))
+            return self.scope.raw_table(self.warehouse, name.removeprefix("raw_"))
         if name == "code_lookup":
             return stored_codes(self.warehouse).table
         return read_table(self.spark, self.warehouse.root, name)

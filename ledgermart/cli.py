@@ -7,24 +7,30 @@ called wrongly, so that a scheduler can stop on its result.
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart import catalog
 from ledgermart.bank import Bank, WarehouseBank, stored_codes
+from ledgermart.operators.calendar import Calendar
 from ledgermart.plans import ingest
 from ledgermart.plans.daily import DailyBuild
 from ledgermart.plans.layers import Layers
 from ledgermart.plans.lineage import build_by_lineage
+from ledgermart.plans.releases import REFUSED, release_lookups
 from ledgermart.plans.runs import FAILED
 from ledgermart.quality import verification
 from ledgermart.quality.data_tests import FAIL, run_tests
-from ledgermart.quality.suites import SUITES
+from ledgermart.quality.suites import SUITES, standard_suites
+from ledgermart.quality.user_tests import read_sql_tests
 from ledgermart.session import build_session
 from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.scratch import checkpoint, release_scratch
 from ledgermart.sources.warehouse import Warehouse
+from ledgermart.staging.codes import RepeatedCodes
+from ledgermart.staging.scope import BuildSettings
 from ledgermart.streaming.job import Inbox
 from ledgermart.streaming.queries import JOBS
 
@@ -35,7 +41,7 @@ EXIT_OK, EXIT_FAILED = 0, 1
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int]
 
-_FAILING_STATUSES = (FAIL, FAILED, ingest.MISMATCH)
+_FAILING_STATUSES = (FAIL, FAILED, REFUSED, ingest.MISMATCH)
 _MAX_REPORT_ROWS = 1_000
 
 
@@ -60,8 +66,8 @@ def execute(spark: SparkSession, args: Arguments) -> int:
     """Run a parsed command in an existing session."""
     try:
         return args.command(spark, args)
-    except FileNotFoundError as missing:
-        logger.error("%s", missing)
+    except (FileNotFoundError, RepeatedCodes) as refusal:
+        logger.error("%s", refusal)
         return EXIT_FAILED
 
 
@@ -81,12 +87,24 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
         return sub
 
     load, build = add("ingest", _ingest), add("build", _build)
-    for sub in (load, build):
+    for sub in (load, build, add("release-lookups", _release_lookups)):
         sub.add_argument("--delivery", required=True, help="the folder of delivered files")
     build.add_argument("--screen", action="store_true", help="quarantine rows that would fail")
     build.add_argument("--resume", action="store_true", help="go on where the last run stopped")
     build.add_argument("--retries", type=int, default=2, help="for a step that raises an error")
     build.add_argument("--retry-delay", type=float, default=120, metavar="SECONDS")
+    build.add_argument("--tests", help="a folder of SQL files, each returning violating rows")
+    usual = BuildSettings()
+    build.add_argument("--first-day", type=date.fromisoformat, default=usual.calendar.first_day)
+    build.add_argument("--last-day", type=date.fromisoformat, default=usual.calendar.last_day)
+    build.add_argument(
+        "--exempt-districts",
+        type=int,
+        nargs="*",
+        default=usual.exempt_districts,
+        metavar="ID",
+        help="the districts that may lack their 1995 statistics",
+    )
     add("build-models", _build_models)
     add("test", _test).add_argument("layer", choices=SUITES)
     verify = add("verify", _verify)
@@ -132,32 +150,42 @@ def _ingest(spark: SparkSession, args: Arguments) -> int:
 def _build(spark: SparkSession, args: Arguments) -> int:
     """Load a delivery, then build and test layer by layer, stopping at the first failed gate."""
     warehouse, delivery = Warehouse(spark, args.warehouse), Delivery(spark, args.delivery)
-    build = DailyBuild(warehouse, delivery, args.screen, args.retries, args.retry_delay)
+    settings = BuildSettings(Calendar(args.first_day, args.last_day), tuple(args.exempt_districts))
+    tests = read_sql_tests(spark, args.tests) if args.tests else []
+    retrying = (args.retries, args.retry_delay)
+    build = DailyBuild(warehouse, delivery, args.screen, *retrying, settings, tests)
     return _judge(build.run(args.resume))
 
 
+def _release_lookups(spark: SparkSession, args: Arguments) -> int:
+    """Replace the code lists and bring the marts' labels and signs up to date, or refuse to."""
+    warehouse, delivery = Warehouse(spark, args.warehouse), Delivery(spark, args.delivery)
+    return _judge(release_lookups(warehouse, delivery, WarehouseBank(warehouse)))
+
+
 def _build_models(spark: SparkSession, args: Arguments) -> int:
     """Build and test each model from the loaded raw layer, skipping what depends on a failure."""
     warehouse = Warehouse(spark, args.warehouse)
-    return _judge(build_by_lineage(warehouse, Layers.as_built(warehouse), stored_codes(warehouse)))
+    layers, codes = Layers.as_built(warehouse), stored_codes(warehouse)
+    return _judge(build_by_lineage(warehouse, layers, codes, layers.scope.settings))
 
 
 def _test(spark: SparkSession, args: Arguments) -> int:
     """Run all data tests of one layer."""
     layers = Layers.as_built(Warehouse(spark, args.warehouse), strict=False)
-    return _judge(run_tests(SUITES[args.layer], layers))
+    return _judge(run_tests(standard_suites(layers.scope.settings)[args.layer], layers))
 
 
 def _verify(spark: SparkSession, args: Arguments) -> int:
     """Confirm the row counts and grain of one layer, changing nothing."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.layer == "raw":
-        delivered = Layers(warehouse, screened=False)
-        return _judge(verification.verify_raw(delivered, ingest.expected_rows(warehouse)))
+        return _judge(verification.verify_raw(Layers(warehouse), ingest.expected_rows(warehouse)))
     layers = Layers.as_built(warehouse, strict=False)
     if args.layer == "staging":
         return _judge(verification.verify_staging(layers))
-    return _judge(verification.verify_warehouse(layers, args.profiles))
+    calendar = layers.scope.settings.calendar
+    return _judge(verification.verify_warehouse(layers, args.profiles, calendar))
 
 
 def _run(spark: SparkSession, args: Arguments) -> int:

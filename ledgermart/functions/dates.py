@@ -1,7 +1,5 @@
 """Reading dates, and calendar arithmetic."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

@@ -1,45 +1,51 @@
-"""Account messages applied to the stored dimension, and to facts that came before their account."""
+"""Account messages applied to the stored dimension, and to the keys of the stored facts.
+
+The stored dimension is the one source of a fact's account and branch keys. Its
+``branch_district_id`` is the branch under which the account's facts are booked, so merging
+transactions before or after any of these jobs gives the same keys.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.marts import dimensions, facts
-from ledgermart.marts.star import FACT
+from ledgermart.marts.facts import ACCOUNT_KEYS
+from ledgermart.marts.star import ANNOUNCED, BOOKKEEPING, FACT, amendable_mart, stored_mart
 from ledgermart.operators.duplicates import latest_per_key
-from ledgermart.operators.joins import lookup_join
-from ledgermart.operators.upsert import (
-    BUCKET,
-    append_missing,
-    hash_bucket,
-    store_partitioned,
-    upsert,
-)
+from ledgermart.operators.joins import lookup_join, within_key_ranges
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import MARTS, Warehouse
 from ledgermart.staging.codes import CodeBook
-from ledgermart.staging.models import MESSAGE_VERSION, with_empty_envelope
+from ledgermart.staging.models import MESSAGE_VERSION
 
 DIMENSION = "dim_account"
 
+_ID, _BRANCH = "account_id", "branch_district_id"
 _ATTRIBUTES = ("account_open_date", "statement_frequency_code")
-# 1 for the fact rows whose account was unlisted when they were stored, else 0.
-_CAME_EARLY = "came_before_account"
-
 
-def has_accounts(warehouse: Warehouse) -> bool:
-    """True if the account dimension is stored as ``store_accounts`` does it."""
-    return warehouse.is_partitioned_by(MARTS, DIMENSION, BUCKET)
 
+def stored_accounts(warehouse: Warehouse) -> DataFrame:
+    """The stored account dimension without its bookkeeping columns."""
+    return stored_mart(warehouse, DIMENSION)
 
-def store_accounts(warehouse: Warehouse, accounts: DataFrame, codes: CodeBook) -> None:
-    """Store the account dimension in buckets, with room for the message behind each row."""
-    rows = _dimension_rows(warehouse, with_empty_envelope(accounts), codes)
-    store_partitioned(warehouse, MARTS, DIMENSION, rows, BUCKET)
 
+def settle_accounts(warehouse: Warehouse, codes: CodeBook) -> None:
+    """Leave one row per id in a dimension that was built without gates, as all updates need.
 
-def stored_accounts(warehouse: Warehouse) -> DataFrame:
-    """The stored account dimension without its bookkeeping columns."""
-    return warehouse.table(MARTS, DIMENSION).drop(*MESSAGE_VERSION, BUCKET)
+    Rows without an id go, since no fact refers to them. An account that is listed several times
+    keeps the attributes on which its listings agree, and gets null for the others.
+    """
+    stored = amendable_mart(warehouse, DIMENSION)
+    if warehouse.is_amended(MARTS, DIMENSION):
+        return
+    if stored.groupBy(_ID).count().where(f"count > 1 OR {_ID} IS NULL").isEmpty():
+        return
+    agreed = [
+        F.when(F.min(F.struct(name)) == F.max(F.struct(name)), F.min(name)).alias(name)
+        for name in (*_ATTRIBUTES, *BOOKKEEPING[DIMENSION])
+    ]
+    accounts = stored.dropna(subset=_ID).groupBy(_ID).agg(*agreed)
+    warehouse.write(MARTS, DIMENSION, _dimension_rows(accounts, codes))
 
 
 def merge_accounts(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -> DataFrame:
@@ -48,69 +54,81 @@ def merge_accounts(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -
     A row remembers its message, so merging again or in another order gives the same dimension.
     Returns the merged dimension, with what this merge did to each row in ``merge_action``.
     """
-    version, attributes = F.struct(*MESSAGE_VERSION), F.struct(*_ATTRIBUTES)
-    stored = warehouse.table(MARTS, DIMENSION).select(
-        "account_id", version.alias("stored_version"), attributes.alias("stored_attributes")
-    )
-    is_new = F.col("stored_version").isNull()
-    action = F.when(is_new, "inserted").when(attributes != F.col("stored_attributes"), "updated")
-    latest = _dimension_rows(warehouse, _latest(messages), codes)
-    changes = checkpoint(
-        latest.join(stored, "account_id", "left")
-        .where(is_new | (version > F.col("stored_version")))
-        .select(*latest.columns, action.alias("merge_action"))
-    )
-    upsert(warehouse, MARTS, DIMENSION, changes.drop("merge_action"), ["account_id"], BUCKET)
+    latest = _with_stored(warehouse, messages)
+    booked = F.when(F.isnull("stored"), F.col(_BRANCH)).otherwise(F.col("stored")[_BRANCH])
+    changes = latest.where("is_newer").withColumn(_BRANCH, booked)
+    _amend(warehouse, changes, codes)
 
+    differs = " OR ".join(f"{name} IS DISTINCT FROM stored.{name}" for name in _ATTRIBUTES)
+    action = F.when(F.isnull("stored"), "inserted").when(F.expr(differs), "updated")
     merged = stored_accounts(warehouse)
-    reported = merged.join(changes.select("account_id", "merge_action"), "account_id", "left")
+    reported = merged.join(changes.select(_ID, action.alias("merge_action")), _ID, "left")
     return reported.select(*merged.columns, "merge_action").fillna({"merge_action": "unchanged"})
 
 
-def has_repairable_fact(warehouse: Warehouse) -> bool:
-    """True if the fact is stored as ``store_repairable_fact`` does it."""
-    return warehouse.is_partitioned_by(MARTS, FACT, _CAME_EARLY)
+def repair_late_accounts(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -> DataFrame:
+    """Add newly announced accounts to the dimension, and fill in the keys that their facts lack.
 
+    Returns the facts of all accounts that only the feed has announced, now or earlier.
+    """
+    latest = _with_stored(warehouse, messages)
+    _amend(warehouse, latest.where(F.isnull("stored")), codes)
+    _rekey_facts(warehouse, latest.where(ANNOUNCED), suspects="account_key IS NULL")
 
-def store_repairable_fact(
-    warehouse: Warehouse, trans: DataFrame, account_keys: DataFrame, codes: CodeBook
-) -> None:
-    """Store the fact with account ids, and the rows of unlisted accounts in a partition apart."""
-    fact = facts.fact_transaction(trans, account_keys, codes, keep=["account_id"])
-    came_early = F.col("account_id").isNotNull() & F.col("account_key").isNull()
-    warehouse.write(MARTS, FACT, fact.withColumn(_CAME_EARLY, came_early.cast("int")), _CAME_EARLY)
+    late = checkpoint(warehouse.table(MARTS, DIMENSION).where(ANNOUNCED).select(_ID))
+    repaired = lookup_join(warehouse.table(MARTS, FACT), late, [_ID], "semi")
+    return repaired.dropna(subset="account_key").drop(*MESSAGE_VERSION)
 
 
-def repair_late_accounts(
-    warehouse: Warehouse, messages: DataFrame, dim_district: DataFrame, codes: CodeBook
-) -> DataFrame:
-    """Add newly announced accounts to the dimension, and fill in the keys that their facts lack.
+def refresh_accounts(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -> None:
+    """Apply messages in full: a new account gives its facts keys, a moved one takes them along.
 
-    Only the partition of early rows is read and rewritten. Returns all rows repaired so far.
+    The facts are compared with the dimension, not with what this batch changed in it. So a batch
+    that is run again after a crash completes its work.
     """
-    announced = checkpoint(_latest(messages))
-    new_rows = _dimension_rows(warehouse, announced, codes)
-    append_missing(warehouse, MARTS, DIMENSION, new_rows, ["account_id"])
+    latest = _with_stored(warehouse, messages)
+    has_moved = f"feed_id = stored.feed_id AND {_BRANCH} IS DISTINCT FROM stored.{_BRANCH}"
+    _amend(warehouse, latest.where(f"is_newer OR {has_moved}"), codes)
+    _rekey_facts(warehouse, latest)
+
+
+def stored_keys(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    """``facts.keys_of_accounts`` for the stored accounts whose id is in ``wanted``."""
+    accounts = within_key_ranges(warehouse.table(MARTS, DIMENSION), wanted, _ID)
+    listed = accounts.join(wanted.select(_ID).distinct(), _ID, "semi")
+    return facts.keys_of_accounts(listed, warehouse.table(MARTS, "dim_district"))
 
-    def early_rows() -> DataFrame:
-        return warehouse.table(MARTS, FACT).where(F.col(_CAME_EARLY) == 1)
 
-    names = ["account_key", "branch_district_key"]
-    keys = facts.keys_of_accounts(announced, dim_district)
-    waiting = early_rows()
-    offered = lookup_join(
-        waiting, keys.select("account_id", F.struct(*names).alias("offered")), ["account_id"]
-    )
-    settled = F.when(F.col("account_key").isNull(), F.col("offered")).otherwise(F.struct(*names))
-    repaired = offered.withColumns({name: settled[name] for name in names})
-    warehouse.replace_partitions(MARTS, FACT, repaired.select(waiting.columns))
-    return early_rows().dropna(subset="account_key").drop(_CAME_EARLY)
+def _with_stored(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
+    """Each account's latest message, its ``stored`` row if it has one, and if it ``is_newer``."""
+    latest = checkpoint(latest_per_key(messages, [_ID], MESSAGE_VERSION))
+    near = within_key_ranges(warehouse.table(MARTS, DIMENSION), latest, _ID)
+    matched = latest.join(near.select(_ID, F.struct("*").alias("stored")), _ID, "left")
+    stored_version = F.struct(*[F.col("stored")[name].alias(name) for name in MESSAGE_VERSION])
+    flags = {
+        "is_newer": F.struct(*MESSAGE_VERSION) > stored_version,
+        ANNOUNCED: F.coalesce(F.col("stored")[ANNOUNCED], F.lit(True)),
+    }
+    return checkpoint(matched.withColumns(flags))
 
 
-def _latest(messages: DataFrame) -> DataFrame:
-    return latest_per_key(messages, ["account_id"], MESSAGE_VERSION)
+def _amend(warehouse: Warehouse, accounts: DataFrame, codes: CodeBook) -> None:
+    warehouse.amend(MARTS, DIMENSION, _dimension_rows(accounts, codes), _ID)
 
 
-def _dimension_rows(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -> DataFrame:
-    rows = dimensions.dim_account(messages, codes, keep=MESSAGE_VERSION)
-    return rows.select("*", hash_bucket(warehouse, MARTS, DIMENSION, "account_id"))
+def _dimension_rows(accounts: DataFrame, codes: CodeBook) -> DataFrame:
+    return dimensions.dim_account(accounts, codes, keep=BOOKKEEPING[DIMENSION])
+
+
+def _rekey_facts(warehouse: Warehouse, accounts: DataFrame, suspects: str = "true") -> None:
+    """Give the facts of these accounts the keys that the dimension has for them now.
+
+    Only facts that meet the SQL condition ``suspects`` are searched for outdated keys.
+    """
+    fact, keys = amendable_mart(warehouse, FACT), F.struct(*ACCOUNT_KEYS)
+    due = stored_keys(warehouse, accounts).select(_ID, keys.alias("due"))
+    compared = lookup_join(fact.where(suspects).select(_ID, *ACCOUNT_KEYS), due, [_ID], "inner")
+    stale = checkpoint(compared.where(keys != F.col("due")).select(_ID, "due").distinct())
+    if not stale.isEmpty():
+        rows = lookup_join(fact.drop(*ACCOUNT_KEYS), stale, [_ID], "inner")
+        warehouse.amend(MARTS, FACT, rows.select("*", "due.*").drop("due"), _ID)

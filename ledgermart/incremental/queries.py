@@ -1,27 +1,38 @@
 """Incremental maintenance over a folder of the bank's tables.
 
-Each applies a feed to tables in ``warehouse_dir``, or else in scratch space. If the tables are not
-yet stored in the layout that the job needs, they are first built from the extract.
+Each applies a feed to the tables in ``warehouse_dir``, or else in scratch space. All work on the
+same stored star as the builds, and in any order. Only a table that is missing is first built from
+the extract.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.bank import Bank
 from ledgermart.incremental import accounts, transactions
-from ledgermart.marts import facts
-from ledgermart.marts.star import Models, unique_account_keys
+from ledgermart.marts.star import FACT, MART_KEYS, Models, store_missing, stored_mart
+from ledgermart.operators.joins import lookup_join
 from ledgermart.sources.feeds import arrival_batches
-from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import MARTS, Warehouse
 
 
+def _open_star(
+    bank: Bank, warehouse_dir: str | None, marts: Iterable[str] = MART_KEYS, keyed: bool = True
+) -> Warehouse:
+    warehouse = Warehouse.open(bank.spark, warehouse_dir)
+    store_missing(warehouse, Models(bank, keyed), marts)
+    accounts.settle_accounts(warehouse, bank.codes)
+    return warehouse
+
+
 def dim_account_upsert(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge account changes into the stored dimension, overwriting attributes and keeping keys."""
-    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
-    if not accounts.has_accounts(warehouse):
-        accounts.store_accounts(warehouse, bank.keyed("account"), bank.codes)
+    bank = Bank.open(spark, tables_dir)
+    warehouse = _open_star(bank, warehouse_dir, [accounts.DIMENSION])
     return accounts.merge_accounts(warehouse, bank.messages("account"), bank.codes)
 
 
@@ -29,28 +40,41 @@ def late_account_repair(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Fill in the keys of stored facts whose account is announced later; return those facts."""
-    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
-    models = Models(bank)
-    districts = models["dim_district"]
-    if not accounts.has_accounts(warehouse):
-        accounts.store_accounts(warehouse, models["stg_account"], bank.codes)
-    if not accounts.has_repairable_fact(warehouse):
-        keys = checkpoint(facts.account_keys(models["stg_account"], districts))
-        accounts.store_repairable_fact(warehouse, models["stg_trans"], keys, bank.codes)
-    return accounts.repair_late_accounts(warehouse, bank.messages("account"), districts, bank.codes)
+    bank = Bank.open(spark, tables_dir)
+    warehouse = _open_star(bank, warehouse_dir, keyed=False)
+    return accounts.repair_late_accounts(warehouse, bank.messages("account"), bank.codes)
 
 
 def fact_incremental_merge(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Upsert the transaction feed into the stored fact, batch by batch; return the merged fact."""
-    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
-    fact = transactions.MergedFact(warehouse, unique_account_keys(bank), bank.codes)
-    if not fact.is_started():
-        fact.start_from(bank.keyed("trans"))
+    bank = Bank.open(spark, tables_dir)
+    warehouse = _open_star(bank, warehouse_dir)
     for batch in arrival_batches(bank.table("trans_feed"), batches):
-        fact.merge(batch)
-    return fact.read()
+        transactions.merge_transactions(warehouse, batch, bank.codes)
+    return transactions.merged_fact(warehouse)
+
+
+def warehouse_refresh(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Apply both feeds to the stored star in turn, and return its facts with two labels."""
+    bank = Bank.open(spark, tables_dir)
+    warehouse = _open_star(bank, warehouse_dir)
+    feeds = [arrival_batches(bank.table(f"{name}_feed"), batches) for name in ("trans", "account")]
+    for trans_batch, account_batch in zip(*feeds):
+        transactions.merge_transactions(warehouse, trans_batch, bank.codes)
+        messages = transactions.identified_messages(warehouse, "account", account_batch)
+        accounts.refresh_accounts(warehouse, messages, bank.codes)
+
+    fact = described = stored_mart(warehouse, FACT)
+    labels = {accounts.DIMENSION: "statement_frequency_name", transactions.PROFILES: "direction"}
+    for name, label in labels.items():
+        # Codes that hold the separator can give two profiles one key, which must not double a fact.
+        by_key = stored_mart(warehouse, name).groupBy(MART_KEYS[name])
+        described = lookup_join(described, by_key.agg(F.min(label).alias(label)), [MART_KEYS[name]])
+    return described.select(*fact.columns, *labels.values())
 
 
 def fact_month_restatement(

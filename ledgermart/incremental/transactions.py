@@ -1,4 +1,4 @@
-"""New, late and corrected transactions applied to tables that are stored by month."""
+"""New, late and corrected transactions applied to the stored fact, or to a ledger by month."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,109 +6,69 @@ from pyspark.sql import functions as F
 from ledgermart.concurrency import run_concurrently
 from ledgermart.functions.dates import month_key
 from ledgermart.functions.measures import total_or_zero
+from ledgermart.incremental.accounts import stored_keys
 from ledgermart.marts import dimensions, facts
-from ledgermart.marts.star import FACT
+from ledgermart.marts.star import BOOKKEEPING, FACT, amendable_mart
 from ledgermart.operators.duplicates import latest_per_key
-from ledgermart.operators.joins import prefilter
+from ledgermart.operators.joins import prefilter, within_key_ranges
 from ledgermart.operators.upsert import append_missing, store_partitioned, upsert
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import MARTS, QUARANTINE, Warehouse
 from ledgermart.staging.codes import CodeBook
-from ledgermart.staging.models import (
-    FIELDS,
-    MESSAGE_VERSION,
-    stage_messages,
-    staged_columns,
-    with_empty_envelope,
-)
+from ledgermart.staging.models import FIELDS, MESSAGE_VERSION, stage_messages, staged_columns
+from ledgermart.staging.scope import Scope
 
 LEDGER = "ledger"
 PROFILES = "dim_transaction_profile"
 UNIDENTIFIED_MESSAGES = "unidentified_messages"
+UNIDENTIFIED_ACCOUNT_MESSAGES = "unidentified_account_messages"
 
-_KEY = ["transaction_id"]
-_STORED_MONTH = "stored_month"
+_ID = "transaction_id"
 
 
-def _with_month(trans: DataFrame) -> DataFrame:
-    """Add ``month_key``, which is 0 for undated rows."""
-    return trans.withColumn("month_key", F.coalesce(month_key(F.col("transaction_date")), F.lit(0)))
-
-
-def _with_stored(messages: DataFrame, table: DataFrame, value: Column) -> DataFrame:
-    """Each id's latest message, with the ``stored`` value and month of its row, if it has one."""
-    latest = checkpoint(latest_per_key(messages, _KEY, MESSAGE_VERSION))
-    rows = table.select(*_KEY, value.alias("stored"), F.col("month_key").alias(_STORED_MONTH))
-    return latest.join(prefilter(rows, latest, "transaction_id"), _KEY, "left")
-
-
-def _apply(warehouse: Warehouse, name: str, changes: DataFrame) -> list[int]:
-    """Upsert rows, taking each out of the month in which it was stored so far."""
-    outdated = changes.select(*_KEY, F.col(_STORED_MONTH).alias("month_key"))
-    return upsert(warehouse, MARTS, name, changes.drop(_STORED_MONTH), _KEY, "month_key", outdated)
+def identified_messages(warehouse: Warehouse, name: str, feed: DataFrame) -> DataFrame:
+    """Stage raw messages about the table ``name``, and quarantine those without a readable id."""
+    own_id = FIELDS[name][0]
+    table = {"trans": UNIDENTIFIED_MESSAGES, "account": UNIDENTIFIED_ACCOUNT_MESSAGES}[name]
+    unidentified = feed.where(own_id.value(feed).isNull())
+    messages, _ = run_concurrently(
+        warehouse.spark,
+        lambda: checkpoint(stage_messages(name, feed)),
+        lambda: append_missing(warehouse, QUARANTINE, table, unidentified, ["feed_id"]),
+    )
+    return messages.dropna(subset=own_id.name)
 
 
-class MergedFact:
-    """The transaction fact, stored by month with one row per id, and kept current from the feed.
+def merge_transactions(warehouse: Warehouse, feed: DataFrame, codes: CodeBook) -> int:
+    """Apply a batch of raw messages to the stored star, and return how many facts that changed.
 
     Each row remembers the message that it came from. An older message never overwrites a newer
-    one, so batches can be split anywhere, replayed and applied in any order.
+    one, so batches can be split anywhere, replayed and applied in any order. Any message is newer
+    than the extract, so the files that hold nothing else are neither read nor rewritten.
     """
+    messages = identified_messages(warehouse, "trans", feed)
 
-    def __init__(self, warehouse: Warehouse, account_keys: DataFrame, codes: CodeBook):
-        self.warehouse = warehouse
-        self.account_keys = account_keys
-        self.codes = codes
-
-    def is_started(self) -> bool:
-        """True if the fact is stored as ``start_from`` does it. A full rebuild undoes that."""
-        return self.warehouse.is_partitioned_by(MARTS, FACT, "month_key")
-
-    def start_from(self, trans: DataFrame) -> None:
-        """Store the fact and the profile dimension of staged transactions with unique ids."""
-        rows = self._fact_rows(with_empty_envelope(trans))
-        profiles = dimensions.dim_transaction_profile(trans, self.codes)
-        run_concurrently(
-            self.warehouse.spark,
-            lambda: store_partitioned(self.warehouse, MARTS, FACT, rows, "month_key"),
-            lambda: self.warehouse.write(MARTS, PROFILES, profiles),
-        )
-
-    def merge(self, feed: DataFrame) -> list[int]:
-        """Apply a batch of raw messages, and return the months that were rewritten."""
-        messages = checkpoint(stage_messages("trans", feed)).dropna(subset=_KEY)
-        # Profiles are stored first, so that no stored fact ever refers to one that is not there.
-        changes, *_ = run_concurrently(
-            self.warehouse.spark,
-            lambda: self._changes(messages),
-            lambda: self._add_profiles(messages),
-            lambda: self._quarantine(feed.where(FIELDS["trans"][0].value(feed).isNull())),
-        )
-        return _apply(self.warehouse, FACT, changes)
-
-    def read(self) -> DataFrame:
-        """The stored fact, with the message behind each row, if any, in ``last_feed_id``."""
-        fact = self.warehouse.table(MARTS, FACT)
-        columns = fact.drop("month_key", *MESSAGE_VERSION).columns
-        return fact.select(*columns, F.col("feed_id").alias("last_feed_id"))
-
-    def _changes(self, messages: DataFrame) -> DataFrame:
+    def newer_messages() -> DataFrame:
         version = F.struct(*MESSAGE_VERSION)
-        latest = _with_stored(messages, self.warehouse.table(MARTS, FACT), version)
-        newer = latest.where(F.col("stored").isNull() | (version > F.col("stored")))
-        return checkpoint(self._fact_rows(newer, _STORED_MONTH))
+        from_feed = amendable_mart(warehouse, FACT).where(F.isnotnull("feed_id"))
+        latest = _with_stored(messages, from_feed, version)
+        return checkpoint(latest.where(F.isnull("stored") | (version > F.col("stored"))))
+
+    def add_profiles() -> None:
+        profiles = dimensions.dim_transaction_profile(messages, codes)
+        append_missing(warehouse, MARTS, PROFILES, profiles, [*dimensions.PROFILE_CODES.values()])
 
-    def _fact_rows(self, messages: DataFrame, *others: str) -> DataFrame:
-        keep = ["month_key", *MESSAGE_VERSION, *others]
-        return facts.fact_transaction(_with_month(messages), self.account_keys, self.codes, keep)
+    # Profiles are stored first, so that no stored fact ever refers to one that is not there.
+    newer, _ = run_concurrently(warehouse.spark, newer_messages, add_profiles)
+    keys, calendar = stored_keys(warehouse, newer), Scope.of_last_build(warehouse).settings.calendar
+    rows = facts.fact_transaction(newer, keys, codes, BOOKKEEPING[FACT], calendar)
+    return warehouse.amend(MARTS, FACT, rows, _ID)
 
-    def _add_profiles(self, messages: DataFrame) -> None:
-        profiles = dimensions.dim_transaction_profile(messages, self.codes)
-        codes = list(dimensions.PROFILE_CODES.values())
-        append_missing(self.warehouse, MARTS, PROFILES, profiles, codes)
 
-    def _quarantine(self, feed: DataFrame) -> None:
-        append_missing(self.warehouse, QUARANTINE, UNIDENTIFIED_MESSAGES, feed, ["feed_id"])
+def merged_fact(warehouse: Warehouse) -> DataFrame:
+    """The stored fact, with the message behind each row, if any, in ``last_feed_id``."""
+    fact = amendable_mart(warehouse, FACT)
+    return fact.withColumn("last_feed_id", F.col("feed_id")).drop(*BOOKKEEPING[FACT])
 
 
 def store_ledger(warehouse: Warehouse, trans: DataFrame) -> None:
@@ -132,14 +92,17 @@ def restate_ledger(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -
     stored, columns = warehouse.table(MARTS, LEDGER), staged_columns("trans")
 
     def find_changes() -> DataFrame:
-        row = F.struct(*columns)
-        differing = _with_stored(messages, stored, row).where(~row.eqNullSafe(F.col("stored")))
-        return checkpoint(_with_month(differing.select(*columns, _STORED_MONTH)))
+        row = F.struct(*columns, "month_key")
+        compared = _with_month(_with_stored(messages, stored, row))
+        differing = compared.where(~row.eqNullSafe(F.col("stored")))
+        return checkpoint(differing.select(*columns, "month_key", "stored"))
 
     before, changes = run_concurrently(
         warehouse.spark, lambda: checkpoint(figures(stored, "before")), find_changes
     )
-    restated = _apply(warehouse, LEDGER, changes)
+    # A corrected date takes a row out of the month in which it was stored so far.
+    rows, outdated = changes.drop("stored"), changes.select(_ID, "stored.month_key")
+    restated = upsert(warehouse, MARTS, LEDGER, rows, [_ID], "month_key", outdated)
     after = figures(warehouse.table(MARTS, LEDGER), "after")
     return before.join(after, "month_key", "full").fillna(0).select(
         "month_key",
@@ -149,3 +112,15 @@ def restate_ledger(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -
         "net_flow_after",
         F.col("month_key").isin(restated).alias("restated"),
     )
+
+
+def _with_month(trans: DataFrame) -> DataFrame:
+    """Add ``month_key``, which is 0 for undated rows."""
+    return trans.withColumn("month_key", F.coalesce(month_key(F.col("transaction_date")), F.lit(0)))
+
+
+def _with_stored(messages: DataFrame, table: DataFrame, value: Column) -> DataFrame:
+    """Each id's latest message, with the ``stored`` value of its row, if it has one."""
+    latest = checkpoint(latest_per_key(messages, [_ID], MESSAGE_VERSION))
+    rows = within_key_ranges(table, latest, _ID).select(_ID, value.alias("stored"))
+    return latest.join(prefilter(rows, latest, _ID), _ID, "left")

@@ -9,9 +9,7 @@ from ledgermart.learning import anomalies, cash_forecast, loan_risk, payment_pur
 from ledgermart.sources.scratch import checkpoint, materialize
 from ledgermart.sources.warehouse import MODELS, Warehouse
 from ledgermart.staging.codes import OUTGOING_TRANSFER, PAYMENT_PURPOSES
-from ledgermart.staging.ledger import CALENDAR, COUNTERPARTY
-
-HELD_OUT_YEAR = CALENDAR.last_day.year
+from ledgermart.staging.ledger import COUNTERPARTY
 
 
 def loan_default_model(
@@ -20,7 +18,7 @@ def loan_default_model(
     """Learn from earlier loans which get into trouble, store the model and score the newest."""
     bank = Bank.open(spark, tables_dir)
     examples = checkpoint(loan_risk.loan_features(bank.keyed("loan"), bank.postings))
-    is_earlier = F.year("loan_date") < HELD_OUT_YEAR
+    is_earlier = F.year("loan_date") < bank.calendar.last_day.year
     models_folder = Warehouse.open(spark, warehouse_dir).path(MODELS, "loan_risk")
     model_path = loan_risk.train(examples.where(is_earlier), models_folder)
     return loan_risk.score(examples.where(~is_earlier), model_path)
@@ -30,7 +28,8 @@ def payment_purpose_model(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Learn the purposes of earlier transfers; predict the newest ones and those without any."""
-    postings = Bank.open(spark, tables_dir).keyed_postings
+    bank = Bank.open(spark, tables_dir)
+    postings, held_out = bank.keyed_postings, bank.calendar.last_day.year
     purpose = F.col("k_symbol_code")
     transfers = materialize(
         postings.where(F.col("operation_code") == OUTGOING_TRANSFER)
@@ -38,7 +37,7 @@ def payment_purpose_model(
         .select("transaction_id", "transaction_date", "k_symbol_code", "amount", *COUNTERPARTY),
         "transfers",
     )
-    is_example = (purpose != MISSING_CODE) & (F.year("transaction_date") < HELD_OUT_YEAR)
+    is_example = (purpose != MISSING_CODE) & (F.year("transaction_date") < held_out)
     trained = payment_purpose.train(transfers.where(is_example))
     model = Warehouse.open(spark, warehouse_dir).store(MODELS, "payment_purpose", trained)
     predicted = payment_purpose.predict(transfers.where(~is_example), model)
@@ -53,7 +52,8 @@ def account_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cash_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each district's monthly cash withdrawals, forecast a year ahead, beside what happened."""
     bank = Bank.open(spark, tables_dir)
-    return cash_forecast.cash_demand_forecast(bank.postings, bank.keyed("account"), HELD_OUT_YEAR)
+    year = bank.calendar.last_day.year
+    return cash_forecast.cash_demand_forecast(bank.postings, bank.keyed("account"), year)
 
 
 def transaction_anomaly_scores(

@@ -13,22 +13,22 @@ from ledgermart.sources.warehouse import MARTS, Warehouse, publish_view
 
 def dim_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The account dimension, with a stable key and a statement frequency label."""
-    return Models(Bank.open(spark, tables_dir))["dim_account"]
+    return Models.open(spark, tables_dir)["dim_account"]
 
 
 def dim_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The district dimension, with a stable key and a crime rate."""
-    return Models(Bank.open(spark, tables_dir))["dim_district"]
+    return Models.open(spark, tables_dir)["dim_district"]
 
 
 def dim_transaction_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The code combinations that occur, with their labels and the direction of money."""
-    return Models(Bank.open(spark, tables_dir))["dim_transaction_profile"]
+    return Models.open(spark, tables_dir)["dim_transaction_profile"]
 
 
 def fact_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transaction fact: four dimension keys, the counterparty and exact signed amounts."""
-    return Models(Bank.open(spark, tables_dir))[star.FACT]
+    return Models.open(spark, tables_dir)[star.FACT]
 
 
 def build_marts(
@@ -39,7 +39,7 @@ def build_marts(
     views = bank.staging_views()
     for name, view in views.items():
         publish_view(name, view)
-    star.store_star(warehouse, views, bank.codes)
+    star.store_star(warehouse, views, bank.codes, bank.calendar)
     return star.mart_summary(warehouse)
 
 
@@ -68,16 +68,16 @@ def dim_account_history(
 def fact_loan(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the loan fact, with each account's balance at the time of granting."""
     bank = Bank.open(spark, tables_dir)
-    fact = facts.fact_loan(bank.keyed("loan"), star.unique_account_keys(bank), bank.postings)
+    keys = star.unique_account_keys(bank)
+    fact = facts.fact_loan(bank.keyed("loan"), keys, bank.postings, bank.calendar)
     return Warehouse.open(spark, warehouse_dir).store(MARTS, "fact_loan", fact)
 
 
 def fact_card(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the card fact, with the keys of each card's client, account and branch."""
     bank = Bank.open(spark, tables_dir)
-    fact = facts.fact_card(
-        bank.keyed("card"), bank.keyed("disp"), bank.keyed("client"), star.unique_account_keys(bank)
-    )
+    cards, rights, clients = map(bank.keyed, ("card", "disp", "client"))
+    fact = facts.fact_card(cards, rights, clients, star.unique_account_keys(bank), bank.calendar)
     return Warehouse.open(spark, warehouse_dir).store(MARTS, "fact_card", fact)
 
 
@@ -91,7 +91,8 @@ def monthly_balance_snapshot(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store one row per account and month, with balances carried through quiet months."""
-    snapshot = snapshots.monthly_balance_snapshot(Bank.open(spark, tables_dir).postings)
+    bank = Bank.open(spark, tables_dir)
+    snapshot = snapshots.monthly_balance_snapshot(bank.postings, bank.calendar)
     return Warehouse.open(spark, warehouse_dir).store(MARTS, "monthly_balance_snapshot", snapshot)
 
 

@@ -54,7 +54,8 @@ class UnbuiltStar(Star):
 
     def __init__(self, bank: Bank):
         super().__init__(Models(bank))
-        self._facts = facts.unlinked_facts(self.marts["stg_trans"], bank.codes)
+        trans = self.marts["stg_trans"]
+        self._facts = facts.unlinked_facts(trans, bank.codes, calendar=bank.calendar)
         self._keys = facts.account_keys(self.marts["stg_account"], self.marts["dim_district"])
 
     def subtotals(self, *grain: Column | str) -> DataFrame:

@@ -1,40 +1,56 @@
 """The transaction star as a whole: what each mart is made from, and storing all five."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.bank import Bank
-from ledgermart.concurrency import run_concurrently
+from ledgermart.concurrency import map_concurrently, run_concurrently
 from ledgermart.functions.measures import or_zero, total
 from ledgermart.marts import dimensions, facts
+from ledgermart.operators.calendar import Calendar
 from ledgermart.operators.duplicates import id_blocks
 from ledgermart.operators.projection import union_labelled
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import MARTS, Warehouse
 from ledgermart.staging.codes import CodeBook
+from ledgermart.staging.ledger import CALENDAR
+from ledgermart.staging.models import MESSAGE_VERSION, with_empty_envelope
 
 FACT = "fact_transaction"
 DIMENSION_KEYS = dict(facts.FOREIGN_KEYS.values())
 MART_KEYS = {**DIMENSION_KEYS, FACT: "transaction_id"}
 
+# True for an account that only the feed knows.
+ANNOUNCED = "announced_by_feed"
+# What is stored beside a mart's own columns, so that the feeds can keep it current.
+BOOKKEEPING = {
+    "dim_account": ("branch_district_id", ANNOUNCED, *MESSAGE_VERSION),
+    FACT: ("account_id", *MESSAGE_VERSION),
+}
 
-def define_mart(name: str, tables: Mapping[str, DataFrame], codes: CodeBook) -> DataFrame:
-    """One mart, over the staging views and dimensions that ``tables`` holds by name."""
+
+def define_mart(
+    name: str, tables: Mapping[str, DataFrame], codes: CodeBook, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """One mart with its bookkeeping, over the staging views and dimensions in ``tables``."""
     match name:
         case "dim_date":
-            return dimensions.dim_date(codes.table.sparkSession)
+            return dimensions.dim_date(codes.table.sparkSession, calendar)
         case "dim_account":
-            return dimensions.dim_account(tables["stg_account"], codes)
+            accounts = tables["stg_account"].withColumn(ANNOUNCED, F.lit(False))
+            return dimensions.dim_account(with_empty_envelope(accounts), codes, BOOKKEEPING[name])
         case "dim_district":
             return dimensions.dim_district(tables["stg_district"])
         case "dim_transaction_profile":
             return dimensions.dim_transaction_profile(tables["stg_trans"], codes)
         case "fact_transaction":
             keys = checkpoint(facts.account_keys(tables["stg_account"], tables["dim_district"]))
-            return facts.fact_transaction(tables["stg_trans"], keys, codes)
+            trans = tables["stg_trans"]
+            fact = facts.fact_transaction(trans, keys, codes, ["account_id"], calendar)
+            return with_empty_envelope(fact).select(*fact.columns[1:], *BOOKKEEPING[name])
     raise KeyError(name)
 
 
@@ -49,6 +65,15 @@ class Models(dict[str, DataFrame]):
         self.bank = bank
         self._stage = bank.keyed if keyed else bank.staged
 
+    @classmethod
+    def open(cls, spark: SparkSession, tables_dir: str) -> "Models":
+        """The models of ``Bank.open``; but the marts that a warehouse has are read as stored."""
+        models, warehouse = cls(Bank.open(spark, tables_dir)), Warehouse(spark, tables_dir)
+        for name in MART_KEYS:
+            if warehouse.exists(MARTS, name):
+                models[name] = stored_mart(warehouse, name)
+        return models
+
     def __missing__(self, name: str) -> DataFrame:
         layer, _, source = name.partition("_")
         if layer == "raw":
@@ -56,7 +81,8 @@ class Models(dict[str, DataFrame]):
         elif layer == "stg":
             self[name] = self._stage(source)
         else:
-            self[name] = define_mart(name, self, self.bank.codes)
+            mart = define_mart(name, self, self.bank.codes, self.bank.calendar)
+            self[name] = mart.drop(*BOOKKEEPING.get(name, ()))
         return self[name]
 
 
@@ -66,23 +92,57 @@ def unique_account_keys(bank: Bank) -> DataFrame:
     return facts.keys_of_accounts(bank.keyed("account"), districts)
 
 
-def store_star(warehouse: Warehouse, views: Mapping[str, DataFrame], codes: CodeBook) -> None:
+def store_star(
+    warehouse: Warehouse,
+    views: Mapping[str, DataFrame],
+    codes: CodeBook,
+    calendar: Calendar = CALENDAR,
+) -> None:
     """Replace the four dimensions, then the fact, which takes its branches from the stored ones."""
 
     def store_dimension(name: str) -> DataFrame:
-        return warehouse.store(MARTS, name, define_mart(name, views, codes))
+        return warehouse.store(MARTS, name, define_mart(name, views, codes, calendar))
 
     def define_fact() -> DataFrame:
-        return define_mart(FACT, {**views, "dim_district": store_dimension("dim_district")}, codes)
+        parents = {**views, "dim_district": store_dimension("dim_district")}
+        return define_mart(FACT, parents, codes, calendar)
 
     others = [partial(store_dimension, name) for name in DIMENSION_KEYS if name != "dim_district"]
     fact, *_ = run_concurrently(warehouse.spark, define_fact, *others)
     warehouse.write(MARTS, FACT, fact)
 
 
+def store_missing(warehouse: Warehouse, models: Models, names: Iterable[str] = MART_KEYS) -> None:
+    """Store those of the named marts that the warehouse lacks, and leave the others as they are."""
+
+    def store(name: str, tables: Mapping[str, DataFrame] = models) -> None:
+        mart = define_mart(name, tables, models.bank.codes, models.bank.calendar)
+        warehouse.write(MARTS, name, mart)
+
+    missing = [name for name in names if not warehouse.exists(MARTS, name)]
+    map_concurrently(warehouse.spark, store, [name for name in missing if name != FACT])
+    if FACT in missing:
+        accounts, districts = amendable_mart(warehouse, "dim_account"), "dim_district"
+        parents = {"stg_account": accounts, districts: stored_mart(warehouse, districts)}
+        store(FACT, parents | {"stg_trans": models["stg_trans"]})
+
+
+def stored_mart(warehouse: Warehouse, name: str) -> DataFrame:
+    """A stored mart without its bookkeeping."""
+    return warehouse.table(MARTS, name).drop(*BOOKKEEPING.get(name, ()))
+
+
+def amendable_mart(warehouse: Warehouse, name: str) -> DataFrame:
+    """A stored mart with its bookkeeping. One that lacks it is refused, never silently rebuilt."""
+    mart = warehouse.table(MARTS, name)
+    if lacking := [column for column in BOOKKEEPING[name] if column not in mart.columns]:
+        raise ValueError(f"{MARTS}.{name} lacks {', '.join(lacking)}. Build it again to update it.")
+    return mart
+
+
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The five stored marts by name."""
-    return {name: warehouse.table(MARTS, name) for name in MART_KEYS}
+    return {name: stored_mart(warehouse, name) for name in MART_KEYS}
 
 
 def mart_summary(warehouse: Warehouse) -> DataFrame:

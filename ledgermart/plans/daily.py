@@ -3,7 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -14,15 +14,29 @@ from ledgermart.plans import ingest
 from ledgermart.plans.layers import Layers
 from ledgermart.plans.runs import FAILED, SKIPPED, SUCCESS, RunLog, StepResult, step_table
 from ledgermart.quality import screening, suites
-from ledgermart.quality.data_tests import DataTest, run_tests
-from ledgermart.quality.violations import strict_cast_failures
+from ledgermart.quality.data_tests import FAIL, PASS, DataTest, count_failures
+from ledgermart.quality.trial import StagingTrial, try_staging
+from ledgermart.quality.user_tests import UserTest, count_violations
 from ledgermart.sources.delivery import Delivery
-from ledgermart.sources.tables import RAW_COLUMNS
-from ledgermart.sources.warehouse import Warehouse
-from ledgermart.staging.codes import CodeBook
+from ledgermart.sources.lookups import LOOKUP_TABLES
+from ledgermart.sources.tables import RAW_COLUMNS, small_table
+from ledgermart.sources.warehouse import MARTS, RAW, SCREENED, SEEDS, Warehouse
+from ledgermart.staging.codes import CodeBook, RepeatedCodes
+from ledgermart.staging.models import MODELLED
+from ledgermart.staging.scope import BuildSettings, Scope
 
 logger = logging.getLogger(__name__)
 
+# The step that gates each layer.
+GATES = {"raw": "test_raw_data", "staging": "test_staging", "warehouse": "test_warehouse"}
+
+# The tables that each step writes. It counts as finished only while they are as it left them.
+_OUTPUTS = {
+    "load_raw_data": [*((RAW, n) for n in RAW_COLUMNS), *((SCREENED, n) for n in MODELLED)],
+    "load_reference_seeds": [(SEEDS, name) for name in LOOKUP_TABLES.values()],
+    "build_warehouse": [(MARTS, name) for name in star.MART_KEYS],
+}
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -35,8 +49,8 @@ class Outcome:
 class DailyBuild:
     """One run of the job. A step with failures stops it, and leaves later layers as they were.
 
-    With ``screen``, rows that would fail a gate are quarantined as part of loading. A step that
-    raises is tried ``retries`` more times; a failed gate is not, since the data will not change.
+    With ``screen``, rows that would fail a standard test are quarantined as part of loading. A step
+    that raises is tried ``retries`` more times; a failed gate is not, as the data will not change.
     """
 
     def __init__(
@@ -46,32 +60,44 @@ class DailyBuild:
         screen: bool = False,
         retries: int = 2,
         retry_delay_seconds: float = 0,
+        settings: BuildSettings = BuildSettings(),
+        user_tests: Sequence[UserTest] = (),
     ):
+        if len({test.name for test in user_tests}) < len(user_tests):
+            raise ValueError("Every user test needs a name of its own.")
         self.warehouse = warehouse
         self.delivery = delivery
         self.retries = retries
         self.retry_delay_seconds = retry_delay_seconds
-        self.layers = Layers(warehouse, screened=screen)
+        self.scope = Scope(screen, settings)
+        self.user_tests = user_tests
+        self.layers = Layers(warehouse, self.scope)
         self.steps: dict[str, Callable[[], Outcome]] = {
             "load_raw_data": self._load_raw_data,
-            "test_raw_data": lambda: self._test(suites.RAW_TESTS),
+            GATES["raw"]: lambda: self._gate("raw"),
             "load_reference_seeds": self._load_lookups,
             "build_staging": self._build_staging,
-            "test_staging": lambda: self._test(suites.STAGING_TESTS),
+            GATES["staging"]: lambda: self._gate("staging"),
             "build_warehouse": self._build_marts,
-            "test_warehouse": lambda: self._test(suites.MART_TESTS),
+            GATES["warehouse"]: lambda: self._gate("warehouse"),
         }
+        self._suites = suites.standard_suites(settings)
+        self._trial: StagingTrial | None = None
+        self._violations: dict[str, int] = {}
 
     def run(self, resume: bool = False) -> DataFrame:
-        """Run the steps and report on each. With ``resume``, go on where the last run stopped.
+        """Run the steps and report on each.
 
-        An error that outlasts the retries is put on record like a failed gate, and then raised.
+        With ``resume``, go on where the last run was cut off, if it had the same files, settings
+        and tests. An error that outlasts the retries is put on record, and then raised.
         """
         self.layers.clear()
-        log = RunLog(self.warehouse, self._inputs())
+        log = RunLog(self.warehouse, self._inputs(), _OUTPUTS)
         results = log.finished_before() if resume else []
         log.save_progress(results)
-        error = None
+        passed = {result.step for result in results}
+        self._violations = {test.name: 0 for test in self.user_tests if GATES[test.layer] in passed}
+        self._trial = error = None
         for step_no, step in list(enumerate(self.steps, 1))[len(results) :]:
             if results and results[-1].status != SUCCESS:
                 results.append(StepResult(step_no, step, SKIPPED))
@@ -79,27 +105,41 @@ class DailyBuild:
             started_at = datetime.now(UTC).isoformat()
             try:
                 outcome = self._attempt(step)
+            except RepeatedCodes as refusal:
+                outcome = Outcome({f"repeated code {' '.join(code)}": 1 for code in refusal.codes})
             except Exception as raised:
                 error, outcome = raised, Outcome({type(raised).__name__: 1})
             results.append(_result(step_no, step, started_at, outcome))
             log.save_progress(results)
             logger.info("Run %d, %s: %s", log.run_no, step, results[-1].detail or SUCCESS)
-        log.close(results)
+        log.close(results, cut_off=error is not None)
         if error:
             raise error
         return step_table(self.warehouse.spark, results).drop("started_at", "detail")
 
+    def user_test_report(self) -> DataFrame:
+        """``(test_name, gate, failures, status)`` of each user test in the last ``run``."""
+        rows = []
+        for test in self.user_tests:
+            failures = self._violations.get(test.name)
+            status = SKIPPED.upper() if failures is None else FAIL if failures else PASS
+            rows.append((test.name, GATES[test.layer], failures, status))
+        schema = "test_name string, gate string, failures bigint, status string"
+        return small_table(self.warehouse.spark, rows, schema)
+
     def _inputs(self) -> dict:
         return {
-            "folder": self.delivery.folder,
-            "manifest": {name: asdict(entry) for name, entry in self.delivery.manifest().items()},
-            "screen": self.layers.screened,
+            "delivery": self.delivery.fingerprint(),
+            "scope": self.scope.to_json(),
+            "user_tests": [test.name for test in self.user_tests],
         }
 
     def _attempt(self, step: str) -> Outcome:
         for _ in range(self.retries):
             try:
                 return self.steps[step]()
+            except RepeatedCodes:
+                raise
             except Exception:
                 logger.warning("Step %s raised an error and is tried again", step, exc_info=True)
                 self.layers.clear()
@@ -112,38 +152,52 @@ class DailyBuild:
         if unlisted := [name for name in RAW_COLUMNS if name not in manifest]:
             return Outcome({f"the manifest lacks {name}": 1 for name in unlisted})
         stored = ingest.load_tables(self.warehouse, self.delivery)
-        counts = ingest.row_counts(stored)
+        counts = {name: self.warehouse.row_count(RAW, name) for name in stored}
         mismatches = {
-            f"{name} has {counts[name]} rows instead of {entry.rows}": 1
-            for name, entry in manifest.items()
-            if counts[name] != entry.rows
+            f"{name} has {counts[name]} rows instead of {rows}": 1
+            for name, rows in manifest.items()
+            if counts[name] != rows
         }
-        if self.layers.screened and not mismatches:
+        if mismatches:
+            return Outcome(mismatches)
+        if self.scope.screened:
             raw = {f"raw_{name}": table for name, table in stored.items()}
-            screening.screen(self.warehouse, raw, CodeBook.from_lists(self.delivery.read_lookup))
-        return Outcome(mismatches, sum(counts.values()))
+            codes = CodeBook.from_lists(self.delivery.read_lookup)
+            screening.screen(self.warehouse, raw, codes, self.scope.settings)
+        self.scope.record(self.warehouse)
+        return Outcome(row_count=sum(counts.values()))
 
     def _load_lookups(self) -> Outcome:
-        ingest.load_lookups(self.warehouse, self.delivery)
-        return Outcome(row_count=stored_codes(self.warehouse).table.count())
+        return Outcome(row_count=ingest.load_lookups(self.warehouse, self.delivery))
 
     def _build_staging(self) -> Outcome:
         # A view converts nothing until it is read, so its values are tried out before publishing.
-        unreadable = strict_cast_failures(self.layers).groupBy("table_name", "column_name").count()
-        failures = {f"unreadable {table}.{column}": n for table, column, n in unreadable.collect()}
-        if failures:
-            return Outcome(failures)
-        self.layers.remember()
-        return Outcome(row_count=sum(ingest.row_counts(self.layers.publish_staging()).values()))
+        self._trial = try_staging(self.layers, self._suites["staging"])
+        if self._trial.unreadable:
+            return Outcome({f"unreadable {name}": n for name, n in self._trial.unreadable.items()})
+        self.layers.publish_staging()
+        return Outcome(row_count=self._trial.row_count)
 
     def _build_marts(self) -> Outcome:
-        star.store_star(self.warehouse, self.layers.publish_staging(), stored_codes(self.warehouse))
-        counts = ingest.row_counts({name: self.layers[name] for name in star.MART_KEYS})
-        return Outcome(row_count=sum(counts.values()))
-
-    def _test(self, tests: Sequence[DataTest]) -> Outcome:
-        failed = run_tests(tests, self.layers).where("failures > 0").drop("status").collect()
-        return Outcome({f"{test} {table}.{column}": count for table, column, test, count in failed})
+        views, codes = self.layers.publish_staging(), stored_codes(self.warehouse)
+        star.store_star(self.warehouse, views, codes, self.scope.settings.calendar)
+        return Outcome(row_count=sum(self.warehouse.row_count(MARTS, n) for n in star.MART_KEYS))
+
+    def _gate(self, layer: str) -> Outcome:
+        """Run all of a layer's tests; those of staging have already run if it was tried out."""
+        if layer == "staging" and self._trial:
+            standard = self._trial.failures
+        else:
+            standard = count_failures(self._suites[layer], self.layers)
+        own = [test for test in self.user_tests if test.layer == layer]
+        violations = count_violations(self.warehouse.spark, own, self.layers)
+        self._violations |= violations
+        failures = {_describe(test): count for test, count in standard.items()}
+        return Outcome(failures | {name: count for name, count in violations.items() if count})
+
+
+def _describe(test: DataTest) -> str:
+    return f"{test.name} {test.table}.{test.column}"
 
 
 def _result(step_no: int, step: str, started_at: str, outcome: Outcome) -> StepResult:

@@ -14,6 +14,7 @@ from ledgermart.sources.delivery import DOCUMENTED_ROWS, Delivery
 from ledgermart.sources.lookups import LOOKUP_TABLES
 from ledgermart.sources.tables import small_table
 from ledgermart.sources.warehouse import RAW, SEEDS, Warehouse
+from ledgermart.staging.codes import CodeBook
 
 logger = logging.getLogger(__name__)
 
@@ -52,25 +53,30 @@ def load_tables(
     names = list(manifest) if names is None else names
 
     def load(name: str) -> DataFrame:
-        multi_line = name in manifest and manifest[name].multi_line
-        return warehouse.store(RAW, name, delivery.read_table(name, multi_line))
+        return warehouse.store(RAW, name, delivery.read_table(name))
 
     present = list(takewhile(lambda n: files.exists(delivery.spark, delivery.table_path(n)), names))
     stored = map_concurrently(warehouse.spark, load, present)
-    stated = {name: manifest[name].rows for name in present if name in manifest}
+    stated = {name: manifest[name] for name in present if name in manifest}
     files.write_json(warehouse.spark, _manifest_path(warehouse), expected_rows(warehouse) | stated)
     if len(present) < len(names):
         raise FileNotFoundError(f"Missing source file: {delivery.table_path(names[len(present)])}")
     return stored
 
 
-def load_lookups(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Replace the four lookup tables from their files."""
+def load_lookups(warehouse: Warehouse, delivery: Delivery) -> int:
+    """Replace the four lookup tables from their files, and return the number of their rows.
+
+    All four are checked first: if any repeats a code, ``RepeatedCodes`` is raised and none changes.
+    """
+    lists = {code_list: delivery.read_lookup(code_list) for code_list in LOOKUP_TABLES}
+    entries = CodeBook.from_lists(lists.get).entries
 
     def load(code_list: str) -> None:
-        warehouse.write(SEEDS, LOOKUP_TABLES[code_list], delivery.read_lookup(code_list))
+        warehouse.write(SEEDS, LOOKUP_TABLES[code_list], lists[code_list])
 
     map_concurrently(warehouse.spark, load, LOOKUP_TABLES)
+    return len(entries)
 
 
 def ingest(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -94,7 +100,7 @@ def ingest(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
             F.sum("length").alias("characters"),
         )
     )
-    stated = [(name, entry.rows) for name, entry in delivery.manifest().items()]
+    stated = delivery.manifest().items()
     expected = small_table(warehouse.spark, stated, "table_name string, expected_rows bigint")
     status = F.when(F.col("loaded_rows") == F.col("expected_rows"), OK).otherwise(MISMATCH)
     return expected.join(loaded, "table_name", "left").fillna(0).withColumn("status", status)

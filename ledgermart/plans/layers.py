@@ -2,41 +2,38 @@
 
 from pyspark.sql import DataFrame
 
-from ledgermart.quality.screening import accepted_rows
-from ledgermart.sources import files
-from ledgermart.sources.warehouse import MARTS, RAW, STAGING, Warehouse, publish_view
+from ledgermart.marts.star import stored_mart
+from ledgermart.sources.warehouse import Warehouse, publish_view
 from ledgermart.staging.models import MODELLED, stage
+from ledgermart.staging.scope import Scope
 
 
 class Layers(dict[str, DataFrame]):
     """A warehouse's raw tables, staging views and marts by name, each read on first use.
 
-    With ``screened``, the raw tables of the star stand for their accepted rows. With ``strict``, a
-    view fails on an unreadable value; without, it gives null, which tests can count.
+    The raw tables stand for their rows in ``scope``. With ``strict``, a view fails on an unreadable
+    value; without, it gives null, which tests can count.
     """
 
-    def __init__(self, warehouse: Warehouse, screened: bool, strict: bool = True):
+    def __init__(self, warehouse: Warehouse, scope: Scope = Scope(), strict: bool = True):
         super().__init__()
         self.warehouse = warehouse
-        self.screened = screened
+        self.scope = scope
         self.strict = strict
 
     @classmethod
     def as_built(cls, warehouse: Warehouse, strict: bool = True) -> "Layers":
         """The layers as the last build defined them. Screening holds only until the next load."""
-        definition = files.read_json(warehouse.spark, _definition_path(warehouse))
-        return cls(warehouse, definition == _definition(warehouse, screened=True), strict)
+        return cls(warehouse, Scope.of_last_build(warehouse), strict)
 
     def __missing__(self, name: str) -> DataFrame:
         layer, _, source = name.partition("_")
-        if layer == "raw" and self.screened and source in MODELLED:
-            self[name] = accepted_rows(self.warehouse, source)
-        elif layer == "raw":
-            self[name] = self.warehouse.table(RAW, source)
+        if layer == "raw":
+            self[name] = self.scope.raw_table(self.warehouse, source)
         elif layer == "stg":
             self[name] = stage(source, self[f"raw_{source}"], self.strict)
         else:
-            self[name] = self.warehouse.table(MARTS, name)
+            self[name] = stored_mart(self.warehouse, name)
         return self[name]
 
     def publish_staging(self) -> dict[str, DataFrame]:
@@ -45,16 +42,3 @@ class Layers(dict[str, DataFrame]):
         for name, view in views.items():
             publish_view(name, view)
         return views
-
-    def remember(self) -> None:
-        """Record what staging reads, so that ``as_built`` gives the same views later."""
-        definition = _definition(self.warehouse, self.screened)
-        files.write_json(self.warehouse.spark, _definition_path(self.warehouse), definition)
-
-
-def _definition(warehouse: Warehouse, screened: bool) -> dict:
-    return {"screened": screened, "raw": {name: warehouse.version(RAW, name) for name in MODELLED}}
-
-
-def _definition_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/{STAGING}/views.json"

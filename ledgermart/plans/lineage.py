@@ -11,12 +11,13 @@ from ledgermart.marts.star import DIMENSION_KEYS, FACT, define_mart
 from ledgermart.plans.ingest import row_counts
 from ledgermart.plans.runs import FAILED, SKIPPED, SUCCESS
 from ledgermart.quality.data_tests import run_tests
-from ledgermart.quality.suites import ALL_TESTS
+from ledgermart.quality.suites import all_tests
 from ledgermart.quality.violations import strict_cast_failures
 from ledgermart.sources.tables import small_table
 from ledgermart.sources.warehouse import MARTS, Warehouse, publish_view
 from ledgermart.staging.codes import CodeBook
 from ledgermart.staging.models import stage
+from ledgermart.staging.scope import BuildSettings
 
 # The models with their parents. Those of one level are built, and then tested, together.
 LINEAGE = (
@@ -33,7 +34,10 @@ LINEAGE = (
 
 
 def build_by_lineage(
-    warehouse: Warehouse, raw: Mapping[str, DataFrame], codes: CodeBook
+    warehouse: Warehouse,
+    raw: Mapping[str, DataFrame],
+    codes: CodeBook,
+    settings: BuildSettings = BuildSettings(),
 ) -> DataFrame:
     """Build and test every model whose parents all passed, and report on each.
 
@@ -51,7 +55,7 @@ def build_by_lineage(
             publish_view(node, stage(source, raw[f"raw_{source}"], strict=True))
             # Tests read leniently, so that they count all faults and don't stop at the first.
             return stage(source, raw[f"raw_{source}"])
-        return warehouse.store(MARTS, node, define_mart(node, tables, codes))
+        return warehouse.store(MARTS, node, define_mart(node, tables, codes, settings.calendar))
 
     for level in LINEAGE:
         ready = [node for node, parents in level.items() if passed.issuperset(parents)]
@@ -60,7 +64,7 @@ def build_by_lineage(
             continue
         built = map_concurrently(warehouse.spark, build, ready)
         tables |= built
-        failures, counts = _failures(ready, tables), row_counts(built)
+        failures, counts = _failures(ready, tables, settings), row_counts(built)
         passed |= {node for node in ready if not failures[node]}
         report += [(n, FAILED if failures[n] else SUCCESS, failures[n], counts[n]) for n in ready]
 
@@ -68,9 +72,11 @@ def build_by_lineage(
     return small_table(warehouse.spark, report, schema)
 
 
-def _failures(nodes: list[str], tables: Mapping[str, DataFrame]) -> Counter:
+def _failures(
+    nodes: list[str], tables: Mapping[str, DataFrame], settings: BuildSettings
+) -> Counter:
     """Per model: the failures of its tests and, for a view, the raw values that it cannot read."""
-    tests = [test for test in ALL_TESTS if test.table in nodes]
+    tests = [test for test in all_tests(settings) if test.table in nodes]
     found = run_tests(tests, tables).select("table_name", "failures")
     if sources := [node.removeprefix("stg_") for node in nodes if node.startswith("stg_")]:
         view = F.replace("table_name", F.lit("raw_"), F.lit("stg_"))

@@ -3,15 +3,23 @@
 The jobs start from files, so the tables are exported, unchanged, as a delivery in scratch space.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.bank import Bank, stored_codes
-from ledgermart.marts.star import FACT, Models
+from ledgermart.marts.star import FACT, Models, stored_mart
+from ledgermart.operators.calendar import Calendar
 from ledgermart.plans import ingest
 from ledgermart.plans.daily import DailyBuild
 from ledgermart.plans.lineage import build_by_lineage
 from ledgermart.plans.runs import SUCCESS
+from ledgermart.quality import business_rules
+from ledgermart.quality.user_tests import UserTest
+from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.warehouse import MARTS, RAW, Warehouse
+from ledgermart.staging.scope import BuildSettings
 
 
 def raw_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -57,7 +65,7 @@ def warehouse_build_screened(
     with bank.delivered() as delivery:
         report = DailyBuild(warehouse, delivery, screen=True).run()
     if all(step.status == SUCCESS for step in report.collect()):
-        return warehouse.table(MARTS, FACT)
+        return stored_mart(warehouse, FACT)
     return Models(bank)[FACT].limit(0)
 
 
@@ -66,4 +74,32 @@ def warehouse_build_by_lineage(
 ) -> DataFrame:
     """Build and test model by model, skipping only what lies downstream of a failure."""
     bank = Bank.open(spark, tables_dir)
-    return build_by_lineage(Warehouse.open(spark, warehouse_dir), Models(bank), bank.codes)
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    return build_by_lineage(warehouse, Models(bank), bank.codes, bank.settings)
+
+
+def user_test_gates(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show how far a screened build through 1999 gets with the four business rules as gates.
+
+    A failure in staging keeps the rules on the marts from running, so a second run leaves out the
+    rule on staging. Districts 69 and 77 are exempt.
+    """
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    settings = BuildSettings(Calendar(date(1993, 1, 1), date(1999, 12, 31)), (69, 77))
+    tests = [UserTest.of(rule) for rule in business_rules.RULES]
+    counted = {"date_rows": "dim_date", "district_rows": "dim_district", "fact_rows": FACT}
+
+    def run(run_no: int, delivery: Delivery, tests: list[UserTest]) -> DataFrame:
+        build = DailyBuild(warehouse, delivery, screen=True, settings=settings, user_tests=tests)
+        build.run()
+        report = build.user_test_report().select(F.lit(run_no).alias("run_no"), "*")
+        for column, mart in counted.items():
+            rows = warehouse.row_count(MARTS, mart) if warehouse.exists(MARTS, mart) else None
+            report = report.withColumn(column, F.lit(rows).cast("bigint"))
+        return report
+
+    with Bank.open(spark, tables_dir).delivered() as delivery:
+        first = run(1, delivery, tests)
+        return first.union(run(2, delivery, [test for test in tests if test.layer != "staging"]))

@@ -1,7 +1,8 @@
 """What builds leave on record: a journal to resume from, an audit table and alerts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,32 +44,55 @@ def step_table(spark: SparkSession, results: Sequence[StepResult]) -> DataFrame:
 class RunLog:
     """The record of one run, numbered after those that the warehouse has seen.
 
-    ``inputs`` says what the run builds from. Only a run with the same inputs can be resumed.
+    ``inputs`` says what the run builds from, and ``outputs`` which tables each step writes.
     """
 
-    def __init__(self, warehouse: Warehouse, inputs: dict):
+    def __init__(
+        self, warehouse: Warehouse, inputs: dict, outputs: Mapping[str, Sequence[tuple[str, str]]]
+    ):
         self.warehouse = warehouse
         self.inputs = inputs
+        self.outputs = outputs
+        self._left_behind: dict[str, list[str | None]] = {}
         self._folder = f"{warehouse.root}/{AUDIT}/journal"
         journals = files.list_names(warehouse.spark, self._folder)
         self.run_no = 1 + max((int(name.partition(".")[0]) for name in journals), default=0)
 
     def finished_before(self) -> list[StepResult]:
-        """The steps that the previous run finished, if it had the same inputs."""
+        """The steps that need not run again, because the previous run was cut off after them.
+
+        There are none if it had other inputs or reached its end, be that a failed gate. They stop
+        at the first step whose tables something else has changed since.
+        """
         journal = files.read_json(self.warehouse.spark, self._journal_path(self.run_no - 1))
-        if journal is None or journal["inputs"] != self.inputs:
+        if journal is None or journal["inputs"] != self.inputs or journal["ended"]:
             return []
-        return [StepResult(**step) for step in journal["steps"] if step["status"] == SUCCESS]
 
-    def save_progress(self, results: Sequence[StepResult]) -> None:
+        def still_holds(result: StepResult) -> bool:
+            left_behind = journal["versions"][result.step]
+            return result.status == SUCCESS and left_behind == self._versions(result.step)
+
+        return list(takewhile(still_holds, (StepResult(**step) for step in journal["steps"])))
+
+    def save_progress(self, results: Sequence[StepResult], ended: bool = False) -> None:
         """Write the journal. A step is in it only once everything it writes is complete."""
-        journal = {"inputs": self.inputs, "steps": [asdict(result) for result in results]}
+        for step in {result.step for result in results} - set(self._left_behind):
+            self._left_behind[step] = self._versions(step)
+        journal = {
+            "inputs": self.inputs,
+            "steps": [asdict(result) for result in results],
+            "versions": self._left_behind,
+            "ended": ended,
+        }
         files.write_json(self.warehouse.spark, self._journal_path(self.run_no), journal)
 
-    def close(self, results: Sequence[StepResult]) -> None:
-        """Append the run's steps to the audit table, and an alert if one of them failed."""
+    def close(self, results: Sequence[StepResult], cut_off: bool) -> None:
+        """Append the run's steps to the audit table, and an alert if one of them failed.
+
+        Only a run that was ``cut_off`` by an error can be resumed afterwards.
+        """
         warehouse = self.warehouse
-        fact_rows = warehouse.table(MARTS, FACT).count() if warehouse.exists(MARTS, FACT) else None
+        fact_rows = warehouse.row_count(MARTS, FACT) if warehouse.exists(MARTS, FACT) else None
         steps = step_table(warehouse.spark, results).coalesce(1)
         steps = steps.select(F.lit(self.run_no).alias("run_no"), "*")
         audited = steps.select(
@@ -80,6 +104,10 @@ class RunLog:
         if any(result.status == FAILED for result in results):
             alert = steps.where(F.col("status") == FAILED).drop("status", "row_count")
             warehouse.append(AUDIT, ALERTS, alert)
+        self.save_progress(results, ended=not cut_off)
+
+    def _versions(self, step: str) -> list[str | None]:
+        return [self.warehouse.version(*table) for table in self.outputs.get(step, ())]
 
     def _journal_path(self, run_no: int) -> str:
         return f"{self._folder}/{run_no:06d}.json"

@@ -2,7 +2,8 @@
 
 Every test comes down to counting rows per value. So each table is turned into ``(test, value)``
 pairs, and a single aggregate serves all tests. References are tested without a join, and a frequent
-value is summed up before the shuffle. Only ``unique_id`` reads its column once more, beforehand.
+value is summed up before the shuffle. Only ``unique_id`` reads its column once more: always in
+``run_tests``, and in ``count_failures`` only if the shared scan cannot rule out a repeat.
 """
 
 from collections import ChainMap, defaultdict
@@ -29,7 +30,8 @@ class DataTest:
     The table's rows are grouped by ``value``; those where it is null take no part. The rows of a
     ``parent`` (a table and its value) fall into the same groups. ``failures`` says what a group
     adds to the result, in terms of its counts ``own_rows`` and ``parent_rows``. If given,
-    ``prepare`` first adds columns that ``value`` needs to the table.
+    ``prepare`` first adds columns that ``value`` needs to the table. Each row may also set some of
+    64 ``ticks``, of which ``failures`` gets all that are set in its group.
     """
 
     table: str
@@ -39,6 +41,9 @@ class DataTest:
     failures: str
     parent: tuple[str, str] | None = None
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    ticks: str = "0L"
+    # A cheaper test that fails whenever this one does, and rarely otherwise.
+    early_warning: "DataTest | None" = None
 
 
 def no_rows_where(table: str, column: str, name: str, condition: str) -> DataTest:
@@ -58,14 +63,26 @@ def unique(table: str, column: str) -> DataTest:
 
 def unique_id(table: str, column: str) -> DataTest:
     """``unique`` for the serial numbers of a very large table, without shuffling all of them."""
-    flag = f"{column}_may_repeat"
+    flag, serial = f"{column}_may_repeat", f"{column}_as_number"
 
-    def prepare(rows: DataFrame) -> DataFrame:
+    def number(rows: DataFrame) -> Column:
         ((_, data_type),) = rows.select(column).dtypes
-        number = read_id(F.col(column)) if data_type == "string" else F.col(column)
-        return flag_possible_repeats(rows, number, flag)
-
-    return replace(unique(table, column), value=f"if(`{flag}`, `{column}`, NULL)", prepare=prepare)
+        return read_id(F.col(column)) if data_type == "string" else F.col(column)
+
+    # A block of 64 neighbouring ids can hold a repeat only if it has more rows than ticks.
+    crowded_blocks = replace(
+        unique(table, column),
+        value=f"if(`{column}` IS NULL, NULL, nvl(shiftright(`{serial}`, 6), 0))",
+        failures="if(own_rows > bit_count(ticks), 1, 0)",
+        prepare=lambda rows: rows.withColumn(serial, number(rows)),
+        ticks=f"nvl(shiftleft(1L, int(`{serial}` & 63)), 0L)",
+    )
+    return replace(
+        unique(table, column),
+        value=f"if(`{flag}`, `{column}`, NULL)",
+        prepare=lambda rows: flag_possible_repeats(rows, number(rows), flag),
+        early_warning=crowded_blocks,
+    )
 
 
 def primary_key(table: str, column: str) -> list[DataTest]:
@@ -95,15 +112,17 @@ def failing_values(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -
     """``(test_no, value, own_rows, failures)`` of each group that fails ``tests[test_no]``."""
     probes, prepared = defaultdict(list), ChainMap({}, tables)
     for number, test in enumerate(tests):
-        probes[test.table].append((number, False, test.value))
+        probes[test.table].append((number, False, test.value, test.ticks))
         if test.parent:
             parent, key = test.parent
-            probes[parent].append((number, True, key))
+            probes[parent].append((number, True, key, "0L"))
         if test.prepare:
             prepared[test.table] = test.prepare(prepared[test.table])
     pairs = union_all(_probe(prepared[name], *zip(*wanted)) for name, wanted in probes.items())
     counts = pairs.groupBy("test_no", "value").agg(
-        F.expr("count_if(NOT is_parent) AS own_rows"), F.expr("count_if(is_parent) AS parent_rows")
+        F.expr("count_if(NOT is_parent) AS own_rows"),
+        F.expr("count_if(is_parent) AS parent_rows"),
+        F.expr("bit_or(ticks) AS ticks"),
     )
     cases = " ".join(f"WHEN {number} THEN {test.failures}" for number, test in enumerate(tests))
     failures = F.expr(f"bigint(CASE test_no {cases} END) AS failures")
@@ -129,18 +148,41 @@ def run_tests(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> Dat
     )
 
 
+def count_failures(
+    tests: Sequence[DataTest], tables: Mapping[str, DataFrame]
+) -> dict[DataTest, int]:
+    """The failures of the tests that have any. Sound tables are scanned only once."""
+
+    def totals(tried: Sequence[DataTest]) -> dict[int, int]:
+        found = failing_values(tried, tables).groupBy("test_no").sum("failures")
+        return dict(found.collect())
+
+    first = totals([test.early_warning or test for test in tests])
+    failures = {tests[number]: count for number, count in first.items()}
+    if doubtful := [test for test in failures if test.early_warning]:
+        exact = totals(doubtful)
+        failures |= {test: exact.get(number, 0) for number, test in enumerate(doubtful)}
+    return {test: count for test, count in failures.items() if count}
+
+
 def status_of(passed: Column) -> Column:
     """``PASS`` where a condition holds, else ``FAIL``."""
     return F.when(passed, PASS).otherwise(FAIL)
 
 
 def _probe(
-    table: DataFrame, numbers: Sequence[int], as_parent: Sequence[bool], values: Sequence[str]
+    table: DataFrame,
+    numbers: Sequence[int],
+    as_parent: Sequence[bool],
+    values: Sequence[str],
+    ticks: Sequence[str],
 ) -> DataFrame:
     texts = ", ".join(f"string({value})" for value in values)
-    exploded = table.selectExpr(f"posexplode(array({texts})) AS (probe, value)")
-    return exploded.where("value IS NOT NULL").selectExpr(
-        f"array({', '.join(map(str, numbers))})[probe] AS test_no",
-        f"array({', '.join(map(str, as_parent))})[probe] AS is_parent",
-        "value",
+    cases = " ".join(f"WHEN {probe} THEN {bits}" for probe, bits in enumerate(ticks))
+    exploded = table.selectExpr("*", f"posexplode(array({texts})) AS (_probe, _value)")
+    return exploded.where("_value IS NOT NULL").selectExpr(
+        f"array({', '.join(map(str, numbers))})[_probe] AS test_no",
+        f"array({', '.join(map(str, as_parent))})[_probe] AS is_parent",
+        "_value AS value",
+        f"CASE _probe {cases} END AS ticks",
     )

@@ -1,4 +1,8 @@
-"""Tests, checks, profiles and reconciliations over a folder of the bank's tables."""
+"""Tests, checks, profiles and reconciliations over a folder of the bank's tables.
+
+On a warehouse, tests and reconciliations judge what the last build read and stored. The checks and
+profiles of the source look at all delivered rows, including those that screening set aside.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,72 +23,74 @@ from ledgermart.quality.data_tests import run_tests
 from ledgermart.sources.warehouse import Warehouse
 
 
-def _models(spark: SparkSession, tables_dir: str) -> Models:
-    return Models(Bank.open(spark, tables_dir))
+def _source(spark: SparkSession, tables_dir: str) -> Bank:
+    return Bank.open(spark, tables_dir).as_delivered()
 
 
 def test_raw_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six key tests that gate the raw layer."""
-    return run_tests(suites.RAW_TESTS, _models(spark, tables_dir))
+    return run_tests(suites.RAW_TESTS, Models.open(spark, tables_dir))
 
 
 def test_staging_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven tests that gate the staging layer."""
-    return run_tests(suites.STAGING_TESTS, _models(spark, tables_dir))
+    models = Models(Bank.open(spark, tables_dir))
+    return run_tests(suites.standard_suites(models.bank.settings)["staging"], models)
 
 
 def test_mart_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 28 tests that gate the star schema."""
-    return run_tests(suites.MART_TESTS, _models(spark, tables_dir))
+    return run_tests(suites.MART_TESTS, Models.open(spark, tables_dir))
 
 
 def verify_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw table's row count beside the documented one."""
-    return verification.verify_raw(_models(spark, tables_dir))
+    return verification.verify_raw(Models(_source(spark, tables_dir)))
 
 
 def verify_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether staging kept every row and applied its cleaning rules."""
-    return verification.verify_staging(_models(spark, tables_dir))
+    return verification.verify_staging(Models.open(spark, tables_dir))
 
 
 def verify_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The grain and completeness of every mart, and the total net flow."""
-    return verification.verify_warehouse(_models(spark, tables_dir))
+    models = Models.open(spark, tables_dir)
+    return verification.verify_warehouse(models, calendar=models.bank.calendar)
 
 
 def screen_delivery(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store accepted and quarantined rows, and count them by outcome."""
-    bank, warehouse = Bank.open(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
-    screening.screen(warehouse, Models(bank), bank.codes)
+    bank, warehouse = _source(spark, tables_dir), Warehouse.open(spark, warehouse_dir)
+    screening.screen(warehouse, Models(bank), bank.codes, bank.settings)
     return screening.outcome_counts(warehouse)
 
 
 def strict_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw value on which strict typing would stop the build."""
-    return violations.strict_cast_failures(_models(spark, tables_dir))
+    return violations.strict_cast_failures(Models(_source(spark, tables_dir)))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business keys that occur more than once, with copies told from conflicts."""
-    return violations.repeated_business_keys(_models(spark, tables_dir))
+    return violations.repeated_business_keys(Models(_source(spark, tables_dir)))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact rows that fail a not-null test."""
-    return violations.rows_with_nulls(_models(spark, tables_dir)[FACT], REQUIRED_FACT_COLUMNS)
+    return violations.rows_with_nulls(Models.open(spark, tables_dir)[FACT], REQUIRED_FACT_COLUMNS)
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The values outside their accepted lists, with counts."""
-    return violations.unaccepted_values(suites.ALL_TESTS, _models(spark, tables_dir))
+    return violations.unaccepted_values(suites.all_tests(), Models.open(spark, tables_dir))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows of any source table that refer to a parent that is not there."""
-    return violations.orphaned_rows(_models(spark, tables_dir))
+    return violations.orphaned_rows(Models(_source(spark, tables_dir)))
 
 
 def check_row_count_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,34 +100,35 @@ def check_row_count_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_nulls_only_for(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Districts with unknown 1995 statistics, other than the one known exception."""
-    return violations.districts_lacking_statistics(_models(spark, tables_dir)["stg_district"])
+    """Districts with unknown 1995 statistics, other than the known exceptions."""
+    bank = Bank.open(spark, tables_dir)
+    return violations.districts_lacking_statistics(bank.staged("district"), bank.settings)
 
 
 def unmapped_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The codes that the lookups lack, with the rows and accounts that use them."""
-    bank = Bank.open(spark, tables_dir)
+    bank = _source(spark, tables_dir)
     return violations.unmapped_codes(bank.staged("trans"), bank.staged("account"), bank.codes)
 
 
 def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values, sentinels and bad dates in every raw column."""
-    return profiling.source_profile(Bank.open(spark, tables_dir).raw_tables())
+    return profiling.source_profile(_source(spark, tables_dir).raw_tables())
 
 
 def code_combination_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw code combinations, and which of them merge once cleaned."""
-    return profiling.code_combinations(Bank.open(spark, tables_dir).raw("trans"))
+    return profiling.code_combinations(_source(spark, tables_dir).raw("trans"))
 
 
 def approx_source_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An estimate of the distinct values in every raw column, to spot keys and code lists."""
-    return profiling.approx_cardinality(Bank.open(spark, tables_dir).raw_tables())
+    return profiling.approx_cardinality(_source(spark, tables_dir).raw_tables())
 
 
 def source_rule_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning rules and data tests that the raw tables suggest, each with its evidence."""
-    return discovery.propose_rules(Bank.open(spark, tables_dir).raw_tables())
+    return discovery.propose_rules(_source(spark, tables_dir).raw_tables())
 
 
 def balance_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,5 +159,5 @@ def same_day_order_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_feed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message feed against the full extract, transaction by transaction."""
-    bank = Bank.open(spark, tables_dir)
+    bank = _source(spark, tables_dir)
     return reconciliation.feed_differences(bank.staged("trans"), bank.messages("trans"))

@@ -16,21 +16,23 @@ from ledgermart.functions.measures import CREDIT, DEBIT
 from ledgermart.operators.duplicates import CONFLICT, COPY, label_repeats
 from ledgermart.operators.joins import dimension_key_lookup
 from ledgermart.operators.projection import typed, union_labelled
-from ledgermart.quality.suites import UNEXPECTED_GAP
 from ledgermart.sources.warehouse import SCREENED, Warehouse
 from ledgermart.staging.codes import FREQUENCY_NAMES, TRANSACTION_TYPES, CodeBook
-from ledgermart.staging.ledger import CALENDAR
 from ledgermart.staging.models import FIELDS, MODELLED, stage
+from ledgermart.staging.scope import ACCEPTED, QUARANTINED, BuildSettings, accepted_rows
 
-ACCEPTED = "accepted"
-QUARANTINED = "quarantine"
 ORPHAN = "orphan"
 
 # A row gets the first reason that applies to it.
 REASONS = (COPY, "unreadable", "missing", CONFLICT, "unknown_code", "out_of_calendar", ORPHAN)
 
 
-def screen(warehouse: Warehouse, raw: Mapping[str, DataFrame], codes: CodeBook) -> None:
+def screen(
+    warehouse: Warehouse,
+    raw: Mapping[str, DataFrame],
+    codes: CodeBook,
+    settings: BuildSettings = BuildSettings(),
+) -> None:
     """Screen ``raw_district``, ``raw_account`` and ``raw_trans``, in that order.
 
     A row whose parent was set aside is an orphan, and is set aside too.
@@ -40,19 +42,13 @@ def screen(warehouse: Warehouse, raw: Mapping[str, DataFrame], codes: CodeBook)
         accounts, _ = run_concurrently(
             warehouse.spark,
             lambda: _inspect("account", raw),
-            lambda: _screen_districts(warehouse, _inspect("district", raw)),
+            lambda: _screen_districts(warehouse, _inspect("district", raw), settings),
         )
         _screen_accounts(warehouse, accounts, codes)
 
     # Looking for repeats needs no parent, so it goes on while the parents are screened.
     trans, _ = run_concurrently(warehouse.spark, lambda: _inspect("trans", raw), screen_parents)
-    _screen_transactions(warehouse, trans, codes)
-
-
-def accepted_rows(warehouse: Warehouse, name: str) -> DataFrame:
-    """The accepted rows of a screened table, with its raw columns."""
-    screened = warehouse.table(SCREENED, name)
-    return screened.where(F.col("verdict") == ACCEPTED).drop("outcome", "verdict")
+    _screen_transactions(warehouse, trans, codes, settings)
 
 
 def quarantined_rows(warehouse: Warehouse, name: str) -> DataFrame:
@@ -75,8 +71,8 @@ def _inspect(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return typed(packed, FIELDS[name], keep=["raw", "repeat"])
 
 
-def _screen_districts(warehouse: Warehouse, districts: DataFrame) -> None:
-    missing = _any_null("district_id") | F.expr(UNEXPECTED_GAP)
+def _screen_districts(warehouse: Warehouse, districts: DataFrame, settings: BuildSettings) -> None:
+    missing = _any_null("district_id") | F.expr(settings.unexpected_gap)
     _store(warehouse, "district", _judge("district", districts, missing=missing))
 
 
@@ -90,14 +86,16 @@ def _screen_accounts(warehouse: Warehouse, accounts: DataFrame, codes: CodeBook)
     _store(warehouse, "account", _judge_link(warehouse, judged, "branch_district_id", "district"))
 
 
-def _screen_transactions(warehouse: Warehouse, trans: DataFrame, codes: CodeBook) -> None:
+def _screen_transactions(
+    warehouse: Warehouse, trans: DataFrame, codes: CodeBook, settings: BuildSettings
+) -> None:
     known_type = F.col("transaction_type_code").isin(*TRANSACTION_TYPES)
     judged = _judge(
         "trans",
         codes.with_direction(trans, default=""),
         missing=_any_null("transaction_id", "transaction_date", "amount"),
         unknown_code=~(known_type & F.col("direction").isin(CREDIT, DEBIT)),
-        out_of_calendar=~CALENDAR.covers(F.col("transaction_date")),
+        out_of_calendar=~settings.calendar.covers(F.col("transaction_date")),
     )
     _store(warehouse, "trans", _judge_link(warehouse, judged, "account_id", "account"))
 

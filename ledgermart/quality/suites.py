@@ -5,6 +5,7 @@ from ledgermart.marts.facts import FOREIGN_KEYS, REQUIRED_FACT_COLUMNS
 from ledgermart.marts.star import FACT
 from ledgermart.quality.data_tests import (
     WHOLE_ROW,
+    DataTest,
     accepted_values,
     no_rows_where,
     not_null,
@@ -14,11 +15,7 @@ from ledgermart.quality.data_tests import (
     unique_id,
 )
 from ledgermart.staging.codes import FREQUENCY_NAMES, TRANSACTION_TYPES
-
-# The one district whose 1995 statistics the source is known to lack.
-EXEMPT_DISTRICT = 69
-LACKS_1995_STATISTICS = "(unemployment_rate_1995 IS NULL OR crimes_1995 IS NULL)"
-UNEXPECTED_GAP = f"{LACKS_1995_STATISTICS} AND district_id <> {EXEMPT_DISTRICT}"
+from ledgermart.staging.scope import BuildSettings
 
 RAW_TESTS = (
     unique_id("raw_trans", "trans_id"),
@@ -27,18 +24,6 @@ RAW_TESTS = (
     *primary_key("raw_district", "a1"),
 )
 
-STAGING_TESTS = (
-    *primary_key("stg_account", "account_id"),
-    not_null("stg_account", "account_open_date"),
-    *primary_key("stg_district", "district_id"),
-    no_rows_where("stg_district", WHOLE_ROW, "nulls_only_for", UNEXPECTED_GAP),
-    unique_id("stg_trans", "transaction_id"),
-    not_null("stg_trans", "transaction_id"),
-    not_null("stg_trans", "transaction_date"),
-    not_null("stg_trans", "amount"),
-    accepted_values("stg_trans", "transaction_type_code", TRANSACTION_TYPES),
-)
-
 MART_TESTS = (
     *primary_key("dim_date", "date_key"),
     *primary_key("dim_date", "full_date"),
@@ -55,5 +40,26 @@ MART_TESTS = (
     row_count_match(FACT, "raw_trans"),
 )
 
-SUITES = {"raw": RAW_TESTS, "staging": STAGING_TESTS, "warehouse": MART_TESTS}
-ALL_TESTS = (*RAW_TESTS, *STAGING_TESTS, *MART_TESTS)
+
+def standard_suites(settings: BuildSettings) -> dict[str, tuple[DataTest, ...]]:
+    """The tests of each layer."""
+    staging = (
+        *primary_key("stg_account", "account_id"),
+        not_null("stg_account", "account_open_date"),
+        *primary_key("stg_district", "district_id"),
+        no_rows_where("stg_district", WHOLE_ROW, "nulls_only_for", settings.unexpected_gap),
+        unique_id("stg_trans", "transaction_id"),
+        not_null("stg_trans", "transaction_id"),
+        not_null("stg_trans", "transaction_date"),
+        not_null("stg_trans", "amount"),
+        accepted_values("stg_trans", "transaction_type_code", TRANSACTION_TYPES),
+    )
+    return {"raw": RAW_TESTS, "staging": staging, "warehouse": MART_TESTS}
+
+
+def all_tests(settings: BuildSettings = BuildSettings()) -> list[DataTest]:
+    """The tests of all layers."""
+    return [test for suite in standard_suites(settings).values() for test in suite]
+
+
+SUITES = standard_suites(BuildSettings())

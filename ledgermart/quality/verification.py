@@ -12,11 +12,12 @@ from ledgermart.functions.text import SPACE_SEPARATORS, sql_literal
 from ledgermart.marts.dimensions import PROFILE_CODES
 from ledgermart.marts.facts import FOREIGN_KEYS
 from ledgermart.marts.star import FACT
+from ledgermart.operators.calendar import Calendar
 from ledgermart.operators.projection import union_all
 from ledgermart.quality.data_tests import status_of
-from ledgermart.quality.suites import LACKS_1995_STATISTICS
 from ledgermart.sources.delivery import DOCUMENTED_ROWS
 from ledgermart.staging.ledger import CALENDAR
+from ledgermart.staging.scope import LACKS_1995_STATISTICS
 
 INFO = "INFO"
 
@@ -111,14 +112,16 @@ def verify_staging(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def verify_warehouse(
-    tables: Mapping[str, DataFrame], expected_profiles: int = DOCUMENTED_PROFILES
+    tables: Mapping[str, DataFrame],
+    expected_profiles: int = DOCUMENTED_PROFILES,
+    calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Every mart has its grain and no fact lacks a key. Also reports the total net flow."""
     profiles = "dim_transaction_profile"
     missing_key = " OR ".join(f"{key} IS NULL" for key in FOREIGN_KEYS)
     unknown_direction = f"direction NOT IN ('{CREDIT}', '{DEBIT}')"
     checks = [
-        Check("date_rows", Metric("dim_date"), CALENDAR.day_count),
+        Check("date_rows", Metric("dim_date"), calendar.day_count),
         Check("account_rows", Metric("dim_account"), Metric("stg_account")),
         Check("district_rows", Metric("dim_district"), Metric("stg_district")),
         Check("profile_rows", Metric(profiles), expected_profiles),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.marts.dimensions import PROFILE_CODES
 from ledgermart.marts.reporting import Star
-from ledgermart.operators.duplicates import flag_possible_repeats
+from ledgermart.operators.broadcasts import flag_possible_members
+from ledgermart.operators.duplicates import flag_possible_repeats, repeated_keys
 from ledgermart.operators.joins import lookup_join
 from ledgermart.operators.projection import (
     Field,
@@ -20,11 +21,11 @@ from ledgermart.operators.projection import (
     unreadable_values,
 )
 from ledgermart.quality.data_tests import DataTest, failing_values, list_tests
-from ledgermart.quality.suites import UNEXPECTED_GAP
 from ledgermart.quality.verification import Metric, measure
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.staging.codes import CodeBook
 from ledgermart.staging.models import FIELDS, MODELLED
+from ledgermart.staging.scope import BuildSettings
 
 # Every reference within the extract: child table, its raw column, and the parent table.
 RELATIONSHIPS = (
@@ -59,7 +60,11 @@ def repeated_business_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     key = ["table_name", "key_value"]
     rows = union_labelled({f"raw_{name}": identified(name) for name in FIELDS})
     flagged = flag_possible_repeats(rows, F.col("key_value"), "may_repeat", within=["table_name"])
-    versions = flagged.where("may_repeat").groupBy(*key, "content").count()
+    suspects = evaluate_once(flagged.where("may_repeat").select(key), "key_value")
+    repeated = checkpoint(repeated_keys(suspects, key).select(key))
+    # Whole rows are compared only once their id is known, or very likely, to be repeated.
+    compared = flag_possible_members(rows, repeated, "repeats").where("repeats")
+    versions = compared.groupBy(*key, "content").count()
     counts = versions.groupBy(key).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("versions")
     )
@@ -122,10 +127,10 @@ def row_count_difference(source: DataFrame, star: Star) -> DataFrame:
     return measure(metrics, tables).where(F.col("source_rows") != F.col("fact_rows"))
 
 
-def districts_lacking_statistics(districts: DataFrame) -> DataFrame:
-    """The staged districts, other than the known one, that lack a 1995 statistic."""
+def districts_lacking_statistics(districts: DataFrame, settings: BuildSettings) -> DataFrame:
+    """The staged districts, other than the exempt ones, that lack a 1995 statistic."""
     columns = ["district_id", "district_name", "unemployment_rate_1995", "crimes_1995"]
-    return districts.where(UNEXPECTED_GAP).select(columns)
+    return districts.where(settings.unexpected_gap).select(columns)
 
 
 def unmapped_codes(trans: DataFrame, accounts: DataFrame, codes: CodeBook) -> DataFrame:

@@ -1,12 +1,25 @@
 """Delimited text files, read and written without interpreting or altering any value."""
 
-from collections.abc import Sequence
+import csv
+import io
+import itertools
+import logging
+from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.sources import files
 from ledgermart.sources.tables import text_schema
 
+logger = logging.getLogger(__name__)
+
+# A part of this size that one task must read alone is worth a warning.
+_LARGE_PART_BYTES = 2**30
+_BATCH_RECORDS = 10_000
+
 # A doubled quote stands for one, backslashes are ordinary, and outer spaces belong to the value.
 _DIALECT = {
     "header": True,
@@ -22,28 +35,86 @@ def read_delimited(
     spark: SparkSession,
     path: str,
     separator: str = ";",
-    multi_line: bool = False,
     columns: Sequence[str] | None = None,
+    is_small: bool = False,
 ) -> DataFrame:
     """Read a file, or a folder of files, as text columns named by the header.
 
     Empty fields are null. A line with too few or too many fields, or a part with another header,
     fails the job that reads it; so does a header other than ``columns``, if those are given.
-    A large file is split among tasks, unless ``multi_line`` says that values hold line breaks.
+
+    The parts are first searched for quoted line breaks and NULs, which Spark's parser gets wrong.
+    A part that has any is streamed through an exact parser by one task; all others are split among
+    tasks as usual. ``is_small`` saves that search for short files without NULs.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"Missing source file: {path}")
-    return spark.read.options(**_DIALECT).csv(
+    rows = spark.read.options(**_DIALECT).csv(
         path,
         schema=columns and text_schema(columns),
         sep=separator,
         inferSchema=False,
         enforceSchema=False,
         mode="FAILFAST",
-        multiLine=multi_line,
+        multiLine=is_small,
     )
+    lines = spark.read.text(path, lineSep="\n")
+    if is_small or not (irregular := _irregular_parts(lines)):
+        return rows
+    is_irregular = F.col("_metadata.file_path").isin(irregular)
+    exact = _parse_in_order(lines.where(is_irregular), rows.columns, separator)
+    return rows.where(~is_irregular).union(exact)
 
 
 def write_delimited(df: DataFrame, path: str, separator: str = ";") -> None:
     """Write a new folder of delimited files, each with a header, that read back unchanged."""
     df.write.options(**_DIALECT).csv(path, sep=separator, quoteAll=True, lineSep="\n")
+
+
+def _irregular_parts(lines: DataFrame) -> list[str]:
+    """The parts with a line that leaves a quote open, or holds a NUL or a carriage return."""
+    line = F.col("value")
+    is_open = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
+    signs = lines.where(is_open | has_inner_return | line.contains("\0"))
+    sizes = dict(signs.select("_metadata.file_path", "_metadata.file_size").distinct().collect())
+    for part in (part for part, size in sizes.items() if size > _LARGE_PART_BYTES):
+        logger.warning("One task must parse all of %s; ask for it in smaller parts", part)
+    return list(sizes)
+
+
+def _parse_in_order(lines: DataFrame, columns: Sequence[str], separator: str) -> DataFrame:
+    """Parse each part from its first line to its last, holding one batch of them at a time."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        for part, its_pairs in itertools.groupby(pairs, itemgetter(0)):
+            records = _records(map(itemgetter(1), its_pairs), columns, separator)
+            try:
+                while batch := list(itertools.islice(records, _BATCH_RECORDS)):
+                    cells = ([cell or None for cell in column] for column in zip(*batch))
+                    yield pa.record_batch([pa.array(c, pa.string()) for c in cells], names=columns)
+            except csv.Error as error:
+                raise ValueError(f"MALFORMED file {part}: {error}") from error
+
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("part"),
+        F.col("value").cast("binary"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    in_order = numbered.repartition("part").sortWithinPartitions("part", "split", "serial")
+    return in_order.select("part", "value").mapInArrow(parse, text_schema(columns))
+
+
+def _records(lines: Iterable[bytes], columns: Sequence[str], separator: str) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)
+    texts = (io.StringIO(line.decode(errors="replace") + "\n", newline="") for line in lines)
+    reader = csv.reader(itertools.chain.from_iterable(texts), delimiter=separator, strict=True)
+    for number, record in enumerate(filter(None, reader)):
+        if len(record) != len(columns):
+            raise csv.Error(f"line {reader.line_num} ends a record of {len(record)} fields")
+        if number:
+            yield record
+        elif [name.lower() for name in record] != [name.lower() for name in columns]:
+            raise csv.Error(f"its header is not {separator.join(columns)}")

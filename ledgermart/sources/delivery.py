@@ -4,20 +4,19 @@
 
     <folder>/account.csv ... trans.csv    semicolon-separated; a file or a folder of parts
     <folder>/lookups/<table>.csv          comma-separated code lists; optional
-    <folder>/manifest.json                a ``ManifestEntry`` per table name; optional
+    <folder>/manifest.json                ``{"trans": {"rows": 123}, ...}``; optional
 """
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.concurrency import map_concurrently, run_concurrently
-from ledgermart.operators.projection import union_labelled
+from ledgermart.concurrency import map_concurrently
 from ledgermart.sources import files
 from ledgermart.sources.delimited import read_delimited, write_delimited
 from ledgermart.sources.lookups import LOOKUP_TABLES, lookup_columns, standard_lookup
+from ledgermart.sources.tables import counting
 
 # The row counts in the documentation of the bank's original extract.
 DOCUMENTED_ROWS = {
@@ -32,14 +31,6 @@ DOCUMENTED_ROWS = {
 }
 
 
-@dataclass(frozen=True)
-class ManifestEntry:
-    """What the sender states about one file: its rows, and whether values hold line breaks."""
-
-    rows: int
-    multi_line: bool = False
-
-
 class Delivery:
     """Reads and writes the files of one delivery."""
 
@@ -48,40 +39,51 @@ class Delivery:
         self.folder = folder.rstrip("/")
         self.lookups_folder = f"{self.folder}/lookups"
 
-    def manifest(self) -> dict[str, ManifestEntry]:
-        """The files to expect. Without a manifest, the documented row counts apply."""
+    def manifest(self) -> dict[str, int]:
+        """The rows to expect of each table. Without a manifest, the documented counts apply."""
         stated = files.read_json(self.spark, f"{self.folder}/manifest.json")
         if stated is None:
-            return {name: ManifestEntry(rows) for name, rows in DOCUMENTED_ROWS.items()}
-        return {name: ManifestEntry(**entry) for name, entry in stated.items()}
+            return DOCUMENTED_ROWS
+        return {name: entry["rows"] for name, entry in stated.items()}
+
+    def fingerprint(self) -> dict:
+        """What changes if the manifest, or the name, size or time of any delivered file does."""
+        manifest = self.manifest()
+        expected = [self.lookups_folder, *map(self.table_path, manifest)]
+        present = [path for path in expected if files.exists(self.spark, path)]
+        listing = self.spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+        (digest,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return {"manifest": manifest, "files": digest}
 
     def table_path(self, name: str) -> str:
         """Where the file of a table is expected."""
         return f"{self.folder}/{name}.csv"
 
-    def read_table(self, name: str, multi_line: bool = False) -> DataFrame:
+    def read_table(self, name: str) -> DataFrame:
         """One table of the extract, every column as text."""
-        return read_delimited(self.spark, self.table_path(name), ";", multi_line)
+        return read_delimited(self.spark, self.table_path(name))
 
     def read_lookup(self, code_list: str) -> DataFrame:
         """One code list, every column as text; the standard one if the delivery brings none."""
         if not files.exists(self.spark, self.lookups_folder):
             return standard_lookup(self.spark, code_list)
         path, columns = self._lookup_path(code_list), lookup_columns(code_list)
-        return read_delimited(self.spark, path, ",", multi_line=True, columns=columns)
+        return read_delimited(self.spark, path, ",", columns, is_small=True)
+
+    def require_lookups(self) -> None:
+        """Raise ``FileNotFoundError`` unless the delivery brings code lists of its own."""
+        if not files.exists(self.spark, self.lookups_folder):
+            raise FileNotFoundError(f"Missing code lists: {self.lookups_folder}")
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Export text tables, then the manifest that vouches for them."""
 
-        def export(name: str) -> None:
-            write_delimited(tables[name], self.table_path(name))
+        def export(name: str) -> dict[str, int]:
+            rows, count = counting(tables[name])
+            write_delimited(rows, self.table_path(name))
+            return {"rows": count()}
 
-        manifest, _ = run_concurrently(
-            self.spark,
-            lambda: _describe(tables),
-            lambda: map_concurrently(self.spark, export, tables),
-        )
-        stated = {name: asdict(entry) for name, entry in manifest.items()}
+        stated = map_concurrently(self.spark, export, tables)
         files.write_json(self.spark, f"{self.folder}/manifest.json", stated)
 
     def write_lookups(self, code_lookup: DataFrame) -> None:
@@ -96,18 +98,3 @@ class Delivery:
 
     def _lookup_path(self, code_list: str) -> str:
         return f"{self.lookups_folder}/{LOOKUP_TABLES[code_list]}.csv"
-
-
-def _describe(tables: Mapping[str, DataFrame]) -> dict[str, ManifestEntry]:
-    """The manifest of text tables, found by one job."""
-
-    def line_breaks(table: DataFrame) -> DataFrame:
-        found = [F.col(name).contains(end) for name in table.columns for end in "\r\n"]
-        return table.select(F.greatest(*found, F.lit(False)).alias("has_line_break"))
-
-    manifest = dict.fromkeys(tables, ManifestEntry(rows=0))
-    if tables:
-        rows = union_labelled({name: line_breaks(table) for name, table in tables.items()})
-        summary = rows.groupBy("table_name").agg(F.count("*"), F.bool_or("has_line_break"))
-        manifest |= {name: ManifestEntry(*entry) for name, *entry in summary.collect()}
-    return manifest

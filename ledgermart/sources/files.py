@@ -29,6 +29,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    content = _read(spark, path)
+    if content is None:
+        raise FileNotFoundError(f"Missing file: {path}")
+    return content.decode()
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a control file, creating its folder if need be.
 

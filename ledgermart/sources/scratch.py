@@ -14,6 +14,7 @@ from ledgermart.session import settings_changed
 from ledgermart.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCOPE = "ledgermart.scratchScope"
 _RUN_FOLDER = f"ledgermart-{uuid.uuid4().hex}"
 
 
@@ -30,8 +31,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in this process's own scratch folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unused path in the current ``scratch_scope``, or else in this process's own folder."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    folder = scope or f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -45,6 +48,22 @@ def transient_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that queries make within a ``with`` block when it ends.
+
+    Results must be consumed or stored inside the block. Other threads' tables are left alone.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with transient_folder(spark) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(df: DataFrame, label: str, release_shuffles: bool = False) -> DataFrame:
     """Compute ``df`` once into a scratch table.
 

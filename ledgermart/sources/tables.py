@@ -1,9 +1,10 @@
 """The bank's input tables: their schemas, and reading them from a folder of Parquet tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,3 +58,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def counting(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a way to learn their number once they are written, without a scan."""
+    observation = Observation()
+    return df.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]

@@ -1,7 +1,8 @@
 """The warehouse: Parquet tables under one root folder, addressed by layer and name."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from statistics import mode
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ledgermart.sources import files
 from ledgermart.sources.scratch import scratch_path
+from ledgermart.sources.tables import counting
 
 RAW = "raw"
 SEEDS = "seeds"
@@ -23,13 +25,20 @@ AUDIT = "audit"
 
 _STORED_LAYERS = (RAW, SEEDS, SCREENED, QUARANTINE, MARTS, LIVE, MODELS, AUDIT)
 _BLUE, _GREEN = "blue", "green"
+# Amendments are folded into their table once there are several and they take this share of its
+# size, or else once there are very many.
+_FOLD_SHARE, _SEVERAL, _VERY_MANY = 0.25, 8, 1_000
 
 
 class _Description(NamedTuple):
     folder: str
     schema: dict
     partition_by: str | None
-    version: str
+    version: str = ""
+    rows: int | None = None
+    # The key column of each amendment, in order, and the size of them all.
+    amendments: Sequence[str] = ()
+    amended_bytes: int = 0
 
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:
@@ -46,7 +55,8 @@ class Warehouse:
 
     A table is replaced blue-green: the new rows go to the subfolder that is not in use, and then
     ``current.json`` is pointed at it. So readers never see a half-written table, and a write that
-    fails leaves the last good one in place.
+    fails leaves the last good one in place. Small changes are stored as amendments beside those
+    rows, and take effect in the same way.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -80,28 +90,63 @@ class Warehouse:
         return self._describe(layer, name) is not None
 
     def version(self, layer: str, name: str) -> str | None:
-        """A token that changes whenever the table is replaced; None if it is not stored."""
+        """A token that changes whenever the table does; None if it is not stored."""
         current = self._describe(layer, name)
         return current and current.version
 
-    def is_partitioned_by(self, layer: str, name: str, column: str) -> bool:
-        """True if the table is stored, and split into folders by ``column``."""
-        current = self._describe(layer, name)
-        return current is not None and current.partition_by == column
+    def row_count(self, layer: str, name: str) -> int:
+        """The rows that were counted as the table was written, unless it has changed since."""
+        counted = self._require(layer, name).rows
+        return self.table(layer, name).count() if counted is None else counted
+
+    def is_amended(self, layer: str, name: str) -> bool:
+        """True if the table has amendments that are not yet folded into it."""
+        return bool(self._require(layer, name).amendments)
 
     def table(self, layer: str, name: str) -> DataFrame:
         """Read a table as it is now."""
         current = self._require(layer, name)
         schema = StructType.fromJson(current.schema)
-        rows = self.spark.read.schema(schema).parquet(f"{self.path(layer, name)}/{current.folder}")
-        return rows.to(schema) if current.partition_by else rows
+        location = f"{self.path(layer, name)}/{current.folder}"
+        rows = self.spark.read.schema(schema).parquet(location)
+        if not current.amendments:
+            return rows.to(schema) if current.partition_by else rows
+        changes = self.spark.read.schema(schema).parquet(f"{location}-amendments")
+        query = _with_amendments(current, "{rows}", "{changes}")
+        return self.spark.sql(query, rows=rows, changes=changes)
 
     def write(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Store a table by full replacement, creating its layer if need be."""
-        location = self.next_location(layer, name)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        location, (rows, count) = self.next_location(layer, name), counting(df)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(location, partitionBy=partition_by)
-        self._make_current(location, df, partition_by)
+        self._switch_over(layer, name, df, partition_by, count())
+
+    def amend(self, layer: str, name: str, df: DataFrame, key: str) -> int:
+        """Put rows in place of all that have the same non-null ``key``; return their number.
+
+        Only these rows are written, and ``df`` may read the table. Now and then the table is
+        rewritten with its amendments, in order of their usual key. It is created if it is missing.
+        """
+        current = self._describe(layer, name)
+        if current is None:
+            self.write(layer, name, df)
+            return self.row_count(layer, name)
+        if current.partition_by:
+            raise ValueError(f"{layer}.{name} is partitioned, and so is changed by partition.")
+        location, keys = self.location(layer, name), [*current.amendments, key]
+        folder = f"{location}-amendments/amendment={len(keys)}"
+        rows, count = counting(df.select(StructType.fromJson(current.schema).names))
+        rows.write.mode("overwrite").parquet(folder)
+        if not count():
+            return 0
+        size = current.amended_bytes + files.size(self.spark, folder)
+        self._publish(layer, name, current._replace(rows=None, amendments=keys, amended_bytes=size))
+        is_large = len(keys) >= _SEVERAL and size >= _FOLD_SHARE * files.size(self.spark, location)
+        if is_large or len(keys) >= _VERY_MANY:
+            in_ranges = self.table(layer, name).repartitionByRange(mode(keys))
+            self.write(layer, name, in_ranges.sortWithinPartitions(mode(keys)))
+        return count()
 
     def store(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Replace a table and read it back."""
@@ -113,6 +158,7 @@ class Warehouse:
         if current := self._describe(layer, name):
             writer = df.write.mode("append")
             writer.parquet(self.location(layer, name), partitionBy=current.partition_by)
+            self._publish(layer, name, current._replace(rows=None))
         else:
             self.write(layer, name, df)
 
@@ -121,7 +167,7 @@ class Warehouse:
     ) -> DataStreamWriter:
         """A writer that appends a stream to a table. Readers see only its committed batches."""
         if not self.exists(layer, name):
-            self._make_current(self.next_location(layer, name), stream, partition_by)
+            self._switch_over(layer, name, stream, partition_by, rows=None)
         writer = stream.writeStream.format("parquet").option("path", self.location(layer, name))
         return writer.partitionBy(partition_by) if partition_by else writer
 
@@ -132,7 +178,9 @@ class Warehouse:
 
         ``df`` may read the table itself: Spark swaps the new files in after all tasks have ended.
         """
-        location, column = self.location(layer, name), self._require(layer, name).partition_by
+        current = self._require(layer, name)
+        location, column = self.location(layer, name), current.partition_by
+        self._publish(layer, name, current._replace(rows=None))
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(location, partitionBy=column)
         for value in emptied:
@@ -150,18 +198,28 @@ class Warehouse:
                     self._attach(layer, name)
 
     def _attach(self, layer: str, name: str) -> None:
-        table = self.table(layer, name)
+        current, location = self._require(layer, name), self.location(layer, name)
+        schema = StructType.fromJson(current.schema)
         # A table without rows may have no file from which SQL could learn its columns.
-        nothing = f"inline(cast(array() AS array<struct<{table.schema.toDDL()}>>))"
-        source = nothing if table.isEmpty() else f"parquet.`{self.location(layer, name)}`"
+        nothing = f"inline(cast(array() AS array<struct<{schema.toDDL()}>>))"
+        is_empty = self.spark.read.schema(schema).parquet(location).isEmpty()
+        source = nothing if is_empty else f"parquet.`{location}`"
+        query = f"SELECT * FROM {source}"
+        if current.amendments:
+            query = _with_amendments(current, source, f"parquet.`{location}-amendments`")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {source}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {query}")
 
-    def _make_current(self, location: str, df: DataFrame, partition_by: str | None) -> None:
-        path, _, folder = location.rpartition("/")
+    def _switch_over(
+        self, layer: str, name: str, df: DataFrame, partition_by: str | None, rows: int | None
+    ) -> None:
+        folder = self.next_location(layer, name).rpartition("/")[2]
         schema = df.schema.toNullable().jsonValue()
-        description = _Description(folder, schema, partition_by, uuid.uuid4().hex)
-        files.write_json(self.spark, f"{path}/current.json", description._asdict())
+        self._publish(layer, name, _Description(folder, schema, partition_by, rows=rows))
+
+    def _publish(self, layer: str, name: str, description: _Description) -> None:
+        content = description._replace(version=uuid.uuid4().hex)._asdict()
+        files.write_json(self.spark, f"{self.path(layer, name)}/current.json", content)
 
     def _describe(self, layer: str, name: str) -> _Description | None:
         stored = files.read_json(self.spark, f"{self.path(layer, name)}/current.json")
@@ -171,3 +229,20 @@ class Warehouse:
         if current := self._describe(layer, name):
             return current
         raise FileNotFoundError(f"No complete table {layer}.{name} in {self.root}")
+
+
+def _with_amendments(table: _Description, rows: str, changes: str) -> str:
+    """SQL for the stored and amended rows that no later amendment has replaced."""
+    columns = ", ".join(f"`{name}`" for name in StructType.fromJson(table.schema).names)
+    query = (
+        f"SELECT {columns} FROM (SELECT {columns}, 0 AS amendment FROM {rows} UNION ALL "
+        f"SELECT {columns}, amendment FROM {changes} WHERE amendment <= {len(table.amendments)})"
+    )
+    for key in dict.fromkeys(table.amendments):
+        numbers = ", ".join(str(n) for n, used in enumerate(table.amendments, 1) if used == key)
+        query += (
+            f" ANTI JOIN (SELECT `{key}` AS amended_key, max(amendment) AS latest FROM {changes} "
+            f"WHERE amendment IN ({numbers}) GROUP BY `{key}`) "
+            f"ON `{key}` = amended_key AND amendment < latest"
+        )
+    return query

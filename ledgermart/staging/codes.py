@@ -1,5 +1,6 @@
 """The bank's codes, and the lookup that gives them labels and directions."""
 
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from functools import cached_property
 
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.measures import signed_amount
 from ledgermart.functions.text import sql_literal
-from ledgermart.operators.joins import dimension_key_lookup
 from ledgermart.operators.projection import union_labelled
 from ledgermart.sources.lookups import LOOKUP_TABLES
 
@@ -31,13 +31,22 @@ TROUBLED_LOAN_STATUSES = ("B", "D")
 UNKNOWN_NAME = "Unknown"
 UNKNOWN_DIRECTION = "UNKNOWN"
 
-_MAX_INLINED_CODES = 200
+# Anything longer is a dimension, not a list of codes, and is refused before it reaches the driver.
+MAX_CODES = 100_000
+
+
+class RepeatedCodes(ValueError):
+    """A code is in its list more than once, so that its label or direction is in doubt."""
+
+    def __init__(self, codes: list[tuple[str, str]]):
+        super().__init__(f"Repeated codes: {', '.join(' '.join(code) for code in codes)}")
+        self.codes = codes
 
 
 class CodeBook:
     """A table of ``(code_list, code, name, direction)`` with one row per list and code.
 
-    A short one is compiled into the query, which saves the ledger a join. A longer one is joined.
+    Its entries are compiled into the query, which saves the ledger a join.
     """
 
     def __init__(self, table: DataFrame):
@@ -65,9 +74,15 @@ class CodeBook:
         return self.with_direction(trans).withColumn("signed_amount", signed).drop("direction")
 
     @cached_property
-    def _inlined(self) -> list[Row] | None:
-        entries = self.table.take(_MAX_INLINED_CODES + 1)
-        return entries if len(entries) <= _MAX_INLINED_CODES else None
+    def entries(self) -> list[Row]:
+        """The rows of the table. Raises ``RepeatedCodes`` if any is listed twice, even alike."""
+        entries = self.table.take(MAX_CODES + 1)
+        if len(entries) > MAX_CODES:
+            raise ValueError(f"A code book cannot have more than {MAX_CODES} entries.")
+        listings = Counter((row.code_list, row.code) for row in entries if row.code is not None)
+        if repeated := sorted(code for code, count in listings.items() if count > 1):
+            raise RepeatedCodes(repeated)
+        return entries
 
     def _decode(
         self,
@@ -78,15 +93,12 @@ class CodeBook:
         name: str,
         default: str | None,
     ) -> DataFrame:
-        fallback = F.lit(default).cast("string")
-        if self._inlined is None:
-            entries = self.table.where(F.col("code_list") == code_list)
-            decoded = dimension_key_lookup(rows, entries, {code: "code"}, {name: attribute})
-            return decoded.withColumn(name, F.coalesce(name, fallback))
-        cases = " ".join(
-            f"WHEN {sql_literal(entry.code)} THEN {sql_literal(entry[attribute])}"
-            for entry in self._inlined
-            if entry.code_list == code_list and None not in (entry.code, entry[attribute])
-        )
-        listed = [F.expr(f"CASE `{code}` {cases} END")] if cases else []
-        return rows.withColumn(name, F.coalesce(*listed, fallback))
+        # Codes with one meaning share a test, so a direction takes a few set lookups at any size.
+        codes_of = defaultdict(list)
+        for entry in self.entries:
+            if entry.code_list == code_list and None not in (entry.code, entry[attribute]):
+                codes_of[sql_literal(entry[attribute])].append(sql_literal(entry.code))
+        lists = {value: ", ".join(codes) for value, codes in codes_of.items()}
+        cases = " ".join(f"WHEN `{code}` IN ({lists[value]}) THEN {value}" for value in lists)
+        listed = [F.expr(f"CASE {cases} END")] if cases else []
+        return rows.withColumn(name, F.coalesce(*listed, F.lit(default).cast("string")))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgermart.bank import Bank
+from ledgermart.session import setting
+from ledgermart.sources import files
 from ledgermart.sources.feeds import arrival_batches
 from ledgermart.sources.scratch import transient_folder
 from ledgermart.sources.tables import SCHEMAS
@@ -65,6 +67,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def lasting_setting(self, name: str) -> int:
+        """A setting that shapes the job's state, and so stays as it was at the first start."""
+        path = f"{self.warehouse.path('checkpoints', self.name)}/{name}.json"
+        if files.read_json(self.spark, path) is None:
+            files.write_json(self.spark, path, setting(self.spark, name))
+        return files.read_json(self.spark, path)
+
     def start(self, inbox: Inbox, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Poll at an ``interval``, or else stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgermart.functions.dates import MICROS_PER_DAY, time_bucket
 from ledgermart.marts.facts import REQUIRED_FACT_COLUMNS, fact_transaction
 from ledgermart.marts.star import unique_account_keys
-from ledgermart.quality.screening import ACCEPTED, QUARANTINED
+from ledgermart.session import STREAM_SHARDS
 from ledgermart.sources.warehouse import LIVE
 from ledgermart.staging.ledger import is_debit
 from ledgermart.staging.models import staged_columns
+from ledgermart.staging.scope import ACCEPTED, QUARANTINED
 from ledgermart.streaming.job import StreamJob
 
 
@@ -92,21 +93,21 @@ class DebitsAfterAccountChange(StreamJob):
     feeds = ("account", "trans")
 
     WINDOW_MICROS = 30 * MICROS_PER_DAY
-    SHARDS = 16
 
     def writer(self, accounts: DataFrame, trans: DataFrame) -> DataStreamWriter:
+        shards = self.lasting_setting(STREAM_SHARDS)
         period = time_bucket(F.col("sent_at"), self.WINDOW_MICROS)
         changes = (
             accounts.dropna(subset="account_id")
             .withColumn("period", F.explode(F.array(period, period + 1)))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.SHARDS - 1))))
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
             .withColumnsRenamed({"feed_id": "change_feed_id", "sent_at": "changed_at"})
         )
         debits = (
             self.bank.codes.with_direction(trans)
             .where(is_debit() & (F.col("amount") > 0) & F.col("account_id").isNotNull())
             .withColumn("period", period)
-            .withColumn("shard", F.pmod(F.hash("feed_id"), F.lit(self.SHARDS)))
+            .withColumn("shard", F.pmod(F.hash("feed_id"), F.lit(shards)))
             .withColumnsRenamed({"feed_id": "debit_feed_id", "sent_at": "debit_sent_at"})
         )
         delay = F.unix_micros("debit_sent_at") - F.unix_micros("changed_at")

@@ -9,23 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgermart.functions.dates import month_key, utc_day
+from ledgermart.functions.dates import utc_day
 from ledgermart.operators.joins import lookup_join
 from ledgermart.operators.projection import evaluate_once
-from ledgermart.operators.upsert import BUCKET, hash_bucket, upsert
 from ledgermart.quality.data_tests import status_of
 from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.warehouse import LIVE, Warehouse
 from ledgermart.staging.codes import TRANSACTION_TYPES
-from ledgermart.staging.ledger import CALENDAR
 from ledgermart.staging.models import MESSAGE_VERSION
 from ledgermart.streaming.job import StreamJob
 
 
-def _upserting(job: StreamJob, rows: DataFrame, key: str, partition_by: str) -> DataStreamWriter:
+def _upserting(job: StreamJob, rows: DataFrame, key: str) -> DataStreamWriter:
     def apply(changed: DataFrame, batch_id: int) -> None:
-        warehouse = Warehouse(changed.sparkSession, job.warehouse.root)
-        upsert(warehouse, LIVE, job.name, checkpoint(changed), [key], partition_by)
+        Warehouse(changed.sparkSession, job.warehouse.root).amend(LIVE, job.name, changed, key)
 
     return rows.writeStream.outputMode("update").foreachBatch(apply)
 
@@ -44,7 +41,7 @@ class AccountBalances(StreamJob):
         order = ["transaction_date", "transaction_id", *MESSAGE_VERSION]
         last = F.max(F.struct(*order, "balance_after"))
         balances = (
-            usable.where(CALENDAR.covers(F.col("transaction_date")))
+            usable.where(self.bank.calendar.covers(F.col("transaction_date")))
             .groupBy("account_id")
             .agg(
                 F.count("*").alias("messages"),
@@ -54,11 +51,10 @@ class AccountBalances(StreamJob):
                 last["balance_after"].alias("balance"),
             )
         )
-        bucket = hash_bucket(self.warehouse, LIVE, self.name, "account_id")
-        return _upserting(self, balances.select("*", bucket), "account_id", BUCKET)
+        return _upserting(self, balances, "account_id")
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(LIVE, self.name).drop(BUCKET)
+        return self.warehouse.table(LIVE, self.name)
 
 
 class QualityMonitor(StreamJob):
@@ -86,11 +82,10 @@ class QualityMonitor(StreamJob):
                 status_of(sum(faults.values()) == 0).alias("status"),
             )
         )
-        by_month = hours.withColumn("month_key", month_key(utc_day(F.col("window_start"))))
-        return _upserting(self, by_month, "window_start", "month_key")
+        return _upserting(self, hours, "window_start")
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(LIVE, self.name).drop("month_key")
+        return self.warehouse.table(LIVE, self.name)
 
     @cached_property
     def _listed_accounts(self) -> DataFrame:

@@ -4,7 +4,10 @@ import csv
 import json
 import math
 import os
-from collections.abc import Mapping, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -81,6 +84,25 @@ def new_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     return session
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends: the rows that its jobs have ``read``, ``written`` and ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = store.lastStageAttempt(number)
+            work.update(read=stage.inputRecords(), written=stage.outputRecords())
+            work.update(shuffled=stage.shuffleWriteRecords())
+
+
 def sql_rows(name: str, tables_dir: str, columns: str = "*") -> list[tuple]:
     """The rows of one of the package's SQL statements."""
     with connect(tables_dir) as connection:

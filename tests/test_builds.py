@@ -1,14 +1,18 @@
 """The gated builds: what they store, where they stop and how they recover."""
 
+import os
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermart.bank import POSTINGS, Bank
 from ledgermart.catalog import QUERIES
 from ledgermart.concurrency import map_concurrently
 from ledgermart.marts.star import FACT, MART_KEYS, stored_marts
+from ledgermart.operators.calendar import Calendar
 from ledgermart.plans import ingest
 from ledgermart.plans.daily import DailyBuild
 from ledgermart.plans.layers import Layers
@@ -18,8 +22,9 @@ from ledgermart.quality.data_tests import run_tests
 from ledgermart.sources.warehouse import AUDIT, MARTS, SEEDS, Warehouse
 from ledgermart.sql_specs import SqlSpecs
 from ledgermart.staging.models import MODELLED
+from ledgermart.staging.scope import BuildSettings
 from tests import banks
-from tests.support import assert_matches_sql, deliver, rows_of
+from tests.support import assert_matches_sql, deliver, measured, rows_of, sample_dir
 
 
 class Killed(BaseException):
@@ -122,6 +127,68 @@ def test_a_killed_build_resumes_at_the_unfinished_step(spark, warehouse, tmp_pat
     assert Layers.as_built(warehouse)["raw_trans"].count() == 5
 
 
+def test_resuming_starts_afresh_if_files_or_tables_have_changed(spark, warehouse, tmp_path):
+    def resume_until_the_fact():
+        dying = UnreliableWarehouse(warehouse, [Killed()])
+        with pytest.raises(Killed):
+            DailyBuild(dying, delivery).run(resume=True)
+        return {layer for layer, _ in dying.written}
+
+    delivery = deliver(spark, tmp_path / "files", banks.clean_bank())
+    resume_until_the_fact()
+    # A correction that changes neither the number of rows nor the size of the file.
+    ledger = tmp_path / "files" / "trans.csv"
+    ledger.write_bytes(ledger.read_bytes().replace(b"30.50", b"31.50"))
+    os.utime(ledger, (0, 0))
+    assert resume_until_the_fact() == {"raw", SEEDS, MARTS}
+    assert ("31.50",) in rows_of(warehouse.table("raw", "trans").select("amount"))
+    ingest.load_lookups(warehouse, delivery)
+    assert resume_until_the_fact() == {SEEDS, MARTS}
+
+
+def test_a_run_that_failed_a_gate_is_not_resumed(spark, warehouse, tmp_path):
+    delivery = deliver(spark, tmp_path / "files", with_rows(raw_trans=[banks.trans(1)]))
+    DailyBuild(warehouse, delivery).run()
+    watched = UnreliableWarehouse(warehouse, [])
+    assert statuses(DailyBuild(watched, delivery).run(resume=True))[:2] == ["success", "failed"]
+    assert ("raw", "trans") in watched.written
+
+
+def test_all_queries_see_the_rows_settings_and_marts_of_the_last_build(spark, warehouse, tmp_path):
+    def run(name):
+        return QUERIES[name](spark, warehouse.root)
+
+    added = [banks.trans(4, account_id=404, amount=5000), banks.trans(5, date=991231, amount=1)]
+    tables = with_rows(raw_trans=added, raw_district=[banks.district(77, a15="?")])
+    settings = BuildSettings(Calendar(date(1993, 1, 1), date(1999, 12, 31)), (69, 77))
+    delivery = deliver(spark, tmp_path / "files", tables)
+    report = DailyBuild(warehouse, delivery, screen=True, settings=settings).run()
+    assert statuses(report) == ["success"] * 7
+
+    assert rows_of(run("net_flow_total")) == [(4, Decimal("77.50"))]
+    assert rows_of(run("fact_posting").agg(F.sum("signed_amount"))) == [(Decimal("77.50"),)]
+    assert run("average_daily_balance").agg(F.max("month_start_date")).first()[0].year == 1999
+    for name in ("test_raw_layer", "test_staging_layer", "test_mart_layer"):
+        assert run(name).where("status = 'FAIL'").isEmpty()
+    assert run("check_row_count_match").isEmpty() and run("check_nulls_only_for").isEmpty()
+    assert rows_of(run("check_relationships").select("missing_id")) == [(404,)]
+
+    damaged = warehouse.table(MARTS, FACT).where("transaction_id > 1")
+    warehouse.write(MARTS, FACT, damaged.withColumn("account_key", F.lit(None).cast("string")))
+    failed = run("test_mart_layer").where("status = 'FAIL'").select("test_name", "failures")
+    assert rows_of(failed) == [("not_null", 3), ("row_count_match", 1)]
+    failed = run("verify_warehouse").where("status = 'FAIL'").select("check_name")
+    assert rows_of(failed) == [("fact_rows",), ("missing_keys",), ("profile_rows",)]
+    assert rows_of(run("check_not_null").select("column_name")) == [("account_key",)] * 3
+
+
+def test_the_screened_build_reads_the_ledger_at_most_fourteen_times(spark):
+    tables_dir = sample_dir("sf0.01")
+    with measured(spark) as work:
+        QUERIES["warehouse_build_screened"](spark, tables_dir).collect()
+    assert 10 < work["read"] / Bank.open(spark, tables_dir).raw("trans").count() <= 14
+
+
 def test_a_manifest_that_lacks_a_table_stops_the_build(spark, warehouse, tmp_path):
     delivery = deliver(spark, tmp_path / "files", banks.clean_bank())
     (tmp_path / "files" / "manifest.json").write_text('{"account": {"rows": 2}}')

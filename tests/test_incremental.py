@@ -1,33 +1,40 @@
 """Merges give the same tables however they are split, ordered or repeated."""
 
+import itertools
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.bank import Bank
 from ledgermart.catalog import QUERIES
+from ledgermart.concurrency import map_concurrently
 from ledgermart.incremental import accounts, transactions
-from ledgermart.marts.star import FACT, unique_account_keys
+from ledgermart.marts.facts import FOREIGN_KEYS
+from ledgermart.marts.star import FACT, Models, store_missing, stored_mart, stored_marts
 from ledgermart.sources.feeds import arrival_batches
-from ledgermart.sources.warehouse import MARTS, QUARANTINE
+from ledgermart.sources.warehouse import MARTS, QUARANTINE, Warehouse
 from ledgermart.sql_specs import SqlSpecs
 from tests import banks
-from tests.support import assert_matches_sql, rows_of, sql_rows
+from tests.support import assert_matches_sql, measured, rows_of, sample_dir, sql_rows
 
 SPECS = SqlSpecs()
 
 
 def test_fact_batches_can_come_in_any_order_and_again(spark, warehouse, odd_dir):
+    def merge(batch):
+        return transactions.merge_transactions(warehouse, batch, bank.codes)
+
     bank = Bank.open(spark, odd_dir)
-    fact = transactions.MergedFact(warehouse, unique_account_keys(bank), bank.codes)
-    fact.start_from(bank.keyed("trans"))
+    store_missing(warehouse, Models(bank, keyed=True))
     first, second = arrival_batches(bank.table("trans_feed"), 2)
-    assert fact.merge(second) and fact.merge(first)
-    assert fact.merge(second) == []
-    assert_matches_sql(fact.read(), SPECS.statement("fact_incremental_merge"), odd_dir)
+    assert merge(second) and merge(first)
+    assert merge(second) == 0
+    fact = transactions.merged_fact(warehouse)
+    assert_matches_sql(fact, SPECS.statement("fact_incremental_merge"), odd_dir)
 
     profiles = warehouse.table(MARTS, transactions.PROFILES)
-    assert fact.read().join(profiles, "transaction_profile_key", "anti").isEmpty()
+    assert fact.join(profiles, "transaction_profile_key", "anti").isEmpty()
     assert profiles.distinct().count() == profiles.count()
     unidentified = bank.messages("trans").where(F.isnull("transaction_id")).select("feed_id")
     quarantined = warehouse.table(QUARANTINE, transactions.UNIDENTIFIED_MESSAGES)
@@ -36,7 +43,7 @@ def test_fact_batches_can_come_in_any_order_and_again(spark, warehouse, odd_dir)
 
 def test_account_batches_can_come_in_any_order_and_again(spark, warehouse, odd_dir):
     bank = Bank.open(spark, odd_dir)
-    accounts.store_accounts(warehouse, bank.keyed("account"), bank.codes)
+    store_missing(warehouse, Models(bank, keyed=True), [accounts.DIMENSION])
     first, second = arrival_batches(bank.messages("account"), 2)
     for batch in (second, first, second):
         merged = accounts.merge_accounts(warehouse, batch, bank.codes)
@@ -45,6 +52,74 @@ def test_account_batches_can_come_in_any_order_and_again(spark, warehouse, odd_d
     assert set(rows_of(accounts.stored_accounts(warehouse))) == set(expected)
 
 
+def test_a_refresh_can_take_both_feeds_backwards_and_again(spark, warehouse, odd_dir):
+    bank = Bank.open(spark, odd_dir)
+    store_missing(warehouse, Models(bank, keyed=True))
+    later_accounts = arrival_batches(bank.messages("account"), 2)[1]
+    later_transactions = arrival_batches(bank.table("trans_feed"), 3)[2]
+    accounts.merge_accounts(warehouse, later_accounts, bank.codes)
+    transactions.merge_transactions(warehouse, later_transactions, bank.codes)
+    refreshed = QUERIES["warehouse_refresh"](spark, odd_dir, warehouse.root)
+    assert_matches_sql(refreshed, SPECS.statement("warehouse_refresh"), odd_dir)
+
+    marts = stored_marts(warehouse)
+    for column, (dimension, key) in FOREIGN_KEYS.items():
+        assert marts[FACT].select(column).dropna().subtract(marts[dimension].select(key)).isEmpty()
+    assert not warehouse.table(QUARANTINE, transactions.UNIDENTIFIED_ACCOUNT_MESSAGES).isEmpty()
+    versions = [warehouse.version(MARTS, name) for name in marts]
+    QUERIES["warehouse_refresh"](spark, odd_dir, warehouse.root, batches=1)
+    assert [warehouse.version(MARTS, name) for name in marts] == versions
+
+
+def test_merge_repair_and_upsert_share_a_built_star_in_any_order(spark, write_bank, tmp_path):
+    tables = banks.clean_bank()
+    tables["raw_account"] += [banks.account(None), banks.account(5), banks.account(5, date=940101)]
+    tables["raw_trans"] += [banks.trans(4, account_id=7)]
+    sent = [banks.trans(2, amount=5), banks.trans(6, account_id=7), banks.trans(7, account_id=8)]
+    changed = [banks.account(7, district_id=69), banks.account(1, district_id=69, date=950505)]
+    tables["trans_feed"] = [banks.message(n, n, row) for n, row in enumerate(sent)]
+    tables["account_feed"] = [banks.message(n, n, row) for n, row in enumerate(changed)]
+    tables_dir = write_bank(tables)
+
+    def run(jobs):
+        warehouse = Warehouse(spark, str(tmp_path / "-".join(jobs)))
+        QUERIES["build_marts"](spark, tables_dir, warehouse.root)
+        for job in jobs * 2:
+            options = {"batches": 1} if job == "fact_incremental_merge" else {}
+            QUERIES[job](spark, tables_dir, warehouse.root, **options)
+        marts, branch = stored_marts(warehouse), F.expr("branch_district_key = district_key")
+        placed = marts[FACT].join(marts["dim_district"], branch, "left")
+        return (
+            rows_of(placed.select("transaction_id", "amount", "district_id")),
+            rows_of(marts["dim_account"].select("account_id", "account_open_year")),
+        )
+
+    jobs = ("fact_incremental_merge", "late_account_repair", "dim_account_upsert")
+    for facts, listed in map_concurrently(spark, run, itertools.permutations(jobs)).values():
+        assert facts[:3] == [(1, 100, 1), (2, 5, 1), (3, 7, 69)]
+        assert facts[3:] == [(4, 100, 69), (6, 100, 69), (7, 100, None)]
+        assert listed == [(1, 1995), (2, 1993), (5, None), (7, 1993)]
+
+
+def test_a_small_batch_neither_scans_nor_rewrites_the_fact(spark, warehouse, write_bank):
+    bank = Bank.open(spark, sample_dir("sf0.01"))
+    store_missing(warehouse, Models(bank, keyed=True))
+    for amount in (1, 2):
+        feed = [banks.message(n, amount, banks.trans(4000 * n, amount=amount)) for n in range(10)]
+        batch = Bank.open(spark, write_bank({"trans_feed": feed})).table("trans_feed")
+        with measured(spark) as work:
+            assert transactions.merge_transactions(warehouse, batch, bank.codes) == 10
+        assert work["read"] < 1000 < warehouse.row_count(MARTS, FACT) / 40
+        assert work["written"] < 20
+
+
+def test_a_fact_without_bookkeeping_is_refused_and_left_alone(spark, warehouse, clean_dir):
+    warehouse.write(MARTS, FACT, QUERIES["fact_transaction"](spark, clean_dir).limit(1))
+    with pytest.raises(ValueError, match="lacks account_id"):
+        QUERIES["fact_incremental_merge"](spark, clean_dir, warehouse.root)
+    assert stored_mart(warehouse, FACT).count() == 1
+
+
 def test_only_restated_months_are_rewritten(spark, warehouse, write_bank):
     def files_by_month():
         found = Path(warehouse.location(MARTS, transactions.LEDGER)).glob("*/*.parquet")

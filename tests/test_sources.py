@@ -1,5 +1,7 @@
 """Files, stored tables and scratch space. The malformed files here are made up for the tests."""
 
+import csv
+import random
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -16,7 +18,7 @@ from ledgermart.sources.feeds import arrival_batches
 from ledgermart.sources.tables import RAW_COLUMNS, small_table
 from ledgermart.sources.warehouse import MARTS, QUARANTINE, RAW, Warehouse
 from tests import banks
-from tests.support import rows_of
+from tests.support import new_session, rows_of
 
 HEADER = ";".join(RAW_COLUMNS["trans"])
 
@@ -29,6 +31,32 @@ def test_a_file_is_read_as_untouched_text(spark, tmp_path):
     assert rows_of(table) == [("#1", "back\\", "ž"), ("007", 'p"q;r', "?"), (None, " ", None)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_line_breaks_and_control_characters_need_no_hint(spark, tmp_path, line_end, quoting):
+    rng, expected = random.Random(1), []
+    # Each part has its own kind of trouble, so that none is found thanks to another.
+    for number, odd in enumerate(["\n", "\r", "\r\n", "\0", "\x01\x1f\t", "\r\n\0\x01"]):
+        alphabet = ["a", "ž", ";", '"', "\\", " ", odd, *odd]
+        cells = ["".join(rng.choices(alphabet, k=rng.randint(0, 4))) for _ in range(1500)]
+        rows = list(zip(cells[::3], cells[1::3], cells[2::3]))
+        with open(tmp_path / f"part {number}%.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, delimiter=";", lineterminator=line_end, quoting=quoting)
+            writer.writerows([("a", "b", "c"), *rows])
+        expected += [tuple(cell or None for cell in row) for row in rows]
+    table = small_table(spark, expected, "a string, b string, c string")
+    assert rows_of(read_delimited(spark, str(tmp_path))) == rows_of(table)
+
+
+def test_parts_without_line_breaks_are_still_split_among_tasks(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a;b\n" + 'plain;"x"\n' * 1000)
+    (tmp_path / "broken.csv").write_text("a;b\n" + 'broken;"two\nli;nes"\n' * 1000)
+    session = new_session(spark, {"spark.sql.files.maxPartitionBytes": "2k"})
+    rows = read_delimited(session, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    tasks = rows.groupBy("a", "b").agg(F.count("*"), F.count_distinct("task"))
+    assert rows_of(tasks) == [("broken", "two\nli;nes", 1000, 1), ("plain", "x", 1000, 5)]
+
+
 def test_every_value_survives_a_delivery(spark, warehouse, odd_dir, tmp_path):
     bank = Bank.open(spark, odd_dir)
     stored = ingest.load_tables(warehouse, bank.export(Delivery(spark, str(tmp_path / "files"))))
@@ -38,7 +66,7 @@ def test_every_value_survives_a_delivery(spark, warehouse, odd_dir, tmp_path):
         assert rows_of(loaded) == rows_of(expected)
 
 
-@pytest.mark.parametrize("line", ["1", "1;2;3"])
+@pytest.mark.parametrize("line", ["1", "1;2;3", '"a\nb"', '1;"never closed'])
 def test_a_ragged_file_fails_the_load_and_leaves_the_stored_table(spark, warehouse, tmp_path, line):
     delivery = Delivery(spark, str(tmp_path))
     (tmp_path / "order.csv").write_text("a;b\n1;2\n")
@@ -109,6 +137,29 @@ def test_a_table_is_replaced_and_can_be_read_in_a_later_session(spark, warehouse
     assert rows_of(later.sql("SELECT id, part FROM marts.nothing")) == []
 
 
+def test_amendments_replace_rows_by_any_key_until_they_are_folded_in(spark, warehouse):
+    def amend(key, *rows):
+        changes = small_table(spark, rows, "id int, owner int, value string")
+        return warehouse.amend(MARTS, "things", changes, key)
+
+    assert amend("id", (1, 7, "a"), (2, 7, "b"), (None, 8, "c"), (3, None, "d")) == 4
+    assert amend("id", (2, 8, "moved")) == 1 and amend("id") == 0
+    amend("owner", (2, 8, "both"), (None, 8, "both"))
+    amend("id", (2, 9, "again"))
+    expected = [(1, 7, "a"), (2, 9, "again"), (3, None, "d"), (None, 8, "both")]
+    assert rows_of(warehouse.table(MARTS, "things")) == expected
+    later = spark.newSession()
+    Warehouse(later, warehouse.root).attach()
+    assert rows_of(later.sql("SELECT * FROM marts.things")) == expected
+
+    folded = []
+    for number in range(14):
+        amend("id", (1, 7, str(number)))
+        folded += [] if warehouse.is_amended(MARTS, "things") else [number]
+    assert folded == [4, 12] and warehouse.row_count(MARTS, "things") == 4
+    assert rows_of(warehouse.table(MARTS, "things")) == [(1, 7, "13"), *expected[1:]]
+
+
 def test_a_half_written_table_cannot_be_read(spark, warehouse):
     spark.range(5).write.parquet(warehouse.next_location(MARTS, "partial"))
     assert not warehouse.exists(MARTS, "partial")
@@ -142,6 +193,18 @@ def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_released(spark):
     assert (shared / "foreign").exists()
 
 
+def test_a_scope_releases_the_scratch_tables_made_within_it(spark, odd_dir):
+    def paths(table):
+        return [Path(urlparse(name).path) for name in table.inputFiles()]
+
+    earlier = scratch.materialize(spark.range(3), "numbers")
+    with scratch.scratch_scope(spark):
+        made = paths(QUERIES["balance_continuity_breaks"](spark, odd_dir))
+        assert made and all(path.exists() for path in made)
+    assert not any(path.exists() for path in made)
+    assert all(path.exists() for path in paths(earlier))
+
+
 @pytest.mark.parametrize("messages", [0, 1, 50])
 def test_batches_hold_every_message_once_and_in_order(spark, messages):
     batches = arrival_batches(spark.range(messages).toDF("feed_id"), 3)

@@ -4,16 +4,19 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermart.bank import Bank
 from ledgermart.concurrency import map_concurrently
+from ledgermart.operators.joins import lookup_join
+from ledgermart.session import STREAM_SHARDS
 from ledgermart.sources.feeds import arrival_batches
 from ledgermart.sources.warehouse import LIVE, Warehouse
 from ledgermart.sql_specs import SqlSpecs
 from ledgermart.streaming.job import Inbox
 from ledgermart.streaming.queries import JOBS
 from tests import banks
-from tests.support import assert_matches_sql, new_session, rows_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, new_session, rows_of
 
 # Each job, with the SQL statement that says what it must end up with.
 STATEMENTS = {
@@ -104,3 +107,38 @@ def test_a_batch_of_withdrawals_leaves_earlier_months_alone(spark, warehouse, wr
     JOBS["withdrawal_bursts"](warehouse, bank).backfill(batches=3)
     sessions = warehouse.table(LIVE, "withdrawal_bursts").select("month_key", "batch_id")
     assert rows_of(sessions) == [(199810, 0), (199811, 1), (199812, 2)]
+
+
+@pytest.fixture
+def busy_account(spark, write_bank):
+    """A bank with one account that has all messages, in a session that may broadcast nothing."""
+    debits = [banks.message(n, 1, banks.trans(n, type="VYDAJ")) for n in range(400)]
+    feeds = {"trans_feed": debits, "account_feed": [banks.message(1, 0, banks.account(1))]}
+    settings = AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    tables_dir = write_bank({"raw_account": [banks.account(1)], **feeds})
+    return Bank.open(new_session(spark, settings), tables_dir)
+
+
+def test_a_lookup_spreads_a_busy_account_of_a_stream_over_tasks(busy_account, tmp_path):
+    session, inbox = busy_account.spark, Inbox(busy_account.spark, str(tmp_path / "inbox"))
+    inbox.post("trans", busy_account.table("trans_feed"))
+    accounts = busy_account.staged("account")
+    joined = lookup_join(inbox.stream("trans"), accounts, ["account_id"])
+    writer = joined.select(F.spark_partition_id().alias("task"), "branch_district_id").writeStream
+    writer = writer.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+    writer.start(str(tmp_path / "joined")).awaitTermination()
+    tasks = session.read.parquet(str(tmp_path / "joined")).dropna().groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 400 and max(sizes) < 150
+
+
+def test_a_join_of_streams_spreads_a_busy_account_and_keeps_its_shards(busy_account, tmp_path):
+    session, inbox = busy_account.spark, Inbox(busy_account.spark, str(tmp_path / "inbox"))
+    job = JOBS["debits_after_account_change"](Warehouse(session, str(tmp_path)), busy_account)
+    inbox.post("account", busy_account.table("account_feed"))
+    for shards, half in zip(("12", "500"), arrival_batches(busy_account.table("trans_feed"), 2)):
+        session.conf.set(STREAM_SHARDS, shards)
+        inbox.post("trans", half)
+        job.catch_up(inbox)
+    sizes = [size for _, size in job.result().groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
