@@ -9,7 +9,7 @@ The corpus is scanned three times:
 
 1. to find the commonest words, which get short codes in the packed strings, and the minimisers
    that would overfill a bucket. Neither has any effect on the result;
-2. to send out the super-k-mers. One that occurs twice in a chunk is settled there and sent once,
+2. to send out the super-k-mers. One that a task sees to be repeated is settled there and sent once,
    and the windows of an overfull minimiser are dealt to all buckets by their own hashes;
 3. to cut the repeated windows out of the texts.
 """
@@ -41,7 +41,7 @@ from ledgermart.llm.arrays import (
     structs,
     window_starts,
 )
-from ledgermart.llm.groups import document_key, unpack
+from ledgermart.llm.groups import KEY_TYPE, document_key, unpack
 from ledgermart.llm.tasks import CHUNK_BYTES, chunked, map_chunks, per_worker
 from ledgermart.session import shuffle_partitions
 from ledgermart.sources.scratch import materialize
@@ -51,12 +51,20 @@ from ledgermart.sources.scratch import materialize
 _FIRST_END, _SPELLED_END = 0xF5, b"\xff"
 _CODED_WORDS = 2**17
 _BUCKET_WINDOWS = 2**16
+# A minimiser is overfull with more windows than this, and than this share of all. The share bounds
+# the list of them, at eight bytes each, to 64 MB.
+_OVERFULL_WINDOWS, _OVERFULL_SHARE = 2**13, 2**-23
+# Loads are counted in steps of this many windows, so that most minimisers need no row at all.
+_LOAD_STEP = 2**10
+# How many repeated super-k-mers a task remembers having sent.
+_REMEMBERED = 2**14
+_NOTHING_SENT = pa.array([], pa.binary())
 # Only a text that repeats itself keeps one minimiser for longer than this many windows.
 _MAX_STRETCH = 256
 
 _CENSUS = pa.schema([("word", pa.binary()), ("minimiser", pa.int64()), ("count", pa.int64())])
-_SPANS = "key struct<id: bigint, text_hash: bigint>, first int, end int"
-_SUPER_K_MERS = f"{_SPANS}, bucket bigint, packed binary, repeated boolean"
+_SPANS = f"key {KEY_TYPE}, first int, end int"
+_SUPER_K_MERS = f"{_SPANS}, packed binary, repeated boolean, bucket bigint"
 _CUT = "n_words bigint, n_removed bigint, spans array<struct<start: int, end: int>>, text string"
 
 
@@ -99,7 +107,12 @@ def _repeated_spans(texts: DataFrame, windows: "_Windows") -> DataFrame:
     routing = per_worker(texts.sparkSession, _take_census(texts, windows), _Routing.build)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (windows.super_k_mers(chunk, routing()) for chunk in chunked(batches, "text"))
+        sent = _NOTHING_SENT
+        for chunk in chunked(batches, "text"):
+            rows = _settle_copies(windows.super_k_mers(chunk, routing()), sent)
+            witnesses = rows["packed"].filter(rows["repeated"]).drop_null()
+            sent = pa.concat_arrays([witnesses, sent])[:_REMEMBERED]
+            yield routing().address(rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (found for rows in _whole_buckets(batches) for found in windows.repeats(rows))
@@ -110,7 +123,7 @@ def _repeated_spans(texts: DataFrame, windows: "_Windows") -> DataFrame:
     return materialize(by_document, "repeats", release_shuffles=True)
 
 
-def _take_census(texts: DataFrame, windows: "_Windows") -> tuple[list[bytes], list[int], int]:
+def _take_census(texts: DataFrame, windows: "_Windows") -> tuple[list[bytes], np.ndarray, int]:
     """The commonest words, the overfull minimisers, and the number of buckets."""
     counts = texts.select("text").mapInArrow(
         lambda batches: map(windows.census, chunked(batches, "text")),
@@ -120,13 +133,12 @@ def _take_census(texts: DataFrame, windows: "_Windows") -> tuple[list[bytes], li
     totals = materialize(totals, "census", release_shuffles=True)
     overall = totals.where("word IS NULL AND minimiser IS NULL").first()
     window_count = overall.total if overall else 0
-    # By this limit, at most eight minimisers per partition can be overfull.
-    limit = max(_BUCKET_WINDOWS // 8, window_count // (8 * shuffle_partitions(texts.sparkSession)))
+    limit = max(_OVERFULL_WINDOWS, _OVERFULL_SHARE * window_count)
     overfull = totals.where(F.col("minimiser").isNotNull() & (F.col("total") > limit))
     common = totals.where("word IS NOT NULL").orderBy(F.desc("total")).limit(_CODED_WORDS)
     return (
         common.toArrow()["word"].to_pylist(),
-        overfull.toArrow()["minimiser"].to_pylist(),
+        overfull.select("minimiser").toArrow()[0].to_numpy(),
         max(window_count // _BUCKET_WINDOWS, 16 * shuffle_partitions(texts.sparkSession)),
     )
 
@@ -140,17 +152,29 @@ class _Routing:
     buckets: int
 
     @staticmethod
-    def build(census: tuple[list[bytes], list[int], int]) -> "_Routing":
+    def build(census: tuple[list[bytes], np.ndarray, int]) -> "_Routing":
         words, overfull, buckets = census
         digits, ends = range(_FIRST_END), range(_FIRST_END, _SPELLED_END[0])
         codes = (code for n in range(3) for code in itertools.product(*[digits] * n, ends))
-        minimisers = np.array(overfull, np.int64).view(np.uint64)
+        minimisers = np.sort(overfull.view(np.uint64))
         return _Routing(dict(zip(words, map(bytes, codes))), minimisers, buckets)
 
+    def is_overfull(self, minimisers: np.ndarray) -> np.ndarray:
+        after = np.searchsorted(self.overfull, minimisers, "right")
+        return after > np.searchsorted(self.overfull, minimisers)
+
     def pack(self, vocabulary: pa.Array) -> pa.Array:
         words, code = vocabulary.to_numpy(zero_copy_only=False), self.codes.get
         return pa.array([code(word) or word + _SPELLED_END for word in words], pa.binary())
 
+    def address(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Turn routes into buckets. A row without words only passes through, and may take any."""
+        routes = rows["route"].to_numpy()
+        keys = (field.fill_null(0).to_numpy().view(np.uint64) for field in rows["key"].flatten())
+        routes = np.where(rows["packed"].is_valid(), routes, hash_pairs(hash_pairs(*keys), routes))
+        buckets = pa.array(routes % np.uint64(self.buckets), pa.int64())
+        return rows.drop_columns("route").append_column("bucket", buckets)
+
 
 @dataclass(frozen=True)
 class _Windows:
@@ -160,55 +184,58 @@ class _Windows:
     minimiser_width: int
 
     def census(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        """Count the words and minimisers that recur in a chunk, and in a last row its windows."""
+        """A chunk's recurring words, its minimisers' distinct windows, and all its windows."""
         words = Words.of(chunk["text"])
         vocabulary, ids = words.vocabulary()
-        starts, _ = window_starts(words.bounds, self.width)
-        minimisers = self._minimisers(hash_values(vocabulary)[ids])[starts]
-        minimisers, windows = np.unique(minimisers.view(np.int64), return_counts=True)
+        hashes, (starts, _) = hash_values(vocabulary)[ids], window_starts(words.bounds, self.width)
+        windows = sliding(hashes, self.width, hash_pairs)[starts]
+        # Which windows stand for a whole step differs by chunk, so that the sums are unbiased.
+        counted = hash_pairs(windows, hashes.sum()) % np.uint64(_LOAD_STEP) == 0
+        _, distinct = np.unique(windows[counted], return_index=True)
+        loaded = self._minimisers(hashes)[starts[counted][distinct]].view(np.int64)
         uses = np.bincount(ids)
-        recurring, heavy = uses > 1, windows > self.width
         parts = [
             _CENSUS.empty_table(),
-            pa.table({"word": vocabulary.filter(recurring), "count": uses[recurring]}),
-            pa.table({"minimiser": minimisers[heavy], "count": windows[heavy]}),
+            pa.table({"word": vocabulary.filter(uses > 1), "count": uses[uses > 1]}),
+            pa.table({"minimiser": loaded, "count": np.full(len(loaded), _LOAD_STEP)}),
             pa.table({"count": [len(starts)]}),
         ]
         return pa.concat_tables(parts, promote_options="default").combine_chunks().to_batches()[0]
 
     def super_k_mers(self, chunk: pa.RecordBatch, routing: _Routing) -> pa.RecordBatch:
-        """One row per super-k-mer. Of equal ones, only the first carries its packed words."""
+        """One row per super-k-mer, or per window of an overfull one, with its ``route``."""
         words = Words.of(chunk["text"])
         vocabulary, ids = words.vocabulary()
-        hashes = hash_values(vocabulary)[ids]
+        hashes, codes = hash_values(vocabulary)[ids], routing.pack(vocabulary)
         starts, docs = window_starts(words.bounds, self.width)
-        routes = self._minimisers(hashes)[starts]
-        if (dealt := np.isin(routes, routing.overfull)).any():
-            routes[dealt] = sliding(hashes, self.width, hash_pairs)[starts[dealt]]
-
-        places = starts - words.bounds[docs]
-        heads = np.flatnonzero(changes(docs, routes, places // _MAX_STRETCH))
-        lengths = np.diff(heads, append=len(starts)) + (self.width - 1)
-        data, at = flat_bytes(routing.pack(vocabulary).take(ids))
-        sizes = at[starts[heads] + lengths] - at[starts[heads]]
-        packed = binaries(data[ranges(at[starts[heads]], sizes)], bounds_of(sizes))
-
-        kinds = numbered(packed)
-        is_first = changes(np.maximum.accumulate(kinds))
-        # The other copies only pass through a bucket, so they go to any, by their document.
-        keys = chunk["key"].take(docs[heads])
-        origins = (field.fill_null(0).to_numpy().view(np.uint64) for field in keys.flatten())
-        routes = np.where(is_first, routes[heads], hash_pairs(hash_pairs(*origins), routes[heads]))
-        return pa.record_batch(
-            {
-                "key": keys,
-                "first": places[heads].astype(np.int32),
-                "end": (places[heads] + lengths).astype(np.int32),
-                "bucket": (routes % np.uint64(routing.buckets)).astype(np.int64),
-                "packed": packed.take(pa.array(np.arange(len(heads)), mask=~is_first)),
-                "repeated": np.bincount(kinds)[kinds] > 1,
-            }
-        )
+        places, minimisers = starts - words.bounds[docs], self._minimisers(hashes)[starts]
+
+        def pack(heads, counts, routes, repeated) -> pa.RecordBatch:
+            lengths = counts + (self.width - 1)
+            data, at = flat_bytes(codes.take(ids[ranges(starts[heads], lengths)]))
+            return pa.record_batch(
+                {
+                    "key": chunk["key"].take(docs[heads]),
+                    "first": places[heads].astype(np.int32),
+                    "end": (places[heads] + lengths).astype(np.int32),
+                    "packed": binaries(data, at[bounds_of(lengths)]),
+                    "repeated": repeated,
+                    "route": routes,
+                }
+            )
+
+        heads = np.flatnonzero(changes(docs, minimisers, places // _MAX_STRETCH))
+        counts = np.diff(heads, append=len(starts))
+        rows = pack(heads, counts, minimisers[heads], np.zeros(len(heads), bool))
+        if not (dealt := routing.is_overfull(minimisers[heads])).any():
+            return rows
+        rows = _settle_copies(rows)
+        dealt &= np.asarray(rows["packed"].is_valid())
+        singles = ranges(heads[dealt], counts[dealt])
+        routes = sliding(hashes, self.width, hash_pairs)[starts[singles]]
+        repeated = np.repeat(np.asarray(rows["repeated"])[dealt], counts[dealt])
+        windows = pack(singles, np.ones_like(singles), routes, repeated)
+        return pa.concat_batches([rows.filter(~dealt), windows])
 
     def repeats(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The spans of repeated windows among the super-k-mers of whole buckets."""
@@ -247,10 +274,27 @@ class _Windows:
         return sliding(runs, self.width - self.minimiser_width + 1, np.minimum)
 
 
+def _settle_copies(rows: pa.RecordBatch, sent: pa.Array = _NOTHING_SENT) -> pa.RecordBatch:
+    """Mark equal super-k-mers as repeated. One keeps its words, as a witness for the windows of
+    other rows, unless such a one was ``sent`` before."""
+    kinds = numbered(pa.concat_arrays([sent, rows["packed"].fill_null(b"")]))
+    is_copy = ~changes(np.maximum.accumulate(kinds))[len(sent) :]
+    settled = {
+        "packed": rows["packed"].take(pa.array(np.arange(len(rows)), mask=is_copy)),
+        "repeated": (np.bincount(kinds)[kinds[len(sent) :]] > 1) | np.asarray(rows["repeated"]),
+    }
+    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | settled)
+
+
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by bucket into small batches that split no bucket."""
+    """Regroup rows that are sorted by bucket into small batches that split no bucket's words.
+
+    Copies are passed on at once, so that no number of them can fill the memory.
+    """
     held, size, current = [], 0, None
-    for batch in batches:
+    for batch in map(_settle_copies, batches):
+        yield batch.filter(batch["packed"].is_null())
+        batch = batch.filter(batch["packed"].is_valid())
         buckets = batch["bucket"].to_numpy()
         for start, stop in itertools.pairwise([*np.flatnonzero(changes(buckets)), len(buckets)]):
             if buckets[start] != current and size >= CHUNK_BYTES // 4:

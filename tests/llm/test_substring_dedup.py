@@ -11,6 +11,7 @@ from ledgermart.llm.groups import document_key
 from ledgermart.llm.substring_dedup import remove_repeated_passages
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents, prose, words
+from tests.support import new_session
 
 
 def expected_cuts(rows, width=35):
@@ -62,7 +63,15 @@ def test_an_overfull_minimiser_is_dealt_to_many_buckets(spark):
     texts = docs.select(document_key(*docs.columns), "text")
     routing = substring_dedup._Routing.build(substring_dedup._take_census(texts, windows))
     sent = windows.super_k_mers(pa.concat_batches(texts.toArrow().to_batches()), routing)
-    assert max(Counter(sent["bucket"].to_pylist()).values()) < len(sent) / 20
+    assert max(Counter(routing.address(sent)["bucket"].to_pylist()).values()) < len(sent) / 20
+
+
+def test_masses_of_copies_and_near_copies_are_settled_across_chunks(spark):
+    original = prose(1, 120)
+    rows = [(n, original if n % 3 else corpora.edited(original, n, 2)) for n in range(6000)]
+    rows += [(6000, f"{prose(2, 50)} {' '.join(words(original)[7:43])}"), (6001, "ha " * 400_000)]
+    session = new_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    assert cuts(remove_repeated_passages(documents(session, rows))) == bag(expected_cuts(rows))
 
 
 def test_the_rest_of_a_text_and_its_row_stay_as_they_are(spark):
