@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from ledgermart.concurrency import map_concurrently
 from ledgermart.llm.groups import unpack
+from ledgermart.session import settings_changed, shuffle_partitions
 from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import small_table
 
 # ``monotonically_increasing_id`` numbers the rows of a partition in this many low bits.
 _SERIAL_BITS = 33
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_RANGES_PER_TASK = 8
 
 
 def assign_shards(
@@ -48,7 +51,11 @@ def assign_shards(
     indexed = with_curve_index(_locate(rows, axes), list(axes), bits)
     # The partition of origin lets a range end even among rows that are all alike.
     ordered = indexed.withColumn("id", F.col("row")[id_column])
-    placed, total = _in_sorted_blocks(ordered, ["curve_index", "id", "origin"], F.lit(1))
+    # Ranges hold equally many rows, but the curve brings long texts together. So they are cut
+    # finer than needed, and adaptive execution joins neighbours into tasks of equal size.
+    fine = str(_RANGES_PER_TASK * shuffle_partitions(docs.sparkSession))
+    with settings_changed(docs.sparkSession, {_INITIAL_PARTITIONS: fine}):
+        placed, total = _in_sorted_blocks(ordered, ["curve_index", "id", "origin"], F.lit(1))
 
     rank = F.col("before") + F.col("serial") % 2**_SERIAL_BITS
     shard = _divide(rank * shard_count, max(total, 1))
