@@ -28,7 +28,7 @@ from ledgermart.llm.groups import (
     lanes_in_use,
     with_group_facts,
 )
-from ledgermart.llm.tasks import map_chunks
+from ledgermart.llm.tasks import map_chunks, use_small_batches
 from ledgermart.operators.graphs import connected_components
 from ledgermart.sources.scratch import materialize
 
@@ -94,6 +94,7 @@ def drop_near_duplicates(
 
 def _marks(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     """``(key, size, keeper)`` per row, ``keeper`` being the key of the row that stays for it."""
+    use_small_batches(docs.sparkSession)
     keyed = docs.select(document_key(id_column, text_column), F.col(text_column).alias("text"))
     shape = (similarity.shingle_words, similarity.bands, similarity.rows)
     sketch = map_chunks(

@@ -28,7 +28,7 @@ from ledgermart.llm.arrays import (
     window_starts,
 )
 from ledgermart.llm.groups import unpack
-from ledgermart.llm.tasks import map_chunks
+from ledgermart.llm.tasks import map_chunks, use_small_batches
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WORDS = 3
@@ -119,6 +119,7 @@ def _judged(docs: DataFrame, rules: QualityRules, text_column: str) -> DataFrame
         plain = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         return structs(**_count_words(texts, plain), **_compress(plain, rules))
 
+    use_small_batches(docs.sparkSession)
     schema = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
     measures = map_chunks(F.col(text_column), measure, schema).alias("measures")
     measured = docs.select(F.struct("*").alias("row"), measures).select("row", "measures.*")

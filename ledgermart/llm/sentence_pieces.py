@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from ledgermart.llm.arrays import binaries, bounds_of, flat_bytes, lists, structs
 from ledgermart.llm.char_map import SPACE_SYMBOL, Normalizer, without_normalization
 from ledgermart.llm.groups import unpack
-from ledgermart.llm.tasks import map_chunks, per_worker
+from ledgermart.llm.tasks import map_chunks, per_worker, use_small_batches
 
 
 def encode_pieces(
@@ -54,6 +54,7 @@ def decode_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:
 
 
 def _load(spark: SparkSession, model_path: str) -> Callable[[], "PieceModel"]:
+    use_small_batches(spark)
     return per_worker(spark, Path(model_path).read_bytes(), PieceModel)
 
 

@@ -42,7 +42,7 @@ from ledgermart.llm.arrays import (
     window_starts,
 )
 from ledgermart.llm.groups import KEY_TYPE, document_key, unpack
-from ledgermart.llm.tasks import CHUNK_BYTES, chunked, map_chunks, per_worker
+from ledgermart.llm.tasks import CHUNK_BYTES, chunked, map_chunks, per_worker, use_small_batches
 from ledgermart.session import shuffle_partitions
 from ledgermart.sources.scratch import materialize
 
@@ -86,6 +86,7 @@ def remove_repeated_passages(
     """
     if not 1 <= minimiser_words <= window_words:
         raise ValueError("A minimiser must have between one word and as many as a window.")
+    use_small_batches(docs.sparkSession)
     windows = _Windows(window_words, minimiser_words)
     keyed = docs.select(document_key(id_column, text_column), F.struct("*").alias("row"))
     text = F.col("row")[text_column].alias("text")

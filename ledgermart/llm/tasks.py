@@ -1,6 +1,5 @@
 """What Python code needs inside a task: bounded chunks, shared models, and files."""
 
-import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
@@ -24,6 +23,16 @@ Model = TypeVar("Model")
 CHUNK_BYTES = 2**20
 # What a row counts for besides its content, so that empty rows fill a chunk too.
 _ROW_BYTES = 128
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few chunks at a time, unless the session says how much to send.
+
+    Its default of 64 MB is buffered several times over on both sides, outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * CHUNK_BYTES))
 
 
 def chunks(values: pa.Array) -> Iterator[slice]:
@@ -96,11 +105,6 @@ def publish_file(path: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, location)
 
 
-def single_threaded_tokenizers() -> None:
-    """Keep the tokenizers library to the one core that Spark gave the task."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
         return sum(map(_sizes, values.flatten()))

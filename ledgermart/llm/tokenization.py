@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgermart.llm.arrays import binaries, bounds_of, flat_bytes, is_space, lists
-from ledgermart.llm.tasks import map_chunks, per_worker, single_threaded_tokenizers
+from ledgermart.llm.tasks import map_chunks, per_worker, use_small_batches
 
 # A worker forgets the words that it has encoded when they take more memory than this.
 _CACHE_BYTES = 64 * 2**20
@@ -81,6 +81,7 @@ class Encoding:
         largest = max(self.end_id, *Tokenizer.from_str(definition).get_vocab().values())
         if self.end_id < 0 or largest > np.iinfo(self.dtype).max:
             raise ValueError(f"Not every id fits the type {self.dtype}.")
+        use_small_batches(spark)
         encoder = per_worker(spark, definition, lambda source: _Encoder(source, self))
         return lambda texts: encoder().encode(texts)
 
@@ -97,7 +98,8 @@ class Encoding:
 
 class _Encoder:
     def __init__(self, definition: str, encoding: Encoding):
-        single_threaded_tokenizers()
+        # The library would otherwise take every core, not just the one that the task was given.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._encoding = encoding
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = encoding.escape_special

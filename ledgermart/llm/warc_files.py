@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgermart.llm.tasks import CHUNK_BYTES, chunked, new_folder, open_file, publish_file
+from ledgermart.llm.tasks import (
+    CHUNK_BYTES,
+    chunked,
+    new_folder,
+    open_file,
+    publish_file,
+    use_small_batches,
+)
 
 _READ_CHUNK = pa.schema(
     {
@@ -83,6 +90,7 @@ def write_chunks(
     """
     spark = chunks.sparkSession
     folder = new_folder(spark, folder)
+    use_small_batches(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in chunked(batches, "data") for row in batch.to_pylist())
