@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.session import settings_changed
 from ledgermart.sources import files
 
+# Parquet guesses from the last rows when a page will be full. Where long rows follow short ones, as
+# in a sorted table, pages then grow many times too large, and with them the compressor's buffers.
+EVEN_PAGES = {"parquet.page.size.row.check.max": "100"}
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCOPE = "ledgermart.scratchScope"
 _RUN_FOLDER = f"ledgermart-{uuid.uuid4().hex}"
@@ -73,7 +77,7 @@ def materialize(df: DataFrame, label: str, release_shuffles: bool = False) -> Da
     """
     spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
     with settings_changed(spark, {_SHUFFLE_CLEANUP: "true"} if release_shuffles else {}):
-        df.write.parquet(path)
+        df.write.options(**EVEN_PAGES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
