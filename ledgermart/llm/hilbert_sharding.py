@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from ledgermart.concurrency import map_concurrently
 from ledgermart.llm.groups import unpack
 from ledgermart.session import settings_changed, shuffle_partitions
-from ledgermart.sources.scratch import materialize
+from ledgermart.sources.scratch import EVEN_PAGES, materialize
 from ledgermart.sources.tables import small_table
 
 # ``monotonically_increasing_id`` numbers the rows of a partition in this many low bits.
 _SERIAL_BITS = 33
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_RANGES_PER_TASK = 8
+_SAMPLES_PER_RANGE = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+_RANGES_PER_TASK, _SAMPLES_PER_TASK = 8, 100
 
 
 def assign_shards(
@@ -53,8 +54,11 @@ def assign_shards(
     ordered = indexed.withColumn("id", F.col("row")[id_column])
     # Ranges hold equally many rows, but the curve brings long texts together. So they are cut
     # finer than needed, and adaptive execution joins neighbours into tasks of equal size.
-    fine = str(_RANGES_PER_TASK * shuffle_partitions(docs.sparkSession))
-    with settings_changed(docs.sparkSession, {_INITIAL_PARTITIONS: fine}):
+    fine_ranges = {
+        _INITIAL_PARTITIONS: str(_RANGES_PER_TASK * shuffle_partitions(docs.sparkSession)),
+        _SAMPLES_PER_RANGE: str(_SAMPLES_PER_TASK // _RANGES_PER_TASK),
+    }
+    with settings_changed(docs.sparkSession, fine_ranges):
         placed, total = _in_sorted_blocks(ordered, ["curve_index", "id", "origin"], F.lit(1))
 
     rank = F.col("before") + F.col("serial") % 2**_SERIAL_BITS
@@ -65,8 +69,9 @@ def assign_shards(
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> DataFrame:
     """Store ``assign_shards`` in a new folder, as a subfolder of files per shard, and read that."""
-    in_order = sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
-    in_order.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression="zstd")
+    in_order = sharded.sortWithinPartitions("shard", "slot")
+    writer = in_order.write.options(maxRecordsPerFile=rows_per_file, **EVEN_PAGES)
+    writer.parquet(folder, partitionBy="shard", compression="zstd")
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
