@@ -8,7 +8,7 @@ Every document is judged by itself, in one scan without a shuffle.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -93,17 +93,18 @@ class QualityRules:
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), text_column: str = "text"
 ) -> DataFrame:
-    """Add each text's measures, ``base_failed``, the first ``reason`` against it, and ``kept``.
+    """Add each text's measures, ``base_failed``, ``band_failed``, a ``reason`` and ``kept``.
 
     ``word_chars`` counts the code points in words; ``n_symbols`` the characters ``#*$%&|<>``;
     ``n_dup_lines`` the lines with a word that equal an earlier line; ``n_repeat_words`` the words
     in three-word windows that occur more than once. ``base_failed`` means too few words or too
-    many repeated ones. ``n_odd_chunks`` of the text's ``n_chunks`` full chunks are out of band.
+    many repeated ones. ``n_odd_chunks`` of the text's ``n_chunks`` full chunks are out of band, and
+    ``band_failed`` means that too many are, or the whole text is. ``reason`` is the first fault.
 
     A null or empty text has counts of 0 and a null ratio, and so too few words. Repeated rows get
     the same verdict, and an empty table gives no rows.
     """
-    names = [*_MEASURES, "base_failed", "reason", "kept"]
+    names = [*_MEASURES, "base_failed", "band_failed", "reason", "kept"]
     return unpack(_judged(docs, rules, text_column), **{name: name for name in names})
 
 
@@ -114,6 +115,32 @@ def drop_low_quality(
     return _judged(docs, rules, text_column).where("kept").select("row.*")
 
 
+def fit_bands(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    text_column: str = "text",
+    *,
+    below: float = 0.5,
+    above: float = 1.4,
+    min_documents: int = 20,
+) -> QualityRules:
+    """``rules`` with bands for another kind of text, from ``below`` to ``above`` its usual ratio.
+
+    That is the median among the documents that pass the word counts, for every doubling of the
+    length that has ``min_documents`` of them. If none has, the rules come back unchanged.
+    """
+    doublings = F.round(F.log2(F.octet_length(F.col("row")[text_column]))).cast("int")
+    sound = _judged(docs, rules, text_column).where("n_words > 0 AND NOT base_failed")
+    usual = F.percentile_approx("compression_ratio", 0.5)
+    medians = sound.groupBy(doublings).agg(usual, F.count("*"))
+    bands = [
+        Band(2**exponent, below * median, above * median)
+        for exponent, median, documents in medians.collect()
+        if documents >= min_documents
+    ]
+    return replace(rules, bands=sorted(bands) or rules.bands)
+
+
 def _judged(docs: DataFrame, rules: QualityRules, text_column: str) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
         plain = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -127,15 +154,15 @@ def _judged(docs: DataFrame, rules: QualityRules, text_column: str) -> DataFrame
     short = F.col("n_words") < rules.min_words
     repeating = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     uneven = 100 * F.col("n_odd_chunks") > rules.max_odd_chunk_percent * F.col("n_chunks")
-    reason = (
-        F.when(short, "too_few_words")
-        .when(repeating, "repeated_words")
-        .when(F.col("compression_ratio") < F.col("lowest_ratio"), "repetitive")
+    base = F.when(short, "too_few_words").when(repeating, "repeated_words")
+    band = (
+        F.when(F.col("compression_ratio") < F.col("lowest_ratio"), "repetitive")
         .when(F.col("compression_ratio") > F.col("highest_ratio"), "incompressible")
         .when(uneven, "odd_chunks")
     )
-    verdicts = {"base_failed": short | repeating, "reason": reason, "kept": reason.isNull()}
-    return measured.withColumns(verdicts)
+    reason = F.coalesce(base, band)
+    failed = {"base_failed": base.isNotNull(), "band_failed": band.isNotNull()}
+    return measured.withColumns(failed | {"reason": reason, "kept": reason.isNull()})
 
 
 def _count_words(texts: pa.Array, plain: list[bytes]) -> dict[str, np.ndarray]:

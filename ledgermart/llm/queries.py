@@ -92,7 +92,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's word counts and compression ratio, and whether it is kept."""
     judged = judge_quality(read_documents(spark, tables_dir).select("doc_id", "text"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    evidence = ("reason", "compression_ratio", "n_chunks", "n_odd_chunks")
+    evidence = ("band_failed", "reason", "compression_ratio", "n_chunks", "n_odd_chunks")
     return judged.select("doc_id", *counts, "base_failed", "kept", *evidence)
 
 

@@ -70,12 +70,23 @@ def test_limits_follow_the_length():
     assert list(highest) == pytest.approx([float("inf")] * 2 + [1.0, 0.8, 0.6])
 
 
-def test_documents_labelled_good_are_kept(spark):
+def test_bands_fitted_on_tables_keep_tables_and_reject_prose(spark):
+    tables = [template(count) for count in range(100, 400)]
+    docs = documents(spark, enumerate([prose(1, 2000), None, *tables]))
+    judged = judge_quality(docs, quality_rules.fit_bands(docs, QualityRules(chunk_bytes=4096)))
+    rejected = judged.where("NOT kept").select("doc_id", "reason")
+    assert bag(rejected) == bag([(0, "incompressible"), (1, "too_few_words")])
+    assert quality_rules.fit_bands(documents(spark, [])) == QualityRules()
+
+
+def test_the_bands_pass_good_documents_and_catch_repetitive_ones_by_themselves(spark):
     labels = spark.read.parquet(f"{sample_dir('sf0.1')}/labels.parquet")
     judged = judge_quality(read_documents(spark, sample_dir("sf0.1")))
     assert "Exchange" not in corpora.physical_plan(judged)
     good = judged.join(labels, "doc_id").where("quality = 1 AND NOT base_failed")
     assert set(bag(good.select("kept"))) == {(True,)}
+    repeating = bag(judged.where("reason = 'repeated_words'").select("band_failed"))
+    assert repeating[True,] > 0.9 * repeating.total()
 
 
 def test_dropping_leaves_the_kept_rows_unchanged(spark):
