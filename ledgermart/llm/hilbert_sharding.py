@@ -10,13 +10,13 @@ sizes of those ranges, so nothing is sorted or numbered in a single task.
 
 import itertools
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.concurrency import map_concurrently
 from ledgermart.llm.groups import unpack
+from ledgermart.operators.projection import evaluate_once
 from ledgermart.session import settings_changed, shuffle_partitions
 from ledgermart.sources.scratch import EVEN_PAGES, materialize
 from ledgermart.sources.tables import small_table
@@ -44,12 +44,14 @@ def assign_shards(
     counts of shards differ by one at most, even if all rows share a cell. Texts are only carried
     along, and an empty table gives no rows.
     """
-    if shard_count < 1 or bits < 1 or not 1 <= len(dimensions) * bits <= 62:
-        raise ValueError("There must be a shard, and between 1 and 62 bits in all dimensions.")
+    if shard_count < 1 or not 1 <= bits <= 16 or not 1 <= len(dimensions) * bits <= 62:
+        raise ValueError("There must be a shard, 1 to 16 bits per dimension, and up to 62 in all.")
     cells = map_concurrently(docs.sparkSession, lambda name: _cells(docs, name, bits), dimensions)
-    axes = {f"x{n}": (F.col("row")[name], cells[name]) for n, name in enumerate(cells)}
+    axes = [f"x{number}" for number in range(len(dimensions))]
     rows = docs.select(F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
-    indexed = with_curve_index(_locate(rows, axes), list(axes), bits)
+    for axis, name in zip(axes, dimensions):
+        rows = _locate(rows, axis, F.col("row")[name], cells[name])
+    indexed = with_curve_index(rows, axes, bits)
     # The partition of origin lets a range end even among rows that are all alike.
     ordered = indexed.withColumn("id", F.col("row")[id_column])
     # Ranges hold equally many rows, but the curve brings long texts together. So they are cut
@@ -76,20 +78,22 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
 
 
 def with_curve_index(rows: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
-    """Replace integer coordinates below ``2 ** bits`` by their ``curve_index``.
+    """Replace ``int`` coordinates below ``2 ** bits`` by their ``curve_index``.
 
     This is Skilling's transform ("Programming the Hilbert curve", 2004). Every step is a projection
     of its own, which keeps the expressions small; Spark compiles them into one loop.
     """
     first = F.col(axes[0])
     for plane, axis in itertools.product(range(bits - 1, 0, -1), axes):
-        is_set, low_bits = F.bit_get(axis, F.lit(plane)) == 1, (1 << plane) - 1
-        swap = F.when(is_set, 0).otherwise(first.bitwiseXOR(F.col(axis)).bitwiseAND(low_bits))
-        turned = first.bitwiseXOR(F.when(is_set, low_bits).otherwise(swap))
+        # Where the axis has this bit, the lower bits of the first are inverted, and else swapped.
+        low_bits = (1 << plane) - 1
+        invert = F.shiftright(F.shiftleft(axis, 31 - plane), 31).bitwiseAND(low_bits)
+        swap = first.bitwiseXOR(F.col(axis)).bitwiseAND(invert.bitwiseXOR(low_bits))
+        turned = first.bitwiseXOR(invert).bitwiseXOR(swap)
         rows = rows.withColumns({axis: F.col(axis).bitwiseXOR(swap)} | {axes[0]: turned})
 
     order = enumerate(itertools.product(range(bits), reversed(axes)))
-    spread = (f"shiftleft(bigint(bit_get({axis}, {plane})), {n})" for n, (plane, axis) in order)
+    spread = (f"(bigint(({axis} >> {plane}) & 1) << {place})" for place, (plane, axis) in order)
     rows = rows.withColumn("curve_index", F.expr(" | ".join(spread))).drop(*axes)
     for shift in (1, 2, 4, 8, 16, 32):
         undone = F.col("curve_index").bitwiseXOR(F.shiftright("curve_index", shift))
@@ -107,19 +111,16 @@ def _cells(docs: DataFrame, dimension: str, bits: int) -> list[tuple[int, object
     return sorted(tuple(row) for row in lowest.collect() if row[1] is not None)
 
 
-def _locate(rows: DataFrame, axes: dict[str, tuple[Column, list]]) -> DataFrame:
-    """Add each axis's cell, found by a binary search among the lowest values; null is in cell 0."""
-    lowest = {axis: F.array(*[F.lit(low) for _, low in cells]) for axis, (_, cells) in axes.items()}
-
-    def advance(found: DataFrame, step: int) -> DataFrame:
-        fits = {a: F.get(lowest[a], F.col(a) + step - 1) <= value for a, (value, _) in axes.items()}
-        return found.withColumns({a: F.col(a) + F.when(fits[a], step).otherwise(0) for a in axes})
-
-    depth = max(len(cells) for _, cells in axes.values()).bit_length()
-    steps = [1 << level for level in reversed(range(depth))]
-    passed = reduce(advance, steps, rows.withColumns(dict.fromkeys(axes, F.lit(0))))
-    numbers = {axis: [0, *(cell for cell, _ in cells)] for axis, (_, cells) in axes.items()}
-    return passed.withColumns({axis: F.get(F.lit(numbers[axis]), axis) for axis in axes})
+def _locate(rows: DataFrame, axis: str, value: Column, cells: list[tuple]) -> DataFrame:
+    """Add the value's cell, found by a binary search among the lowest values; null is in cell 0."""
+    lowest, passed = F.array(*[F.lit(low) for _, low in cells]), F.col(axis)
+    rows = rows.withColumn(axis, F.lit(0))
+    for step in (1 << level for level in reversed(range(len(cells).bit_length()))):
+        fits = F.get(lowest, passed.bitwiseOR(step - 1)) <= value
+        rows = rows.withColumn(axis, F.when(fits, passed.bitwiseOR(step)).otherwise(passed))
+    cell = F.get(F.lit([0, *(number for number, _ in cells)]), axis)
+    # Each search gets a method of its own, since the JVM does not compile very long ones.
+    return evaluate_once(rows.withColumn(axis, F.coalesce(cell, F.lit(0))), axis)
 
 
 def _in_sorted_blocks(rows: DataFrame, order: list[str], weight: Column) -> tuple[DataFrame, int]:
