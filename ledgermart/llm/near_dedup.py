@@ -5,14 +5,14 @@
    of the bucket only, so a bucket of n nodes gives n - 1 candidates.
 3. A star misses a link between two nodes that both differ from its centre. So the nodes of buckets
    that still span several components are bucketed again, by their rarest shingles, which every
-   linked pair shares. Further stars follow until no bucket can join two components.
+   linked pair shares. Further stars follow until no bucket can join two components; exact bounds
+   on the overlap spare most of their pairs from being compared.
 
 Every link is confirmed on the words themselves. The only way to lose one is for its two signatures
 to agree in no band.
 """
 
 import itertools
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -32,8 +32,14 @@ from ledgermart.llm.tasks import map_chunks, use_small_batches
 from ledgermart.operators.graphs import connected_components
 from ledgermart.sources.scratch import materialize
 
-# How many candidates a bucket may give at first, besides one star, and how fast that grows.
-_FIRST_ALLOWANCE, _ALLOWANCE_GROWTH = 1024, 64
+# Each step makes this many times more members of a bucket centres than the one before.
+_CENTRE_GROWTH = 16
+_CENTRES_PER_DRAW = 256
+# A bucket of up to so many members is settled in a single step.
+_SMALL_BUCKET = 32
+# Columns that together hold a bit per class of shingles: whether a set has an odd number of them.
+_PARITIES = [f"parity{number}" for number in range(16)]
+_MEMBER = ["bucket", "node", "size", "reach", "private", *_PARITIES]
 
 
 @dataclass(frozen=True)
@@ -139,8 +145,8 @@ def _components(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> D
         members = _store(_open_buckets(members, components), "open-buckets")
         if members.isEmpty():
             return components
-        centres = _centres(members, _FIRST_ALLOWANCE * _ALLOWANCE_GROWTH**step)
-        links = _store(_confirm(_stars(members, centres), texts, similarity), "links")
+        centres = _centres(members, _CENTRE_GROWTH**step - 1)
+        links = _store(_confirm(_stars(members, centres, similarity), texts, similarity), "links")
         if not links.isEmpty():
             components = connected_components(links.union(components))
         members = members.join(centres, ["bucket", "node"], "anti")
@@ -164,11 +170,12 @@ def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 
 def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(bucket, node, size, reach)`` for each shingle that can be the rarest one of a link.
+    """A ``_MEMBER`` of a bucket for each shingle that can be the rarest one of a link.
 
     Two sets share nothing rarer than their rarest common shingle. So each must have enough shingles
     from that one on, and their number limits the size of the other set to ``reach``. A passage that
-    many otherwise different texts share comes last in all of them, and gives no bucket.
+    many otherwise different texts share comes last in all of them, and gives no bucket. ``private``
+    counts the shingles that no other of these sets has; the parities are those of the rest.
     """
     hashes = map_chunks(
         F.col("text"),
@@ -179,13 +186,23 @@ def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     size = F.size("hashes").cast("bigint").alias("size")
     shingles = sets.select("node", size, F.explode("hashes").alias("bucket"))
     shared = with_group_facts(shingles, "bucket", "node", [F.count("*").alias("uses")], "uses > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), "bucket")
-    ranked = shared.withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
+    of_node, bit = Window.partitionBy("node"), "shiftleft(1L, int(bucket & 63))"
+    parities = {
+        name: F.bit_xor(F.expr(f"if(pmod(bucket >> 6, {len(_PARITIES)}) = {word}, {bit}, 0)"))
+        for word, name in enumerate(_PARITIES)
+    }
+    ranked = shared.withColumns(
+        {
+            "rest": F.row_number().over(of_node.orderBy(F.desc("uses"), "bucket")).cast("bigint"),
+            "private": F.col("size") - F.count("*").over(of_node),
+            **{name: parity.over(of_node) for name, parity in parities.items()},
+        }
+    )
 
     part, whole = similarity.ratio
     reach = F.call_function("div", F.col("rest") * (part + whole), F.lit(part)) - F.col("size")
     possible = ranked.where(whole * F.col("rest") >= part * F.col("size"))
-    return _store(possible.select("bucket", "node", "size", reach.alias("reach")), "rarest")
+    return _store(possible.withColumn("reach", reach).select(_MEMBER), "rarest")
 
 
 def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -193,7 +210,7 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
 
     A bucket's ``leader`` is the member with the greatest reach, and so the likeliest partner.
     """
-    labelled = _with_components(members.select("bucket", "node", "size", "reach"), components)
+    labelled = _with_components(members.select(_MEMBER), components)
     facts = [
         F.max(F.struct("reach", "node", "component")).alias("leader"),
         F.min("size").alias("smallest"),
@@ -205,22 +222,32 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     return unsettled.where("reach >= smallest AND size <= leader.reach")
 
 
-def _centres(members: DataFrame, allowance: int) -> DataFrame:
-    """Each bucket's leader, and as many members of other components as its allowance covers."""
-    outsiders = members.where("component != leader.component")
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "node"))
-    # The constant limit follows from the other, and lets every task drop its surplus by itself.
-    first = outsiders.withColumn("turn", turn).where(F.col("turn") <= math.isqrt(allowance))
-    chosen = first.where(F.col("turn") * F.col("members") <= allowance).drop("turn")
-    return _store(members.where("node = leader.node").union(chosen), "centres")
+def _centres(members: DataFrame, count: int) -> DataFrame:
+    """Each bucket's leader, and ``count`` members each from within and outside its component.
+
+    The first let many outsiders join that component at once; the second finish off the last few.
+    """
+    # Spark applies a small limit in every task before it shuffles, so a large one is split up.
+    lot, draws = F.xxhash64("node"), 1 + count // _CENTRES_PER_DRAW
+    draw = Window.partitionBy("bucket", F.expr("component = leader.component"), F.pmod(lot, draws))
+    numbered = members.withColumn("turn", F.row_number().over(draw.orderBy(lot, "node")))
+    drawn = numbered.where(F.col("turn") <= count // draws).drop("turn")
+    certain = f"node = leader.node OR members <= {_SMALL_BUCKET}"
+    return _store(members.where(certain).union(drawn.where(f"NOT ({certain})")), "centres")
 
 
-def _stars(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """``(node, centre)`` for the members of other components that are within a centre's reach."""
-    hub = F.struct("node", "component", "size", "reach").alias("hub")
+def _stars(members: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(node, centre)`` for the members of other components that no bound keeps from a centre.
+
+    Two sets differ in their private shingles, and in one more at least for each differing parity.
+    """
+    hub = F.struct("component", *_MEMBER).alias("hub")
     hubs = centres.select("bucket", hub, F.col("member_lanes").alias(LANES))
+    flips = [f"bit_count({name} ^ hub.{name})" for name in _PARITIES]
+    differing, (part, whole) = " + ".join(["private", "hub.private", *flips]), similarity.ratio
     stars = join_groups(members, hubs, "bucket", "node").where(
-        "component != hub.component AND size <= hub.reach AND hub.size <= reach"
+        "component != hub.component AND size <= hub.reach AND hub.size <= reach "
+        f"AND {whole + part} * ({differing}) <= {whole - part} * (size + hub.size)"
     )
     # Two centres meet twice. They are compared once, around the one with the larger bucket.
     pairs = stars.groupBy(F.least("node", "hub.node"), F.greatest("node", "hub.node"))

@@ -82,6 +82,12 @@ def test_large_groups_and_shared_passages_give_few_candidates(spark, compared_pa
     assert sum(compared_pairs) < 5 * len(rows)
 
 
+def test_heavily_edited_copies_without_their_original_are_not_all_compared(spark, compared_pairs):
+    rows = [(n, edited(prose(10, 150), n, 1 + n % 5)) for n in range(1000)]
+    assert bag(mark_near_duplicates(documents(spark, rows))) == bag(expected_marks(rows))
+    assert sum(compared_pairs) < 20 * len(rows)
+
+
 def test_signatures_agree_as_often_as_sets_overlap_even_if_most_bins_are_empty():
     for size in (8, 40, 2000):
         pairs = [(10_000 * n, 10_000 * n + size // 4) for n in range(150)]
