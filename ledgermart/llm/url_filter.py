@@ -50,7 +50,7 @@ def judge_urls(
     """Add ``host``, ``path``, the deciding ``rule`` (host and path, or null) and ``verdict``.
 
     The host follows the first ``://`` and has A to Z lower-cased. With ``bare_host`` it loses user,
-    port and final dot, which would otherwise get round a rule. The path ends before ``?`` or ``#``.
+    port and final dot, which would otherwise bypass a rule. The path ends before ``?`` or ``#``.
     A null URL, or one without ``://``, has an empty host and path, and gets the ``default``.
 
     Of the rules that fit, the longest wins; then the one with the longer host; then a block. Every

@@ -59,7 +59,7 @@ def test_odd_urls_have_a_defined_host_path_and_verdict(spark):
     assert bag(judged) == bag(expected)
 
 
-def test_a_user_port_or_final_dot_does_not_get_round_a_block(spark):
+def test_a_user_port_or_final_dot_does_not_bypass_a_block(spark):
     urls = ["http://x.net:80/", "http://me@x.net/", "http://x.net./", "http://a:b@X.net.:/"]
     judged = judge_urls(pages(spark, urls), URL_RULES)
     assert bag(judged.select("host", "verdict")) == {("x.net", BLOCK): 4}
