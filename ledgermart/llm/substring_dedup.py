@@ -51,9 +51,9 @@ from ledgermart.sources.scratch import materialize
 _FIRST_END, _SPELLED_END = 0xF5, b"\xff"
 _CODED_WORDS = 2**17
 _BUCKET_WINDOWS = 2**16
-# A minimiser is overfull with more windows than this, and than this share of all. The share bounds
-# the list of them, at eight bytes each, to 64 MB.
-_OVERFULL_WINDOWS, _OVERFULL_SHARE = 2**13, 2**-23
+# A minimiser is overfull with more windows than a bucket, and than this share of all. The share
+# bounds the list of them, at eight bytes each, to 64 MB.
+_OVERFULL_SHARE = 2**-23
 # Loads are counted in steps of this many windows, so that most minimisers need no row at all.
 _LOAD_STEP = 2**10
 # How many repeated super-k-mers a task remembers having sent.
@@ -134,7 +134,7 @@ def _take_census(texts: DataFrame, windows: "_Windows") -> tuple[list[bytes], np
     totals = materialize(totals, "census", release_shuffles=True)
     overall = totals.where("word IS NULL AND minimiser IS NULL").first()
     window_count = overall.total if overall else 0
-    limit = max(_OVERFULL_WINDOWS, _OVERFULL_SHARE * window_count)
+    limit = max(_BUCKET_WINDOWS, _OVERFULL_SHARE * window_count)
     overfull = totals.where(F.col("minimiser").isNotNull() & (F.col("total") > limit))
     common = totals.where("word IS NOT NULL").orderBy(F.desc("total")).limit(_CODED_WORDS)
     return (

@@ -54,7 +54,7 @@ def test_any_window_works_on_texts_of_very_few_words(spark, width, minimiser):
 def test_an_overfull_minimiser_is_dealt_to_many_buckets(spark):
     # Among four words there are only sixteen pairs, so one minimiser has most of the windows.
     rng = random.Random(1)
-    rows = [(n, " ".join(rng.choices("abcd", k=200))) for n in range(300)]
+    rows = [(n, " ".join(rng.choices("abcd", k=200))) for n in range(900)]
     rows += [(1000 + n, rows[n][1][100:300]) for n in range(20)]
     docs = documents(spark, rows)
     assert cuts(remove_repeated_passages(docs, minimiser_words=2)) == bag(expected_cuts(rows))
