@@ -31,7 +31,7 @@ TROUBLED_LOAN_STATUSES = ("B", "D")
 UNKNOWN_NAME = "Unknown"
 UNKNOWN_DIRECTION = "UNKNOWN"
 
-# Anything longer is a dimension, not a list of codes, and is refused before it reaches the driver.
+# Anything longer is a dimension, not a list of codes, and is refused without being collected.
 MAX_CODES = 100_000
 
 
