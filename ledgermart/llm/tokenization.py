@@ -7,8 +7,9 @@ more cheaply than arrays.
 import itertools
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +18,12 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgermart.llm.arrays import binaries, bounds_of, flat_bytes, is_space, lists
+from ledgermart.llm.arrays import binaries, bounds_of, flat_bytes, hash_pairs, is_space, lists
 from ledgermart.llm.tasks import map_chunks, per_worker, use_small_batches
 
-# A worker forgets the words that it has encoded when they take more memory than this.
-_CACHE_BYTES = 64 * 2**20
-_CACHE_ENTRY_BYTES = 120
+# A worker's cache takes 64 MB. Each slot holds a word and its ids, both after a byte for the length.
+_CACHE_SLOTS = 2**20
+_WORD_BYTES, _CODE_BYTES = 24, 40
 _WORDS_PER_CALL = 256
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -34,33 +35,45 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordCache:
-    """Encodes texts as independent words, and remembers the results within a bound on memory."""
+    """Encodes texts as independent words, and remembers short ones in a table of fixed size.
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[bytes]]):
+    A word's hash picks its slot, which it takes from whichever word was there. Slots hold the words
+    themselves, so a collision costs time but never gives wrong ids.
+    """
+
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._slots = np.zeros(_CACHE_SLOTS, f"V{_WORD_BYTES + _CODE_BYTES}")
 
     def encode(
         self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The encoded bytes and bounds of texts that may be cut into words at ``cuts``."""
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[cuts] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        codes = list(map(self._known.get, distinct))
-        if new := [place for place, code in enumerate(codes) if code is None]:
-            spelled = [distinct[place].decode(errors="replace") for place in new]
-            for place, code in zip(new, self._encode_words(spelled), strict=True):
-                codes[place] = self._known[distinct[place]] = code
-                self._size += len(distinct[place]) + len(code) + _CACHE_ENTRY_BYTES
-        flat, word_bounds = flat_bytes(pa.array(codes, pa.large_binary()).take(words.indices))
+        flat, word_bounds = flat_bytes(self._codes(words.dictionary).take(words.indices))
         return flat, word_bounds[np.searchsorted(cuts, bounds)]
 
+    def _codes(self, words: pa.Array) -> pa.Array:
+        """The encoded bytes of distinct words. New ones are remembered if they fit a slot."""
+        spelled = _to_fields(words, _WORD_BYTES)
+        keys, is_short = spelled.view(np.uint64), spelled[:, 0] > 0
+        places = reduce(hash_pairs, keys.T) % np.uint64(len(self._slots))
+        held_words, held_codes = np.hsplit(self._slots[places, None].view(np.uint8), [_WORD_BYTES])
+        known = is_short & (held_words.view(np.uint64) == keys).all(axis=1)
+
+        new = np.flatnonzero(~known)
+        new_codes = self._encode_words(words.take(new))
+        entries = np.hstack([spelled[new], _to_fields(new_codes, _CODE_BYTES)])
+        fits = is_short[new] & (entries[:, _WORD_BYTES] > 0)
+        self._slots[places[new[fits]]] = entries[fits].view(self._slots.dtype).ravel()
+
+        codes = pa.concat_arrays([new_codes, _from_fields(held_codes[known])])
+        order = np.where(known, len(new) + np.cumsum(known), np.cumsum(~known)) - 1
+        return codes.cast(pa.large_binary()).take(order)
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -132,14 +145,37 @@ class _Encoder:
         ids = np.fromiter(itertools.chain.from_iterable(id_lists), self._encoding.dtype)
         return ids, bounds_of(list(map(len, id_lists)))
 
-    def _encode_words(self, words: list[str]) -> Sequence[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """String words together wherever they stay apart, since a call costs more than a word."""
-        data, bounds = flat_bytes(pa.array(words))
+        data, bounds = flat_bytes(_valid_utf8(words))
         stays_apart = np.isin(bounds, _word_ends(data), kind="table")
         stays_apart[::_WORDS_PER_CALL] = False
         ids, _ = self._encode_whole(data, bounds[~stays_apart])
         id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
-        return binaries(ids, id_bounds).to_numpy(zero_copy_only=False)
+        return binaries(ids, id_bounds)
+
+
+def _to_fields(values: pa.Array, width: int) -> np.ndarray:
+    """A row of ``width`` bytes per value: its length, itself and zeros. All zeros if too long."""
+    data, bounds = flat_bytes(values)
+    lengths = np.diff(bounds)
+    lengths = np.where(lengths < width, lengths, 0).astype(np.uint8)
+    fields = np.lib.stride_tricks.sliding_window_view(np.pad(data, (1, width)), width)[bounds[:-1]]
+    fields *= np.arange(width, dtype=np.uint8) <= lengths[:, None]
+    fields[:, 0] = lengths
+    return fields
+
+
+def _from_fields(fields: np.ndarray) -> pa.Array:
+    used = np.arange(1, fields.shape[1], dtype=np.uint8) <= fields[:, :1]
+    return binaries(fields[:, 1:][used], bounds_of(fields[:, 0]))
+
+
+def _valid_utf8(words: pa.Array) -> pa.Array:
+    try:
+        return words.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([word.decode(errors="replace") for word in words.to_pylist()])
 
 
 def _words_are_independent(definition: dict) -> bool:

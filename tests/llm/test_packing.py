@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgermart.llm import tokenization
 from ledgermart.llm.histogram_packing import (
     assemble_sequences,
     assign_slots,
@@ -175,3 +176,26 @@ def test_an_empty_table_gives_no_pieces_and_no_shards(spark, encoding, tmp_path)
         read_token_shards(spark, str(tmp_path))
     assert write_token_shards(documents(spark, []), str(tmp_path), encoding, CAPACITY).isEmpty()
     assert read_token_shards(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("slots", [1, 7, 2**16])
+@pytest.mark.parametrize("dtype", ["<u2", "<u4"])
+def test_remembered_words_give_the_same_ids_however_they_collide(monkeypatch, slots, dtype):
+    monkeypatch.setattr(tokenization, "_CACHE_SLOTS", slots)
+    encoding = Encoding(tokenizer_file("byte_bpe_50k.json"), end_id=2, dtype=dtype)
+    encoder = tokenization._Encoder(Path(encoding.path).read_text(encoding="utf-8"), encoding)
+    # Words and their ids just within and beyond a slot, and words that differ only in zero bytes.
+    growing = [" ".join("a" + letter * n for n in range(30)) for letter in "a\x00\x01é😀"]
+    for texts in [corpora.ODD_TEXTS, growing, [prose(1, 3000)], [None], ["x"], ["x"]] * 2:
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+        assert found == library_ids(encoding, texts)
+
+
+def test_broken_bytes_are_encoded_as_replacement_characters(encoding):
+    # Made up for the test: a stray byte, and a character that is cut short.
+    broken = b"sound \xff words \xe2\x82 sound"
+    encoder = tokenization._Encoder(Path(encoding.path).read_text(encoding="utf-8"), encoding)
+    for _ in range(2):
+        ids, _ = encoder.encode(pa.array([broken]).view(pa.string()))
+        assert [ids.tolist()] == library_ids(encoding, [broken.decode(errors="replace")])
