@@ -75,7 +75,12 @@ def materialize(df: DataFrame, label: str, release_shuffles: bool = False) -> Da
     ``release_shuffles``, Spark frees the shuffle files as soon as the table is written, and not at
     some later garbage collection, so that the steps of a long job do not add up on local disks.
     """
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
+    return store_table(df, scratch_path(df.sparkSession, label), release_shuffles)
+
+
+def store_table(df: DataFrame, path: str, release_shuffles: bool = False) -> DataFrame:
+    """Like ``materialize``, but into a new folder that the caller names."""
+    spark = df.sparkSession
     with settings_changed(spark, {_SHUFFLE_CLEANUP: "true"} if release_shuffles else {}):
         df.write.options(**EVEN_PAGES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
