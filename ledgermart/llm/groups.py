@@ -50,12 +50,17 @@ def document_key(id_column: str, text_column: str) -> Column:
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row of ``docs`` for each ``document_key`` in ``keys``, the same one in every run."""
+    """One row of ``docs`` for each ``document_key`` in ``keys``, the same one in every run.
+
+    Rows that share a key, such as copies without ids, are cut down to one in each task before they
+    are shuffled. The join then reuses that shuffle.
+    """
     rows = docs.select(document_key(id_column, text_column), F.struct("*").alias("row"))
     rest = F.col("row").withField(text_column, F.lit("")).cast("string")
     copy = F.row_number().over(Window.partitionBy("key").orderBy(rest))
-    wanted = rows.join(keys, "key", "semi").withColumn("copy", copy)
-    return wanted.where(F.col("copy") == 1).select("row.*")
+    firsts = rows.withColumn("copy", copy).where(F.col("copy") == 1)
+    # Spark would move a semi join below the window, and so shuffle every copy.
+    return firsts.join(keys.select("key").distinct(), "key").select("row.*")
 
 
 def unpack(rows: DataFrame, **columns: Column | str) -> DataFrame:

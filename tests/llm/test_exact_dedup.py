@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
+from ledgermart.llm.groups import document_key, keep_documents
+from ledgermart.sources.scratch import materialize
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents
+from tests.support import AS_IF_LARGE, measured, new_session
 
 
 def expected_marks(rows, choose):
@@ -54,5 +57,15 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     corpora.assert_clashing_columns_survive(kept)
 
 
+def test_masses_of_copies_without_ids_are_thinned_out_before_the_one_shuffle(spark):
+    distinct = [(None, "copy"), *((n, f"text {n}") for n in range(100))]
+    rows = documents(new_session(spark, AS_IF_LARGE), distinct + [(None, "copy")] * 5000)
+    docs = materialize(rows, "docs")
+    keys = materialize(docs.select(document_key("doc_id", "text")).distinct(), "keys")
+    with measured(spark) as work:
+        assert bag(keep_documents(docs, keys, "doc_id", "text")) == bag(distinct)
+    assert work["shuffled"] < 2.5 * len(distinct)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mark_exact_duplicates(documents(spark, [])).collect() == []
