@@ -2,10 +2,13 @@
 
 Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where ``TABLES`` is the folder that
 holds ``documents.parquet``. Every stage is stored in the shared scratch folder before the next one
-reads it, so a lost executor costs only part of one stage.
+reads it, so a lost executor costs only part of one stage. Once a stage is stored, its working tables
+and the stage before it are removed, so that copies of the corpus do not pile up.
 """
 
 import argparse
+import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,9 @@ from ledgermart.llm.quality_rules import drop_low_quality
 from ledgermart.llm.queries import pack_for_training, read_documents
 from ledgermart.llm.substring_dedup import remove_repeated_passages
 from ledgermart.session import build_session
-from ledgermart.sources.scratch import materialize, release_scratch
+from ledgermart.sources import files, scratch
+
+logger = logging.getLogger(__name__)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +69,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. If none is kept, the result has no rows."""
+    return write_corpus(spark, sf_dir, scratch.scratch_path(spark, "packed"))
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """``run`` with the last stage stored in ``output``, which must not exist yet."""
+    if files.exists(spark, output):
+        raise FileExistsError(f"{output} exists already.")
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name, release_shuffles=True)
+    with ExitStack() as stored:
+        for number, (name, stage) in enumerate(STAGES, start=1):
+            # The table of the stage before lasts until the end of this block.
+            with stored.pop_all():
+                folder = output
+                if number < len(STAGES):
+                    folder = stored.enter_context(scratch.transient_folder(spark))
+                with scratch.scratch_scope(spark):
+                    result = stage(spark, docs, sf_dir)
+                    docs = scratch.store_table(result, folder, release_shuffles=True)
+            logger.info("%s gave %d rows", name, docs.count())
     return docs
 
 
@@ -75,11 +96,13 @@ def main() -> None:
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
     spark = build_session()
     try:
-        run(spark, arguments.tables).write.parquet(arguments.output)
+        write_corpus(spark, arguments.tables, arguments.output)
     finally:
-        release_scratch(spark)
+        scratch.release_scratch(spark)
 
 
 if __name__ == "__main__":

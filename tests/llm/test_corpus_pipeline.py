@@ -1,5 +1,7 @@
 """The pipeline's stages, each on what the one before it kept."""
 
+import logging
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -7,6 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgermart.llm.queries import BYTE_PAIR_FILE, read_documents
 from ledgermart.llm.tokenization import tokenizer_file
+from ledgermart.sources import scratch
 from ledgermart.sources.scratch import materialize
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents, edited, prose
@@ -55,3 +58,49 @@ def test_the_whole_run_packs_what_is_left(spark, tmp_path, texts):
     pieces = corpus_pipeline.run(spark, tables_dir).orderBy("piece").collect()
     ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
     assert Tokenizer.from_file(tokenizer_file(BYTE_PAIR_FILE)).decode(ids[:-1]) == "".join(texts)
+
+
+@pytest.fixture
+def shared(tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
+def tables_in(folder):
+    return len(list(folder.rglob("_SUCCESS")))
+
+
+def drop_last(spark, docs, tables_dir):
+    return materialize(docs, "step").where(f"doc_id < {docs.count() - 1}")
+
+
+def test_a_stage_finds_only_its_input_in_the_shared_folder(spark, shared, monkeypatch, caplog):
+    found = []
+
+    def stage(*arguments):
+        found.append(tables_in(shared))
+        return drop_last(*arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abc"])
+    tables_dir = write_documents(spark, shared.parent, enumerate("vwxyz"))
+    with caplog.at_level(logging.INFO, "corpus_pipeline"):
+        result = corpus_pipeline.run(spark, tables_dir)
+    assert (found, tables_in(shared)) == ([0, 1, 1], 1)
+    assert bag(result.select("doc_id", "text")) == bag(enumerate("vw"))
+    assert caplog.messages == ["a gave 4 rows", "b gave 3 rows", "c gave 2 rows"]
+    assert read_documents(spark, tables_dir).count() == 5
+
+
+def test_a_failed_run_leaves_nothing_and_a_used_output_is_refused(spark, shared, monkeypatch):
+    def fail(*arguments):
+        drop_last(*arguments)
+        raise RuntimeError("made to fail")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", drop_last), ("b", fail)])
+    tables_dir = write_documents(spark, shared.parent, enumerate("xyz"))
+    with pytest.raises(RuntimeError, match="made to fail"):
+        corpus_pipeline.run(spark, tables_dir)
+    assert tables_in(shared) == 0
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_corpus(spark, tables_dir, tables_dir)
+    assert read_documents(spark, tables_dir).count() == 3
