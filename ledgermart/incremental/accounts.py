@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from ledgermart.marts import dimensions, facts
 from ledgermart.marts.facts import ACCOUNT_KEYS
-from ledgermart.marts.star import ANNOUNCED, BOOKKEEPING, FACT, amendable_mart, stored_mart
+from ledgermart.marts.star import (
+    ANNOUNCED,
+    BOOKKEEPING,
+    FACT,
+    TYPE_CODE,
+    amendable_mart,
+    stored_mart,
+)
 from ledgermart.operators.duplicates import latest_per_key
 from ledgermart.operators.joins import lookup_join, within_key_ranges
 from ledgermart.sources.scratch import checkpoint
@@ -77,7 +84,7 @@ def repair_late_accounts(warehouse: Warehouse, messages: DataFrame, codes: CodeB
 
     late = checkpoint(warehouse.table(MARTS, DIMENSION).where(ANNOUNCED).select(_ID))
     repaired = lookup_join(warehouse.table(MARTS, FACT), late, [_ID], "semi")
-    return repaired.dropna(subset="account_key").drop(*MESSAGE_VERSION)
+    return repaired.dropna(subset="account_key").drop(TYPE_CODE, *MESSAGE_VERSION)
 
 
 def refresh_accounts(warehouse: Warehouse, messages: DataFrame, codes: CodeBook) -> None:

@@ -25,10 +25,12 @@ MART_KEYS = {**DIMENSION_KEYS, FACT: "transaction_id"}
 
 # True for an account that only the feed knows.
 ANNOUNCED = "announced_by_feed"
-# What is stored beside a mart's own columns, so that the feeds can keep it current.
+# A fact's sign follows from this code, which its profile key cannot always tell.
+TYPE_CODE = "transaction_type_code"
+# What is stored beside a mart's own columns, so that feeds and releases can keep it current.
 BOOKKEEPING = {
     "dim_account": ("branch_district_id", ANNOUNCED, *MESSAGE_VERSION),
-    FACT: ("account_id", *MESSAGE_VERSION),
+    FACT: ("account_id", TYPE_CODE, *MESSAGE_VERSION),
 }
 
 
@@ -48,9 +50,9 @@ def define_mart(
             return dimensions.dim_transaction_profile(tables["stg_trans"], codes)
         case "fact_transaction":
             keys = checkpoint(facts.account_keys(tables["stg_account"], tables["dim_district"]))
-            trans = tables["stg_trans"]
-            fact = facts.fact_transaction(trans, keys, codes, ["account_id"], calendar)
-            return with_empty_envelope(fact).select(*fact.columns[1:], *BOOKKEEPING[name])
+            trans, kept = tables["stg_trans"], ["account_id", TYPE_CODE]
+            fact = facts.fact_transaction(trans, keys, codes, kept, calendar)
+            return with_empty_envelope(fact).select(*fact.columns[len(kept) :], *BOOKKEEPING[name])
     raise KeyError(name)
 
 

@@ -6,10 +6,9 @@ The stored marts are relabelled and not rebuilt, so whatever the feeds have adde
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgermart.bank import Bank, stored_codes
-from ledgermart.functions.measures import MONEY_TOTAL, signed_amount
+from ledgermart.functions.measures import MONEY_TOTAL
 from ledgermart.marts import dimensions, star
 from ledgermart.marts.star import BOOKKEEPING, FACT, MART_KEYS, Models, amendable_mart
 from ledgermart.operators.joins import lookup_join
@@ -66,11 +65,10 @@ def _relabel(warehouse: Warehouse, codes: CodeBook) -> None:
     profiles, key = warehouse.table(MARTS, _PROFILES), MART_KEYS[_PROFILES]
     before = profiles.withColumnRenamed("direction", "was")
     turned = codes.with_direction(before, UNKNOWN_DIRECTION).where("direction <> was")
-    turned = checkpoint(turned.groupBy(key).agg(F.min("direction").alias("direction")))
+    turned = checkpoint(turned.select(key).distinct())
     if warehouse.exists(MARTS, FACT) and not turned.isEmpty():
         rows = lookup_join(amendable_mart(warehouse, FACT), turned, [key], "inner")
-        signed = signed_amount(F.col("direction"), F.col("amount"))
-        warehouse.amend(MARTS, FACT, rows.withColumn("signed_amount", signed), key)
+        warehouse.amend(MARTS, FACT, codes.with_signed_amount(rows), key)
     warehouse.write(MARTS, _PROFILES, dimensions.dim_transaction_profile(profiles, codes))
 
 

@@ -127,3 +127,22 @@ def test_a_release_turns_signs_and_keeps_the_feeds_rows(spark, warehouse, write_
     assert [warehouse.version(MARTS, name) for name in MART_KEYS] == versions
     assert set(rows_of(stored_codes(warehouse).table)) == set(revised)
     assert exit_code(warehouse, "release-lookups", "--delivery", tmp_path / "nowhere") == 1
+
+
+def test_a_release_tells_apart_profiles_that_share_a_key(spark, warehouse, write_bank, tmp_path):
+    # Joined by the key's separator, both sets of codes spell A-B-C.
+    turned, other = {"type": "A-B", "operation": "C"}, {"type": "A", "operation": "B-C"}
+    codes = [("type", "A", "In", "CREDIT"), ("type", "A-B", "In", "CREDIT")]
+    feed = [banks.trans(3, **turned), banks.trans(4, **other)]
+    tables = {
+        "raw_trans": [banks.trans(1, **turned), banks.trans(2, **other)],
+        "trans_feed": [banks.message(number, 0, row) for number, row in enumerate(feed)],
+        "code_lookup": codes,
+    }
+    tables_dir = write_bank(banks.clean_bank() | tables)
+    QUERIES["fact_incremental_merge"](spark, tables_dir, warehouse.root, batches=1)
+    revised = [codes[0], ("type", "A-B", "Out", "DEBIT")]
+    delivery = with_codes(Delivery(spark, str(tmp_path / "release")), revised)
+    assert exit_code(warehouse, "release-lookups", "--delivery", delivery.folder) == 0
+    signed = warehouse.table(MARTS, FACT).select("transaction_id", "signed_amount")
+    assert rows_of(signed) == [(1, -100), (2, 100), (3, -100), (4, 100)]
