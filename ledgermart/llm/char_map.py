@@ -1,5 +1,6 @@
 """A SentencePiece model's normalisation, together with where each resulting byte came from."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -9,12 +10,13 @@ from ledgermart.llm.arrays import bounds_of, owners, ranges
 
 SPACE_SYMBOL = "▁"
 _SPACE = 0x20
+_WORD_THEN_SPACE = re.compile(f"[^ {SPACE_SYMBOL}][ {SPACE_SYMBOL}]")
 
 # Field numbers in the model file's protocol buffers: of the model, a piece, the trainer's settings
 # and the normaliser's.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
-_SPACE_AS_SUFFIX = 24
+_MODEL_TYPE, _BPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 2, 24, 35
 _CHAR_MAP, _ADD_DUMMY_SPACE, _COLLAPSE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
 
@@ -24,6 +26,22 @@ def without_normalization(model: bytes) -> bytes:
     return model + bytes([_NORMALIZER << 3 | 2, len(settings)]) + settings
 
 
+def segments_words_apart(model: bytes) -> bool:
+    """True for a BPE model that has bytes for unknown text, and no piece with a space after a word.
+
+    No merge then reaches over the end of a word, so a word gets the same pieces wherever it stands.
+    """
+    fields = list(_fields(model))
+    trainer = _merged(fields, _TRAINER)
+    pieces = (dict(_fields(value))[_PIECE_TEXT] for number, value in fields if number == _PIECE)
+    return (
+        trainer.get(_MODEL_TYPE) == _BPE
+        and bool(trainer.get(_BYTE_FALLBACK))
+        and bool(_merged(fields, _NORMALIZER).get(_ESCAPE_SPACES, True))
+        and not any(_WORD_THEN_SPACE.search(piece.decode()) for piece in pieces)
+    )
+
+
 @dataclass(frozen=True)
 class Aligned:
     """Flat texts, the source position of each of their bytes, and where each source text ends."""
@@ -54,10 +72,7 @@ class Normalizer:
 
     def __init__(self, model: bytes):
         fields = list(_fields(model))
-        trainer, settings = (
-            dict(_fields(b"".join(value for number, value in fields if number == part)))
-            for part in (_TRAINER, _NORMALIZER)
-        )
+        trainer, settings = _merged(fields, _TRAINER), _merged(fields, _NORMALIZER)
         pieces = (dict(_fields(value)) for number, value in fields if number == _PIECE)
         self._protected = [p[_PIECE_TEXT] for p in pieces if p.get(_PIECE_TYPE) == _USER_DEFINED]
         self._space_as_suffix = trainer.get(_SPACE_AS_SUFFIX, False)
@@ -169,6 +184,11 @@ def _occurrences(data: np.ndarray, needle: bytes) -> np.ndarray:
     return found
 
 
+def _merged(fields: list[tuple], part: int) -> dict[int, int | bytes]:
+    """The fields of a nested message, which may be given in several instalments."""
+    return dict(_fields(b"".join(value for number, value in fields if number == part)))
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and values of a protocol buffer's fields: integers, or else undecoded bytes."""
     at = 0

@@ -3,7 +3,8 @@
 Texts are normalised here, through the model's compiled character map, so that the source of every
 normalised byte is known. The sentencepiece library then only segments them. Adding up the lengths
 of the pieces gives their places in the normalised text, and the alignment takes those back to bytes
-of the original. Neither direction shuffles.
+of the original. Where the model allows it, each distinct word is segmented only once. Neither
+direction shuffles.
 """
 
 import itertools
@@ -17,9 +18,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgermart.llm.arrays import binaries, bounds_of, flat_bytes, lists, structs
-from ledgermart.llm.char_map import SPACE_SYMBOL, Normalizer, without_normalization
+from ledgermart.llm.char_map import (
+    SPACE_SYMBOL,
+    Normalizer,
+    segments_words_apart,
+    without_normalization,
+)
 from ledgermart.llm.groups import unpack
 from ledgermart.llm.tasks import map_chunks, per_worker, use_small_batches
+from ledgermart.llm.tokenization import WordCache
 
 
 def encode_pieces(
@@ -67,13 +74,13 @@ class PieceModel:
         self._segmenter = SentencePieceProcessor(model_proto=without_normalization(model))
         every_id = range(self._segmenter.get_piece_size())
         self._sizes = self._sizes_of(every_id, map(self._segmenter.id_to_piece, every_id))
+        self._cache = WordCache(self._encode_words) if segments_words_apart(model) else None
 
     def encode(self, texts: pa.Array, add_bos: bool, add_eos: bool) -> pa.Array:
         """Per text, a struct of the lists ``ids``, ``starts`` and ``ends``."""
         data, text_bounds = flat_bytes(texts)
         aligned = self._normalizer.normalize(data, text_bounds)
-        normalized = binaries(aligned.data, aligned.bounds).view(pa.string()).to_pylist()
-        ids, sizes, bounds = self._segment(normalized)
+        ids, sizes, bounds = self._segment(aligned.data, aligned.bounds)
 
         counts = np.diff(bounds)
         starts = aligned.sources[bounds_of(sizes)[:-1]]
@@ -98,17 +105,31 @@ class PieceModel:
         texts = [self._decoder.decode(np.asarray(ids).tolist()) or "" for ids in present]
         return pa.array(texts, pa.string())
 
-    def _segment(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _segment(self, data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """The flat ids, their sizes in bytes, and the bounds of normalised texts."""
-        id_lists = self._segmenter.encode(texts, num_threads=1)
-        bounds = bounds_of([len(ids) for ids in id_lists])
-        ids = np.fromiter(itertools.chain.from_iterable(id_lists), np.int32, bounds[-1])
+        if self._cache:
+            is_space = data == ord(" ")
+            word_ends = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+            flat, bounds = self._cache.encode(data, text_bounds, word_ends)
+            ids = flat.view(np.int32)
+            return ids, self._sizes[ids], bounds // ids.itemsize
+        texts = binaries(data, text_bounds).view(pa.string()).to_pylist()
+        ids, bounds = self._encode_whole(texts)
         if self._segmenter.unk_id() not in ids:
             return ids, self._sizes[ids], bounds
         # Only its spelling tells how much text an unknown piece stands for.
         spelled = self._segmenter.encode(texts, out_type=str, num_threads=1)
         return ids, self._sizes_of(ids.tolist(), itertools.chain.from_iterable(spelled)), bounds
 
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        id_lists = self._segmenter.encode(texts, num_threads=1)
+        bounds = bounds_of(list(map(len, id_lists)))
+        return np.fromiter(itertools.chain.from_iterable(id_lists), np.int32, bounds[-1]), bounds
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spelled = words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        return binaries(*self._encode_whole(spelled))
+
     def _sizes_of(self, ids, pieces) -> np.ndarray:
         space = " " if self._normalizer.escapes_spaces else SPACE_SYMBOL
         is_byte = self._segmenter.is_byte

@@ -9,6 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from ledgermart.llm.char_map import segments_words_apart
 from ledgermart.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from ledgermart.llm.tokenization import tokenizer_file
 from ledgermart.sources.tables import small_table
@@ -31,7 +32,8 @@ def variant(model_path, char_map=None, byte_fallback=True, symbol=None, **settin
         compiled = Path(sentencepiece.__file__).with_name("package_data") / f"{char_map}.bin"
         settings["precompiled_charsmap"] = compiled.read_bytes()
     for name, value in settings.items():
-        setattr(model.trainer_spec if "suffix" in name else model.normalizer_spec, name, value)
+        part = model.trainer_spec if hasattr(model.trainer_spec, name) else model.normalizer_spec
+        setattr(part, name, value)
     if symbol:
         model.pieces.add(piece=symbol, type="USER_DEFINED")
     if not byte_fallback:
@@ -67,6 +69,18 @@ def test_ids_and_spans_equal_the_librarys(model_path, changes):
         assert list(zip(*pieces.values())) == library_spans(library, text), repr(text)
 
 
+@pytest.mark.parametrize(
+    "changes", [{}, {"symbol": "a▁e"}, {"byte_fallback": False}, {"model_type": "UNIGRAM"}]
+)
+def test_words_are_remembered_only_where_their_neighbours_cannot_matter(model_path, changes):
+    model = variant(model_path, **changes)
+    assert segments_words_apart(model) == (not changes)
+    ours, library = PieceModel(model), SentencePieceProcessor(model_proto=model)
+    for texts in [["a e  a   e▁ ▁a", corpora.prose(1, 500)], [""], ["a e"]] * 2:
+        encoded = ours.encode(pa.array(texts), add_bos=False, add_eos=False)
+        assert encoded.field("ids").to_pylist() == library.encode(texts)
+
+
 def test_documents_are_encoded_spanned_and_decoded(spark, model_path):
     library, rows = SentencePieceProcessor(model_file=model_path), corpora.odd_documents()
     docs = corpora.with_clashing_columns(documents(spark, rows)).withColumn("ids", F.lit("old"))
