@@ -12,7 +12,7 @@ from ledgermart.llm.hilbert_sharding import assign_shards, write_shards
 from ledgermart.llm.histogram_packing import pack_documents
 from ledgermart.llm.near_dedup import mark_near_duplicates
 from ledgermart.llm.quality_rules import judge_quality
-from ledgermart.llm.sentence_pieces import decode_pieces, encode_pieces
+from ledgermart.llm.sentence_pieces import encode_pieces
 from ledgermart.llm.substring_dedup import remove_repeated_passages
 from ledgermart.llm.token_shards import read_token_shards, write_token_shards
 from ledgermart.llm.tokenization import Encoding, tokenizer_file
@@ -77,13 +77,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their decoded text, and the bytes that they span."""
-    model = tokenizer_file(SENTENCE_PIECE_FILE)
-    encoded = encode_pieces(read_documents(spark, tables_dir).select("doc_id", "text"), model)
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    encoded = encode_pieces(docs, tokenizer_file(SENTENCE_PIECE_FILE), round_trip=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(spark, F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         _spanned_bytes().alias("spanned_bytes"),
     )
 

@@ -28,6 +28,8 @@ from ledgermart.llm.groups import unpack
 from ledgermart.llm.tasks import map_chunks, per_worker, use_small_batches
 from ledgermart.llm.tokenization import WordCache
 
+_WORDS_PER_CALL = 32
+
 
 def encode_pieces(
     docs: DataFrame,
@@ -36,6 +38,7 @@ def encode_pieces(
     *,
     add_bos: bool = False,
     add_eos: bool = True,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add ``ids``, as the library gives them, and each piece's UTF-8 ``starts`` and ``ends``.
 
@@ -43,15 +46,21 @@ def encode_pieces(
     the others an empty one before it. The begin and end ids have empty spans at the ends of the
     text. A null text is encoded as an empty one. Every row is encoded by itself, repeated ones too,
     and an empty table gives no rows.
+
+    ``round_trip`` adds the ``decoded`` text of the ids. Prefer it to ``decode_pieces`` in the same
+    query, which would chain a second Python worker behind the first in every task.
     """
     model = _load(docs.sparkSession, model_path)
+    added = dict.fromkeys(["ids", "starts", "ends"], "array<int>")
+    if round_trip:
+        added["decoded"] = "string"
     pieces = map_chunks(
         F.make_valid_utf8(text_column),
-        lambda texts: model().encode(texts, add_bos, add_eos),
-        "ids array<int>, starts array<int>, ends array<int>",
+        lambda texts: model().encode(texts, add_bos, add_eos, round_trip),
+        ", ".join(f"{name} {kind}" for name, kind in added.items()),
     )
     encoded = docs.select(F.struct("*").alias("row"), pieces.alias("pieces"))
-    return unpack(encoded, ids="pieces.ids", starts="pieces.starts", ends="pieces.ends")
+    return unpack(encoded, **{name: f"pieces.{name}" for name in added})
 
 
 def decode_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:
@@ -76,8 +85,10 @@ class PieceModel:
         self._sizes = self._sizes_of(every_id, map(self._segmenter.id_to_piece, every_id))
         self._cache = WordCache(self._encode_words) if segments_words_apart(model) else None
 
-    def encode(self, texts: pa.Array, add_bos: bool, add_eos: bool) -> pa.Array:
-        """Per text, a struct of the lists ``ids``, ``starts`` and ``ends``."""
+    def encode(
+        self, texts: pa.Array, add_bos: bool, add_eos: bool, round_trip: bool = False
+    ) -> pa.Array:
+        """Per text, a struct of the columns that ``encode_pieces`` adds."""
         data, text_bounds = flat_bytes(texts)
         aligned = self._normalizer.normalize(data, text_bounds)
         ids, sizes, bounds = self._segment(aligned.data, aligned.bounds)
@@ -97,7 +108,8 @@ class PieceModel:
             marks = [[self._decoder.bos_id()], [0], [0]]
             pieces, bounds = np.insert(pieces, bounds[:-1], marks, axis=1), bounds + one_more
         ids, starts, ends = (lists(column, bounds) for column in pieces)
-        return structs(ids=ids, starts=starts, ends=ends)
+        decoded = {"decoded": self.decode(ids)} if round_trip else {}
+        return structs(ids=ids, starts=starts, ends=ends, **decoded)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -108,9 +120,7 @@ class PieceModel:
     def _segment(self, data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """The flat ids, their sizes in bytes, and the bounds of normalised texts."""
         if self._cache:
-            is_space = data == ord(" ")
-            word_ends = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
-            flat, bounds = self._cache.encode(data, text_bounds, word_ends)
+            flat, bounds = self._cache.encode(data, text_bounds, _word_ends(data))
             ids = flat.view(np.int32)
             return ids, self._sizes[ids], bounds // ids.itemsize
         texts = binaries(data, text_bounds).view(pa.string()).to_pylist()
@@ -118,17 +128,23 @@ class PieceModel:
         if self._segmenter.unk_id() not in ids:
             return ids, self._sizes[ids], bounds
         # Only its spelling tells how much text an unknown piece stands for.
-        spelled = self._segmenter.encode(texts, out_type=str, num_threads=1)
+        spelled = (self._segmenter.encode(text, out_type=str) for text in texts)
         return ids, self._sizes_of(ids.tolist(), itertools.chain.from_iterable(spelled)), bounds
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        id_lists = self._segmenter.encode(texts, num_threads=1)
+        # Single calls keep the work in the task's own thread, and out of the library's pool.
+        id_lists = list(map(self._segmenter.encode, texts))
         bounds = bounds_of(list(map(len, id_lists)))
         return np.fromiter(itertools.chain.from_iterable(id_lists), np.int32, bounds[-1]), bounds
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        spelled = words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        return binaries(*self._encode_whole(spelled))
+        """String words together wherever they stay apart, since a call costs more than a word."""
+        data, bounds = flat_bytes(words)
+        stays_apart = np.isin(bounds, _word_ends(data), kind="table")
+        stays_apart[::_WORDS_PER_CALL] = False
+        strings = binaries(data, bounds[~stays_apart]).view(pa.string())
+        ids, _ = self._encode_whole(strings.to_pylist())
+        return binaries(ids, np.searchsorted(bounds_of(self._sizes[ids]), bounds))
 
     def _sizes_of(self, ids, pieces) -> np.ndarray:
         space = " " if self._normalizer.escapes_spaces else SPACE_SYMBOL
@@ -138,3 +154,9 @@ class PieceModel:
             for number, piece in zip(ids, pieces, strict=True)
         )
         return np.fromiter(sizes, np.int32)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The places in normalised text where a space follows anything else."""
+    is_space = data == ord(" ")
+    return np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1

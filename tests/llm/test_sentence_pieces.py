@@ -95,6 +95,15 @@ def test_documents_are_encoded_spanned_and_decoded(spark, model_path):
     corpora.assert_clashing_columns_survive(encoded)
 
 
+def test_a_round_trip_takes_one_python_worker(spark, model_path):
+    library = SentencePieceProcessor(model_file=model_path)
+    docs = documents(spark, enumerate(corpora.ODD_TEXTS))
+    encoded = encode_pieces(docs, model_path, round_trip=True)
+    assert corpora.physical_plan(encoded).count("ArrowEvalPython") == 1
+    expected = [library.decode(library.encode(text or "")) or "" for text in corpora.ODD_TEXTS]
+    assert corpora.bag(encoded.select("doc_id", "decoded")) == corpora.bag(enumerate(expected))
+
+
 def test_null_ids_decode_to_nothing(spark, model_path):
     lists = small_table(spark, [(None,), ([],), ([None, 264, None],)], "ids array<int>")
     decoded = lists.select(decode_pieces(spark, F.col("ids"), model_path))
