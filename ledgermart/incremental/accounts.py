@@ -18,6 +18,7 @@ from ledgermart.marts.star import (
     amendable_mart,
     stored_mart,
 )
+from ledgermart.operators.broadcasts import with_packed_number
 from ledgermart.operators.duplicates import latest_per_key
 from ledgermart.operators.joins import lookup_join, within_key_ranges
 from ledgermart.sources.scratch import checkpoint
@@ -106,6 +107,23 @@ def stored_keys(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     return facts.keys_of_accounts(listed, warehouse.table(MARTS, "dim_district"))
 
 
+def with_frequency_name(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """Add the statement frequency of its stored account to each fact that has an account key.
+
+    The code book bounds the labels. So they are numbered and packed by account id, which spares
+    the facts a shuffle long after the accounts have become too many to broadcast.
+    """
+    name = "statement_frequency_name"
+    labelled = stored_accounts(warehouse).dropna(subset=name)
+    labels = [label for (label,) in labelled.select(name).distinct().collect()]
+    listed = F.lit([None, *labels]).cast("array<string>")
+    numbers = labelled.groupBy(_ID).agg((F.array_position(listed, F.min(name)) - 1).alias(name))
+    numbered = with_packed_number(fact, numbers, _ID, name, len(labels))
+    if numbered is None:
+        numbered = lookup_join(fact, numbers, [_ID])
+    return numbered.withColumn(name, F.when(F.isnotnull("account_key"), listed[F.col(name)]))
+
+
 def _with_stored(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Each account's latest message, its ``stored`` row if it has one, and if it ``is_newer``."""
     latest = checkpoint(latest_per_key(messages, [_ID], MESSAGE_VERSION))

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from ledgermart.bank import Bank
 from ledgermart.incremental import accounts, transactions
-from ledgermart.marts.star import FACT, MART_KEYS, Models, store_missing, stored_mart
+from ledgermart.marts.star import (
+    BOOKKEEPING,
+    FACT,
+    MART_KEYS,
+    Models,
+    amendable_mart,
+    store_missing,
+    stored_mart,
+)
 from ledgermart.operators.joins import lookup_join
 from ledgermart.sources.feeds import arrival_batches
 from ledgermart.sources.warehouse import MARTS, Warehouse
@@ -68,13 +76,13 @@ def warehouse_refresh(
         messages = transactions.identified_messages(warehouse, "account", account_batch)
         accounts.refresh_accounts(warehouse, messages, bank.codes)
 
-    fact = described = stored_mart(warehouse, FACT)
-    labels = {accounts.DIMENSION: "statement_frequency_name", transactions.PROFILES: "direction"}
-    for name, label in labels.items():
-        # Codes that hold the separator can give two profiles one key, which must not double a fact.
-        by_key = stored_mart(warehouse, name).groupBy(MART_KEYS[name])
-        described = lookup_join(described, by_key.agg(F.min(label).alias(label)), [MART_KEYS[name]])
-    return described.select(*fact.columns, *labels.values())
+    fact, key = amendable_mart(warehouse, FACT), MART_KEYS[transactions.PROFILES]
+    # Codes that hold the separator can give two profiles one key, which must not double a fact.
+    by_key = stored_mart(warehouse, transactions.PROFILES).groupBy(key)
+    directions = by_key.agg(F.min("direction").alias("direction"))
+    described = lookup_join(accounts.with_frequency_name(warehouse, fact), directions, [key])
+    columns = fact.drop(*BOOKKEEPING[FACT]).columns
+    return described.select(*columns, "statement_frequency_name", "direction")
 
 
 def fact_month_restatement(

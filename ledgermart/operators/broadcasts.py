@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ledgermart.session import BROADCAST_BYTES, setting
 from ledgermart.sources.scratch import checkpoint
@@ -48,6 +49,31 @@ def flag_possible_members(rows: DataFrame, members: DataFrame, flag: str) -> Dat
     return marked.select(*rows.columns, is_set.alias(flag))
 
 
+def with_packed_number(
+    rows: DataFrame, numbers: DataFrame, key: str, name: str, greatest: int
+) -> DataFrame | None:
+    """Add each key's number ``name``, from 0 to ``greatest``, without shuffling the rows.
+
+    ``numbers`` lists a key at most once, and any other key gets 0. It is broadcast as one row for
+    64 neighbouring keys, with a bitmap per binary digit. Gives None if the keys are not integers,
+    or if even that does not fit.
+    """
+    if not isinstance(numbers.select(key).schema[0].dataType, IntegralType):
+        return None
+    block, place = F.expr(f"shiftright(bigint(`{key}`), 6)"), f"int(`{key}` & 63)"
+    digits = range(max(greatest.bit_length(), 1))
+    bitmaps = [
+        F.expr(f"bit_or(shiftleft(bigint(getbit(`{name}`, {n})), {place})) AS _digit_{n}")
+        for n in digits
+    ]
+    packed = checkpoint(numbers.dropna(subset=key).groupBy(block.alias("_keys")).agg(*bitmaps))
+    if not fits_broadcast(packed):
+        return None
+    number = " | ".join(f"shiftleft(int(getbit(_digit_{n}, {place})), {n})" for n in digits)
+    joined = rows.join(F.broadcast(packed), block == F.col("_keys"), "left")
+    return joined.select(*rows.columns, F.expr(f"nvl({number}, 0)").alias(name))
+
+
 def _bloom_address(hashed: Column, pages: int) -> tuple[Column, Column, Column]:
     """The page, the word within it, and the two bits of that word which stand for a hash."""
     word, *places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(3))

@@ -6,11 +6,13 @@ from statistics import mode
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from ledgermart.operators.broadcasts import flag_possible_members, with_packed_number
 from ledgermart.sources import files
-from ledgermart.sources.scratch import scratch_path
+from ledgermart.sources.scratch import checkpoint, scratch_path
 from ledgermart.sources.tables import counting
 
 RAW = "raw"
@@ -112,8 +114,7 @@ class Warehouse:
         if not current.amendments:
             return rows.to(schema) if current.partition_by else rows
         changes = self.spark.read.schema(schema).parquet(f"{location}-amendments")
-        query = _with_amendments(current, "{rows}", "{changes}")
-        return self.spark.sql(query, rows=rows, changes=changes)
+        return _rows_in_force(rows, changes, current.amendments)
 
     def write(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Store a table by full replacement, creating its layer if need be."""
@@ -231,8 +232,39 @@ class Warehouse:
         raise FileNotFoundError(f"No complete table {layer}.{name} in {self.root}")
 
 
+def _rows_in_force(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored and amended rows that no later amendment has replaced.
+
+    The amended keys are broadcast, so that the table is never shuffled. If they are too many even
+    when packed, only the rows that a Bloom filter cannot clear are joined with them.
+    """
+    number = F.col("amendment")
+    changes = changes.where(number <= len(keys))
+    rows, unpacked = stored.withColumn("amendment", F.lit(0)).unionByName(changes), {}
+    for key in dict.fromkeys(keys):
+        numbers = [n for n, used in enumerate(keys, 1) if used == key]
+        amended = changes.where(number.isin(numbers)).dropna(subset=key)
+        latest = amended.groupBy(key).agg(F.max(number).alias("_latest"))
+        marked = with_packed_number(rows, latest, key, "_latest", numbers[-1])
+        if marked is not None:
+            rows = marked.where(number >= F.col("_latest")).drop("_latest")
+            continue
+        flag, unpacked[key] = f"_doubtful_{key}", checkpoint(latest)
+        rows = flag_possible_members(rows, unpacked[key].select(key), flag)
+        rows = rows.withColumn(flag, F.col(flag) & F.isnotnull(key) & (number < numbers[-1]))
+    if not unpacked:
+        return rows.select(stored.columns)
+
+    is_doubtful = F.expr(" OR ".join(f"`_doubtful_{key}`" for key in unpacked))
+    doubtful = rows.where(is_doubtful)
+    for key, latest in unpacked.items():
+        is_replaced = (F.col(key) == F.col("_amended")) & (number < F.col("_latest"))
+        doubtful = doubtful.join(latest.toDF("_amended", "_latest"), is_replaced, "anti")
+    return rows.where(~is_doubtful).union(doubtful).select(stored.columns)
+
+
 def _with_amendments(table: _Description, rows: str, changes: str) -> str:
-    """SQL for the stored and amended rows that no later amendment has replaced."""
+    """``_rows_in_force`` as SQL, for a view."""
     columns = ", ".join(f"`{name}`" for name in StructType.fromJson(table.schema).names)
     query = (
         f"SELECT {columns} FROM (SELECT {columns}, 0 AS amendment FROM {rows} UNION ALL "
