@@ -30,6 +30,8 @@ _BLUE, _GREEN = "blue", "green"
 # Amendments are folded into their table once there are several and they take this share of its
 # size, or else once there are very many.
 _FOLD_SHARE, _SEVERAL, _VERY_MANY = 0.25, 8, 1_000
+# Most bytes are digits and hexadecimal keys, which Snappy hardly shrinks.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class _Description(NamedTuple):
@@ -120,7 +122,7 @@ class Warehouse:
         """Store a table by full replacement, creating its layer if need be."""
         location, (rows, count) = self.next_location(layer, name), counting(df)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(location, partitionBy=partition_by)
+        writer.options(**_COMPRESSION).parquet(location, partitionBy=partition_by)
         self._switch_over(layer, name, df, partition_by, count())
 
     def amend(self, layer: str, name: str, df: DataFrame, key: str) -> int:
@@ -138,7 +140,7 @@ class Warehouse:
         location, keys = self.location(layer, name), [*current.amendments, key]
         folder = f"{location}-amendments/amendment={len(keys)}"
         rows, count = counting(df.select(StructType.fromJson(current.schema).names))
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.mode("overwrite").options(**_COMPRESSION).parquet(folder)
         if not count():
             return 0
         size = current.amended_bytes + files.size(self.spark, folder)
