@@ -3,7 +3,6 @@
 import csv
 import io
 import itertools
-import logging
 from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 
@@ -12,12 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.sources import files
+from ledgermart.sources.record_blocks import record_blocks
 from ledgermart.sources.tables import text_schema
 
-logger = logging.getLogger(__name__)
-
-# A part of this size that one task must read alone is worth a warning.
-_LARGE_PART_BYTES = 2**30
 _BATCH_RECORDS = 10_000
 
 # A doubled quote stands for one, backslashes are ordinary, and outer spaces belong to the value.
@@ -44,8 +40,8 @@ def read_delimited(
     fails the job that reads it; so does a header other than ``columns``, if those are given.
 
     The parts are first searched for quoted line breaks and NULs, which Spark's parser gets wrong.
-    A part that has any is streamed through an exact parser by one task; all others are split among
-    tasks as usual. ``is_small`` saves that search for short files without NULs.
+    A part that has any goes through an exact parser instead. Either kind is split among tasks,
+    however large it is. ``is_small`` saves that search for short files without NULs.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"Missing source file: {path}")
@@ -62,7 +58,7 @@ def read_delimited(
     if is_small or not (irregular := _irregular_parts(lines)):
         return rows
     is_irregular = F.col("_metadata.file_path").isin(irregular)
-    exact = _parse_in_order(lines.where(is_irregular), rows.columns, separator)
+    exact = _parse_exactly(lines.where(is_irregular), rows.columns, separator)
     return rows.where(~is_irregular).union(exact)
 
 
@@ -77,44 +73,41 @@ def _irregular_parts(lines: DataFrame) -> list[str]:
     is_open = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
     has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
     signs = lines.where(is_open | has_inner_return | line.contains("\0"))
-    sizes = dict(signs.select("_metadata.file_path", "_metadata.file_size").distinct().collect())
-    for part in (part for part, size in sizes.items() if size > _LARGE_PART_BYTES):
-        logger.warning("One task must parse all of %s; ask for it in smaller parts", part)
-    return list(sizes)
+    return [part for (part,) in signs.select("_metadata.file_path").distinct().collect()]
 
 
-def _parse_in_order(lines: DataFrame, columns: Sequence[str], separator: str) -> DataFrame:
-    """Parse each part from its first line to its last, holding one batch of them at a time."""
+def _parse_exactly(lines: DataFrame, columns: Sequence[str], separator: str) -> DataFrame:
+    """Parse each run of whole records, holding one batch of them at a time."""
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        for part, its_pairs in itertools.groupby(pairs, itemgetter(0)):
-            records = _records(map(itemgetter(1), its_pairs), columns, separator)
+    def records_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+        blocks = ([cell.as_py() for cell in row] for each in batches for row in zip(*each.columns))
+        for (part, _, has_header), run in itertools.groupby(blocks, itemgetter(0, 1, 2)):
             try:
-                while batch := list(itertools.islice(records, _BATCH_RECORDS)):
-                    cells = ([cell or None for cell in column] for column in zip(*batch))
-                    yield pa.record_batch([pa.array(c, pa.string()) for c in cells], names=columns)
+                yield from _records(map(itemgetter(3), run), columns, separator, has_header)
             except csv.Error as error:
                 raise ValueError(f"MALFORMED file {part}: {error}") from error
 
-    numbered = lines.select(
-        F.col("_metadata.file_path").alias("part"),
-        F.col("value").cast("binary"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    in_order = numbered.repartition("part").sortWithinPartitions("part", "split", "serial")
-    return in_order.select("part", "value").mapInArrow(parse, text_schema(columns))
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = records_of(batches)
+        while batch := list(itertools.islice(records, _BATCH_RECORDS)):
+            cells = ([cell or None for cell in column] for column in zip(*batch))
+            yield pa.record_batch([pa.array(c, pa.string()) for c in cells], names=columns)
+
+    whole, rejoined = record_blocks(lines, separator)
+    schema = text_schema(columns)
+    return whole.mapInArrow(parse, schema).union(rejoined.mapInArrow(parse, schema))
 
 
-def _records(lines: Iterable[bytes], columns: Sequence[str], separator: str) -> Iterator[list[str]]:
+def _records(
+    blocks: Iterable[bytes], columns: Sequence[str], separator: str, has_header: bool
+) -> Iterator[list[str]]:
     csv.field_size_limit(2**31 - 1)
-    texts = (io.StringIO(line.decode(errors="replace") + "\n", newline="") for line in lines)
+    texts = (io.StringIO(block.decode(errors="replace"), newline="") for block in blocks)
     reader = csv.reader(itertools.chain.from_iterable(texts), delimiter=separator, strict=True)
     for number, record in enumerate(filter(None, reader)):
         if len(record) != len(columns):
-            raise csv.Error(f"line {reader.line_num} ends a record of {len(record)} fields")
-        if number:
+            raise csv.Error(f"the record starting with {record[0]!r:.80} has {len(record)} fields")
+        if number or not has_header:
             yield record
         elif [name.lower() for name in record] != [name.lower() for name in columns]:
             raise csv.Error(f"its header is not {separator.join(columns)}")
