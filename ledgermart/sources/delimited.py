@@ -63,8 +63,12 @@ def read_delimited(
 
 
 def write_delimited(df: DataFrame, path: str, separator: str = ";") -> None:
-    """Write a new folder of delimited files, each with a header, that read back unchanged."""
-    df.write.options(**_DIALECT).csv(path, sep=separator, quoteAll=True, lineSep="\n")
+    """Write a new folder of delimited files, each with a header, that read back unchanged.
+
+    Fields are quoted only where they need it, unless a record could then pass for a blank line.
+    """
+    may_look_blank = len(df.columns) == 1 or separator <= " "
+    df.write.options(**_DIALECT).csv(path, sep=separator, quoteAll=may_look_blank, lineSep="\n")
 
 
 def _irregular_parts(lines: DataFrame) -> list[str]:
