@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.keys import surrogate_key
 from ledgermart.functions.measures import MONEY_TOTAL
-from ledgermart.operators.joins import salted_join
+from ledgermart.operators.duplicates import id_blocks
+from ledgermart.operators.joins import lookup_join, salted_join
 from ledgermart.operators.medians import with_median_and_deviation
+from ledgermart.operators.projection import union_all
 from ledgermart.operators.sequences import top_per_group
 from ledgermart.sources.scratch import checkpoint, materialize
 from ledgermart.staging.ledger import COUNTERPARTY, is_cash_payout, is_credit, is_debit, transfers
@@ -123,12 +125,32 @@ def unusual_amounts(postings: DataFrame, min_postings: int = 20, factor: int = 1
 
 
 def audit_sample(postings: DataFrame, size: int = 100) -> DataFrame:
-    """A repeatable sample of transaction ids per year and operation, in order of their hash."""
-    stratum = ["year", "operation_code"]
-    members = postings.withColumn("year", F.year("transaction_date"))
-    members = members.select(*stratum, "transaction_id").distinct()
-    sizes = members.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
-    lots = members.withColumn("lot", surrogate_key("transaction_id"))
-    drawn = top_per_group(lots, stratum, ["lot", "transaction_id"], size, "draw_no").drop("lot")
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(sizes, stratum).withColumn("weight", weight)
+    """A repeatable sample of transaction ids per year and operation, in order of their hash.
+
+    Hashes are spread evenly, so a stratum's size tells below which hash its first ids should lie.
+    Only those are shuffled and ranked. Where too few turn up, the bound is raised until enough do.
+    """
+    stratum, row_id = ["year", "operation_code"], "transaction_id"
+    dated = postings.withColumn("year", F.year("transaction_date"))
+    members = materialize(dated.select(*stratum, row_id), "members")
+    blocks = id_blocks(members, F.col(row_id), within=stratum)
+    sizes = blocks.groupBy(stratum).agg(F.sum("distinct_ids").alias("stratum_size"))
+    due, lot = F.least("stratum_size", F.lit(size)), surrogate_key(row_id)
+
+    pending, expected, draws = checkpoint(sizes.where(due > 0)), 4 * size, []
+    while not draws or not pending.isEmpty():
+        bounds = pending.withColumn("bound", _hash_bound(expected / F.col("stratum_size")))
+        lots = lookup_join(members, bounds, stratum, "inner").withColumn("lot", lot)
+        lowest = lots.where(F.col("lot") < F.col("bound")).distinct()
+        drawn = checkpoint(top_per_group(lowest, stratum, ["lot", row_id], size, "draw_no"))
+        filled = drawn.where(F.col("draw_no") == due).select(stratum)
+        draws.append(drawn.join(filled, stratum, "semi"))
+        pending, expected = checkpoint(pending.join(filled, stratum, "anti")), 16 * expected
+    weight = (F.col("stratum_size") / due).alias("weight")
+    return union_all(draws).select(*stratum, row_id, "draw_no", "stratum_size", weight)
+
+
+def _hash_bound(share: Column) -> Column:
+    """The text below which this share of all hexadecimal hashes lies."""
+    prefix = F.lpad(F.lower(F.hex(F.floor(share * 16**12))), 12, "0")
+    return F.when(share < 1, prefix).otherwise("g")
