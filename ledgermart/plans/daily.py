@@ -17,6 +17,7 @@ from ledgermart.quality import screening, suites
 from ledgermart.quality.data_tests import FAIL, PASS, DataTest, count_failures
 from ledgermart.quality.trial import StagingTrial, try_staging
 from ledgermart.quality.user_tests import UserTest, count_violations
+from ledgermart.session import even_scans
 from ledgermart.sources.delivery import Delivery
 from ledgermart.sources.lookups import LOOKUP_TABLES
 from ledgermart.sources.tables import RAW_COLUMNS, small_table
@@ -104,7 +105,8 @@ class DailyBuild:
                 continue
             started_at = datetime.now(UTC).isoformat()
             try:
-                outcome = self._attempt(step)
+                with even_scans(self.warehouse.spark):
+                    outcome = self._attempt(step)
             except RepeatedCodes as refusal:
                 outcome = Outcome({f"repeated code {' '.join(code)}": 1 for code in refusal.codes})
             except Exception as raised:

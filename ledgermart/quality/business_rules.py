@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import date_key
 from ledgermart.marts.reporting import Star
 from ledgermart.marts.star import FACT
+from ledgermart.operators.broadcasts import fits_broadcast
 from ledgermart.operators.joins import lookup_join
 from ledgermart.quality.reconciliation import account_residuals
 from ledgermart.quality.verification import Metric, measure
+from ledgermart.sources.scratch import checkpoint
 
 
 def positive_amount(stg_trans: DataFrame) -> DataFrame:
@@ -24,6 +26,11 @@ def positive_amount(stg_trans: DataFrame) -> DataFrame:
 def opened_first(fact_transaction: DataFrame, dim_account: DataFrame) -> DataFrame:
     """Facts dated before their account was opened."""
     opened = dim_account.select("account_key", date_key(F.col("account_open_date")).alias("opened"))
+    if not fits_broadcast(opened):
+        # Only accounts whose first fact is too early matter, and those rarely need a shuffle.
+        first = F.min("transaction_date_key").alias("first")
+        begun = opened.join(fact_transaction.groupBy("account_key").agg(first), "account_key")
+        opened = checkpoint(begun.where(F.col("first") < F.col("opened")).drop("first"))
     dated = lookup_join(fact_transaction, opened, ["account_key"], "inner")
     return dated.where(F.col("transaction_date_key") < F.col("opened"))
 

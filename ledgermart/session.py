@@ -1,7 +1,7 @@
 """The Spark session that the command line runs in, and the library's own settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,8 @@ STREAM_SHARDS = "spark.ledgermart.streamShards"
 
 _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_GROUP_ROWS: 100_000, STREAM_SHARDS: 16}
 
+_MIN_SPLITS, _SPLITS_PER_CORE = "spark.sql.files.minPartitionNum", 4
+
 # No result depends on these. Sizing (executors, shuffle partitions) is left to the cluster.
 RECOMMENDED_SETTINGS = {
     "spark.app.name": "ledgermart",
@@ -59,3 +61,13 @@ def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, before[name])
+
+
+def even_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, cut large scans into several tasks per core, unless told otherwise.
+
+    Spark aims at one per core. Files rarely pack that exactly, and a single task left over then
+    nearly doubles the time of the stage.
+    """
+    splits = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return settings_changed(spark, {_MIN_SPLITS: spark.conf.get(_MIN_SPLITS, None) or str(splits)})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.concurrency import map_concurrently
+from ledgermart.session import even_scans
 from ledgermart.sources import files
 from ledgermart.sources.delimited import read_delimited, write_delimited
 from ledgermart.sources.lookups import LOOKUP_TABLES, lookup_columns, standard_lookup
@@ -83,7 +84,8 @@ class Delivery:
             write_delimited(rows, self.table_path(name))
             return {"rows": count()}
 
-        stated = map_concurrently(self.spark, export, tables)
+        with even_scans(self.spark):
+            stated = map_concurrently(self.spark, export, tables)
         files.write_json(self.spark, f"{self.folder}/manifest.json", stated)
 
     def write_lookups(self, code_lookup: DataFrame) -> None:

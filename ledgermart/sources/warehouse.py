@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, LongType, StructType
 
 from ledgermart.operators.broadcasts import flag_possible_members, with_packed_number
 from ledgermart.sources import files
@@ -32,6 +32,10 @@ _BLUE, _GREEN = "blue", "green"
 _FOLD_SHARE, _SEVERAL, _VERY_MANY = 0.25, 8, 1_000
 # Most bytes are digits and hexadecimal keys, which Snappy hardly shrinks.
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# A task reads whole row groups, so these must be small for a table to be shared out evenly.
+_ROW_GROUP_BYTES = 16 * 2**20
+# Room for codes and dates, which ids and amounts outgrow within a few thousand rows.
+_TEXT_DICTIONARY_BYTES = 64 * 2**10
 
 
 class _Description(NamedTuple):
@@ -122,7 +126,7 @@ class Warehouse:
         """Store a table by full replacement, creating its layer if need be."""
         location, (rows, count) = self.next_location(layer, name), counting(df)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.options(**_COMPRESSION).parquet(location, partitionBy=partition_by)
+        writer.options(**_encoding(layer, df)).parquet(location, partitionBy=partition_by)
         self._switch_over(layer, name, df, partition_by, count())
 
     def amend(self, layer: str, name: str, df: DataFrame, key: str) -> int:
@@ -234,6 +238,19 @@ class Warehouse:
         raise FileNotFoundError(f"No complete table {layer}.{name} in {self.root}")
 
 
+def _encoding(layer: str, df: DataFrame) -> dict[str, str | int]:
+    """Parquet options that keep ids and amounts out of dictionaries.
+
+    A dictionary of so many values saves little room, and costs a cache miss for each one that is
+    written or read. Where all columns are text, only its size can tell them from codes.
+    """
+    options = _COMPRESSION | {"parquet.block.size": _ROW_GROUP_BYTES}
+    if layer in (RAW, SCREENED):
+        return options | {"parquet.dictionary.page.size": _TEXT_DICTIONARY_BYTES}
+    numbers = [each.name for each in df.schema if isinstance(each.dataType, LongType | DecimalType)]
+    return options | {f"parquet.enable.dictionary#{name}": "false" for name in numbers}
+
+
 def _rows_in_force(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored and amended rows that no later amendment has replaced.
 
