@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ledgermart.functions.keys import surrogate_key
 from ledgermart.functions.measures import or_zero, ratio
 from ledgermart.marts.dimensions import PROFILE_CODES, with_district_key
+from ledgermart.operators.broadcasts import fits_broadcast, with_paged_value
 from ledgermart.operators.calendar import Calendar
-from ledgermart.operators.joins import as_of_join, lookup_join, prefilter
-from ledgermart.sources.scratch import checkpoint
+from ledgermart.operators.duplicates import repeated_keys
+from ledgermart.operators.joins import as_of_join, lookup_join, prefilter, salted_join
+from ledgermart.sources.scratch import checkpoint, materialize
 from ledgermart.staging.codes import GOOD_LOAN_STATUSES, TROUBLED_LOAN_STATUSES, CodeBook
 from ledgermart.staging.ledger import CALENDAR, COUNTERPARTY, daily_balances
 
@@ -94,13 +96,37 @@ def fact_transaction(
     The ledger is read once and joined once. Rows are repeated after that join, so that the copies
     that a much listed account causes are spread as widely as its transactions.
     """
-    rows = lookup_join(unlinked_facts(trans, codes, keep, calendar), account_keys, ["account_id"])
+    unlinked = unlinked_facts(trans, codes, keep, calendar)
+    if fits_broadcast(account_keys):
+        rows = unlinked.join(F.broadcast(account_keys), "account_id", "left")
+    elif (rows := _with_paged_keys(unlinked, account_keys)) is None:
+        rows = salted_join(unlinked, account_keys, ["account_id"])
     if COPIES in account_keys.columns:
         copies = F.sequence(F.lit(1), F.coalesce(COPIES, F.lit(1)))
         rows = rows.withColumn("copy_no", F.explode(copies))
     return rows.select(*keep, "transaction_id", *FOREIGN_KEYS, *COUNTERPARTY, *MEASURES)
 
 
+def _with_paged_keys(rows: DataFrame, account_keys: DataFrame) -> DataFrame | None:
+    """Join very many accounts without shuffling the rows; None if that cannot be done.
+
+    Only a number for its branch is broadcast with each account, whose own key follows from its id.
+    """
+    if rows.isStreaming or not repeated_keys(account_keys, ["account_id"]).isEmpty():
+        return None
+    shared = account_keys.drop("account_id", "account_key").columns
+    accounts = account_keys.select("account_id", F.struct(*shared).alias("_branch"))
+    distinct = accounts.select("_branch").distinct()
+    branches = materialize(distinct.withColumn("_no", F.monotonically_increasing_id()), "branches")
+    numbered = lookup_join(accounts, branches, ["_branch"])
+    linked = with_paged_value(rows, numbered, "account_id", "_no")
+    if linked is None:
+        return None
+    key = F.when(F.isnotnull("_no"), surrogate_key("account_id")).alias("account_key")
+    placed = lookup_join(linked, branches.select("_no", "_branch.*"), ["_no"])
+    return placed.select(*rows.columns, key, *shared)
+
+
 def with_loan_outcome(loans: DataFrame) -> DataFrame:
     """Add ``is_troubled``, which is null for an unknown status."""
     status = F.col("status_code")

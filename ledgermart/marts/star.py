@@ -50,6 +50,8 @@ def define_mart(
             return dimensions.dim_transaction_profile(tables["stg_trans"], codes)
         case "fact_transaction":
             keys = checkpoint(facts.account_keys(tables["stg_account"], tables["dim_district"]))
+            if keys.where(F.col(facts.COPIES) > 1).isEmpty():
+                keys = keys.drop(facts.COPIES)
             trans, kept = tables["stg_trans"], ["account_id", TYPE_CODE]
             fact = facts.fact_transaction(trans, keys, codes, kept, calendar)
             return with_empty_envelope(fact).select(*fact.columns[len(kept) :], *BOOKKEEPING[name])

@@ -11,6 +11,8 @@ from ledgermart.sources.scratch import checkpoint
 _SLOT_BYTES = 128
 # A Bloom filter is a table of pages with this many 64-bit words each, and has this many at least.
 _PAGE_WORDS, _MIN_PAGES = 64, 64
+# How many keys share a row of a paged lookup, on average.
+_PAGE_KEYS = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -74,6 +76,22 @@ def with_packed_number(
     return joined.select(*rows.columns, F.expr(f"nvl({number}, 0)").alias(name))
 
 
+def with_paged_value(rows: DataFrame, values: DataFrame, key: str, name: str) -> DataFrame | None:
+    """Add each key's short value ``name``, or null for an unlisted key, without shuffling the rows.
+
+    ``values`` lists a key at most once, in the type that the rows have. Several keys share a row of
+    the broadcast, so that far more fit, however scattered. Gives None if even that does not fit.
+    """
+    listed = values.dropna(subset=key)
+    page = F.pmod(F.xxhash64(key), F.lit(listed.count() // _PAGE_KEYS + 1))
+    entries = F.map_from_entries(F.collect_list(F.struct(key, name))).alias("_entries")
+    pages = checkpoint(listed.groupBy(page.alias("_page")).agg(entries))
+    if not fits_broadcast(pages):
+        return None
+    joined = rows.withColumn("_page", page).join(F.broadcast(pages), "_page", "left")
+    return joined.select(*rows.columns, F.try_element_at("_entries", key).alias(name))
+
+
 def _bloom_address(hashed: Column, pages: int) -> tuple[Column, Column, Column]:
     """The page, the word within it, and the two bits of that word which stand for a hash."""
     word, *places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(3))
