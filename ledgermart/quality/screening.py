@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgermart.concurrency import run_concurrently
 from ledgermart.functions.measures import CREDIT, DEBIT
+from ledgermart.operators.broadcasts import fits_broadcast, with_paged_value
 from ledgermart.operators.duplicates import CONFLICT, COPY, label_repeats
-from ledgermart.operators.joins import dimension_key_lookup
+from ledgermart.operators.joins import salted_join
 from ledgermart.operators.projection import typed, union_labelled
 from ledgermart.session import settings_changed
 from ledgermart.sources.warehouse import SCREENED, Warehouse
@@ -124,9 +125,13 @@ def _judge(name: str, rows: DataFrame, **faults: Column) -> DataFrame:
 def _judge_link(warehouse: Warehouse, rows: DataFrame, column: str, parent: str) -> DataFrame:
     """Make orphans of the otherwise sound rows whose ``column`` names no accepted parent."""
     key = FIELDS[parent][0].name
-    parents = stage(parent, accepted_rows(warehouse, parent))
-    linked = dimension_key_lookup(rows, parents, on={column: key}, fetch={"parent_id": key})
-    return linked.withColumn("reason", F.coalesce("reason", F.when(F.isnull("parent_id"), ORPHAN)))
+    accepted = stage(parent, accepted_rows(warehouse, parent))
+    parents = accepted.select(F.col(key).alias(column), F.lit(1).alias("parents"))
+    if fits_broadcast(parents):
+        linked = rows.join(F.broadcast(parents), column, "left")
+    elif (linked := with_paged_value(rows, parents, column, "parents")) is None:
+        linked = salted_join(rows, parents, [column])
+    return linked.withColumn("reason", F.coalesce("reason", F.when(F.isnull("parents"), ORPHAN)))
 
 
 def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> None:

@@ -74,7 +74,8 @@ def write_delimited(df: DataFrame, path: str, separator: str = ";") -> None:
 def _irregular_parts(lines: DataFrame) -> list[str]:
     """The parts with a line that leaves a quote open, or holds a NUL or a carriage return."""
     line = F.col("value")
-    is_open = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_open = line.contains('"') & (quotes % 2 == 1)
     has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
     signs = lines.where(is_open | has_inner_return | line.contains("\0"))
     return [part for (part,) in signs.select("_metadata.file_path").distinct().collect()]
