Load and screen the delivery once in user_test_gates

Symptom: Trying a second set of user tests on the same files loaded, screened and tested all of them again, with the same outcome.
Evidence: On 4.6 million transactions, 7 of the 23 passes over the ledger were exact repeats: 109.0 million rows read, 195 scans, 197 stages, 218 CPU seconds.
Fix: DailyBuild.run(after=...) takes over the load and the standard raw and staging results while files, settings and loaded tables are unchanged; user tests always run, and each run is audited in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2574 -> 2129 s, shuffle 0.75 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 20.72 -> 12.12 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 11872 -> 8559 s, shuffle 5.15 -> 4.21 GB, spill 2.09 -> 2.09 GB, read 129.42 -> 77.25 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2496 -> 1872 s, shuffle 0.73 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 20.36 -> 11.83 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -47,6 +47,21 @@ class Outcome:
     row_count: int | None = None
 
 
+@dataclass
+class _Load:
+    """How a delivery was loaded, and what the standard tests found in it, as far as a run came.
+
+    All this holds while its ``files``, its ``scope`` and the ``versions`` of its tables do.
+    """
+
+    files: dict | None = None
+    scope: Scope | None = None
+    versions: list[str | None] | None = None
+    outcome: Outcome | None = None
+    raw_failures: dict[DataTest, int] | None = None
+    trial: StagingTrial | None = None
+
+
 class DailyBuild:
     """One run of the job. A step with failures stops it, and leaves later layers as they were.
 
@@ -83,14 +98,17 @@ class DailyBuild:
             GATES["warehouse"]: lambda: self._gate("warehouse"),
         }
         self._suites = suites.standard_suites(settings)
-        self._trial: StagingTrial | None = None
+        self._load = _Load()
         self._violations: dict[str, int] = {}
 
-    def run(self, resume: bool = False) -> DataFrame:
+    def run(self, resume: bool = False, after: "DailyBuild | None" = None) -> DataFrame:
         """Run the steps and report on each.
 
         With ``resume``, go on where the last run was cut off, if it had the same files, settings
         and tests. An error that outlasts the retries is put on record, and then raised.
+
+        ``after`` another build, its load and the results of its standard tests on raw and staging
+        are taken over, unless a file, setting or loaded table has changed. User tests always run.
         """
         self.layers.clear()
         log = RunLog(self.warehouse, self._inputs(), _OUTPUTS)
@@ -98,7 +116,7 @@ class DailyBuild:
         log.save_progress(results)
         passed = {result.step for result in results}
         self._violations = {test.name: 0 for test in self.user_tests if GATES[test.layer] in passed}
-        self._trial = error = None
+        self._load, error = self._load_to_go_on_from(after, log.inputs["delivery"]), None
         for step_no, step in list(enumerate(self.steps, 1))[len(results) :]:
             if results and results[-1].status != SUCCESS:
                 results.append(StepResult(step_no, step, SKIPPED))
@@ -136,6 +154,15 @@ class DailyBuild:
             "user_tests": [test.name for test in self.user_tests],
         }
 
+    def _load_to_go_on_from(self, earlier: "DailyBuild | None", files: dict) -> _Load:
+        load = earlier._load if earlier else _Load()
+        if (load.files, load.scope) == (files, self.scope) and load.versions == self._versions():
+            return load
+        return _Load(files, self.scope)
+
+    def _versions(self) -> list[str | None]:
+        return [self.warehouse.version(*table) for table in _OUTPUTS["load_raw_data"]]
+
     def _attempt(self, step: str) -> Outcome:
         for _ in range(self.retries):
             try:
@@ -149,6 +176,8 @@ class DailyBuild:
         return self.steps[step]()
 
     def _load_raw_data(self) -> Outcome:
+        if self._load.outcome:
+            return self._load.outcome
         manifest = self.delivery.manifest()
         # Otherwise the build would go on with whatever an earlier delivery left of that table.
         if unlisted := [name for name in RAW_COLUMNS if name not in manifest]:
@@ -167,18 +196,21 @@ class DailyBuild:
             codes = CodeBook.from_lists(self.delivery.read_lookup)
             screening.screen(self.warehouse, raw, codes, self.scope.settings)
         self.scope.record(self.warehouse)
-        return Outcome(row_count=sum(counts.values()))
+        self._load.versions = self._versions()
+        self._load.outcome = Outcome(row_count=sum(counts.values()))
+        return self._load.outcome
 
     def _load_lookups(self) -> Outcome:
         return Outcome(row_count=ingest.load_lookups(self.warehouse, self.delivery))
 
     def _build_staging(self) -> Outcome:
         # A view converts nothing until it is read, so its values are tried out before publishing.
-        self._trial = try_staging(self.layers, self._suites["staging"])
-        if self._trial.unreadable:
-            return Outcome({f"unreadable {name}": n for name, n in self._trial.unreadable.items()})
+        trial = self._load.trial or try_staging(self.layers, self._suites["staging"])
+        self._load.trial = trial
+        if trial.unreadable:
+            return Outcome({f"unreadable {name}": n for name, n in trial.unreadable.items()})
         self.layers.publish_staging()
-        return Outcome(row_count=self._trial.row_count)
+        return Outcome(row_count=trial.row_count)
 
     def _build_marts(self) -> Outcome:
         views, codes = self.layers.publish_staging(), stored_codes(self.warehouse)
@@ -186,17 +218,25 @@ class DailyBuild:
         return Outcome(row_count=sum(self.warehouse.row_count(MARTS, n) for n in star.MART_KEYS))
 
     def _gate(self, layer: str) -> Outcome:
-        """Run all of a layer's tests; those of staging have already run if it was tried out."""
-        if layer == "staging" and self._trial:
-            standard = self._trial.failures
-        else:
-            standard = count_failures(self._suites[layer], self.layers)
+        """Run all of a layer's tests."""
+        standard = self._standard_failures(layer)
         own = [test for test in self.user_tests if test.layer == layer]
         violations = count_violations(self.warehouse.spark, own, self.layers)
         self._violations |= violations
         failures = {_describe(test): count for test, count in standard.items()}
         return Outcome(failures | {name: count for name, count in violations.items() if count})
 
+    def _standard_failures(self, layer: str) -> dict[DataTest, int]:
+        """Raw and staging are tested once per load, the latter as it is tried out."""
+        load = self._load
+        if layer == "raw":
+            if load.raw_failures is None:
+                load.raw_failures = count_failures(self._suites[layer], self.layers)
+            return load.raw_failures
+        if layer == "staging" and load.trial:
+            return load.trial.failures
+        return count_failures(self._suites[layer], self.layers)
+
 
 def _describe(test: DataTest) -> str:
     return f"{test.name} {test.table}.{test.column}"

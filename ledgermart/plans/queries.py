@@ -84,16 +84,18 @@ def user_test_gates(
     """Show how far a screened build through 1999 gets with the four business rules as gates.
 
     A failure in staging keeps the rules on the marts from running, so a second run leaves out the
-    rule on staging. Districts 69 and 77 are exempt.
+    rule on staging, and builds on the rows that the first loaded. Districts 69 and 77 are exempt.
     """
     warehouse = Warehouse.open(spark, warehouse_dir)
     settings = BuildSettings(Calendar(date(1993, 1, 1), date(1999, 12, 31)), (69, 77))
     tests = [UserTest.of(rule) for rule in business_rules.RULES]
     counted = {"date_rows": "dim_date", "district_rows": "dim_district", "fact_rows": FACT}
 
-    def run(run_no: int, delivery: Delivery, tests: list[UserTest]) -> DataFrame:
-        build = DailyBuild(warehouse, delivery, screen=True, settings=settings, user_tests=tests)
-        build.run()
+    def gated_by(delivery: Delivery, tests: list[UserTest]) -> DailyBuild:
+        return DailyBuild(warehouse, delivery, screen=True, settings=settings, user_tests=tests)
+
+    def run(run_no: int, build: DailyBuild, after: DailyBuild | None = None) -> DataFrame:
+        build.run(after=after)
         report = build.user_test_report().select(F.lit(run_no).alias("run_no"), "*")
         for column, mart in counted.items():
             rows = warehouse.row_count(MARTS, mart) if warehouse.exists(MARTS, mart) else None
@@ -101,5 +103,6 @@ def user_test_gates(
         return report
 
     with Bank.open(spark, tables_dir).delivered() as delivery:
-        first = run(1, delivery, tests)
-        return first.union(run(2, delivery, [test for test in tests if test.layer != "staging"]))
+        first = gated_by(delivery, tests)
+        second = gated_by(delivery, [test for test in tests if test.layer != "staging"])
+        return run(1, first).union(run(2, second, after=first))
