@@ -18,10 +18,11 @@ from ledgermart.marts.star import (
     amendable_mart,
     stored_mart,
 )
-from ledgermart.operators.broadcasts import with_packed_number
+from ledgermart.operators.broadcasts import fits_broadcast, with_packed_number
 from ledgermart.operators.duplicates import latest_per_key
 from ledgermart.operators.joins import lookup_join, within_key_ranges
 from ledgermart.sources.scratch import checkpoint
+from ledgermart.sources.tables import counting
 from ledgermart.sources.warehouse import MARTS, Warehouse
 from ledgermart.staging.codes import CodeBook
 from ledgermart.staging.models import MESSAGE_VERSION
@@ -30,6 +31,7 @@ DIMENSION = "dim_account"
 
 _ID, _BRANCH = "account_id", "branch_district_id"
 _ATTRIBUTES = ("account_open_date", "statement_frequency_code")
+_IS_OUTDATED = f"struct({', '.join(ACCOUNT_KEYS)}) <> due"
 
 
 def stored_accounts(warehouse: Warehouse) -> DataFrame:
@@ -95,9 +97,10 @@ def refresh_accounts(warehouse: Warehouse, messages: DataFrame, codes: CodeBook)
     that is run again after a crash completes its work.
     """
     latest = _with_stored(warehouse, messages)
-    has_moved = f"feed_id = stored.feed_id AND {_BRANCH} IS DISTINCT FROM stored.{_BRANCH}"
-    _amend(warehouse, latest.where(f"is_newer OR {has_moved}"), codes)
-    _rekey_facts(warehouse, latest)
+    has_moved = f"{_BRANCH} IS DISTINCT FROM stored.{_BRANCH}"
+    changes = latest.where(f"is_newer OR feed_id = stored.feed_id AND {has_moved}")
+    _amend(warehouse, changes, codes)
+    _rekey_facts(warehouse, latest, moved=changes.where(f"stored IS NULL OR {has_moved}"))
 
 
 def stored_keys(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
@@ -145,15 +148,39 @@ def _dimension_rows(accounts: DataFrame, codes: CodeBook) -> DataFrame:
     return dimensions.dim_account(accounts, codes, keep=BOOKKEEPING[DIMENSION])
 
 
-def _rekey_facts(warehouse: Warehouse, accounts: DataFrame, suspects: str = "true") -> None:
+def _rekey_facts(
+    warehouse: Warehouse,
+    accounts: DataFrame,
+    suspects: str = "true",
+    moved: DataFrame | None = None,
+) -> None:
     """Give the facts of these accounts the keys that the dimension has for them now.
 
-    Only facts that meet the SQL condition ``suspects`` are searched for outdated keys.
+    Only facts that meet the SQL condition ``suspects`` are searched for outdated keys. Naming the
+    accounts that are new or have ``moved`` saves that search, unless others are outdated too.
     """
-    fact, keys = amendable_mart(warehouse, FACT), F.struct(*ACCOUNT_KEYS)
-    due = stored_keys(warehouse, accounts).select(_ID, keys.alias("due"))
+    due = stored_keys(warehouse, accounts).select(_ID, F.struct(*ACCOUNT_KEYS).alias("due"))
+    # Without a broadcast, searching three columns first costs less than shuffling whole facts.
+    if moved is not None and not moved.isEmpty() and fits_broadcast(due):
+        if _move_facts(warehouse, due, moved) == 0:
+            return
+    fact = amendable_mart(warehouse, FACT)
     compared = lookup_join(fact.where(suspects).select(_ID, *ACCOUNT_KEYS), due, [_ID], "inner")
-    stale = checkpoint(compared.where(keys != F.col("due")).select(_ID, "due").distinct())
+    stale = checkpoint(compared.where(_IS_OUTDATED).select(_ID, "due").distinct())
     if not stale.isEmpty():
         rows = lookup_join(fact.drop(*ACCOUNT_KEYS), stale, [_ID], "inner")
-        warehouse.amend(MARTS, FACT, rows.select("*", "due.*").drop("due"), _ID)
+        _store_with_due_keys(warehouse, rows)
+
+
+def _move_facts(warehouse: Warehouse, due: DataFrame, moved: DataFrame) -> int:
+    """Rekey the facts of ``moved`` accounts in one scan; return how many others are outdated."""
+    marked = due.join(F.broadcast(moved.select(_ID, F.lit(True).alias("moved"))), _ID, "left")
+    listed = amendable_mart(warehouse, FACT).join(F.broadcast(marked), _ID)
+    concerned, count = counting(listed.where(f"moved OR {_IS_OUTDATED}"))
+    stored = _store_with_due_keys(warehouse, concerned.where("moved"))
+    return count() - stored
+
+
+def _store_with_due_keys(warehouse: Warehouse, rows: DataFrame) -> int:
+    rekeyed = rows.drop(*ACCOUNT_KEYS).select("*", "due.*")
+    return warehouse.amend(MARTS, FACT, rekeyed, _ID)

@@ -76,10 +76,14 @@ def keyed_rows(raw: DataFrame, row_id: Column) -> DataFrame:
 
 
 def keyed_rows_in_place(raw: DataFrame, row_id: Column) -> DataFrame:
-    """``keyed_rows`` for a large table with integer ids: only suspect rows are shuffled."""
+    """``keyed_rows`` for a large table with integer ids: only suspect rows are shuffled.
+
+    Those are settled once, so that each use of the result scans the table only once.
+    """
     flagged = flag_possible_repeats(raw, row_id, "_suspect")
     singles, suspects = flagged.where("NOT _suspect"), flagged.where("_suspect")
-    return singles.select(raw.columns).union(keyed_rows(suspects.select(raw.columns), row_id))
+    settled = checkpoint(keyed_rows(suspects.select(raw.columns), row_id))
+    return singles.select(raw.columns).union(settled)
 
 
 def label_repeats(raw: DataFrame, row_id: Column, label: str) -> DataFrame:
