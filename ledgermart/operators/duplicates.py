@@ -44,13 +44,19 @@ def id_blocks(
 
 
 def flag_possible_repeats(
-    rows: DataFrame, row_id: Column, flag: str, within: Sequence[str] = ()
+    rows: DataFrame,
+    row_id: Column,
+    flag: str,
+    within: Sequence[str] = (),
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Add a ``flag`` that is true at least where the integer id is null or repeated.
 
-    This takes a pass over the ids. They are compared among rows that are equal in the non-null
-    columns ``within``.
+    Ids are compared among rows that are equal in the non-null columns ``within``. This takes a
+    pass over them, unless the suspect ``blocks`` are given, as distinct ``(*within, id >> 6)``.
     """
+    if blocks is not None:
+        return _flag(rows, row_id, blocks.toDF(*within, "_block"), flag)
     return _flag(rows, row_id, _suspect_blocks(rows, row_id, within), flag)
 
 

@@ -210,7 +210,7 @@ class DailyBuild:
         if trial.unreadable:
             return Outcome({f"unreadable {name}": n for name, n in trial.unreadable.items()})
         self.layers.publish_staging()
-        return Outcome(row_count=trial.row_count)
+        return Outcome(row_count=sum(trial.row_counts.values()))
 
     def _build_marts(self) -> Outcome:
         views, codes = self.layers.publish_staging(), stored_codes(self.warehouse)
@@ -235,7 +235,8 @@ class DailyBuild:
             return load.raw_failures
         if layer == "staging" and load.trial:
             return load.trial.failures
-        return count_failures(self._suites[layer], self.layers)
+        counted = load.trial.row_counts if load.trial else None
+        return count_failures(self._suites[layer], self.layers, counted)
 
 
 def _describe(test: DataTest) -> str:

@@ -9,6 +9,7 @@ value is summed up before the shuffle. Only ``unique_id`` reads its column once
 from collections import ChainMap, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,14 @@ from ledgermart.functions.numbers import read_id
 from ledgermart.functions.text import sql_literal
 from ledgermart.operators.duplicates import flag_possible_repeats
 from ledgermart.operators.projection import union_all
+from ledgermart.sources.scratch import checkpoint
 from ledgermart.sources.tables import small_table
 
 PASS, FAIL = "PASS", "FAIL"
 WHOLE_ROW = "*"
 
+_ROW_COUNT_MATCH = "row_count_match"
+
 
 @dataclass(frozen=True)
 class DataTest:
@@ -44,6 +48,8 @@ class DataTest:
     ticks: str = "0L"
     # A cheaper test that fails whenever this one does, and rarely otherwise.
     early_warning: "DataTest | None" = None
+    # ``prepare`` without a pass of its own, given the ``value`` of each group that was warned of.
+    prepare_warned: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
 
 def no_rows_where(table: str, column: str, name: str, condition: str) -> DataTest:
@@ -69,6 +75,11 @@ def unique_id(table: str, column: str) -> DataTest:
         ((_, data_type),) = rows.select(column).dtypes
         return read_id(F.col(column)) if data_type == "string" else F.col(column)
 
+    def flag_crowded(warned: DataFrame, rows: DataFrame) -> DataFrame:
+        blocks = warned.select(F.col("value").cast("bigint"))
+        # The warning counts text that is no number in the block of 0.
+        return flag_possible_repeats(rows, F.coalesce(number(rows), F.lit(0)), flag, blocks=blocks)
+
     # A block of 64 neighbouring ids can hold a repeat only if it has more rows than ticks.
     crowded_blocks = replace(
         unique(table, column),
@@ -82,6 +93,7 @@ def unique_id(table: str, column: str) -> DataTest:
         value=f"if(`{flag}`, `{column}`, NULL)",
         prepare=lambda rows: flag_possible_repeats(rows, number(rows), flag),
         early_warning=crowded_blocks,
+        prepare_warned=flag_crowded,
     )
 
 
@@ -105,7 +117,7 @@ def relationships(table: str, column: str, parent: str, key: str) -> DataTest:
 def row_count_match(table: str, source: str) -> DataTest:
     """Fails once if two tables differ in size."""
     differs = "if(own_rows = parent_rows, 0, 1)"
-    return DataTest(table, WHOLE_ROW, "row_count_match", "''", differs, (source, "''"))
+    return DataTest(table, WHOLE_ROW, _ROW_COUNT_MATCH, "''", differs, (source, "''"))
 
 
 def failing_values(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -149,19 +161,36 @@ def run_tests(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> Dat
 
 
 def count_failures(
-    tests: Sequence[DataTest], tables: Mapping[str, DataFrame]
+    tests: Sequence[DataTest],
+    tables: Mapping[str, DataFrame],
+    row_counts: Mapping[str, int] | None = None,
 ) -> dict[DataTest, int]:
-    """The failures of the tests that have any. Sound tables are scanned only once."""
+    """The failures of the tests that have any. Sound tables are scanned only once.
+
+    The source of a ``row_count_match`` is not counted again if ``row_counts`` has its size.
+    """
+
+    def cheapest(test: DataTest) -> DataTest:
+        if test in due_rows:
+            return no_rows_where(test.table, WHOLE_ROW, "rows", "true")
+        return test.early_warning or test
+
+    def narrowed(number: int) -> DataTest:
+        test, warned = tests[number], found.where(F.col("test_no") == number)
+        return replace(test, prepare=partial(test.prepare_warned, warned))
 
-    def totals(tried: Sequence[DataTest]) -> dict[int, int]:
-        found = failing_values(tried, tables).groupBy("test_no").sum("failures")
-        return dict(found.collect())
+    def totals(groups: DataFrame) -> dict[int, int]:
+        return dict(groups.groupBy("test_no").sum("failures").collect())
 
-    first = totals([test.early_warning or test for test in tests])
+    sizes, matches = row_counts or {}, [test for test in tests if test.name == _ROW_COUNT_MATCH]
+    due_rows = {test: sizes[test.parent[0]] for test in matches if test.parent[0] in sizes}
+    found = checkpoint(failing_values([cheapest(test) for test in tests], tables))
+    first = totals(found)
     failures = {tests[number]: count for number, count in first.items()}
-    if doubtful := [test for test in failures if test.early_warning]:
-        exact = totals(doubtful)
-        failures |= {test: exact.get(number, 0) for number, test in enumerate(doubtful)}
+    failures |= {test: int(failures.get(test, 0) != rows) for test, rows in due_rows.items()}
+    if doubtful := [number for number in first if tests[number].early_warning]:
+        exact = totals(failing_values([narrowed(number) for number in doubtful], tables))
+        failures |= {tests[number]: exact.get(place, 0) for place, number in enumerate(doubtful)}
     return {test: count for test, count in failures.items() if count}
 
 

@@ -16,26 +16,26 @@ from ledgermart.staging.models import FIELDS, MODELLED
 
 
 class StagingTrial(NamedTuple):
-    """Unreadable values by ``table.column``, the rows of all views, and failures by test."""
+    """Unreadable values by ``table.column``, the rows of each raw table, and failures by test."""
 
     unreadable: dict[str, int]
-    row_count: int
+    row_counts: dict[str, int]
     failures: dict[DataTest, int]
 
 
 def try_staging(raw: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> StagingTrial:
     """Stage the raw tables leniently, and run ``tests`` on them."""
-    views, casts, sizes = {}, {}, []
+    views, casts, sizes = {}, {}, {}
     for name in MODELLED:
         view, text = f"stg_{name}", raw[f"raw_{name}"]
         views[view] = typed(text.withColumn("raw", F.struct("*")), FIELDS[name], keep=["raw"])
-        sizes.append(no_rows_where(view, WHOLE_ROW, "rows", "true"))
+        sizes[no_rows_where(view, WHOLE_ROW, "rows", "true")] = f"raw_{name}"
         for field in (field for field in FIELDS[name] if field.checked):
             lost = f"raw.`{field.source}` IS NOT NULL AND `{field.name}` IS NULL"
             casts[no_rows_where(view, field.name, "readable", lost)] = f"raw_{name}.{field.source}"
     found = count_failures([*tests, *casts, *sizes], views)
     return StagingTrial(
         {column: found[test] for test, column in casts.items() if test in found},
-        sum(found.get(test, 0) for test in sizes),
+        {table: found.get(test, 0) for test, table in sizes.items()},
         {test: found[test] for test in tests if test in found},
     )
